@@ -1 +1,4 @@
-"""Column expressions, all built from Spark functions that run in the JVM."""
+"""Column expressions over named columns, all made of Spark's built-in functions.
+
+They are written as SQL text, which reaches the JVM in one call instead of one per operator.
+"""

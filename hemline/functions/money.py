@@ -11,31 +11,31 @@ from pyspark.sql import functions as F
 
 CURRENCY_SIGN = "₹"
 
-_LARGEST_EXACT = 2.0**53 / 100
+_LARGEST_EXACT = 2**53 // 100
 
 
-def _split(value: Column | str) -> tuple[Column, Column]:
-    value = F.col(value) if isinstance(value, str) else value
-    hundredths = F.when(F.abs(value) > _LARGEST_EXACT, 0.0).otherwise(F.rint(value * 100))
-    return hundredths, value - hundredths / 100
+def _part_sums(value: str, where: str | None) -> tuple[str, str]:
+    hundredths = f"IF(abs({value}) > {_LARGEST_EXACT}, 0, rint({value} * 100))"
+    only = f" FILTER (WHERE {where})" if where else ""
+    return f"sum({hundredths}){only}", f"sum({value} - {hundredths} / 100){only}"
 
 
-def exact_sum(value: Column | str) -> Column:
+def exact_sum(value: str) -> Column:
     """The sum of the non-null values; null if there is none."""
-    hundredths, remainder = _split(value)
-    return F.sum(hundredths) / 100 + F.sum(remainder)
+    hundredths, remainder = _part_sums(value, None)
+    return F.expr(f"{hundredths} / 100 + {remainder}")
 
 
-def exact_total(value: Column | str) -> Column:
-    """The sum with nulls as 0; never null."""
-    return F.coalesce(exact_sum(value), F.lit(0.0))
+def exact_total(value: str, where: str | None = None) -> Column:
+    """The sum with nulls as 0, over the rows that meet the SQL condition ``where``; never null."""
+    hundredths, remainder = _part_sums(value, where)
+    return F.expr(f"coalesce({hundredths} / 100 + {remainder}, 0)")
 
 
-def exact_mean(value: Column | str) -> Column:
+def exact_mean(value: str) -> Column:
     """The mean of the non-null values. Groups whose means are equal on paper get the same double."""
-    hundredths, remainder = _split(value)
-    values = F.count(value)
-    return F.try_divide(F.sum(hundredths), values * 100.0) + F.try_divide(F.sum(remainder), values)
+    hundredths, remainder = _part_sums(value, None)
+    return F.expr(f"try_divide({hundredths}, count({value}) * 100D) + try_divide({remainder}, count({value}))")
 
 
 def to_cents(amount: Column | str) -> Column:

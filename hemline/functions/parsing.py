@@ -27,42 +27,39 @@ NULL_TOKENS = (
 
 _DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"
 _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_FIRST_YEAR_OF_1900S = "69"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """Read month-day-year, such as ``04-30-23`` or ``4-5-23``. Years 69 to 99 are 19xx, the rest 20xx.
 
     All dates in the warehouse therefore lie within one century. Several operators rely on that: a
     group of one row per day has at most 36,525 rows, and one of one row per month at most 1,200.
     """
-    year = F.substring(text, -2, 2)
-    century = F.when(year >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
-    year_first = F.concat(century, year, F.lit("-"), F.substring_index(text, "-", 2))
-    return F.when(text.rlike(_DATE), year_first.try_cast("date"))
+    year = f"substring({text}, -2)"
+    year_first = f"concat(IF({year} >= '69', '19', '20'), {year}, '-', substring_index({text}, '-', 2))"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DATE}' THEN try_cast({year_first} AS date) END")
 
 
-def parse_number(text: Column) -> Column:
-    """Read a plain decimal number. A bare cast would also accept ``1d``, ``0x1p3`` and ``NaN``."""
-    return F.when(is_number(text), text.try_cast("double"))
+def is_number(text: str) -> Column:
+    """Whether the text is a plain decimal number; null for null. A cast also takes ``1d``, ``0x1p3`` and ``NaN``."""
+    return F.expr(f"{text} RLIKE r'{_NUMBER}'")
 
 
-def is_number(text: Column) -> Column:
-    """Whether :func:`parse_number` accepts the text; null for null."""
-    return text.rlike(_NUMBER)
+def parse_number(text: str) -> Column:
+    """The value of a text that has passed :func:`is_number`."""
+    return F.expr(f"try_cast({text} AS double)")
 
 
-def parse_flag(text: Column) -> Column:
+def parse_flag(text: str) -> Column:
     """Read ``true`` or ``false`` in any case."""
-    word = F.lower(text)
-    return F.when(word == "true", True).when(word == "false", False)
+    return F.expr(f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END")
 
 
-def without_null_tokens(text: Column) -> Column:
+def without_null_tokens(text: str) -> Column:
     """Null for empty text and for the words that spreadsheets write for a missing value."""
-    return F.when(~text.isin("", *NULL_TOKENS), text)
+    return F.expr(f"CASE WHEN `{text}` NOT IN {('', *NULL_TOKENS)} THEN `{text}` END")
 
 
-def without_nan(number: Column) -> Column:
+def without_nan(number: str) -> Column:
     """Null for NaN, which Spark would otherwise sort and compare as the largest number."""
-    return F.nanvl(number, F.lit(None).cast("double"))
+    return F.expr(f"nanvl({number}, NULL)")

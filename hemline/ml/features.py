@@ -35,7 +35,8 @@ _SATURDAY = 5
 
 
 def _code(column: str, codes: Mapping[str, int]) -> Column:
-    return F.coalesce(*(F.when(F.col(column) == value, code) for value, code in codes.items()), F.lit(0))
+    cases = " ".join(f"WHEN '{value}' THEN {code}" for value, code in codes.items())
+    return F.expr(f"CASE {column} {cases} ELSE 0 END")
 
 
 def with_features(detail: DataFrame) -> DataFrame:

@@ -6,14 +6,24 @@ model, one per category or one per month. The small systems are then solved by a
 which keeps any number of groups on the executors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A term is left out when the terms before it explain all but this share of its sum of squares.
-_DEPENDENT = 1e-11
+# Solves `equations`, lines that end in their right-hand side, by eliminating one term after another.
+# A term gets weight 0 if it isn't `usable`, or if those before it explain all but 1e-11 of its squares.
+_GAUSS_JORDAN = """
+    aggregate(
+        sequence(0, size(equations) - 1),
+        equations,
+        (matrix, k) -> transform(matrix, (line, i) -> zip_with(
+            line,
+            transform(matrix[k], x -> IF(usable[k] AND matrix[k][k] > 1e-11 * equations[k][k], x / matrix[k][k], 0D)),
+            (own, unit) -> IF(i = k, unit, own - line[k] * unit))),
+        matrix -> transform(matrix, line -> element_at(line, -1)))
+"""
 
 
 def moment_aggregates(features: Sequence[str], target: str, weight: str | None = None) -> list[Column]:
@@ -46,42 +56,32 @@ def solve(moments: DataFrame, keep: Sequence[str], features: Sequence[str]) -> D
     the part of the target's sum of squares that the fit removes. Columns in ``keep`` pass through.
     """
     unknowns = range(len(features) + 1)
-    rows = [", ".join(f"product_{min(i, j)}_{max(i, j)}" for j in (*unknowns, len(unknowns))) for i in unknowns]
-    systems = moments.select(
-        *keep,
-        "row_count",
-        F.array(*(F.expr(f"array({row})") for row in rows)).alias("equations"),
-        F.array(F.lit(True), *(F.expr(f"min_{i} < max_{i}") for i in unknowns[1:])).alias("usable"),
-    )
-    equations, usable, solution = F.col("equations"), F.col("usable"), F.col("solution")
-    gains = F.zip_with(solution, equations, lambda value, row: value * F.element_at(row, -1))
-    return systems.withColumn("solution", _gauss_jordan(equations, usable)).select(
-        *keep,
-        "row_count",
-        F.filter(F.lit(list(features)), lambda _, i: usable[i + 1]).alias("kept"),
-        solution[0].alias("intercept"),
-        F.slice(solution, 2, len(features)).alias("weights"),
-        F.aggregate(gains, F.lit(0.0), lambda total, gain: total + gain).alias("explained"),
+    rows = [_array(f"product_{min(i, j)}_{max(i, j)}" for j in (*unknowns, len(unknowns))) for i in unknowns]
+    varies = [f"min_{i} < max_{i}" for i in unknowns[1:]]
+    return (
+        moments.selectExpr(
+            *keep,
+            "row_count",
+            f"{_array(rows)} AS equations",
+            f"{_array(['true', *varies])} AS usable",
+        )
+        .withColumn("solution", F.expr(_GAUSS_JORDAN))
+        .selectExpr(
+            *keep,
+            "row_count",
+            f"filter({_array(map(repr, features))}, (name, i) -> usable[i + 1]) AS kept",
+            "solution[0] AS intercept",
+            f"slice(solution, 2, {len(features)}) AS weights",
+            "aggregate(zip_with(solution, equations, (x, line) -> x * element_at(line, -1)), 0D, (a, b) -> a + b)"
+            " AS explained",
+        )
     )
 
 
-def _gauss_jordan(equations: Column, usable: Column) -> Column:
-    """Solve normal equations, given as rows that end in their right-hand side."""
-
-    def eliminate(matrix: Column, k: Column) -> Column:
-        pivot = matrix[k][k]
-        scale = F.when(usable[k] & (pivot > equations[k][k] * _DEPENDENT), 1 / pivot).otherwise(0.0)
-        return F.transform(
-            matrix,
-            lambda row, i: F.zip_with(
-                row, matrix[k], lambda own, top: F.when(i == k, top * scale).otherwise(own - row[k] * scale * top)
-            ),
-        )
-
-    reduced = F.aggregate(F.sequence(F.lit(0), F.size(equations) - 1), equations, eliminate)
-    return F.transform(reduced, lambda row: F.element_at(row, -1))
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
 
 
 def fitted_value(features: Sequence[str]) -> Column:
     """The prediction for a row that has been joined to its fit's ``intercept`` and ``weights``."""
-    return sum((F.col("weights")[i] * F.col(name) for i, name in enumerate(features)), F.col("intercept"))
+    return F.expr(" + ".join(["intercept", *(f"weights[{i}] * `{name}`" for i, name in enumerate(features))]))

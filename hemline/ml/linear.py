@@ -26,7 +26,8 @@ class LinearModel:
     weights: Mapping[str, float]
 
     def prediction(self) -> Column:
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        products = [f"{weight:.17e} * `{name}`" for name, weight in self.weights.items()]
+        return F.expr(" + ".join([f"{self.intercept:.17e}", *products]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to a batch or stream of rows with features."""
@@ -57,7 +58,7 @@ def fit_robust(
     features: Sequence[str] = LINEAR_FEATURES,
     threshold: float = 100.0,
     tolerance: float = 1e-6,
-    max_passes: int = 200,
+    max_passes: int = 500,
 ) -> LinearModel:
     """Minimise the Huber loss: errors count squared up to ``threshold`` rupees and linearly beyond.
 
@@ -81,14 +82,19 @@ def fit_robust(
 
         model, damping, share = _NO_MODEL, 1.0, 1.0
         step = examine(model, damping)
+        if not step.row_count:
+            log.warning("There are no rows to fit; the robust model predicts 0.")
+            return model
+        rounding_noise = step.loss * 1e-20
         for passes in range(1, max_passes):
-            if step.explained <= tolerance * max(step.loss, tolerance) and (damping < 0.01 or not step.loss):
+            is_at_minimum = damping < 0.01 and step.explained <= tolerance * step.loss
+            if is_at_minimum or step.loss <= rounding_noise or share < 1e-9:
                 log.info("The robust fit reached a loss of %.6g in %d passes.", step.loss, passes)
                 return _add_fit(model, step, features, share=0.0)
             candidate = _add_fit(model, step, features, share)
             next_damping = min(1.0, max(damping / 4 / share, 1e-6))
             outcome = examine(candidate, next_damping)
-            if outcome.loss <= step.loss * (1 + 1e-12) + 1e-12:
+            if outcome.loss <= step.loss * (1 + 1e-12):
                 model, step, damping, share = candidate, outcome, next_damping, 1.0
             else:
                 share /= 3

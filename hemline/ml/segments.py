@@ -17,17 +17,18 @@ def customer_segments(international: DataFrame, segments: int = 5, seed: int = 4
     Segments are numbered by their centre's revenue, 0 being the highest. A start that leaves a
     segment empty or over half of the spread unexplained is repeated, up to ``starts`` times.
     """
-    totals = (
-        international.where(F.col("customer").isNotNull())
-        .groupBy("customer")
-        .agg(
-            F.max(F.unix_date("date")).alias("last_day"),
-            F.count_distinct("date").alias("purchase_days"),
-            exact_total("revenue").alias("revenue"),
-        )
+    totals = international.groupBy("customer").agg(
+        F.max(F.unix_date("date")).alias("last_day"),
+        F.count_distinct("date").alias("purchase_days"),
+        exact_total("revenue").alias("revenue"),
     )
+    # Recency counts back from the latest sale of all, even if that one names no customer.
     totals, latest_day = materialize_measured(totals, F.max("last_day"))
-    customers = totals.withColumn("recency_days", F.lit(latest_day) - F.col("last_day")).select(*_PROFILE)
+    customers = (
+        totals.where(F.col("customer").isNotNull())
+        .withColumn("recency_days", F.lit(latest_day) - F.col("last_day"))
+        .select(*_PROFILE)
+    )
 
     axes = [F.log1p(F.greatest(name, F.lit(0))) for name in _PROFILE[1:]]
     scales = customers.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes))

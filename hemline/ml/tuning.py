@@ -27,7 +27,7 @@ from hemline.runtime import concurrently
 class SearchGrid:
     depths: Sequence[int] = (3, 6)
     learning_rates: Sequence[float] = (0.1, 0.3)
-    tree_counts: Sequence[int] = (10, 25, 50, 100)
+    tree_counts: Sequence[int] = (5, 10, 20, 35, 50)
     folds: int = 3
 
 

@@ -12,18 +12,15 @@ from hemline.operators.trends import MARKETPLACE_SOURCE, both_channels
 
 def sku_channel_comparison(detail: DataFrame, international: DataFrame) -> DataFrame:
     """Every SKU's units and revenue in each channel, 0 where it isn't sold."""
-    on_marketplace = F.col("channel") == MARKETPLACE_SOURCE
-    sold_in = (
-        F.when(F.bool_and(on_marketplace), "marketplace")
-        .when(F.bool_or(on_marketplace), "both")
-        .otherwise("international")
-    )
+    sales = with_sku(both_channels(detail, international))
+    sales = sales.withColumn("on_marketplace", F.col("channel") == MARKETPLACE_SOURCE)
+    sold_in = F.when(F.bool_and("on_marketplace"), "marketplace").when(F.bool_or("on_marketplace"), "both")
     totals = [
-        exact_total(F.when(in_channel, F.col(measure))).alias(f"{channel}_{measure}")
-        for channel, in_channel in (("marketplace", on_marketplace), ("international", ~on_marketplace))
+        exact_total(measure, where=in_channel).alias(f"{channel}_{measure}")
+        for channel, in_channel in (("marketplace", "on_marketplace"), ("international", "NOT on_marketplace"))
         for measure in ("quantity", "revenue")
     ]
-    return with_sku(both_channels(detail, international)).groupBy("sku").agg(sold_in.alias("sold_in"), *totals)
+    return sales.groupBy("sku").agg(sold_in.otherwise("international").alias("sold_in"), *totals)
 
 
 def top_skus_per_category_month(detail: DataFrame, limit: int = 5) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.parsing import is_number, parse_date, without_nan
+from hemline.functions.parsing import is_number, parse_date, parse_number, without_nan
 
 # The statuses of an order line that count as a sale. They match exactly.
 SHIPPED_STATUSES = ("Shipped", "Shipped - Delivered to Buyer")
@@ -15,18 +15,18 @@ INVOICE_MEASURES = ("pcs", "rate", "gross_amt")
 
 def is_shipped() -> Column:
     """Whether an order line counts as a sale; false without a status."""
-    return F.col("status").isNotNull() & F.col("status").isin(*SHIPPED_STATUSES)
+    return F.expr(f"status IS NOT NULL AND status IN {SHIPPED_STATUSES}")
 
 
 def normalize_order_lines(feed: DataFrame) -> DataFrame:
     """Give order lines of any status their ``date``, their dimensions and null in place of NaN."""
     return feed.withColumns(
         {
-            "order_date": parse_date(F.col("order_date")),
+            "order_date": parse_date("order_date"),
             "category": F.coalesce("category", F.lit(UNKNOWN)),
             "size": F.coalesce("size", F.lit(UNKNOWN)),
-            "qty": without_nan(F.col("qty")),
-            "amount": without_nan(F.col("amount")),
+            "qty": without_nan("qty"),
+            "amount": without_nan("amount"),
         }
     ).withColumnRenamed("order_date", "date")
 
@@ -43,13 +43,13 @@ def clean_marketplace(feed: DataFrame) -> DataFrame:
 
 def has_valid_numbers() -> Column:
     """Whether the units, rate and amount of a raw invoice line are all numbers."""
-    pcs, rate, gross_amt = (is_number(F.col(name)) for name in INVOICE_MEASURES)
+    pcs, rate, gross_amt = (is_number(name) for name in INVOICE_MEASURES)
     return F.coalesce(pcs & rate & gross_amt, F.lit(False))
 
 
 def invoice_day() -> Column:
     """The date of a raw invoice line; null if it isn't valid."""
-    return parse_date(F.col("invoice_date"))
+    return parse_date("invoice_date")
 
 
 def is_valid_invoice_line() -> Column:
@@ -58,7 +58,7 @@ def is_valid_invoice_line() -> Column:
 
 def clean_international(feed: DataFrame) -> DataFrame:
     """The invoice lines with valid numbers and a valid date, typed and tagged with their ``source``."""
-    numbers = {name: F.col(name).try_cast("double") for name in INVOICE_MEASURES}
+    numbers = {name: parse_number(name) for name in INVOICE_MEASURES}
     return (
         feed.where(is_valid_invoice_line())
         .withColumns({"invoice_date": invoice_day(), **numbers})

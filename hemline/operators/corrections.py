@@ -69,11 +69,11 @@ def daily_restatement(detail: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _figures(version: str) -> list[Column]:
     """A version's daily figures; null where it has no line."""
-    belongs = F.col(f"in_{version}")
+    belongs = f"in_{version}"
     figures = {
-        "revenue": exact_total(F.when(belongs, F.col("amount"))),
-        "quantity": exact_total(F.when(belongs, F.col("quantity"))),
-        "orders": F.count(F.when(belongs, F.col("order_id"))),
+        "revenue": exact_total("amount", where=belongs),
+        "quantity": exact_total("quantity", where=belongs),
+        "orders": F.expr(f"count(order_id) FILTER (WHERE {belongs})"),
     }
     return [F.when(F.bool_or(belongs), figure).alias(f"{version}_{name}") for name, figure in figures.items()]
 
@@ -87,8 +87,8 @@ def order_line_states(updates: DataFrame) -> DataFrame:
     state = F.struct(
         "line_id",
         "status",
-        without_nan(F.col("qty")).alias("qty"),
-        without_nan(F.col("amount")).alias("amount"),
+        without_nan("qty").alias("qty"),
+        without_nan("amount").alias("amount"),
         is_shipped().alias("is_shipped"),
     )
     return (

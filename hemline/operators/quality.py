@@ -120,9 +120,8 @@ def duplicate_loss_by_customer(cleaned: DataFrame) -> DataFrame:
 
 def daily_detail_reconciliation(detail: DataFrame) -> DataFrame:
     """Per category, how the detail table's lines and revenue split into what the daily table has and lacks."""
-    has_date, has_id, amount = F.col("date").isNotNull(), F.col("order_id").isNotNull(), F.col("amount")
-    parts = detail.groupBy("category", has_date.alias("has_date")).agg(
-        F.count("*").alias("lines"), F.count_if(has_id).alias("with_id"), exact_total(amount).alias("amount")
+    parts = detail.groupBy("category", F.col("date").isNotNull().alias("has_date")).agg(
+        F.count("*").alias("lines"), F.count("order_id").alias("with_id"), exact_total("amount").alias("amount")
     )
     has_date = F.col("has_date")
     daily_orders = F.sum(F.when(has_date, F.col("with_id")).otherwise(0))
@@ -131,9 +130,9 @@ def daily_detail_reconciliation(detail: DataFrame) -> DataFrame:
         daily_orders.alias("daily_orders"),
         (_lines_if(has_date) - daily_orders).alias("lines_without_id"),
         _lines_if(~has_date).alias("undated_lines"),
-        exact_total(amount).alias("detail_revenue"),
-        exact_total(F.when(has_date, amount)).alias("daily_revenue"),
-        exact_total(F.when(~has_date, amount)).alias("undated_revenue"),
+        exact_total("amount").alias("detail_revenue"),
+        exact_total("amount", where="has_date").alias("daily_revenue"),
+        exact_total("amount", where="NOT has_date").alias("undated_revenue"),
     )
 
 
@@ -167,7 +166,7 @@ def column_profile(feed: DataFrame, skip: Sequence[str] = ("line_id", "received_
     """
     types = {name: kind for name, kind in feed.dtypes if name not in skip}
     # Adding 0.0 turns -0.0 into 0.0, so that both are written as the same text.
-    values = [without_nan(F.col(name)) + 0.0 if kind == "double" else F.col(name) for name, kind in types.items()]
+    values = [without_nan(name) + 0.0 if kind == "double" else F.col(name) for name, kind in types.items()]
     texts = feed.select(*(value.cast("string").alias(name) for name, value in zip(types, values)))
     counted = (
         texts.unpivot([], list(types), "column_name", "value")
@@ -183,7 +182,7 @@ def column_profile(feed: DataFrame, skip: Sequence[str] = ("line_id", "received_
     column, value = F.col("column_name"), F.col("value")
     is_text = column.isin([name for name, kind in types.items() if kind == "string"])
     is_date_text, is_number_text = column.isin(*_DATE_TEXTS), column.isin(*INVOICE_MEASURES)
-    invalid = F.when(is_date_text, parse_date(value).isNull()).when(is_number_text, ~is_number(value))
+    invalid = F.when(is_date_text, parse_date("value").isNull()).when(is_number_text, ~is_number("value"))
     return (
         counted.unionByName(every_column)
         .groupBy("column_name")

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from hemline.operators import sales
 from hemline.operators.cleaning import clean_international, clean_marketplace
 from hemline.operators.corrections import Corrections, has_full_key
 from hemline.operators.joins import join_on_keys
-from hemline.runtime import materialize
+from hemline.runtime import concurrently
 from hemline.sources.tables import Load, MonthlyTable, Table, month_number
 from hemline.sources.warehouse import DAILY_SCHEMA, INTERNATIONAL_SCHEMA
 
@@ -28,8 +29,7 @@ def merge_daily(delivery: DataFrame, daily: MonthlyTable, load_name: str) -> boo
     if daily.has_applied(Load(load_name)):
         log.info("The load %s is already in the daily table.", load_name)
         return False
-    delivered = materialize(sales.daily_sales(sales.sales_detail(clean_marketplace(delivery))))
-    months = daily.months_of(delivered)
+    delivered, months = daily.prepare(sales.daily_sales(sales.sales_detail(clean_marketplace(delivery))))
     daily.replace_months(sales.add_daily_sales(daily.read(months), delivered), months, Load(load_name))
     return True
 
@@ -41,8 +41,7 @@ def merge_international(delivery: DataFrame, international: MonthlyTable, load_n
     """
     international.create(f"{INTERNATIONAL_SCHEMA}, load_no int")
     international.recover()
-    delivered = materialize(sales.international_sales(clean_international(delivery)))
-    months = international.months_of(delivered)
+    delivered, months = international.prepare(sales.international_sales(clean_international(delivery)))
     if not months:
         log.warning("International load %d has no valid row; the stored table is left unchanged.", load_no)
         return
@@ -51,30 +50,36 @@ def merge_international(delivery: DataFrame, international: MonthlyTable, load_n
     international.append(unseen.withColumn("load_no", F.lit(load_no)))
 
 
-def upsert_detail(updates: DataFrame, detail: MonthlyTable, quarantine: Table) -> list[int]:
+def upsert_detail(
+    updates: DataFrame, detail: MonthlyTable, quarantine: Table, daily: MonthlyTable | None = None
+) -> list[int]:
     """Merge later exports into the detail table and return the months that were rewritten.
 
     An update replaces all stored lines of its order and SKU, in whichever months they lie. Updates
-    that lack either go to ``quarantine``.
+    that lack either go to ``quarantine``. If ``daily`` is given, its months are restated too.
     """
-    set_aside = quarantine.replace(updates.where(~has_full_key()))
     detail.recover()
-    corrections = Corrections(updates)
+    set_aside, corrections = concurrently(
+        detail.spark, [partial(quarantine.replace, updates.where(~has_full_key())), partial(Corrections, updates)]
+    )
     outdated = corrections.superseded.join(detail.read(), "left_semi")
     months = detail.months_of(outdated.unionByName(corrections.inserted))
-    detail.replace_months(corrections.apply(detail.read(months)), months)
+    _replace_detail_months(corrections.apply(detail.read(months)), months, detail, daily)
     log.info("Rewrote %d months of the detail table and set %d updates aside.", len(months), set_aside)
     return months
 
 
-def backfill_month(feed: DataFrame, detail: MonthlyTable, month: date) -> list[int]:
-    """Replace one month of the detail table with the raw feed's lines dated in it, and return that month."""
+def backfill_month(feed: DataFrame, detail: MonthlyTable, month: date, daily: MonthlyTable | None = None) -> None:
+    """Replace one month of the detail table, and of ``daily`` if given, with the raw feed's lines dated in it."""
     lines = sales.sales_detail(clean_marketplace(feed)).where(month_start() == month.replace(day=1))
-    detail.replace_months(lines, [month_number(month)])
-    return [month_number(month)]
+    _replace_detail_months(lines, [month_number(month)], detail, daily)
 
 
-def rebuild_daily(detail: MonthlyTable, daily: MonthlyTable, months: list[int]) -> None:
-    """Recompute the daily table's ``months`` from the detail table, after an upsert or a backfill."""
-    daily.create(DAILY_SCHEMA)
-    daily.replace_months(sales.daily_sales(detail.read(months)), months)
+def _replace_detail_months(
+    lines: DataFrame, months: list[int], detail: MonthlyTable, daily: MonthlyTable | None
+) -> None:
+    # The daily table goes first: if the job stops in between, a rerun still finds the same months to rewrite.
+    if daily:
+        daily.create(DAILY_SCHEMA)
+        daily.replace_months(sales.daily_sales(lines), months)
+    detail.replace_months(lines, months)

@@ -12,6 +12,7 @@ from hemline.ml import linear
 from hemline.ml.boosted import BoostingSettings, fit_boosted
 from hemline.ml.evaluation import split_metrics
 from hemline.ml.features import complete_rows, has_all_features, train_rows, with_split
+from hemline.ml.importance import feature_importance
 from hemline.ml.tuning import SearchGrid, Trial, cross_validate
 from hemline.operators.cleaning import normalize_order_lines
 from hemline.operators.joins import Lookup
@@ -101,6 +102,11 @@ def train_per_category(detail: DataFrame, coefficients: Table) -> DataFrame:
     return linear.category_fit_quality(rows, fits)
 
 
+def rank_features(detail: DataFrame, store: ModelStore) -> DataFrame:
+    """Rank the newest boosted model's features by how much it relies on them."""
+    return feature_importance(store.load_boosted(), detail)
+
+
 def score_order_lines(feed: DataFrame, store: ModelStore, predictions: Table) -> int:
     """Predict each distinct raw order line, whatever its status or amount, with the newest boosted model."""
     inputs = ("line_id", "date", "category", "size", "quantity", "fulfilment", "b2b")

@@ -176,9 +176,9 @@ def score_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def boosted_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store the boosted model, then rank the features by how much the stored model relies on them."""
-    store = _empty_store(spark)
-    training.train_boosted(inputs.detail(spark, sf_dir), store, inputs.RUN_TIME)
-    return store.load_boosted().feature_importance()
+    store, detail = _empty_store(spark), inputs.detail(spark, sf_dir)
+    training.train_boosted(detail, store, inputs.RUN_TIME)
+    return training.rank_features(detail, store)
 
 
 def boosted_model_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:

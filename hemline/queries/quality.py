@@ -99,7 +99,7 @@ def feed_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _column_profile_sql(feed: str, column: str) -> str:
-    value = f"nullif({column}, 'NaN')" if column in ("qty", "amount") else column
+    value = f"if(isnan({column}), NULL, {column})" if column in ("qty", "amount") else column
     length = "NULL" if column in ("qty", "amount", "b2b") else f"max(length({column}))"
     parse = date_of if column.endswith("_date") else number_of if column in ("pcs", "rate", "gross_amt") else None
     invalid = f"count({column}) - count({parse(column)})" if parse else "NULL"

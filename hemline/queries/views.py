@@ -29,7 +29,7 @@ def _lines(feed: str) -> str:
     return f"""
         SELECT * EXCLUDE (order_date) REPLACE (
                    coalesce(category, 'Unknown') AS category, coalesce(size, 'Unknown') AS size,
-                   nullif(qty, 'NaN') AS qty, nullif(amount, 'NaN') AS amount),
+                   if(isnan(qty), NULL, qty) AS qty, if(isnan(amount), NULL, amount) AS amount),
                {date_of("order_date")} AS date
         FROM {feed}"""
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hemline.functions.parsing import is_number, parse_flag, without_null_tokens
+from hemline.functions.parsing import is_number, parse_flag, parse_number, without_null_tokens
 from hemline.runtime import local_frame
 
 
@@ -85,6 +85,7 @@ _RAGGED = "_ragged_line"
 # Without columnPruning=false, whether a line counts as ragged would depend on the columns selected.
 _RECORD_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _RAGGED,
     "columnPruning": "false",
@@ -187,28 +188,21 @@ def _records(scan: DataFrame, header: Sequence[str], layout: CsvLayout) -> DataF
     ordered += [name for name in names if name not in ordered]
     commas = F.regexp_count(F.regexp_replace(_RAGGED, _QUOTED_FIELD, ""), F.lit(","))
     has_surplus = F.col(_RAGGED).isNotNull() & (F.col(names[-1]).isNotNull() | (commas >= len(names)))
-    return scan.toDF(*names, _RAGGED, *others).select(
-        *others,
-        *(without_null_tokens(F.col(name)).alias(name) for name in ordered),
-        has_surplus.alias("has_surplus"),
-    )
+    records = scan.toDF(*names, _RAGGED, *others).select(*others, *map(without_null_tokens, ordered), has_surplus)
+    return records.toDF(*others, *ordered, "has_surplus")
 
 
 def _typed_order_lines(records: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("has_surplus"), "surplus fields")
-        .when(~is_number(F.col("qty")), "a non-numeric Qty")
-        .when(~is_number(F.col("amount")), "a non-numeric Amount")
+        .when(~is_number("qty"), "a non-numeric Qty")
+        .when(~is_number("amount"), "a non-numeric Amount")
     )
     message = F.format_string("A marketplace record of order %s has %s.", "order_id", fault)
     # As a filter, the check sees every record whichever columns are used afterwards.
     checked = records.where(F.assert_true(fault.isNull(), message).isNull()).drop("has_surplus")
     return checked.select(F.xxhash64(*checked.columns).alias("line_id"), "*").withColumns(
-        {
-            "qty": F.col("qty").try_cast("double"),
-            "amount": F.col("amount").try_cast("double"),
-            "b2b": parse_flag(F.col("b2b")),
-        }
+        {"qty": parse_number("qty"), "amount": parse_number("amount"), "b2b": parse_flag("b2b")}
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hemline.operators.joins import join_on_keys
-from hemline.runtime import as_struct, cached, local_frame
+from hemline.runtime import as_struct, local_frame, materialize_measured
 from hemline.sources.files import Files
 
 MONTH_COLUMN = "year_month"
@@ -101,6 +101,11 @@ class MonthlyTable(Table):
         """The partitions that ``rows`` belong to."""
         return sorted(month for (month,) in rows.select(self._month()).distinct().collect())
 
+    def prepare(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Compute incoming rows once, and learn in the same pass which partitions they belong to."""
+        rows, months = materialize_measured(rows, F.collect_set(self._month()))
+        return rows, sorted(months)
+
     def has_applied(self, load: Load) -> bool:
         return self._state()["loads"].get(load.source, -1) >= load.number
 
@@ -132,11 +137,10 @@ class MonthlyTable(Table):
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or overwrite one row per key, nulls being equal. A key must never change its month."""
         self.recover()
-        with cached(changes):
-            months = self.months_of(changes)
-            if months:
-                unchanged = join_on_keys(self.read(months), changes.select(*keys), keys, "left_anti")
-                self.replace_months(unchanged.unionByName(changes), months)
+        changes, months = self.prepare(changes)
+        if months:
+            unchanged = join_on_keys(self.read(months), changes.select(*keys), keys, "left_anti")
+            self.replace_months(unchanged.unionByName(changes), months)
 
     def _publish(self, state: dict[str, Any]) -> None:
         """Bring the staged files into the table. Every step can be repeated after a stop."""
