@@ -25,8 +25,8 @@ NULL_TOKENS = (
     "null",
 )
 
-_DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"
-_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_DATE = r"^\d\d?+-\d\d?+-\d\d\z"
+_NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
 def parse_date(text: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.dates import month_start
 from hemline.functions.money import exact_mean
+from hemline.operators.cleaning import dated
 from hemline.operators.joins import Lookup
 from hemline.operators.sales import priced
 from hemline.runtime import local_frame, materialize
@@ -57,12 +58,12 @@ def with_features(detail: DataFrame) -> DataFrame:
 
 def has_all_features() -> Column:
     """Whether a line can be scored: it has units, a date and a buyer type."""
-    return (F.col("quantity") > 0) & F.col("b2b").isNotNull() & F.col("date").isNotNull()
+    return F.expr("quantity > 0 AND b2b IS NOT NULL AND date IS NOT NULL")
 
 
 def complete_rows(detail: DataFrame) -> DataFrame:
     """The lines that models learn from, with their features: priced, and with no feature missing."""
-    return with_features(priced(detail).where(has_all_features()))
+    return with_features(dated(priced(detail)).where(has_all_features()))
 
 
 def line_draw(seed: int) -> Column:

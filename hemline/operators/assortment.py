@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from hemline.functions.dates import month_start
 from hemline.functions.money import exact_total, to_cents
+from hemline.operators.cleaning import dated
 from hemline.operators.ranking import running_totals
-from hemline.operators.sales import dated, with_sku
+from hemline.operators.sales import with_sku
 from hemline.operators.trends import MARKETPLACE_SOURCE, both_channels
 
 

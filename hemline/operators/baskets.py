@@ -39,7 +39,8 @@ def repeated_pairs(detail: DataFrame, block_size: int = _BLOCK_SIZE) -> tuple[Da
     meets in another one, and the one set aside is then looked up. The largest order thus yields no
     candidates at all, and the second largest only pairs that are in the result.
     """
-    items, item_count = materialize_measured(detail.select("order_id", "sku").dropna().distinct(), F.count("*"))
+    items = detail.select("order_id", "sku").dropna().distinct()
+    items, item_count = materialize_measured(items, F.count("*"), as_table=True)
     sizes = items.groupBy("order_id").agg(F.count("*").alias("order_size"))
     mixed_orders = Lookup(sizes.where(F.col("order_size") > 1), ["order_id"])
     all_orders = item_count - (mixed_orders.table.agg(F.sum(F.col("order_size") - 1)).first()[0] or 0)

@@ -18,6 +18,12 @@ def is_shipped() -> Column:
     return F.expr(f"status IS NOT NULL AND status IN {SHIPPED_STATUSES}")
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """The rows that have a date."""
+    # Catalyst would copy the date parser into a plain filter, and parse every date twice.
+    return rows.withColumn("date", F.explode(F.array("date"))).where("date IS NOT NULL")
+
+
 def normalize_order_lines(feed: DataFrame) -> DataFrame:
     """Give order lines of any status their ``date``, their dimensions and null in place of NaN."""
     return feed.withColumns(
@@ -52,22 +58,10 @@ def invoice_day() -> Column:
     return parse_date("invoice_date")
 
 
-def is_valid_invoice_line() -> Column:
-    return has_valid_numbers() & invoice_day().isNotNull()
-
-
 def clean_international(feed: DataFrame) -> DataFrame:
     """The invoice lines with valid numbers and a valid date, typed and tagged with their ``source``."""
     numbers = {name: parse_number(name) for name in INVOICE_MEASURES}
-    return (
-        feed.where(is_valid_invoice_line())
-        .withColumns({"invoice_date": invoice_day(), **numbers})
-        .withColumnRenamed("invoice_date", "date")
-        .withColumns(
-            {
-                "total_revenue": F.col("gross_amt"),
-                "quantity": F.col("pcs"),
-                "source": F.lit(INTERNATIONAL_SOURCE),
-            }
-        )
+    typed = feed.where(has_valid_numbers()).withColumns({"invoice_date": invoice_day(), **numbers})
+    return dated(typed.withColumnRenamed("invoice_date", "date")).withColumns(
+        {"total_revenue": F.col("gross_amt"), "quantity": F.col("pcs"), "source": F.lit(INTERNATIONAL_SOURCE)}
     )

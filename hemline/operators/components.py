@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     for step in count():
         merges.append(Lookup(_leaders(edges, step), ["node"]))
-        edges, remaining = materialize_measured(_contract(edges, merges[-1]), F.count("*"))
+        # Size estimates multiply in every join, and after a dozen checkpoints in a row planning stalls.
+        edges, remaining = materialize_measured(_contract(edges, merges[-1]), F.count("*"), as_table=True)
         if not remaining:
             break
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hemline.functions.money import exact_total
 from hemline.functions.parsing import without_nan
-from hemline.operators.cleaning import clean_marketplace, is_shipped
+from hemline.operators.cleaning import clean_marketplace, dated, is_shipped
 from hemline.operators.joins import Lookup
-from hemline.operators.sales import DAILY_KEY, dated, sales_detail
+from hemline.operators.sales import DAILY_KEY, sales_detail
 from hemline.runtime import materialize
 
 ORDER_LINE_KEY = ("order_id", "sku")

@@ -1,6 +1,6 @@
 """The column limits that a relational copy of the warehouse declares, and the rows that break them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,18 +28,22 @@ class Declaration:
         return misfits.select(F.lit(self.name).alias("table_name"), "line_id", F.inline("problems"))
 
     def _has_problem(self) -> Column:
-        return F.coalesce(*self._problems()).isNotNull()
+        return F.expr(f"({' OR '.join(broken for _, _, broken in self._checks())}) IS TRUE")
 
     def _problems(self) -> list[Column]:
-        checks = [(name, "too_long", F.length(name) > limit) for name, limit in self.lengths.items()]
-        for name in self.integers:
-            is_integer = (F.col(name) == F.rint(name)) & F.col(name).between(-(2**31), 2**31 - 1)
-            checks.append((name, "not_integer", ~is_integer))
         return [
-            F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem")))
-            for name, problem, broken in checks
+            F.expr(f"IF({broken}, struct('{name}' AS column_name, '{problem}' AS problem), NULL)")
+            for name, problem, broken in self._checks()
         ]
 
+    def _checks(self) -> Iterator[tuple[str, str, str]]:
+        """Each column with its problem and the SQL condition under which it has it."""
+        for name, limit in self.lengths.items():
+            # Bytes are counted first because that is free and rules out nearly every value.
+            yield name, "too_long", f"octet_length({name}) > {limit} AND length({name}) > {limit}"
+        for name in self.integers:
+            yield name, "not_integer", f"{name} <> rint({name}) OR {name} < {-(2**31)} OR {name} >= {2**31}"
+
 
 # The declared lengths of the two line-level tables.
 DETAIL = Declaration(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from hemline.functions.dates import month_start
 from hemline.functions.money import exact_sum
+from hemline.operators.cleaning import dated
 from hemline.operators.joins import Lookup
 from hemline.operators.ranking import medians
-from hemline.operators.sales import dated, first_invoice_lines, priced, with_sku
+from hemline.operators.sales import first_invoice_lines, priced, with_sku
 from hemline.runtime import local_frame, materialize
 
 

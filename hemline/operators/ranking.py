@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.operators.joins import join_on_keys
-from hemline.runtime import materialize
+from hemline.runtime import materialize_measured
 
 
 def top(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:
@@ -24,34 +24,42 @@ def running_totals(
     slices of even size, summed within each slice, and corrected by what the group has in the other
     slices. ``keys`` and ``order`` together must identify a row, and measures must not be null.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    part = [*keys, "_slice"]
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, last_slice = materialize_measured(sliced, F.max("_slice"))
 
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums, corrections = {}, {}
+    for name in measures:
+        sums[f"{name}_so_far"], sums[f"{name}_in_all"] = F.sum(name).over(so_far), F.sum(name).over(in_slice)
+        corrections[f"{name}_so_far"] = F.expr(f"{name}_so_far + coalesce({name}_earlier, 0)")
+        corrections[f"{name}_in_all"] = F.expr(f"coalesce({name}_whole, {name}_in_all)")
+    totals = sliced.withColumns(sums)
+    if last_slice:
+        # Only a slice's first and last group reach into other slices: at most two rows per slice.
+        elsewhere = F.broadcast(_in_other_slices(sliced, keys, measures))
+        totals = join_on_keys(totals, elsewhere, [*keys, "_slice"], "left").withColumns(corrections)
+    return totals.select(*rows.columns, *sums)
+
+
+def _in_other_slices(sliced: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """For each part of a group that spans slices, the group's sums over the earlier parts and over all."""
     group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    elsewhere = (
-        sliced.groupBy(*part)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy(*keys, "_slice")
         .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
-            *part,
-            F.count("*").over(group).alias("_slices"),
-            *(F.sum(name).over(earlier_slices).alias(f"_{name}_earlier") for name in measures),
-            *(F.sum(name).over(group).alias(f"_{name}_whole") for name in measures),
+            *keys,
+            "_slice",
+            F.count("*").over(group).alias("_parts"),
+            *(F.sum(name).over(earlier).alias(f"{name}_earlier") for name in measures),
+            *(F.sum(name).over(group).alias(f"{name}_whole") for name in measures),
         )
-        .where(F.col("_slices") > 1)
+        .where(F.col("_parts") > 1)
     )
 
-    within = Window.partitionBy(*part).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
-    for name in measures:
-        earlier = F.coalesce(f"_{name}_earlier", F.lit(0))
-        totals.append((earlier + F.sum(name).over(so_far)).alias(f"{name}_so_far"))
-        totals.append(F.coalesce(f"_{name}_whole", F.sum(name).over(in_slice)).alias(f"{name}_in_all"))
-    # Only a slice's first and last group reach into other slices: at most two rows per slice.
-    return join_on_keys(sliced, F.broadcast(elsewhere), part, "left").select(*rows.columns, *totals)
-
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Number all rows from 1, however many there are."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.money import exact_total
+from hemline.operators.cleaning import dated
 
 DAILY_KEY = ("date", "category")
 INVOICE_KEY = ("date", "customer", "sku")
@@ -31,11 +32,6 @@ def sales_detail(lines: DataFrame) -> DataFrame:
     )
 
 
-def dated(rows: DataFrame) -> DataFrame:
-    """The rows that have a date."""
-    return rows.where(F.col("date").isNotNull())
-
-
 def with_sku(rows: DataFrame) -> DataFrame:
     """The rows that name a SKU."""
     return rows.where(F.col("sku").isNotNull())

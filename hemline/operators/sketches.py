@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.dates import month_start
-from hemline.operators.sales import DAILY_KEY, dated, with_sku
+from hemline.operators.cleaning import dated
+from hemline.operators.sales import DAILY_KEY, with_sku
 
 # A sketch keeps 2**14 hashes (128 KiB): exact up to that many values, then a standard error of 0.8%.
 _LOG_SKETCH_SIZE = 14

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from hemline.functions.dates import month_start, months_apart
 from hemline.functions.money import exact_total
-from hemline.operators.cleaning import INTERNATIONAL_SOURCE
+from hemline.operators.cleaning import INTERNATIONAL_SOURCE, dated
 from hemline.operators.ranking import medians
-from hemline.operators.sales import dated
 
 MARKETPLACE_SOURCE = "Marketplace"
 CUBE_DIMENSIONS = ("month_start", "category", "size", "fulfilment")

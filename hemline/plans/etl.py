@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.operators import declared, quality, sales
 from hemline.operators.cleaning import clean_international, clean_marketplace
-from hemline.runtime import cached, concurrently
+from hemline.runtime import cached, concurrently, materialize
 from hemline.sources import csv_feeds
 from hemline.sources.archives import INTERNATIONAL_PREFIX, MARKETPLACE_PREFIX, Archive
 from hemline.sources.database import Database
@@ -142,13 +142,12 @@ def load_declared(order_lines: DataFrame, invoice_lines: DataFrame, root: str) -
         log.info("Loaded %d rows into %s and set %d aside.", loaded, declaration.name, set_aside)
         return declaration.problem_list(rejects.read())
 
-    detail_problems, international_problems = concurrently(
-        spark,
-        [
-            partial(load, declared.DETAIL, sales.sales_detail(order_lines)),
-            partial(load, declared.INTERNATIONAL, sales.international_sales(invoice_lines, keep_line_id=True)),
-        ],
-    )
+    first_lines = sales.international_sales(invoice_lines, keep_line_id=True)
+    loads = [
+        lambda: load(declared.DETAIL, sales.sales_detail(order_lines)),
+        lambda: load(declared.INTERNATIONAL, materialize(first_lines)),
+    ]
+    detail_problems, international_problems = concurrently(spark, loads)
     return detail_problems.unionByName(international_problems)
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hemline.ml import linear
 from hemline.ml.boosted import BoostingSettings, fit_boosted
 from hemline.ml.evaluation import split_metrics
-from hemline.ml.features import complete_rows, has_all_features, train_rows, with_split
+from hemline.ml.features import complete_rows, train_rows, with_split
 from hemline.ml.importance import feature_importance
 from hemline.ml.tuning import SearchGrid, Trial, cross_validate
 from hemline.operators.cleaning import normalize_order_lines
 from hemline.operators.joins import Lookup
 from hemline.operators.reports import category_stats
-from hemline.operators.sales import priced, sales_detail
+from hemline.operators.sales import sales_detail
 from hemline.plans.etl import SUCCESS
 from hemline.runtime import materialize
 from hemline.sources.archives import write_csv
@@ -71,7 +71,7 @@ def train_boosted(
 ) -> TrainedModel:
     """Fit boosted trees on log amounts, measure them in rupees, and store them with their metrics."""
     model = fit_boosted(detail, settings, encode_on_train_only)
-    scored = model.predict(with_split(priced(detail).where(has_all_features()))).where("scored")
+    scored = model.predict(with_split(complete_rows(detail))).where("scored")
     metrics = _metrics(scored, model.features, "GradientBoostedTrees", "log1p", run_time)
     metrics["settings"] = asdict(settings)
     return TrainedModel(store.save_boosted(model, metrics, run_time), metrics, scored)

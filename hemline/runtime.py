@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hemline.sources.files import Files
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -62,16 +64,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    A checkpoint is quicker to set up. A Parquet table is quicker to read again when it is large, and
+    gives the optimizer its true size, whereas a checkpoint keeps the estimate of the plan that made it.
+    """
+    spark = rows.sparkSession
+    if not as_table:
+        shared_folder(spark)
+        return rows.checkpoint()
+    folder = work_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    Files(spark).remove_own_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measured(rows: DataFrame, measure: Column, as_table: bool = False) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and evaluate the aggregate ``measure`` in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, measure.alias("measure")), as_table)
     return stored, observation.get["measure"]
 
 

@@ -45,6 +45,11 @@ class Files:
         system, location = self._resolve(folder)
         system.delete(location, True)
 
+    def remove_own_at_exit(self, folder: str) -> None:
+        """Like :meth:`remove_own`, once the application ends."""
+        system, location = self._resolve(folder)
+        system.deleteOnExit(location)
+
     def read_json(self, path: str) -> Any:
         system, location = self._resolve(path)
         stream = system.open(location)

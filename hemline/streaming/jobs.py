@@ -7,7 +7,6 @@ into batches. None sets a watermark: lines come up to months late and every one
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.ml.features import has_all_features, with_features
