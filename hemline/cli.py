@@ -38,6 +38,8 @@ _OPTIONS = {
     "inbox": {"required": True, "help": "the folder in which new files arrive"},
     "checkpoint": {"required": True, "help": "the folder in which the stream keeps its progress"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "sql": {"required": True, "help": "a Spark SQL query"},
+    "robust": {"action": "store_true", "help": "limit the pull of mistyped amounts and bulk lines"},
     "feed": {"required": True, "choices": ["marketplace", "international"]},
     "load-no": {"required": True, "type": int, "help": "the delivery's number; a repeat adds nothing"},
     "month": {"required": True, "type": lambda text: date.fromisoformat(f"{text}-01"), "help": "YYYY-MM"},
@@ -57,6 +59,11 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return {name: table.path for name, table in dashboard.refresh_dashboard(spark, args.warehouse, args.output).items()}
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Run a SQL query of your own over the warehouse tables and store its result."""
+    return {"rows": Table(spark, f"{args.output}/result").replace(Warehouse(spark, args.warehouse).sql(args.sql))}
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Train and store the boosted revenue model, and export category statistics."""
     settings = BoostingSettings(trees=args.trees)
@@ -66,7 +73,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> Summary:
 def _train_linear(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Train and store the linear revenue model."""
     detail = Warehouse(spark, args.warehouse).detail.read()
-    return training.train_linear(detail, ModelStore(spark, args.models), args.run_time).metrics
+    return training.train_linear(detail, ModelStore(spark, args.models), args.run_time, robust=args.robust).metrics
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> Summary:
@@ -165,8 +172,9 @@ _STREAM_OPTIONS = "inbox output checkpoint interval"
 _COMMANDS = {
     "load": (_load, "marketplace international warehouse archive run-time"),
     "dashboard": (_dashboard, "warehouse output"),
+    "query": (_query, "sql warehouse output"),
     "train": (_train, "warehouse models trees run-time"),
-    "train-linear": (_train_linear, "warehouse models run-time"),
+    "train-linear": (_train_linear, "warehouse models robust run-time"),
     "tune": (_tune, "warehouse models run-time"),
     "score": (_score, "updates models output"),
     "nightly": (_nightly, "marketplace international output trees run-time"),

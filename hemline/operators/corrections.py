@@ -78,6 +78,30 @@ def _figures(version: str) -> list[Column]:
     return [F.when(F.bool_or(belongs), figure).alias(f"{version}_{name}") for name, figure in figures.items()]
 
 
+def status_transitions(feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """How many order lines the updates move from which status to which, and the lines' newest amounts.
+
+    ``is_new`` marks lines that the feed doesn't have. Both sides meet in one aggregation, not a join.
+    """
+
+    def states(rows: DataFrame, name: str) -> DataFrame:
+        state = F.struct("line_id", "status", without_nan("amount").alias("amount"))
+        return rows.where(has_full_key()).select(*ORDER_LINE_KEY, state.alias(name))
+
+    lines = (
+        states(feed, "old")
+        .unionByName(states(updates, "new"), allowMissingColumns=True)
+        .groupBy(*ORDER_LINE_KEY)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where(F.col("new").isNotNull())
+    )
+    return lines.groupBy(
+        F.col("old").isNull().alias("is_new"),
+        F.col("old.status").alias("old_status"),
+        F.col("new.status").alias("new_status"),
+    ).agg(F.count("*").alias("line_count"), exact_total("new.amount").alias("amount"))
+
+
 def order_line_states(updates: DataFrame) -> DataFrame:
     """Each order line's newest state, its number of ``versions`` and the day it was ``first_seen``.
 

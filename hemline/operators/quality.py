@@ -6,17 +6,20 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemline.functions.dates import month_start
 from hemline.functions.money import exact_total
 from hemline.functions.parsing import is_number, parse_date, without_nan
 from hemline.operators.cleaning import (
     INVOICE_MEASURES,
+    dated,
     has_valid_numbers,
     invoice_day,
     is_shipped,
     normalize_order_lines,
 )
 from hemline.operators.joins import Lookup
-from hemline.operators.sales import INVOICE_KEY
+from hemline.operators.ranking import running_totals
+from hemline.operators.sales import INVOICE_KEY, with_sku
 from hemline.runtime import local_frame
 
 _DATE_TEXTS = ("order_date", "invoice_date")
@@ -136,6 +139,60 @@ def daily_detail_reconciliation(detail: DataFrame) -> DataFrame:
     )
 
 
+def resent_lines_by_month(detail: DataFrame) -> DataFrame:
+    """Per month, the lines that repeat another in every column, and the revenue that they add.
+
+    Marketplace lines aren't de-duplicated, so this is how far the reports may overstate sales. Lines
+    without an order ID never count as repeats, as nothing ties them to each other.
+    """
+    contents = [name for name in detail.columns if name != "line_id"]
+    copies = detail.groupBy(*contents).agg(F.count("*").alias("lines"))
+    counted = copies.withColumn("resent", F.when(F.col("order_id").isNotNull(), F.col("lines") - 1).otherwise(0))
+    return counted.groupBy(month_start()).agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("resent").alias("resent_lines"),
+        exact_total("(amount * lines)").alias("revenue"),
+        exact_total("(amount * resent)").alias("resent_revenue"),
+    )
+
+
+def sku_category_conflicts(detail: DataFrame) -> DataFrame:
+    """The SKUs sold under several categories, which the SKU report splits, and their commonest category."""
+    listings = (
+        with_sku(detail)
+        .groupBy("sku", "category")
+        .agg(F.count("*").alias("lines"), exact_total("amount").alias("revenue"))
+    )
+    skus = listings.groupBy("sku").agg(
+        F.count("*").alias("categories"),
+        F.min(F.struct(-F.col("lines"), "category", "lines", "revenue")).alias("usual"),
+        F.sum("lines").alias("lines"),
+        exact_total("revenue").alias("revenue"),
+    )
+    return skus.where(F.col("categories") > 1).select(
+        "sku",
+        F.col("usual.category").alias("usual_category"),
+        "categories",
+        (F.col("lines") - F.col("usual.lines")).alias("stray_lines"),
+        (F.col("revenue") - F.col("usual.revenue")).alias("stray_revenue"),
+    )
+
+
+def arrival_delays(cleaned: DataFrame) -> DataFrame:
+    """Order lines by the days from order to arrival, and the share that has arrived within that many.
+
+    It tells how long a day's figures keep moving, and so how far back a backfill has to reach.
+    """
+    delays = (
+        dated(cleaned)
+        .groupBy(F.datediff(F.col("received_at").cast("date"), "date").alias("delay_days"))
+        .agg(F.count("*").alias("line_count"), exact_total("amount").alias("revenue"))
+    )
+    return running_totals(delays, [], ["delay_days"], ["line_count"]).select(
+        *delays.columns, (F.col("line_count_so_far") / F.col("line_count_in_all")).alias("arrived_share")
+    )
+
+
 def status_mix(feed: DataFrame) -> DataFrame:
     """Lines and amounts of every status, loaded or not, and their share per category and fulfilment."""
     totals = (

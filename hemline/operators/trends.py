@@ -74,6 +74,25 @@ def category_moving_revenue(daily: DataFrame, spans: Sequence[int] = (7, 28)) ->
     )
 
 
+def unusual_sales_days(daily: DataFrame, span: int = 28, factor: float = 2.0) -> DataFrame:
+    """The days on which a category took over ``factor`` times its usual revenue, or that much less.
+
+    Usual is the median of its selling days in the ``span`` days before, of which it must have sold on
+    at least half. Such days are sales events, slipped decimal points or incomplete deliveries.
+    """
+    before = Window.partitionBy("category").orderBy(F.unix_date("date")).rangeBetween(-span, -1)
+    days = daily.select(
+        "date",
+        "category",
+        F.col("total_revenue").alias("revenue"),
+        F.array_sort(F.collect_list("total_revenue").over(before)).alias("history"),
+    )
+    usual = F.expr("(get(history, int((size(history) - 1) / 2)) + get(history, int(size(history) / 2))) / 2")
+    compared = days.where(F.size("history") * 2 >= span).withColumn("usual_revenue", usual).drop("history")
+    ratio = F.try_divide("revenue", "usual_revenue")
+    return compared.withColumn("ratio", ratio).where((F.col("usual_revenue") > 0) & ~ratio.between(1 / factor, factor))
+
+
 def order_value_by_month(detail: DataFrame) -> DataFrame:
     """Whole orders per month of their first line, with their mean and exact median value."""
     orders = (

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.operators import declared, quality, sales
-from hemline.operators.cleaning import clean_international, clean_marketplace
+from hemline.operators.cleaning import UNKNOWN, clean_international, clean_marketplace
 from hemline.runtime import cached, concurrently, materialize
 from hemline.sources import csv_feeds
 from hemline.sources.archives import INTERNATIONAL_PREFIX, MARKETPLACE_PREFIX, Archive
@@ -86,10 +86,13 @@ def load_international(path: str, warehouse: Warehouse, archive: Archive, run_da
 
 
 def store_marketplace(cleaned: DataFrame, warehouse: Warehouse) -> tuple[int, int]:
-    """Replace the daily and detail tables with cleaned order lines and return their row counts."""
-    detail = sales.sales_detail(cleaned)
-    writes = [partial(warehouse.daily.replace, sales.daily_sales(detail)), partial(warehouse.detail.replace, detail)]
-    daily_rows, detail_rows = concurrently(warehouse.spark, writes)
+    """Replace the daily and detail tables with cleaned order lines and return their row counts.
+
+    The daily table is summed from the stored detail table, which is cheaper than cleaning the feed
+    a second time, and makes sure that the two agree.
+    """
+    detail_rows = warehouse.detail.replace(sales.sales_detail(cleaned))
+    daily_rows = warehouse.daily.replace(sales.daily_sales(warehouse.detail.read()))
     log.info("Stored %d daily rows and %d order lines.", daily_rows, detail_rows)
     return daily_rows, detail_rows
 
@@ -116,8 +119,12 @@ def restore_international(archive: Archive, warehouse: Warehouse) -> int:
 
 
 def restore_marketplace(archive: Archive, warehouse: Warehouse) -> tuple[int, int]:
-    """Rebuild the daily and detail tables from the newest complete archive, without the feed."""
-    return store_marketplace(archive.read(MARKETPLACE_PREFIX, archive.newest_date(MARKETPLACE_PREFIX)), warehouse)
+    """Rebuild the daily and detail tables from the newest complete archive, without the feed.
+
+    CSV can't tell an empty category or size from a missing one, so both come back as unknown.
+    """
+    lines = archive.read(MARKETPLACE_PREFIX, archive.newest_date(MARKETPLACE_PREFIX))
+    return store_marketplace(lines.fillna(UNKNOWN, ["category", "size"]), warehouse)
 
 
 def quarantine_international(lines: DataFrame, quarantine: Table) -> int:

@@ -85,12 +85,15 @@ def tune_boosted(
     return trials, train_boosted(detail, store, run_time, trials[0].settings, encode_on_train_only=True)
 
 
-def train_linear(detail: DataFrame, store: ModelStore, run_time: datetime, test_share: float = 0.2) -> TrainedModel:
+def train_linear(
+    detail: DataFrame, store: ModelStore, run_time: datetime, test_share: float = 0.2, robust: bool = False
+) -> TrainedModel:
     """Fit, measure and store the linear model. With ``test_share=0`` it learns from every complete row."""
     rows = with_split(complete_rows(detail), test_share)
-    model = linear.fit_linear(train_rows(rows))
+    fit, model_type = (linear.fit_robust, "HuberRegression") if robust else (linear.fit_linear, "LinearRegression")
+    model = fit(train_rows(rows))
     scored = model.predict(rows)
-    metrics = _metrics(scored, list(model.weights), "LinearRegression", "none", run_time)
+    metrics = _metrics(scored, list(model.weights), model_type, "none", run_time)
     return TrainedModel(store.save_linear(model, metrics, run_time), metrics, scored)
 
 

@@ -73,6 +73,19 @@ CATEGORY_MOVING_REVENUE_SQL = with_views("""
 """)
 
 
+def unusual_sales_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days on which a category took over twice or under half its usual revenue."""
+    return trends.unusual_sales_days(inputs.daily(spark, sf_dir))
+
+
+UNUSUAL_SALES_DAYS_SQL = with_views("""
+    SELECT d.date, d.category, d.total_revenue AS revenue, median(e.total_revenue) AS usual_revenue,
+           revenue / usual_revenue AS ratio
+    FROM daily d JOIN daily e ON e.category = d.category AND d.date - e.date BETWEEN 1 AND 28
+    GROUP BY 1, 2, 3 HAVING count(*) >= 14 AND usual_revenue > 0 AND ratio NOT BETWEEN 0.5 AND 2
+""")
+
+
 def top_skus_per_category_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best-selling SKUs of each category in each month."""
     return assortment.top_skus_per_category_month(inputs.detail(spark, sf_dir))

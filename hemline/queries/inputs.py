@@ -60,7 +60,8 @@ def international_export(spark: SparkSession, sf_dir: str) -> str:
 
 
 def both_exports(spark: SparkSession, sf_dir: str) -> list[str]:
-    return concurrently(spark, [partial(export, spark, sf_dir) for export in (marketplace_export, international_export)])
+    exports = marketplace_export, international_export
+    return concurrently(spark, [partial(export, spark, sf_dir) for export in exports])
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -1,7 +1,8 @@
 """Features, revenue models, the demand forecast and customer segments."""
 
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from hemline.operators.sales import priced
 from hemline.plans import training
 from hemline.queries import inputs
 from hemline.queries.views import MONTH_START, with_views
-from hemline.runtime import local_frame, work_folder
+from hemline.runtime import concurrently, local_frame, work_folder
 from hemline.sources.landing import read_landing
 from hemline.sources.model_store import ModelStore
 from hemline.sources.tables import Table
@@ -22,6 +23,13 @@ def _empty_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, work_folder(spark, "models"))
 
 
+def training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the detail table and read from it what training does: the lines with units and an amount."""
+    table = inputs.empty_warehouse(spark).detail
+    table.replace(inputs.detail(spark, sf_dir))
+    return priced(table.read()).drop("order_id", "line_id")
+
+
 def engineer_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The priced lines with their eight calendar and code features."""
     engineered = [name for name in features.LINEAR_FEATURES if name != "quantity"]
@@ -36,6 +44,14 @@ ENGINEERED_FEATURES_SQL = with_views("""
 """)
 
 
+def category_target_means(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The category encoding itself: each category's mean amount over the priced lines."""
+    return features.category_means(priced(inputs.detail(spark, sf_dir)))
+
+
+CATEGORY_MEANS_SQL = with_views("SELECT category, favg(amount) AS category_target_enc FROM priced GROUP BY category")
+
+
 def target_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each category's mean amount for later scoring, and give it to every priced line."""
     rows, means = priced(inputs.detail(spark, sf_dir)), Table(spark, work_folder(spark, "category-encoding"))
@@ -136,6 +152,17 @@ def robust_revenue_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return local_frame(spark, rows, "term string, coefficient double")
 
 
+def stored_model_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train and store the ordinary and the robust linear model, and compare them by their stored metrics."""
+    store, detail = _empty_store(spark), inputs.detail(spark, sf_dir)
+    runs = [
+        partial(training.train_linear, detail, store, inputs.RUN_TIME),
+        partial(training.train_linear, detail, store, inputs.RUN_TIME + timedelta(hours=1), robust=True),
+    ]
+    concurrently(spark, runs)
+    return store.history()
+
+
 def per_category_linear_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store one linear model per category, and show how well each fits."""
     return training.train_per_category(inputs.detail(spark, sf_dir), Table(spark, work_folder(spark, "coefficients")))

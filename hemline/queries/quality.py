@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hemline.operators import corrections, quality
 from hemline.plans.etl import quarantine_international
 from hemline.queries import inputs
-from hemline.queries.views import SHIPPED, date_of, number_of, with_views
+from hemline.queries.views import MONTH_START, SHIPPED, date_of, number_of, with_views
 from hemline.runtime import work_folder
 from hemline.sources.csv_feeds import INTERNATIONAL_LAYOUT, MARKETPLACE_LAYOUT
 from hemline.sources.landing import read_landing
@@ -117,6 +117,66 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def resent_lines_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many shipped lines were sent more than once, and the revenue that they add, per month."""
+    return quality.resent_lines_by_month(inputs.detail(spark, sf_dir))
+
+
+RESENT_LINES_SQL = with_views(f"""
+    SELECT {MONTH_START} AS month_start, count(*) AS line_count, count(*) FILTER (resent) AS resent_lines,
+           coalesce(fsum(amount), 0) AS revenue, coalesce(fsum(amount) FILTER (resent), 0) AS resent_revenue
+    FROM (SELECT *, order_id IS NOT NULL AND row_number() OVER (
+                        PARTITION BY order_id, date, sku, category, size, quantity, amount, status, fulfilment, b2b
+                    ) > 1 AS resent
+          FROM detail)
+    GROUP BY 1
+""")
+
+
+def sku_category_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SKUs that are sold under several categories, with the one that is probably right."""
+    return quality.sku_category_conflicts(inputs.detail(spark, sf_dir))
+
+
+SKU_CATEGORY_CONFLICTS_SQL = with_views("""
+    SELECT sku, usual_category, count(DISTINCT category) + 1 AS categories, count(*) AS stray_lines,
+           coalesce(fsum(amount), 0) AS stray_revenue
+    FROM detail
+    JOIN (SELECT sku, category AS usual_category FROM detail GROUP BY sku, category
+          QUALIFY row_number() OVER (PARTITION BY sku ORDER BY count(*) DESC, category) = 1) USING (sku)
+    WHERE category <> usual_category GROUP BY sku, usual_category
+""")
+
+
+def arrival_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many days shipped lines take to arrive, and the share that is in by then."""
+    return quality.arrival_delays(inputs.order_lines(spark, sf_dir))
+
+
+ARRIVAL_DELAYS_SQL = with_views(f"""
+    SELECT *, sum(line_count) OVER (ORDER BY delay_days) / sum(line_count) OVER () AS arrived_share
+    FROM (SELECT (received_at::DATE - date)::INT AS delay_days, count(*) AS line_count,
+                 coalesce(fsum(amount), 0) AS revenue
+          FROM all_lines WHERE {SHIPPED} AND date IS NOT NULL GROUP BY 1)
+""")
+
+
+def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From which status to which the later exports move order lines, such as shipped to returned."""
+    feed, updates = (read_landing(spark, sf_dir, table) for table in ("marketplace_feed", "marketplace_updates"))
+    return corrections.status_transitions(feed, updates)
+
+
+STATUS_TRANSITIONS_SQL = with_views("""
+    SELECT o.line_id IS NULL AS is_new, o.status AS old_status, n.status AS new_status,
+           count(*) AS line_count, coalesce(fsum(n.amount), 0) AS amount
+    FROM newest_updates n
+    LEFT JOIN (SELECT * FROM all_lines
+               QUALIFY row_number() OVER (PARTITION BY order_id, sku ORDER BY line_id DESC) = 1) o
+    USING (order_id, sku) GROUP BY 1, 2, 3
+""")
+
+
 def status_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every status, with what the filter discards, per category and fulfilment."""
     return quality.status_mix(read_landing(spark, sf_dir, "marketplace_feed"))

@@ -94,4 +94,5 @@ def stream_revenue_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = ModelStore(spark, work_folder(spark, "models"))
     train_linear(inputs.detail(spark, sf_dir), store, inputs.RUN_TIME, test_share=0.0)
     predictions = MonthlyTable(spark, work_folder(spark, "predictions"))
-    return _replayed(sf_dir, "marketplace_updates", partial(jobs.revenue_scoring, store=store), predictions).drop("date")
+    job = partial(jobs.revenue_scoring, store=store)
+    return _replayed(sf_dir, "marketplace_updates", job, predictions).drop("date")

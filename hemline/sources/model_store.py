@@ -7,7 +7,7 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hemline.ml.boosted import BoostedModel
 from hemline.ml.features import category_encoding
@@ -18,6 +18,11 @@ from hemline.sources.tables import Table
 BOOSTED = "revenue_boosted_model"
 LINEAR = "revenue_linear_model"
 
+_HISTORY_SCHEMA = (
+    "timestamp timestamp_ntz, model_type string, target_transform string, features array<string>, "
+    "train_mse double, test_mse double, train_r2 double, test_r2 double"
+)
+
 
 class ModelStore:
     """A folder of ``{kind}_{YYYYMMDD_HHMMSS}`` folders, each with one model and its ``metrics.json``.
@@ -54,6 +59,11 @@ class ModelStore:
     def metrics(self, folder: str) -> dict[str, Any]:
         return self._files.read_json(f"{folder}/metrics.json")
 
+    def history(self) -> DataFrame:
+        """The metrics of all stored models, oldest first."""
+        reader = self.spark.read.schema(_HISTORY_SCHEMA).options(multiLine="true", mode="FAILFAST")
+        return reader.json(f"{self.root}/*/metrics.json").orderBy("timestamp")
+
     def newest(self, kind: str) -> str:
         """The folder of the complete model of that kind with the latest time in its name."""
         for name in reversed(self._files.names_in(self.root)):

@@ -1,6 +1,6 @@
 """The warehouse: three tables that loads write and that reports and training read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hemline.sources.tables import MonthlyTable
 
@@ -34,3 +34,11 @@ class Warehouse:
         self.daily.create(DAILY_SCHEMA)
         self.detail.create(DETAIL_SCHEMA)
         self.international.create(INTERNATIONAL_SCHEMA)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which the three tables go by their names."""
+        tables = {DAILY_TABLE: self.daily, DETAIL_TABLE: self.detail, INTERNATIONAL_TABLE: self.international}
+        for name, table in tables.items():
+            if name in statement.lower():
+                table.read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)

@@ -12,7 +12,8 @@ from tests.compare import assert_same_rows
 
 def order_lines(spark, orders):
     rows = [{"order_id": f"order {number}", "sku": sku} for number, skus in enumerate(orders) for sku in skus]
-    return local_frame(spark, [*rows, {"order_id": "order 0"}, {"sku": "s1"}, {"sku": "s2"}], "order_id string, sku string")
+    incomplete = [{"order_id": "order 0"}, {"sku": "s1"}, {"sku": "s2"}]
+    return local_frame(spark, rows + incomplete, "order_id string, sku string")
 
 
 def test_pairs_equal_brute_force_with_bulk_equal_and_repeated_orders(spark):
@@ -23,7 +24,8 @@ def test_pairs_equal_brute_force_with_bulk_equal_and_repeated_orders(spark):
     own = Counter(sku for order in orders for sku in set(order))
     pairs, all_orders = repeated_pairs(order_lines(spark, orders), block_size=16)
     assert all_orders == len(orders)
-    assert_same_rows(pairs.collect(), [(a, b, count, own[a], own[b]) for (a, b), count in together.items() if count > 1])
+    expected = [(a, b, count, own[a], own[b]) for (a, b), count in together.items() if count > 1]
+    assert_same_rows(pairs.collect(), expected)
 
 
 def test_a_giant_order_counts_without_its_pairs_being_listed(spark):

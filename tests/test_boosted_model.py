@@ -38,7 +38,8 @@ def test_the_model_beats_category_means_on_both_splits_and_stores_its_true_error
         log_mse = ((part.prediction.map(math.log1p) - part.target) ** 2).mean()
         assert log_mse < 0.7 * ((part.baseline - part.target) ** 2).mean()
         mse = ((part.prediction - part.amount) ** 2).mean()
-        assert (stored[f"{split}_mse"], stored[f"{split}_r2"]) == pytest.approx((mse, 1 - mse / part.amount.var(ddof=0)))
+        assert stored[f"{split}_mse"] == pytest.approx(mse)
+        assert stored[f"{split}_r2"] == pytest.approx(1 - mse / part.amount.var(ddof=0))
     assert stored["test_r2"] > 0
     assert (stored["target_transform"], store.load_boosted().trees.getNumTrees) == ("log1p", 200)
 
@@ -49,10 +50,12 @@ def test_a_loaded_model_predicts_what_it_did_before_storing(spark, store, traine
 
 
 def test_new_lines_are_scored_once_each_and_better_than_by_their_mean(spark, store, trained, usual_landing, tmp_path):
-    updates, predictions = read_landing(spark, usual_landing, "marketplace_updates"), Table(spark, str(tmp_path / "out"))
+    updates = read_landing(spark, usual_landing, "marketplace_updates")
+    predictions = Table(spark, str(tmp_path / "out"))
     assert training.score_order_lines(updates, store, predictions) == updates.select("line_id").distinct().count()
     rows = predictions.read().join(updates, "line_id").where("scored AND amount > 0")
-    error, spread = rows.agg(F.avg((F.log1p("prediction") - F.log1p("amount")) ** 2), F.var_pop(F.log1p("amount"))).first()
+    target = F.log1p("amount")
+    error, spread = rows.agg(F.avg((F.log1p("prediction") - target) ** 2), F.var_pop(target)).first()
     assert error < 0.5 * spread
 
 
@@ -98,7 +101,8 @@ def test_lines_with_equal_features_become_one_weighted_example(spark):
 
 
 def test_tuning_picks_and_stores_the_candidate_with_the_least_held_out_error(spark, tmp_path):
-    store, grid = ModelStore(spark, str(tmp_path)), SearchGrid(depths=(1, 4), learning_rates=(0.5,), tree_counts=(1, 5), folds=2)
+    store = ModelStore(spark, str(tmp_path))
+    grid = SearchGrid(depths=(1, 4), learning_rates=(0.5,), tree_counts=(1, 5), folds=2)
     trials, best = training.tune_boosted(detail_table(spark, *learnable_lines(1500)), store, RUN_TIME, grid)
     candidates = [(trial.settings.depth, trial.settings.trees) for trial in trials]
     assert (len(candidates), candidates[0], candidates[-1]) == (4, (4, 5), (1, 1))

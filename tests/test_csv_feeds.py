@@ -90,5 +90,6 @@ def test_random_fields_are_read_as_they_were_written(spark, tmp_path):
     for record in records:
         csv.writer(text, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
     feed = read_international_csv(spark, write_file(tmp_path / "a.csv", INTERNATIONAL_HEADER, text.getvalue()))
-    expected = [[field or None for field in record] + [None] * (9 - len(record)) for record in records if len(record) <= 9]
+    padded = [record + [""] * (9 - len(record)) for record in records if len(record) <= 9]
+    expected = [[field or None for field in record] for record in padded]
     assert [list(row[1:]) for row in feed.orderBy("line_id").collect()] == expected

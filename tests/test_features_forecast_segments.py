@@ -21,7 +21,8 @@ JUNE = date(2024, 6, 1)
 def test_the_split_is_even_within_groups_and_independent_of_row_order(spark, usual_landing):
     rows = inputs.training_set(spark, usual_landing)
     split = features.with_split(rows.repartition(5).sortWithinPartitions("sku"))
-    assert_same_rows(models.train_test_split(spark, usual_landing).collect(), split.select("line_id", "split").collect())
+    in_feed_order = models.train_test_split(spark, usual_landing)
+    assert_same_rows(in_feed_order.collect(), split.select("line_id", "split").collect())
     for group in (F.lit("all"), F.col("category"), F.trunc("date", "month")):
         shares = split.groupBy(group).agg(F.count("*"), F.avg((F.col("split") == "test").cast("int")))
         assert all(abs(share - 0.2) <= 0.005 + 2 / math.sqrt(count) for _, count, share in shares.collect())
@@ -82,7 +83,9 @@ def test_segments_are_tight_and_their_figures_exact(spark, request, landing):
     assert distances[range(len(rows)), rows.segment].sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize(("revenues", "used"), [([], 0), ([5, 5], 1), ([1, 1, 9, -4], 3), ([10] * 50 + [10.01, 10.02, 11, 1e6], 5)])
+@pytest.mark.parametrize(
+    ("revenues", "used"), [([], 0), ([5, 5], 1), ([1, 1, 9, -4], 3), ([10] * 50 + [10.01, 10.02, 11, 1e6], 5)]
+)
 def test_as_many_segments_are_used_as_there_are_distinct_customers(spark, revenues, used):
     sales = [{"date": JUNE, "customer": f"c{number}", "revenue": float(value)} for number, value in enumerate(revenues)]
     anonymous = {"date": date(2024, 6, 4), "revenue": 1.0}

@@ -57,7 +57,7 @@ def test_sums_keep_tiny_and_huge_values_and_skip_nulls(spark, values, total):
 
 def test_display_texts(spark):
     value = F.col("value")
-    headlines = {1234567.49: "₹1,234,567", 2.5: "₹2", 3.5: "₹4", 3.499: "₹4", -1000.0: "₹-1,000", -0.2: "₹0", None: None}
+    headlines = {1234567.49: "₹1,234,567", 2.5: "₹2", 3.5: "₹4", 3.499: "₹4", -1e3: "₹-1,000", -0.2: "₹0", None: None}
     assert evaluate(spark, money.headline_money_label(value), headlines, "double") == headlines
     counts = {1999.9: "1,999", -1.5: "-1", -0.5: "0", None: None}
     assert evaluate(spark, money.count_label(value), counts, "double") == counts

@@ -28,7 +28,12 @@ from tests.samples import (
 )
 
 RUN_DATE = date(2024, 7, 15)
-INVOICES = ["04-30-23,,Loom,,K-M,,1,10,10", "4-30-23,,Loom,,K-M,,2,10,20", "05-01-23,,Weft,,,,3,10,30", "soon,,,,,,1,1,1"]
+INVOICES = [
+    "04-30-23,,Loom,,K-M,,1,10,10",
+    "4-30-23,,Loom,,K-M,,2,10,20",
+    "05-01-23,,Weft,,,,3,10,30",
+    "soon,,,,,,1,1,1",
+]
 
 
 @pytest.fixture
@@ -58,7 +63,8 @@ def run(spark, capsys):
 
 
 def contents(warehouse):
-    return [sorted(table.read().collect(), key=repr) for table in (warehouse.daily, warehouse.detail, warehouse.international)]
+    tables = warehouse.daily, warehouse.detail, warehouse.international
+    return [sorted(table.read().collect(), key=repr) for table in tables]
 
 
 def test_a_load_reports_its_filters_repeats_cleanly_and_can_be_restored(spark, run, feeds, warehouse, tmp_path, caplog):
@@ -126,6 +132,13 @@ def test_the_dashboard_needs_all_tables_but_accepts_an_empty_one(spark, warehous
     assert [table.read().count() for table in reports.values()] == [1, 1, 1, 1, 0, 0, 1, 1]
 
 
+def test_own_sql_runs_over_the_warehouse_tables(spark, run, warehouse, tmp_path):
+    etl.store_marketplace(clean_marketplace(order_feed(spark, {}, {"size": "L"}, {"size": "L"})), warehouse)
+    sql = "SELECT size, count(*) AS lines FROM marketplace_sales_detail GROUP BY size"
+    assert run("query", sql=sql, warehouse=warehouse.root, output=tmp_path)["rows"] == 2
+    assert_same_rows(Table(spark, str(tmp_path / "result")).read().collect(), [("M", 1), ("L", 2)])
+
+
 def test_the_nightly_chain_stops_at_a_failed_stage_and_resumes_there(spark, run, feeds, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("the storage is away")
@@ -151,16 +164,19 @@ def test_the_nightly_chain_stops_at_a_failed_stage_and_resumes_there(spark, run,
 
 
 def test_corrections_move_lines_between_months_and_keep_the_daily_table_in_step(spark, run, warehouse, tmp_path):
-    stored = order_feed(spark, {}, {}, {"order_id": "B", "order_date": "05-02-23"}, {"order_id": None, "order_date": "1-1-23"})
+    others = {"order_id": "B", "order_date": "05-02-23"}, {"order_id": None, "order_date": "1-1-23"}
+    stored = order_feed(spark, {}, {}, *others)
     etl.store_marketplace(clean_marketplace(stored), warehouse)
     january = sorted(Path(warehouse.detail.path, "year_month=202301").iterdir())
     moved, outdated = {"line_id": 8, "order_date": "06-09-23", "amount": 70.0}, {"line_id": 7, "amount": 1.0}
     updates = order_feed(spark, moved, moved, outdated, {"order_id": "B", "status": "Cancelled"}, {"order_id": None})
     updates.write.parquet(str(tmp_path / "updates"))
     for months in ([202304, 202305, 202306], [202306]):
-        assert run("correct", updates=tmp_path / "updates", warehouse=warehouse.root, run_time=RUN_DATE)["months"] == months
+        summary = run("correct", updates=tmp_path / "updates", warehouse=warehouse.root, run_time=RUN_DATE)
+        assert summary["months"] == months
         lines = warehouse.detail.read()
-        assert_same_rows(lines.select("order_id", "date", "amount").collect(), [("A", date(2023, 6, 9), 70.0), (None, date(2023, 1, 1), 100.0)])
+        expected = [("A", date(2023, 6, 9), 70.0), (None, date(2023, 1, 1), 100.0)]
+        assert_same_rows(lines.select("order_id", "date", "amount").collect(), expected)
         assert_same_rows(warehouse.daily.read().collect(), sales.daily_sales(lines).collect())
     assert sorted(Path(warehouse.detail.path, "year_month=202301").iterdir()) == january
     assert Table(spark, f"{warehouse.root}/updates_without_key/20240715_000000").read().count() == 1
@@ -175,13 +191,15 @@ def test_merges_continue_from_a_full_load_and_ignore_replays(spark, run, warehou
         assert run("merge-daily", marketplace=late, load_no=2, warehouse=warehouse.root)["applied"] is applied
         assert run("merge-international", international=invoices, load_no=2, warehouse=warehouse.root)
     assert_same_rows(warehouse.daily.read().collect(), [(date(2023, 4, 30), "kurta", 150.0, 3.0, 2)])
-    assert_same_rows(warehouse.international.read().select("customer", "revenue").collect(), [("Loom", 7.0), ("Weft", 30.0)])
+    revenues = warehouse.international.read().select("customer", "revenue")
+    assert_same_rows(revenues.collect(), [("Loom", 7.0), ("Weft", 30.0)])
 
 
 def test_a_backfill_empties_a_month_that_the_feed_no_longer_has(spark, warehouse):
     etl.store_marketplace(clean_marketplace(order_feed(spark, {}, {"order_date": "05-02-23"})), warehouse)
     incremental.backfill_month(order_feed(spark, {}, {}), warehouse.detail, date(2023, 5, 1), warehouse.daily)
-    assert [[row.date for row in table.read().collect()] for table in (warehouse.detail, warehouse.daily)] == [[date(2023, 4, 30)]] * 2
+    for table in (warehouse.detail, warehouse.daily):
+        assert [row.date for row in table.read().collect()] == [date(2023, 4, 30)]
 
 
 def test_publishing_needs_a_named_database(spark, run, configure, warehouse, tmp_path):

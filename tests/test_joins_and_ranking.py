@@ -32,7 +32,8 @@ def largest_partition_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(as_if_large, skewed, names, how):
-    assert_same_rows(Lookup(names, ["key"]).join(skewed, how).collect(), join_on_keys(skewed, names, ["key"], how).collect())
+    salted, plain = Lookup(names, ["key"]).join(skewed, how), join_on_keys(skewed, names, ["key"], how)
+    assert_same_rows(salted.collect(), plain.collect())
 
 
 def test_a_salted_lookup_spreads_hot_keys(as_if_large, skewed, names):
@@ -75,9 +76,11 @@ def test_positions_follow_the_order_across_slices(spark, as_if_large):
 
 def test_medians_are_exact_for_odd_and_even_counts(spark, as_if_large):
     draw = random.Random(4)
-    groups = {key: [float(draw.randrange(3 * size)) for _ in range(size)] for key, size in enumerate([1, 2, 3, 4, 900, 1001])}
+    groups = {size: [float(draw.randrange(3 * size)) for _ in range(size)] for size in (1, 2, 3, 4, 900, 1001)}
     rows = [
-        {"key": key, "value": value, "n": count} for key, values in groups.items() for value, count in Counter(values).items()
+        {"key": key, "value": value, "n": count}
+        for key, values in groups.items()
+        for value, count in Counter(values).items()
     ]
     found = medians(local_frame(spark, rows, "key int, value double, n bigint"), ["key"], "value", "n")
     assert dict(found.collect()) == {key: statistics.median(values) for key, values in groups.items()}

@@ -14,7 +14,8 @@ from tests.samples import detail_table
 
 
 def test_price_index_equals_a_dense_least_squares_fit(spark, odd_landing):
-    lines = inputs.detail(spark, odd_landing).where("quantity > 0 AND amount > 0").dropna(subset=["sku", "date"]).collect()
+    priced = inputs.detail(spark, odd_landing).where("quantity > 0 AND amount > 0")
+    lines = priced.dropna(subset=["sku", "date"]).collect()
     line_months = [line.date.replace(day=1) for line in lines]
     months, skus = sorted(set(line_months)), sorted({line.sku for line in lines})
     design = [
@@ -53,7 +54,8 @@ def test_large_distinct_counts_are_close_bounded_and_unmoved_by_repeats(spark):
     )
     daily = sketches.daily_sketches(lines)
     whole = sketches.distinct_between(daily, date(2024, 1, 1), date(2024, 2, 1)).first()
-    assert (whole.line_count, whole.distinct_orders, whole.distinct_skus) == pytest.approx((225_000, 225_000, 50_001), rel=0.03)
+    assert whole.line_count == 225_000
+    assert (whole.distinct_orders, whole.distinct_skus) == pytest.approx((225_000, 50_001), rel=0.03)
     assert daily.agg(F.max(F.length("orders"))).first()[0] < 140_000
     once, twice = (
         sketches.distinct_by_month(sketches.daily_sketches(rows)).drop("line_count").collect()
@@ -78,7 +80,8 @@ def test_quantiles_are_actual_amounts_within_a_point_of_their_rank(spark):
 
 
 def test_frequent_skus_are_found_in_a_long_tail(spark):
-    sku = F.when(F.col("id") % 3 == 1, "hot").when(F.col("id") % 999 == 0, "just").when(F.col("id") % 1002 == 2, "nearly")
+    number = F.col("id")
+    sku = F.when(number % 3 == 1, "hot").when(number % 999 == 0, "just").when(number % 1002 == 2, "nearly")
     lines = spark.range(300_000).select(sku.otherwise(F.col("id").cast("string")).alias("sku"))
     found = sketches.frequent_skus(lines.where("sku <> 'nearly'").union(lines.where("sku = 'nearly'").limit(299)))
     assert_same_rows(found.collect(), [("hot", 100_000, 299_999), ("just", 301, 299_999)])

@@ -44,7 +44,8 @@ def test_skus_without_any_amount_lead_and_ties_go_by_name_with_null_last(spark):
 
 def test_size_shares_are_among_the_sizes_shown(spark):
     detail = detail_table(spark, *({"size": size} for size in "MMMLS"))
-    assert [(row.size, row.share) for row in reports.size_distribution(detail, limit=2).collect()] == [("M", 0.75), ("L", 0.25)]
+    shown = reports.size_distribution(detail, limit=2).collect()
+    assert [(row.size, row.share) for row in shown] == [("M", 0.75), ("L", 0.25)]
 
 
 def test_a_timeline_is_oldest_first_and_empty_without_a_selection(spark):

@@ -24,7 +24,11 @@ def settings(tmp_path):
 @pytest.fixture
 def deliver(tmp_path, settings):
     """Add rows to the inbox and run a job until it has caught up."""
-    return lambda job, table, rows: replay_deliveries([rows], str(tmp_path / "inbox"), lambda feed: job(feed, table, settings))
+
+    def run(job, table, rows):
+        replay_deliveries([rows], str(tmp_path / "inbox"), lambda feed: job(feed, table, settings))
+
+    return run
 
 
 class StopsAfterWriting(MonthlyTable):
@@ -54,7 +58,8 @@ def test_daily_totals_survive_a_repeated_batch_and_take_in_years_old_lines(spark
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(jobs.daily_sales, StopsAfterWriting(spark, daily.path), order_feed(spark, {}, {"order_date": "1-1-60"}))
     deliver(jobs.daily_sales, daily, order_feed(spark, {"amount": 0.5}))
-    assert_same_rows(daily.read().collect(), [(DAY, "kurta", 100.5, 2.0, 2), (date(2060, 1, 1), "kurta", 100.0, 1.0, 1)])
+    expected = [(DAY, "kurta", 100.5, 2.0, 2), (date(2060, 1, 1), "kurta", 100.0, 1.0, 1)]
+    assert_same_rows(daily.read().collect(), expected)
 
 
 def test_a_lower_line_id_wins_even_if_it_arrives_later(spark, tmp_path, deliver):
@@ -75,7 +80,8 @@ def test_an_older_or_repeated_update_never_overwrites_a_newer_one(spark, tmp_pat
 
 def test_a_refund_moves_a_sku_down_the_published_list(spark, tmp_path):
     folders = [f"--{name}={tmp_path / name}" for name in ("inbox", "output", "checkpoint")]
-    for lines, ranking in (([{"sku": "a"}, {"sku": "b", "amount": 80.0}], "ab"), ([{"sku": "a", "amount": -50.0}], "ba")):
+    sales, refund = [{"sku": "a"}, {"sku": "b", "amount": 80.0}], [{"sku": "a", "amount": -50.0}]
+    for lines, ranking in ((sales, "ab"), (refund, "ba")):
         order_feed(spark, *lines).write.parquet(str(tmp_path / "inbox"), mode="append")
         assert cli.main(["stream-top-skus", *folders], spark) == 0
         published = Table(spark, str(tmp_path / "output")).read().orderBy("position")

@@ -53,7 +53,7 @@ def test_replacing_leaves_no_old_month_whatever_the_overwrite_mode(spark, table,
 def test_a_write_that_fails_is_not_taken_for_a_table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"))
     with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(8).withColumn("units", F.when(F.col("id") == 7, F.raise_error("disk full")).otherwise(1)))
+        table.replace(spark.range(8).selectExpr("IF(id = 7, raise_error('disk full'), 1) AS units"))
     table.create(SCHEMA)
     with pytest.raises(MissingTableError):
         table.read()
