@@ -19,7 +19,7 @@ from hemline.sources.archives import Archive
 from hemline.sources.database import SETTING_PREFIX, configured_database
 from hemline.sources.model_store import ModelStore
 from hemline.sources.tables import MonthlyTable, Table
-from hemline.sources.warehouse import Warehouse
+from hemline.sources.warehouse import DAILY_TABLE, INTERNATIONAL_TABLE, Warehouse
 from hemline.streaming import jobs
 from hemline.streaming.sinks import StreamSettings
 
@@ -85,7 +85,7 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Predict the revenue of new order lines with the newest boosted model."""
-    store, predictions = ModelStore(spark, args.models), Table(spark, args.output)
+    store, predictions = ModelStore(spark, args.models), Table(spark, f"{args.output}/predictions")
     return {"lines": training.score_order_lines(_updates(spark, args), store, predictions)}
 
 
@@ -148,16 +148,19 @@ def _stream_csv(spark: SparkSession, args: argparse.Namespace) -> Summary:
 def _stream_scoring(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Score the order lines arriving in a folder with the newest linear model."""
     job = partial(jobs.revenue_scoring, store=ModelStore(spark, args.models))
-    return _stream(job, landing.MARKETPLACE_SCHEMA, MonthlyTable)(spark, args)
+    return _stream(job, "streamed_predictions")(spark, args)
 
 
-def _stream(job: Callable, schema: str, table: Callable[[SparkSession, str], Table]) -> Callable:
-    """The command that runs ``job`` from a folder of arriving Parquet files into one table."""
+def _stream(
+    job: Callable, table_name: str, date_column: str | None = "date", schema: str = landing.MARKETPLACE_SCHEMA
+) -> Callable[[SparkSession, argparse.Namespace], Summary]:
+    """The command that runs ``job`` from a folder of arriving Parquet files into a table below ``--output``."""
 
     def run(spark: SparkSession, args: argparse.Namespace) -> Summary:
-        feed = spark.readStream.schema(schema).parquet(args.inbox)
-        job(feed, table(spark, args.output), StreamSettings(args.checkpoint, args.interval)).awaitTermination()
-        return {}
+        feed, path = spark.readStream.schema(schema).parquet(args.inbox), f"{args.output}/{table_name}"
+        table = MonthlyTable(spark, path, date_column) if date_column else Table(spark, path)
+        job(feed, table, StreamSettings(args.checkpoint, args.interval)).awaitTermination()
+        return {"table": path}
 
     run.__doc__ = job.__doc__
     return run
@@ -185,20 +188,14 @@ _COMMANDS = {
     "correct": (_correct, "updates warehouse run-time"),
     "backfill": (_backfill, "marketplace month warehouse"),
     "stream-csv": (_stream_csv, "inbox warehouse checkpoint interval"),
-    "stream-daily": (_stream(jobs.daily_sales, landing.MARKETPLACE_SCHEMA, MonthlyTable), _STREAM_OPTIONS),
+    "stream-daily": (_stream(jobs.daily_sales, DAILY_TABLE), _STREAM_OPTIONS),
     "stream-international": (
-        _stream(jobs.international_sales, landing.INTERNATIONAL_SCHEMA, MonthlyTable),
-        _STREAM_OPTIONS,
-    ),
-    "stream-top-skus": (_stream(jobs.top_skus, landing.MARKETPLACE_SCHEMA, Table), _STREAM_OPTIONS),
-    "stream-health": (
-        _stream(jobs.feed_health, landing.MARKETPLACE_SCHEMA, partial(MonthlyTable, date_column=jobs.ARRIVAL_DATE)),
-        _STREAM_OPTIONS,
-    ),
-    "stream-line-state": (
-        _stream(jobs.order_line_state, landing.MARKETPLACE_SCHEMA, partial(MonthlyTable, date_column=jobs.FIRST_SEEN)),
+        _stream(jobs.international_sales, INTERNATIONAL_TABLE, schema=landing.INTERNATIONAL_SCHEMA),
         _STREAM_OPTIONS,
     ),
+    "stream-top-skus": (_stream(jobs.top_skus, "top_skus", date_column=None), _STREAM_OPTIONS),
+    "stream-health": (_stream(jobs.feed_health, "feed_health", jobs.ARRIVAL_DATE), _STREAM_OPTIONS),
+    "stream-line-state": (_stream(jobs.order_line_state, "order_line_state", jobs.FIRST_SEEN), _STREAM_OPTIONS),
     "stream-scoring": (_stream_scoring, f"{_STREAM_OPTIONS} models"),
 }
 

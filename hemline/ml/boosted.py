@@ -66,8 +66,12 @@ class BoostedModel:
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The features as an MLlib vector. A missing one becomes 0; callers discard such rows' predictions."""
-    return array_to_vector(F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in features)))
+    """The features as an MLlib vector. A missing one becomes 0; callers discard such rows' predictions.
+
+    All values are shifted by 1, which changes nothing for trees. MLlib doesn't count zeros when it
+    samples split points but infers them, and one very heavy example can make it infer none.
+    """
+    return array_to_vector(F.expr(f"array({', '.join(f'coalesce({name} + 1D, 0D)' for name in features)})"))
 
 
 def fold_into_examples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

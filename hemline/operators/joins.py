@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -31,7 +31,6 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table, size = materialize_measured(table, F.sum(_row_bytes(table)))
-        self.is_empty = size is None
         self._limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self._size = size or 0
 
@@ -43,11 +42,11 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key_hash = F.xxhash64(*self.keys)
+        key_hash = f"xxhash64({', '.join(self.keys)})"
         hot_share = max(1 / (4 * tasks), _SMALLEST_HOT_SHARE)
         # At most 1 / hot_share hashes, among them those of all keys above that share.
-        hot = rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
-        is_hot = key_hash.isin(hot)
+        hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], hot_share).first()[0]
+        is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot)) or 'NULL'})")
         # The partition number spreads even identical rows, and is the same when a task is retried.
         salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
         every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
@@ -55,7 +54,7 @@ class Lookup:
         return join_on_keys(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
-def _row_bytes(table: DataFrame):
+def _row_bytes(table: DataFrame) -> Column:
     """Roughly what a row takes in a broadcast hash table."""
     size = F.lit(32 + 16 * len(table.columns)).cast("bigint")
     for column in table.schema:

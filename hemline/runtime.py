@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hemline.sources.files import Files
+from hemline.sources.files import Files, ScratchFolder
 
 T = TypeVar("T")
 
@@ -71,13 +71,13 @@ def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
     gives the optimizer its true size, whereas a checkpoint keeps the estimate of the plan that made it.
     """
     spark = rows.sparkSession
+    shared = shared_folder(spark)
     if not as_table:
-        shared_folder(spark)
         return rows.checkpoint()
-    folder = work_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    Files(spark).remove_own_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ScratchFolder(Files(spark), f"{shared}/intermediate")
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column, as_table: bool = False) -> tuple[DataFrame, Any]:

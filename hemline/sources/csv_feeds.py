@@ -93,7 +93,7 @@ _RECORD_OPTIONS = {
 _FILE_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "enforceSchema": "false"}
 
 _QUOTED_FIELD = r'(?<=^|,)(?:"[^"]*+")++'
-_VISIBLE_CHARACTER = r"[^\x00-\x20]"
+_VISIBLE_CHARACTER = r"[^\x00-\x20\p{IsWhite_Space}]"
 
 # A line's place is packed into 63 bits: 30 for its file and split, 33 for its row in the task.
 _ROW_BITS = 33
@@ -187,9 +187,14 @@ def _records(scan: DataFrame, header: Sequence[str], layout: CsvLayout) -> DataF
     ordered = [name for name in layout.columns.values() if name in names]
     ordered += [name for name in names if name not in ordered]
     commas = F.regexp_count(F.regexp_replace(_RAGGED, _QUOTED_FIELD, ""), F.lit(","))
+    # A ragged line whose last expected field is filled must be long; the others need their commas counted.
     has_surplus = F.col(_RAGGED).isNotNull() & (F.col(names[-1]).isNotNull() | (commas >= len(names)))
-    records = scan.toDF(*names, _RAGGED, *others).select(*others, *map(without_null_tokens, ordered), has_surplus)
-    return records.toDF(*others, *ordered, "has_surplus")
+    return (
+        scan.toDF(*names, _RAGGED, *others)
+        .where(F.col(_RAGGED).isNull() | F.col(_RAGGED).rlike(_VISIBLE_CHARACTER))
+        .select(*others, *map(without_null_tokens, ordered), has_surplus)
+        .toDF(*others, *ordered, "has_surplus")
+    )
 
 
 def _typed_order_lines(records: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Listings and small JSON files on any file system that Spark can reach (local, HDFS, S3A)."""
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SPARK_OUTPUT = re.compile(r"_|part-|\w+=|\.spark-staging|\..*\.(crc|draft)$")
+
 
 class Files:
     """Hadoop's file system calls under the session's configuration, taking paths as text."""
@@ -16,42 +19,39 @@ class Files:
         self._path = self._hadoop.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _resolve(self, path: str) -> tuple[Any, Any]:
+    def resolve(self, path: str) -> tuple[Any, Any]:
+        """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         return system.exists(location)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is absent."""
-        system, location = self._resolve(folder)
+        system, location = self.resolve(folder)
         if not system.exists(location):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
     def make_folder(self, folder: str) -> None:
-        system, location = self._resolve(folder)
+        system, location = self.resolve(folder)
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
-        system, location = self._resolve(source)
+        system, location = self.resolve(source)
         if not system.rename(location, self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
-    def remove_own(self, folder: str) -> None:
-        """Remove a folder that the caller itself has just made, under a name that it chose."""
-        system, location = self._resolve(folder)
-        system.delete(location, True)
-
-    def remove_own_at_exit(self, folder: str) -> None:
-        """Like :meth:`remove_own`, once the application ends."""
-        system, location = self._resolve(folder)
-        system.deleteOnExit(location)
+    def check_replaceable(self, folder: str) -> None:
+        """Refuse a folder that holds anything but Spark output, so that a mistyped path destroys nothing."""
+        foreign = [name for name in self.names_in(folder) if not _SPARK_OUTPUT.match(name)]
+        if foreign:
+            raise FileExistsError(f"{folder} isn't replaced, because it holds other files, such as {foreign[0]}.")
 
     def read_json(self, path: str) -> Any:
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -60,7 +60,7 @@ class Files:
 
     def write_json(self, path: str, content: Any) -> None:
         """Write beside the target and rename, so that a reader never finds half a file."""
-        system, location = self._resolve(path)
+        system, location = self.resolve(path)
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
@@ -71,3 +71,18 @@ class Files:
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
         context.rename(draft, location, options)
+
+
+class ScratchFolder:
+    """A folder under a fresh random name. It is the only kind of folder that the library deletes."""
+
+    def __init__(self, files: Files, parent: str):
+        self.name = uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = files.resolve(self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)

@@ -4,7 +4,6 @@ Beside the data lies ``_table.json`` with the table's schema and the loads appli
 written last, so a folder without it is a write that didn't finish. A table has one writer at a time.
 """
 
-import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any, NamedTuple
@@ -15,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from hemline.operators.joins import join_on_keys
 from hemline.runtime import as_struct, local_frame, materialize_measured
-from hemline.sources.files import Files
+from hemline.sources.files import Files, ScratchFolder
 
 MONTH_COLUMN = "year_month"
 UNDATED = 0
@@ -57,10 +56,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the table's rows and schema, and return the number of rows written."""
+        self._files.check_replaceable(self.path)
         written = Observation()
-        self._writer(rows.observe(written, F.count("*").alias("rows"))).options(
-            partitionOverwriteMode="static"
-        ).parquet(self.path, mode="overwrite")
+        writer = self._writer(rows.observe(written, F.count("*").alias("rows")))
+        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
         self._mark_written(rows.schema)
         return written.get["rows"]
 
@@ -92,6 +91,7 @@ class MonthlyTable(Table):
     def __init__(self, spark: SparkSession, path: str, date_column: str = "date"):
         super().__init__(spark, path)
         self.date_column = date_column
+        self._staging_area = f"{self.path}/_staged"
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or only those in the partitions of ``months``."""
@@ -126,13 +126,13 @@ class MonthlyTable(Table):
             return
         state = self._state()
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(state["schema"])]
-        change = uuid.uuid4().hex
-        self._writer(rows.select(*columns)).parquet(self._staging(change))
+        staging = ScratchFolder(self._files, self._staging_area)
+        self._writer(rows.select(*columns)).parquet(staging.path)
         replaced = sorted(set(months) & self._months_in(self.path))
-        state["pending"] = {"change": change, "replaced": replaced, "loads": dict([load] if load else [])}
+        state["pending"] = {"change": staging.name, "replaced": replaced, "loads": dict([load] if load else [])}
         self._files.write_json(self._marker, state)
         self._publish(state)
-        self._files.remove_own(self._staging(change))
+        staging.remove()
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert or overwrite one row per key, nulls being equal. A key must never change its month."""
@@ -145,12 +145,11 @@ class MonthlyTable(Table):
     def _publish(self, state: dict[str, Any]) -> None:
         """Bring the staged files into the table. Every step can be repeated after a stop."""
         pending, schema = state["pending"], StructType.fromJson(state["schema"])
-        staging = self._staging(pending["change"])
+        staging = f"{self._staging_area}/{pending['change']}"
         replaced, staged = set(pending["replaced"]), self._months_in(staging)
         if replaced & staged:
-            self._writer(self._scan(staging, schema, replaced & staged)).options(
-                partitionOverwriteMode="dynamic"
-            ).parquet(self.path, mode="overwrite")
+            writer = self._writer(self._scan(staging, schema, replaced & staged))
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         for month in replaced - staged:
             nothing = local_frame(self.spark, [], schema)
             nothing.write.parquet(_partition(self.path, month), mode="overwrite")
@@ -180,9 +179,6 @@ class MonthlyTable(Table):
         prefix = f"{MONTH_COLUMN}="
         return {int(name[len(prefix) :]) for name in self._files.names_in(folder) if name.startswith(prefix)}
 
-    def _staging(self, change: str) -> str:
-        return f"{self.path}/_staged/{change}"
-
 
 def _partition(folder: str, month: int) -> str:
     return f"{folder}/{MONTH_COLUMN}={month}"

@@ -71,7 +71,7 @@ def write_file(path: Path, *lines: str) -> str:
     return str(path)
 
 
-_ODD_TEXTS = [None, "", " ", "NA", " padded ", 'say "hi"', '"', "a,b", "back\\", "é", "é", "ｚ", "🧵", "x" * 201]
+_ODD_TEXTS = [None, "", " ", "NA", " padded ", 'say "hi"', '"', "a,b", "back\\", "é", "e\u0301", "ｚ", "🧵", "x" * 201]
 _ODD_DATES = [None, "", "02-30-23", "2-29-24", "2-29-23", "01-01-69", "12-31-68", " 04-05-23", "4-5-2023", "٤-٥-٢٣"]
 _ODD_NUMBERS = [None, "", " 5 ", "+2", ".5", "3.", "007", "2.5E+3", "-0", "3e9", "1,000", "NaN", "1d", "0x1p3", "."]
 _ODD_DOUBLES = [None, NAN, 0.0, -0.0, -2.0, 0.0011, 1.5, 12.3456, 2147483648.0]

@@ -15,7 +15,7 @@ DAY, NEXT_DAY = date(2024, 7, 15), date(2024, 7, 16)
 def test_any_text_and_number_survives_an_archive(spark, tmp_path):
     # Random awkward text, made up for the test.
     draw = random.Random(5)
-    pieces = [*' ",\\#\t\n\r\x00\x1f﻿ é🧵', "\r\n", "NA", "null"]
+    pieces = [*' ",\\#\t\n\r\x00\x1f\ufeff\u2028é🧵', "\r\n", "NA", "null"]
     rows = [
         {
             "first": "".join(draw.choices(pieces, k=draw.randrange(4))),

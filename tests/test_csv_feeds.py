@@ -20,7 +20,7 @@ def invoice(customer) -> str:
 
 
 def test_columns_are_found_by_name_and_unknown_ones_pass_through(spark, tmp_path):
-    header = "﻿index,B2B,Amount,Qty,Size,Category,SKU,Fulfilment,Status,Date,Order ID,ship-city,Sales Channel "
+    header = "\ufeffindex,B2B,Amount,Qty,Size,Category,SKU,Fulfilment,Status,Date,Order ID,ship-city,Sales Channel "
     write_file(tmp_path / "sale report [1].csv", header, "0,false,9.5,1,M,Top,T,Merchant,Shipped,4-5-23,A,Town,web")
     row = read_marketplace_csv(spark, str(tmp_path)).first()
     assert (row.order_id, row.order_date, row.qty, row.amount, row.b2b) == ("A", "4-5-23", 1.0, 9.5, False)
@@ -62,7 +62,7 @@ def test_files_with_differing_headers_fail_rather_than_mix_up_columns(spark, tmp
 
 def test_long_invoice_records_are_skipped_and_short_ones_padded(spark, tmp_path):
     kept = [invoice("Loom"), '04-30-23,,"a,b,c,d,e,f,g,h,i"', ",,,,,,,,", INTERNATIONAL_HEADER, invoice('"NA"')]
-    skipped = [invoice("Long") + ",", invoice("Long") + ",x", ",,,,,,,,,", "", " \t"]
+    skipped = [invoice("Long") + ",", invoice("Long") + ",x", ",,,,,,,,,", "", " \t", "\u00a0\u3000"]
     feed = read_international_csv(spark, write_file(tmp_path / "a.csv", INTERNATIONAL_HEADER, *skipped, *kept))
     rows = [(row.customer, row.gross_amt) for row in feed.orderBy("line_id").collect()]
     assert rows == [("Loom", "10"), ("a,b,c,d,e,f,g,h,i", None), (None, None), ("CUSTOMER", "GROSS AMT"), (None, "10")]

@@ -84,5 +84,5 @@ def test_a_refund_moves_a_sku_down_the_published_list(spark, tmp_path):
     for lines, ranking in ((sales, "ab"), (refund, "ba")):
         order_feed(spark, *lines).write.parquet(str(tmp_path / "inbox"), mode="append")
         assert cli.main(["stream-top-skus", *folders], spark) == 0
-        published = Table(spark, str(tmp_path / "output")).read().orderBy("position")
+        published = Table(spark, str(tmp_path / "output" / "top_skus")).read().orderBy("position")
         assert "".join(row.sku for row in published.collect()) == ranking

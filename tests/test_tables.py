@@ -50,6 +50,13 @@ def test_replacing_leaves_no_old_month_whatever_the_overwrite_mode(spark, table,
     assert_same_rows(table.read().collect(), [(JUNE, "d", 5)])
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "budget.xlsx").touch()
+    with pytest.raises(FileExistsError, match="budget.xlsx"):
+        Table(spark, str(tmp_path)).replace(spark.range(1))
+    assert (tmp_path / "budget.xlsx").exists()
+
+
 def test_a_write_that_fails_is_not_taken_for_a_table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"))
     with pytest.raises(Exception, match="disk full"):
