@@ -145,6 +145,14 @@ def _stream_csv(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return {}
 
 
+def _stream_corrections(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Apply the later exports arriving in a folder to the detail and daily tables."""
+    updates = spark.readStream.schema(landing.MARKETPLACE_SCHEMA).parquet(args.inbox)
+    warehouse, settings = Warehouse(spark, args.warehouse), StreamSettings(args.checkpoint, args.interval)
+    jobs.corrections(updates, warehouse.detail, settings, warehouse.daily).awaitTermination()
+    return {}
+
+
 def _stream_scoring(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Score the order lines arriving in a folder with the newest linear model."""
     job = partial(jobs.revenue_scoring, store=ModelStore(spark, args.models))
@@ -188,6 +196,7 @@ _COMMANDS = {
     "correct": (_correct, "updates warehouse run-time"),
     "backfill": (_backfill, "marketplace month warehouse"),
     "stream-csv": (_stream_csv, "inbox warehouse checkpoint interval"),
+    "stream-corrections": (_stream_corrections, "inbox warehouse checkpoint interval"),
     "stream-daily": (_stream(jobs.daily_sales, DAILY_TABLE), _STREAM_OPTIONS),
     "stream-international": (
         _stream(jobs.international_sales, INTERNATIONAL_TABLE, schema=landing.INTERNATIONAL_SCHEMA),

@@ -1,7 +1,9 @@
 """Connected components of a graph held in a DataFrame."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from hemline.runtime import materialize, materialize_measured
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of ``edges``, which has two columns of non-null nodes.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the lowest
-    ranked of itself and its neighbours, under a fresh ranking in every step. The graph shrinks by a
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): under a fresh random ranking in
+    every step, each node merges into the lowest-ranked node that it sees. The graph shrinks by a
     constant factor per step, so even a long chain takes logarithmically many. ``component`` is one of
     the component's nodes.
     """
@@ -35,14 +37,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in edges.columns]
-    offers = edges.select(F.least(*ranked).alias("lower_end"), F.explode(F.array("node", "other")).alias("node"))
-    return offers.groupBy("node").agg(F.min("lower_end")["node"].alias("leader"))
+    """Each node's lowest-ranked node among those that one batch of edges connects it to.
+
+    That includes all its neighbours. Following paths within a batch as well saves the many last
+    steps, in which the graph is small and the cost is all in starting jobs.
+    """
+
+    def lowest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def root(parents: dict, node: tuple) -> tuple:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents = {}
+            for ends in zip(zip(batch.node_rank, batch.node), zip(batch.other_rank, batch.other)):
+                lower, higher = sorted(root(parents, end) for end in ends)
+                parents[higher] = lower
+            yield pd.DataFrame([(end[1], *root(parents, end)) for end in parents], columns=["node", "rank", "leader"])
+
+    kind = edges.schema["node"].dataType.simpleString()
+    return (
+        edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(step), end) for end in edges.columns})
+        .mapInPandas(lowest_in_batch, f"node {kind}, rank bigint, leader {kind}")
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
+    )
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """The distinct edges between the leaders of both ends."""
+    # Each turn replaces the first end by its leader and swaps the two.
     for _ in range(2):
         edges = leaders.join(edges).select("other", "leader").toDF("node", "other")
-    between = edges.where(F.col("node") != F.col("other"))
-    return between.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+    between = edges.where("node <> other")
+    return between.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()

@@ -21,20 +21,25 @@ def has_full_key() -> Column:
     return F.col("order_id").isNotNull() & F.col("sku").isNotNull()
 
 
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """Per order and SKU, the update with the highest ``line_id``. Works on a stream too."""
+    return (
+        updates.where(has_full_key())
+        .groupBy(*ORDER_LINE_KEY)
+        .agg(F.max_by(F.struct(*_STATE_COLUMNS), "line_id").alias("state"))
+        .select(*ORDER_LINE_KEY, "state.*")
+    )
+
+
 class Corrections:
-    """The net effect of a batch of updates: per order and SKU, only the highest ``line_id`` counts.
+    """What the :func:`newest_updates` do to the detail table.
 
     ``superseded`` looks up the keys whose stored lines go, and ``inserted`` has the detail rows that
     take their place. A line that is no longer shipped has none.
     """
 
-    def __init__(self, updates: DataFrame):
-        newest = materialize(
-            updates.where(has_full_key())
-            .groupBy(*ORDER_LINE_KEY)
-            .agg(F.max_by(F.struct(*_STATE_COLUMNS), "line_id").alias("state"))
-            .select(*ORDER_LINE_KEY, "state.*")
-        )
+    def __init__(self, newest: DataFrame):
+        newest = materialize(newest)
         self.superseded = Lookup(newest.select(*ORDER_LINE_KEY, F.lit(True).alias("superseded")), ORDER_LINE_KEY)
         self.inserted = sales_detail(clean_marketplace(newest))
 
@@ -48,7 +53,7 @@ def daily_restatement(detail: DataFrame, updates: DataFrame) -> DataFrame:
 
     Both versions are summed in the same scan of the detail table.
     """
-    corrections = Corrections(updates)
+    corrections = Corrections(newest_updates(updates))
     stored = corrections.superseded.join(detail, "left").select(
         *detail.columns, F.lit(True).alias("in_old"), F.col("superseded").isNull().alias("in_new")
     )

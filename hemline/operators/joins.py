@@ -56,10 +56,10 @@ class Lookup:
 
 def _row_bytes(table: DataFrame) -> Column:
     """Roughly what a row takes in a broadcast hash table."""
-    size = F.lit(32 + 16 * len(table.columns)).cast("bigint")
+    sizes = [f"{32 + 16 * len(table.columns)}L"]
     for column in table.schema:
         if isinstance(column.dataType, StringType):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
+            sizes.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
-            size += F.coalesce(F.octet_length(F.to_json(column.name)) * 2, F.lit(0))
-    return size
+            sizes.append(f"coalesce(2 * octet_length(to_json(`{column.name}`)), 0)")
+    return F.expr(" + ".join(sizes))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hemline.functions.dates import month_start
 from hemline.operators import sales
 from hemline.operators.cleaning import clean_international, clean_marketplace
-from hemline.operators.corrections import Corrections, has_full_key
+from hemline.operators.corrections import Corrections, has_full_key, newest_updates
 from hemline.operators.joins import join_on_keys
 from hemline.runtime import concurrently
 from hemline.sources.tables import Load, MonthlyTable, Table, month_number
@@ -58,14 +58,22 @@ def upsert_detail(
     An update replaces all stored lines of its order and SKU, in whichever months they lie. Updates
     that lack either go to ``quarantine``. If ``daily`` is given, its months are restated too.
     """
+    actions = [
+        partial(quarantine.replace, updates.where(~has_full_key())),
+        partial(apply_corrections, newest_updates(updates), detail, daily),
+    ]
+    set_aside, months = concurrently(detail.spark, actions)
+    log.info("Rewrote %d months of the detail table and set %d updates aside.", len(months), set_aside)
+    return months
+
+
+def apply_corrections(newest: DataFrame, detail: MonthlyTable, daily: MonthlyTable | None = None) -> list[int]:
+    """Rewrite the months that one update per order and SKU takes lines from or adds lines to."""
     detail.recover()
-    set_aside, corrections = concurrently(
-        detail.spark, [partial(quarantine.replace, updates.where(~has_full_key())), partial(Corrections, updates)]
-    )
+    corrections = Corrections(newest)
     outdated = corrections.superseded.join(detail.read(), "left_semi")
     months = detail.months_of(outdated.unionByName(corrections.inserted))
     _replace_detail_months(corrections.apply(detail.read(months)), months, detail, daily)
-    log.info("Rewrote %d months of the detail table and set %d updates aside.", len(months), set_aside)
     return months
 
 

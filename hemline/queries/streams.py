@@ -75,6 +75,13 @@ ORDER_LINE_STATE_SQL = with_views(f"""
 """)
 
 
+def stream_detail_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored detail table, corrected by a stream of later exports that may come in any order."""
+    table = inputs.empty_warehouse(spark).detail
+    table.replace(inputs.detail(spark, sf_dir))
+    return _replayed(sf_dir, "marketplace_updates", jobs.corrections, table).drop("line_id")
+
+
 def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The marketplace stream's volume and faults per arrival day."""
     table = MonthlyTable(spark, work_folder(spark, "feed-health"), jobs.ARRIVAL_DATE)

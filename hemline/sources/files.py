@@ -61,16 +61,24 @@ class Files:
     def write_json(self, path: str, content: Any) -> None:
         """Write beside the target and rename, so that a reader never finds half a file."""
         system, location = self.resolve(path)
+        text = json.dumps(content, indent=2).encode()
+        if not self._configuration.get(f"fs.AbstractFileSystem.{system.getUri().getScheme()}.impl"):
+            # Such connectors can't rename over a file. They front object stores, whose writes are atomic.
+            _write(system, location, text)
+            return
         draft = self._path(location.getParent(), f".{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(content, indent=2).encode())
-        finally:
-            stream.close()
+        _write(system, draft, text)
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
-        context.rename(draft, location, options)
+        self._hadoop.FileContext.getFileContext(system.getUri(), self._configuration).rename(draft, location, options)
+
+
+def _write(system: Any, location: Any, content: bytes) -> None:
+    stream = system.create(location, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 class ScratchFolder:

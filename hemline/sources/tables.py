@@ -97,6 +97,9 @@ class MonthlyTable(Table):
         """The stored rows, or only those in the partitions of ``months``."""
         return self._scan(self.path, self._schema(), months)
 
+    def stored_months(self) -> set[int]:
+        return self._months_in(self.path)
+
     def months_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to."""
         return sorted(month for (month,) in rows.select(self._month()).distinct().collect())
@@ -128,7 +131,7 @@ class MonthlyTable(Table):
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(state["schema"])]
         staging = ScratchFolder(self._files, self._staging_area)
         self._writer(rows.select(*columns)).parquet(staging.path)
-        replaced = sorted(set(months) & self._months_in(self.path))
+        replaced = sorted(set(months) & self.stored_months())
         state["pending"] = {"change": staging.name, "replaced": replaced, "loads": dict([load] if load else [])}
         self._files.write_json(self._marker, state)
         self._publish(state)
@@ -146,6 +149,8 @@ class MonthlyTable(Table):
         """Bring the staged files into the table. Every step can be repeated after a stop."""
         pending, schema = state["pending"], StructType.fromJson(state["schema"])
         staging = f"{self._staging_area}/{pending['change']}"
+        if not self._files.exists(staging):
+            raise MissingTableError(f"The staged files of a change to {self.path} are gone. Reload the table.")
         replaced, staged = set(pending["replaced"]), self._months_in(staging)
         if replaced & staged:
             writer = self._writer(self._scan(staging, schema, replaced & staged))
@@ -164,7 +169,7 @@ class MonthlyTable(Table):
         self._files.write_json(self._marker, {**state, "loads": loads, "pending": None})
 
     def _month(self) -> Column:
-        return F.coalesce(F.year(self.date_column) * 100 + F.month(self.date_column), F.lit(UNDATED))
+        return F.expr(f"coalesce(year({self.date_column}) * 100 + month({self.date_column}), {UNDATED})")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.withColumn(MONTH_COLUMN, self._month()).write.partitionBy(MONTH_COLUMN)

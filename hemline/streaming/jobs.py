@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from hemline.ml.features import has_all_features, with_features
 from hemline.operators import quality, reports, sales
 from hemline.operators.cleaning import clean_international, clean_marketplace, normalize_order_lines
-from hemline.operators.corrections import ORDER_LINE_KEY, order_line_states
+from hemline.operators.corrections import ORDER_LINE_KEY, newest_updates, order_line_states
+from hemline.plans.incremental import apply_corrections
 from hemline.sources.csv_feeds import stream_marketplace_csv
 from hemline.sources.model_store import ModelStore
 from hemline.sources.tables import MonthlyTable, Table
-from hemline.streaming.sinks import StreamSettings, append_once, publish_whole, upsert_changes
+from hemline.streaming.sinks import StreamSettings, append_once, each_batch, publish_whole, upsert_changes
 
 ARRIVAL_DATE = "arrival_date"
 FIRST_SEEN = "first_seen"
@@ -64,6 +65,18 @@ def order_line_state(updates: DataFrame, lines: MonthlyTable, settings: StreamSe
     return upsert_changes(order_line_states(updates), lines, ORDER_LINE_KEY, settings)
 
 
+def corrections(
+    updates: DataFrame, detail: MonthlyTable, settings: StreamSettings, daily: MonthlyTable | None = None
+) -> StreamingQuery:
+    """Apply later exports to the stored detail table, and to ``daily`` if given, as they arrive.
+
+    The stream remembers each line's newest update, so an older one arriving later changes nothing.
+    """
+    return each_batch(
+        newest_updates(updates), "update", lambda newest, _: apply_corrections(newest, detail, daily), settings
+    )
+
+
 def revenue_scoring(
     feed: DataFrame, predictions: MonthlyTable, settings: StreamSettings, store: ModelStore
 ) -> StreamingQuery:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hemline.runtime import local_frame
+from hemline.sources.files import Files
 from hemline.sources.tables import Load, MonthlyTable, Table
 
 
@@ -30,15 +31,21 @@ def append_once(rows: DataFrame, table: MonthlyTable, settings: StreamSettings)
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         table.append(batch, Load(f"stream {stream_id}", batch_id))
 
-    return _start(rows, "append", append, settings)
+    return each_batch(rows, "append", append, settings)
 
 
 def upsert_changes(
     aggregate: DataFrame, table: MonthlyTable, keys: Sequence[str], settings: StreamSettings
 ) -> StreamingQuery:
-    """After each batch, store the new values of the groups that it changed."""
+    """After each batch, store the new values of the groups that it changed.
+
+    Those values come from the stream's state, so a new stream must start with an empty table. It
+    would otherwise overwrite stored totals with ones that lack the history.
+    """
     table.create(aggregate.schema)
-    return _start(aggregate, "update", lambda changes, _: table.upsert(changes, keys), settings)
+    if table.stored_months() and not Files(table.spark).names_in(settings.checkpoint):
+        raise ValueError(f"The table {table.path} has rows that this stream doesn't know. Replay into an empty one.")
+    return each_batch(aggregate, "update", lambda changes, _: table.upsert(changes, keys), settings)
 
 
 def publish_whole(
@@ -46,12 +53,13 @@ def publish_whole(
 ) -> StreamingQuery:
     """After each batch, replace the table with a small ``report`` on all groups."""
     table.create(report(local_frame(table.spark, [], aggregate.schema)).schema)
-    return _start(aggregate, "complete", lambda groups, _: table.replace(report(groups)), settings)
+    return each_batch(aggregate, "complete", lambda groups, _: table.replace(report(groups)), settings)
 
 
-def _start(
+def each_batch(
     rows: DataFrame, mode: str, write: Callable[[DataFrame, int], object], settings: StreamSettings
 ) -> StreamingQuery:
+    """Start the stream with ``write`` as its sink, which must be safe to repeat for the same batch."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
     return writer.option("checkpointLocation", settings.checkpoint).start()

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from hemline.operators.baskets import repeated_pairs, sku_bundle_groups
@@ -34,7 +35,9 @@ def test_a_giant_order_counts_without_its_pairs_being_listed(spark):
     assert_same_rows(pairs.collect(), [("s5", "s7", 2, 2, 2)])
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_batch", [2, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     edges = [(node, node + 1) for node in range(500)] + [(1000, node) for node in range(1001, 1200)] + [(7000, 7001)]
     frame = local_frame(spark, [{"a": a, "b": b} for a, b in edges], "a int, b int")
     components = connected_components(frame).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))

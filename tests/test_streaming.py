@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hemline import cli
+from hemline.operators.sales import daily_sales
 from hemline.sources.tables import MonthlyTable, Table
 from hemline.streaming import jobs
 from hemline.streaming.replay import replay_deliveries
 from hemline.streaming.sinks import StreamSettings
 from tests.compare import assert_same_rows
-from tests.samples import MARKETPLACE_HEADER, invoice_feed, order_feed, write_file
+from tests.samples import MARKETPLACE_HEADER, detail_table, invoice_feed, order_feed, write_file
 
 DAY = date(2023, 4, 30)
 
@@ -62,6 +63,13 @@ def test_daily_totals_survive_a_repeated_batch_and_take_in_years_old_lines(spark
     assert_same_rows(daily.read().collect(), expected)
 
 
+def test_a_new_stream_refuses_a_table_whose_history_it_lacks(spark, tmp_path, deliver):
+    daily = MonthlyTable(spark, str(tmp_path / "daily"))
+    daily.replace(daily_sales(detail_table(spark, {})))
+    with pytest.raises(ValueError, match="doesn't know"):
+        deliver(jobs.daily_sales, daily, order_feed(spark, {}))
+
+
 def test_a_lower_line_id_wins_even_if_it_arrives_later(spark, tmp_path, deliver):
     table = MonthlyTable(spark, str(tmp_path / "international"))
     for line_id, stored in ((5, 5.0), (2, 2.0), (9, 2.0)):

@@ -78,7 +78,10 @@ def test_upsert_matches_null_keys_and_inserts_new_ones(spark, table):
     assert_same_rows(table.read().collect(), [*STORED[:2], (MAY, None, 30), STORED[3], (JUNE, "d", 5)])
 
 
-def test_a_load_counts_once(spark, table):
+@pytest.mark.parametrize("settings", [{}, {"fs.AbstractFileSystem.file.impl": ""}])
+def test_a_load_counts_once_on_file_systems_with_and_without_renames(spark, table, configure, settings):
+    configure(settings)
+    table = MonthlyTable(spark, table.path)
     for load in (Load("feed", 0), Load("feed", 1), Load("feed", 1), Load("feed", 0), Load("other")):
         table.append(rows(spark, (MAY, "late", 1)), load)
     assert table.read().where("name = 'late'").count() == 3
