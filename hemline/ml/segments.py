@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.money import exact_total
-from hemline.runtime import cached, materialize_measured
+from hemline.runtime import materialize, materialize_measured
 
 _PROFILE = ("customer", "recency_days", "purchase_days", "revenue")
 
@@ -39,8 +39,8 @@ def customer_segments(international: DataFrame, segments: int = 5, seed: int = 4
 
     # Equal customers become one weighted point, so that two centres never start in the same place.
     points = customers.groupBy("point").agg(F.count("*").cast("double").alias("weight"))
-    with cached(points.select(array_to_vector("point").alias("features"), "weight")) as points:
-        model = _best_clustering(points, len(point), segments, range(seed, seed + starts))
+    points = materialize(points.select(array_to_vector("point").alias("features"), "weight"))
+    model = _best_clustering(points, len(point), segments, range(seed, seed + starts))
     centres = model.clusterCenters()
     by_revenue = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster][::-1]), reverse=True)
     segment = F.array_position(F.lit(by_revenue), F.col("prediction")).cast("int") - 1

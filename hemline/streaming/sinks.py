@@ -1,15 +1,18 @@
 """Write streams to stored tables so that a batch repeated after a restart changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hemline.runtime import local_frame
+from hemline.runtime import local_frame, runs_in_one_process
 from hemline.sources.files import Files
 from hemline.sources.tables import Load, MonthlyTable, Table
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -62,4 +65,22 @@ def each_batch(
     """Start the stream with ``write`` as its sink, which must be safe to repeat for the same batch."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-    return writer.option("checkpointLocation", settings.checkpoint).start()
+    with _state_sized_for_session(rows.sparkSession):
+        return writer.option("checkpointLocation", settings.checkpoint).start()
+
+
+@contextmanager
+def _state_sized_for_session(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start streams with no more state partitions than cores.
+
+    Each one is committed in every batch, and Spark never merges them as it does in batch jobs.
+    """
+    if not runs_in_one_process(spark):
+        yield
+        return
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
