@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hemline.ml.boosted import BoostingSettings
 from hemline.plans import dashboard, etl, incremental, nightly, training
+from hemline.queries.catalog import ready_made_queries
 from hemline.runtime import build_session
 from hemline.sources import csv_feeds, landing
 from hemline.sources.archives import Archive
@@ -38,6 +39,8 @@ _OPTIONS = {
     "inbox": {"required": True, "help": "the folder in which new files arrive"},
     "checkpoint": {"required": True, "help": "the folder in which the stream keeps its progress"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "name": {"required": True, "choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"},
+    "landing": {"required": True, "help": "the folder of raw landing tables"},
     "sql": {"required": True, "help": "a Spark SQL query"},
     "robust": {"action": "store_true", "help": "limit the pull of mistyped amounts and bulk lines"},
     "feed": {"required": True, "choices": ["marketplace", "international"]},
@@ -64,6 +67,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return {"rows": Table(spark, f"{args.output}/result").replace(Warehouse(spark, args.warehouse).sql(args.sql))}
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Run a ready-made query on a landing folder and store its result."""
+    result = ready_made_queries()[args.name](spark, args.landing)
+    return {"rows": Table(spark, f"{args.output}/{args.name}").replace(result)}
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Store the international records that a load discards, with the reasons."""
+    records = csv_feeds.read_export_lines(spark, args.international, csv_feeds.INTERNATIONAL_LAYOUT)
+    return {"rows": etl.quarantine_international(records, Table(spark, f"{args.output}/international_quarantine"))}
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Train and store the boosted revenue model, and export category statistics."""
     settings = BoostingSettings(trees=args.trees)
@@ -184,6 +199,8 @@ _COMMANDS = {
     "load": (_load, "marketplace international warehouse archive run-time"),
     "dashboard": (_dashboard, "warehouse output"),
     "query": (_query, "sql warehouse output"),
+    "report": (_report, "name landing output"),
+    "quarantine": (_quarantine, "international output"),
     "train": (_train, "warehouse models trees run-time"),
     "train-linear": (_train_linear, "warehouse models robust run-time"),
     "tune": (_tune, "warehouse models run-time"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.dates import month_start
@@ -20,7 +20,7 @@ from hemline.operators.cleaning import (
 from hemline.operators.joins import Lookup
 from hemline.operators.ranking import running_totals
 from hemline.operators.sales import INVOICE_KEY, with_sku
-from hemline.runtime import local_frame
+from hemline.runtime import local_frame, materialize
 
 _DATE_TEXTS = ("order_date", "invoice_date")
 
@@ -195,13 +195,15 @@ def arrival_delays(cleaned: DataFrame) -> DataFrame:
 
 def status_mix(feed: DataFrame) -> DataFrame:
     """Lines and amounts of every status, loaded or not, and their share per category and fulfilment."""
-    totals = (
+    group = ("category", "fulfilment")
+    totals = materialize(
         normalize_order_lines(feed)
-        .groupBy("category", "fulfilment", "status")
+        .groupBy(*group, "status")
         .agg(F.count("*").alias("line_count"), exact_total("amount").alias("amount"))
     )
-    share = F.col("line_count") / F.sum("line_count").over(Window.partitionBy("category", "fulfilment"))
-    return totals.withColumns({"share": share, "is_loaded": is_shipped()})
+    group_sizes = Lookup(totals.groupBy(*group).agg(F.sum("line_count").alias("group_lines")), group)
+    share = F.col("line_count") / F.col("group_lines")
+    return group_sizes.join(totals).select(*totals.columns, share.alias("share"), is_shipped().alias("is_loaded"))
 
 
 def feed_health(feed: DataFrame, late_after_days: int = 2) -> DataFrame:

@@ -127,9 +127,8 @@ def restore_marketplace(archive: Archive, warehouse: Warehouse) -> tuple[int, in
     return store_marketplace(lines.fillna(UNKNOWN, ["category", "size"]), warehouse)
 
 
-def quarantine_international(lines: DataFrame, quarantine: Table) -> int:
-    """Store the export lines (``line_id``, ``csv_line``) that the international load discards, with reasons."""
-    records = csv_feeds.split_lines(lines, csv_feeds.INTERNATIONAL_LAYOUT)
+def quarantine_international(records: DataFrame, quarantine: Table) -> int:
+    """Store the split export lines that the international load discards, with reasons, and count them."""
     return quarantine.replace(quality.discarded_invoice_lines(records))
 
 

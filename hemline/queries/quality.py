@@ -8,7 +8,7 @@ from hemline.plans.etl import quarantine_international
 from hemline.queries import inputs
 from hemline.queries.views import MONTH_START, SHIPPED, date_of, number_of, with_views
 from hemline.runtime import work_folder
-from hemline.sources.csv_feeds import INTERNATIONAL_LAYOUT, MARKETPLACE_LAYOUT
+from hemline.sources.csv_feeds import INTERNATIONAL_LAYOUT, MARKETPLACE_LAYOUT, split_lines
 from hemline.sources.landing import read_landing
 from hemline.sources.tables import Table
 
@@ -46,7 +46,8 @@ KEY_VIOLATIONS_SQL = with_views("""
 def international_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the export records that the international load discards, and return them with their reasons."""
     quarantine = Table(spark, work_folder(spark, "quarantine"))
-    quarantine_international(read_landing(spark, sf_dir, "international_csv"), quarantine)
+    records = split_lines(read_landing(spark, sf_dir, "international_csv"), INTERNATIONAL_LAYOUT)
+    quarantine_international(records, quarantine)
     return quarantine.read()
 
 

@@ -120,7 +120,7 @@ def read_marketplace_csv(spark: SparkSession, path: str) -> DataFrame:
     The export has no line IDs, so ``line_id`` is a hash of the record. It stays the same from one
     night's export to the next, and exact repeats share it.
     """
-    header = _read_header(spark, feed_files(spark, path)[0])
+    header = _fields(_first_line(spark, feed_files(spark, path)[0]))
     scan = spark.read.schema(_text_schema(header)).options(**_FILE_OPTIONS).csv(path)
     return _typed_order_lines(_records(scan, header, MARKETPLACE_LAYOUT))
 
@@ -138,18 +138,27 @@ def read_international_csv(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` rises in reading order, with gaps, so that de-duplication can keep the first line.
     """
     files = feed_files(spark, path)
-    header = _read_header(spark, files[0])
+    header = _fields(_first_line(spark, files[0]))
     scan = spark.read.schema(_text_schema(header)).options(**_FILE_OPTIONS).csv(path)
     records = _records(_numbered(scan, files), header, INTERNATIONAL_LAYOUT)
     return records.where(~F.col("has_surplus")).drop("has_surplus")
 
 
-def split_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """:func:`split_lines` for an export's files, with every record kept beside its raw line."""
+    files = feed_files(spark, path)
+    header_line = _first_line(spark, files[0])
+    lines = _numbered(spark.read.text(path), files).withColumnRenamed("value", "csv_line")
+    return split_lines(lines.where(F.col("csv_line") != header_line), layout, _fields(header_line))
+
+
+def split_lines(lines: DataFrame, layout: CsvLayout, header: Sequence[str] | None = None) -> DataFrame:
     """Split the column ``csv_line`` into text fields as the file readers do, and flag ``has_surplus``."""
-    fields = F.from_csv("csv_line", _text_schema(layout.columns.values()).toDDL(), _RECORD_OPTIONS)
+    header = header or layout.header
+    fields = F.from_csv("csv_line", _text_schema(header).toDDL(), _RECORD_OPTIONS)
     # inline() parses each line once; plain field access would repeat the parse in every later filter.
     parsed = lines.where(F.col("csv_line").rlike(_VISIBLE_CHARACTER)).select(F.inline(F.array(fields)), "*")
-    return _records(parsed, layout.header, layout)
+    return _records(parsed, header, layout)
 
 
 def write_export(lines: DataFrame, layout: CsvLayout, folder: str, files: int | None = None) -> None:
@@ -167,13 +176,17 @@ def _snake_case(title: str) -> str:
     return re.sub(r"\W+", "_", title.lower()).strip("_")
 
 
-def _read_header(spark: SparkSession, file: str) -> list[str]:
+def _first_line(spark: SparkSession, file: str) -> str:
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file)).toString()
     literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
     first = spark.read.text(literal_path).where(F.col("value").rlike(_VISIBLE_CHARACTER)).first()
     if first is None:
         raise HeaderError(f"The feed file {path} has no header.")
-    return next(csv.reader([first.value]))
+    return first.value
+
+
+def _fields(line: str) -> list[str]:
+    return next(csv.reader([line]))
 
 
 def _text_schema(titles: Sequence[str]) -> StructType:
@@ -231,7 +244,8 @@ def _numbered(scan: DataFrame, files: Sequence[str]) -> DataFrame:
         F.raise_error("A feed file has too many splits; raise spark.sql.files.maxPartitionBytes.")
     )
     placed = scan.withColumns({"_file": F.xxhash64(F.input_file_name()), "_slot": slot, "_row": _row_in_task()})
-    line_id = F.shiftleft(F.col("_first_slot") + F.col("_slot"), _ROW_BITS) + F.col("_row")
+    first_slot = F.coalesce("_first_slot", F.raise_error("A feed file arrived while the export was being read."))
+    line_id = F.shiftleft(first_slot + F.col("_slot"), _ROW_BITS) + F.col("_row")
     # Two numbers for each of at most _MAX_FILES files: 32 MiB or less.
     numbered = placed.join(F.broadcast(first_slots), "_file", "left").withColumn("line_id", line_id)
     return numbered.drop("_file", "_first_slot", "_slot", "_row")

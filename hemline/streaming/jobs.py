@@ -46,21 +46,27 @@ def international_sales(feed: DataFrame, international: MonthlyTable, settings:
 
 
 def top_skus(feed: DataFrame, report: Table, settings: StreamSettings, limit: int = 50) -> StreamingQuery:
-    """Publish the best SKUs after each batch. All SKUs are ranked anew, because refunds can lower a total."""
+    """Publish the best SKUs after each batch.
+
+    All SKUs are ranked anew, because a refund can lower a total.
+    """
     statistics = reports.line_statistics(_detail(feed), "sku", "category")
     return publish_whole(statistics, lambda totals: reports.best_skus(totals, limit), report, settings)
 
 
 def feed_health(feed: DataFrame, health: MonthlyTable, settings: StreamSettings) -> StreamingQuery:
-    """Keep counts of volume and faults per arrival day, in a table partitioned by ``arrival_date``."""
+    """Keep counts of volume and faults per arrival day.
+
+    ``health`` must be partitioned by ``arrival_date``.
+    """
     return upsert_changes(quality.feed_health(feed), health, [ARRIVAL_DATE], settings)
 
 
 def order_line_state(updates: DataFrame, lines: MonthlyTable, settings: StreamSettings) -> StreamingQuery:
-    """Keep each order line's newest state, in a table partitioned by ``first_seen``.
+    """Keep each order line's newest state.
 
-    That is the day on which the stream first met the line. Unlike the order date it never changes,
-    and most updates are for recent lines, so a batch seldom rewrites old months.
+    ``lines`` must be partitioned by ``first_seen``, the day on which the stream first met a line. Unlike
+    the order date it never changes, and most updates are for recent lines, so old months are seldom rewritten.
     """
     return upsert_changes(order_line_states(updates), lines, ORDER_LINE_KEY, settings)
 

@@ -139,6 +139,20 @@ def test_own_sql_runs_over_the_warehouse_tables(spark, run, warehouse, tmp_path)
     assert_same_rows(Table(spark, str(tmp_path / "result")).read().collect(), [("M", 1), ("L", 2)])
 
 
+def test_a_ready_made_query_runs_by_its_name(run, odd_landing, tmp_path):
+    assert run("report", name="top_categories", landing=odd_landing, output=tmp_path)["rows"] == 10
+
+
+def test_discarded_records_are_quarantined_straight_from_the_files(spark, run, tmp_path):
+    discarded = {"5,1,5,K,Loom,4-30-23": "duplicate", "x,1,1,K,Loom,4-30-23": "bad_number", "1,1,1": "bad_date"}
+    header = "GROSS AMT,RATE,PCS,SKU,CUSTOMER,DATE"
+    write_file(tmp_path / "feed" / "1.csv", header, "1,1,1,K,Loom,04-30-23")
+    write_file(tmp_path / "feed" / "2.csv", header, *discarded)
+    assert run("quarantine", international=tmp_path / "feed", output=tmp_path)["rows"] == 3
+    stored = Table(spark, str(tmp_path / "international_quarantine")).read()
+    assert dict(stored.select("csv_line", "reason").collect()) == discarded
+
+
 def test_the_nightly_chain_stops_at_a_failed_stage_and_resumes_there(spark, run, feeds, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("the storage is away")
