@@ -15,6 +15,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline.ml.evaluation import fold_amounts, folded_regression_metrics
 from hemline.ml.features import (
     BOOSTED_FEATURES,
     CATEGORY_MEAN,
@@ -57,21 +58,38 @@ class BoostedModel:
     encoding: Lookup
 
     def predict(self, detail: DataFrame) -> DataFrame:
-        """Add ``scored`` and ``prediction``, in rupees. Lines lacking a feature or a known category get null."""
-        rows = self.encoding.join(with_features(detail), "left")
+        """Add ``scored`` and ``prediction``, in rupees. Lines lacking a feature or a known category get null.
+
+        Walking 200 trees costs far more than a join, so each distinct feature list is predicted once.
+        """
         scored = F.coalesce(has_all_features() & F.col(CATEGORY_MEAN).isNotNull(), F.lit(False))
-        return self.trees.transform(rows.withColumn("features", feature_vector(self.features))).select(
-            *detail.columns, scored.alias("scored"), F.when(scored, F.expm1("prediction")).alias("prediction")
-        )
+        rows = self.encoding.join(with_features(detail), "left").withColumn("scored", scored)
+        keys = ["scored", *self.features]
+        predictions = Lookup(self._in_rupees(rows.where("scored").select(*keys).distinct()), keys)
+        return predictions.join(rows, "left").select(*detail.columns, "scored", "prediction")
+
+    def measure(self, detail: DataFrame) -> DataFrame:
+        """MSE and R² in rupees for each split of the lines that the model can score."""
+        rows = self.encoding.join(with_split(complete_rows(detail)))
+        return folded_regression_metrics(self._in_rupees(fold_amounts(rows, ["split", *self.features])))
+
+    def predict_logs(self, feature_lists: DataFrame) -> DataFrame:
+        """Add the trees' own output, a log amount, as ``prediction`` to rows that have every feature."""
+        # The rows are small but slow to score, so they are spread wider than their size suggests.
+        spread = feature_lists.repartition(feature_lists.sparkSession.sparkContext.defaultParallelism, *self.features)
+        return self.trees.transform(spread.withColumn("features", feature_vector(self.features))).drop("features")
+
+    def _in_rupees(self, feature_lists: DataFrame) -> DataFrame:
+        return self.predict_logs(feature_lists).withColumn("prediction", F.expm1("prediction"))
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The features as an MLlib vector. A missing one becomes 0; callers discard such rows' predictions.
+    """The features as an MLlib vector.
 
     All values are shifted by 1, which changes nothing for trees. MLlib doesn't count zeros when it
     samples split points but infers them, and one very heavy example can make it infer none.
     """
-    return array_to_vector(F.expr(f"array({', '.join(f'coalesce({name} + 1D, 0D)' for name in features)})"))
+    return array_to_vector(F.expr(f"array({', '.join(f'{name} + 1D' for name in features)})"))
 
 
 def fold_into_examples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,7 +115,8 @@ def grow_trees(examples: DataFrame, features: Sequence[str], settings: BoostingS
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    return regressor.fit(ordered.select(feature_vector(features).alias("features"), "label", "weight"))
+    # Every task of every pass is sent the lineage of this input, so it is cut first.
+    return regressor.fit(materialize(ordered.select(feature_vector(features).alias("features"), "label", "weight")))
 
 
 def fit_boosted(

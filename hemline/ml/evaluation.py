@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.money import exact_mean
@@ -22,9 +22,32 @@ def regression_metrics(scored: DataFrame, keys: Sequence[str] = ("split",)) -> D
     return scored.groupBy(*keys).agg(F.count("*").alias("row_count"), mse.alias("mse"), r2.alias("r2"))
 
 
-def split_metrics(scored: DataFrame) -> dict[str, float | None]:
+def fold_amounts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per distinct ``keys``, all that the metrics need to know about the amounts of its rows."""
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("lines"),
+        F.avg("amount").alias("amount"),
+        F.var_pop("amount").alias("variance"),
+        F.min("amount").alias("lowest"),
+        F.max("amount").alias("highest"),
+    )
+
+
+def folded_regression_metrics(scored: DataFrame, keys: Sequence[str] = ("split",)) -> DataFrame:
+    """:func:`regression_metrics` from the rows of :func:`fold_amounts`, each with its lines' one ``prediction``."""
+
+    def mean_square(deviation: str) -> Column:
+        return F.expr(f"sum(lines * (pow({deviation}, 2) + variance)) / sum(lines)")
+
+    mse = mean_square("amount - prediction")
+    variance = mean_square("amount") - F.expr("pow(sum(lines * amount) / sum(lines), 2)")
+    r2 = F.when(F.min("lowest") < F.max("highest"), 1 - F.try_divide(mse, variance))
+    return scored.groupBy(*keys).agg(F.sum("lines").alias("row_count"), mse.alias("mse"), r2.alias("r2"))
+
+
+def by_split(metrics: DataFrame) -> dict[str, float | None]:
     """``train_mse``, ``test_mse``, ``train_r2`` and ``test_r2``; ``None`` for a split without rows."""
-    splits = {row.split: row.asDict() for row in regression_metrics(scored).collect()}
+    splits = {row.split: row.asDict() for row in metrics.collect()}
     return {f"{split}_{name}": splits.get(split, {}).get(name) for name in ("mse", "r2") for split in (TRAIN, TEST)}
 
 

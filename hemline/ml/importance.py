@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.ml.boosted import BoostedModel, feature_vector
+from hemline.ml.boosted import BoostedModel
+from hemline.ml.evaluation import fold_amounts, folded_regression_metrics
 from hemline.ml.features import TEST, complete_rows, line_draw, log_amount, with_split
 from hemline.runtime import local_frame
 
@@ -17,7 +18,7 @@ def feature_importance(model: BoostedModel, detail: DataFrame, seed: int = 7) ->
 
     ``importance`` is a feature's share of all those rises. ``split_gain`` is its share of the gain
     of the trees' splits, which flatters features with many values. Scrambling draws from a feature's
-    quantiles instead of permuting rows, so all features are tried in one scan without a shuffle.
+    quantiles instead of permuting rows, so all features are tried in the same scan.
     """
     rows = model.encoding.join(with_split(complete_rows(detail)).where(F.col("split") == TEST))
     fractions = F.expr(f"array{tuple((step + 0.5) / _QUANTILES for step in range(_QUANTILES))}")
@@ -30,8 +31,9 @@ def feature_importance(model: BoostedModel, detail: DataFrame, seed: int = 7) ->
             if values
         }
     )
-    predicted = model.trees.transform(variants.withColumn("features", feature_vector(model.features)))
-    errors = dict(predicted.groupBy("scrambled").agg(F.avg((F.col("prediction") - log_amount()) ** 2)).collect())
+    folded = fold_amounts(variants.withColumn("amount", log_amount()), ["scrambled", *model.features])
+    metrics = folded_regression_metrics(model.predict_logs(folded), ["scrambled"])
+    errors = dict(metrics.select("scrambled", "mse").collect())
 
     rises = {name: errors.get(name, 0.0) - errors.get(_NONE, 0.0) for name in model.features}
     gains = dict(zip(model.features, model.trees.featureImportances.toArray()))

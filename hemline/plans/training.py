@@ -9,10 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.ml import linear
-from hemline.ml.boosted import BoostingSettings, fit_boosted
-from hemline.ml.evaluation import split_metrics
+from hemline.ml.boosted import BoostedModel, BoostingSettings, fit_boosted
+from hemline.ml.evaluation import by_split, regression_metrics
 from hemline.ml.features import complete_rows, train_rows, with_split
 from hemline.ml.importance import feature_importance
+from hemline.ml.linear import LinearModel
 from hemline.ml.tuning import SearchGrid, Trial, cross_validate
 from hemline.operators.cleaning import normalize_order_lines
 from hemline.operators.joins import Lookup
@@ -30,11 +31,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """Where a model is stored, its metrics, and its predictions for the train and test rows."""
+    """A model, the folder that it is stored in, and its metrics."""
 
+    model: BoostedModel | LinearModel
     folder: str
     metrics: dict[str, Any]
-    scored: DataFrame
+
+    def score_splits(self, detail: DataFrame) -> DataFrame:
+        """The complete rows with their ``split`` and ``prediction``."""
+        return self.model.predict(with_split(complete_rows(detail)))
 
 
 @dataclass(frozen=True)
@@ -71,10 +76,9 @@ def train_boosted(
 ) -> TrainedModel:
     """Fit boosted trees on log amounts, measure them in rupees, and store them with their metrics."""
     model = fit_boosted(detail, settings, encode_on_train_only)
-    scored = model.predict(with_split(complete_rows(detail))).where("scored")
-    metrics = _metrics(scored, model.features, "GradientBoostedTrees", "log1p", run_time)
+    metrics = _metrics(model.measure(detail), model.features, "GradientBoostedTrees", "log1p", run_time)
     metrics["settings"] = asdict(settings)
-    return TrainedModel(store.save_boosted(model, metrics, run_time), metrics, scored)
+    return TrainedModel(model, store.save_boosted(model, metrics, run_time), metrics)
 
 
 def tune_boosted(
@@ -92,9 +96,8 @@ def train_linear(
     rows = with_split(complete_rows(detail), test_share)
     fit, model_type = (linear.fit_robust, "HuberRegression") if robust else (linear.fit_linear, "LinearRegression")
     model = fit(train_rows(rows))
-    scored = model.predict(rows)
-    metrics = _metrics(scored, list(model.weights), model_type, "none", run_time)
-    return TrainedModel(store.save_linear(model, metrics, run_time), metrics, scored)
+    metrics = _metrics(regression_metrics(model.predict(rows)), list(model.weights), model_type, "none", run_time)
+    return TrainedModel(model, store.save_linear(model, metrics, run_time), metrics)
 
 
 def train_per_category(detail: DataFrame, coefficients: Table) -> DataFrame:
@@ -113,7 +116,7 @@ def rank_features(detail: DataFrame, store: ModelStore) -> DataFrame:
 def score_order_lines(feed: DataFrame, store: ModelStore, predictions: Table) -> int:
     """Predict each distinct raw order line, whatever its status or amount, with the newest boosted model."""
     inputs = ("line_id", "date", "category", "size", "quantity", "fulfilment", "b2b")
-    lines = sales_detail(normalize_order_lines(feed)).select(*inputs).distinct()
+    lines = materialize(sales_detail(normalize_order_lines(feed)).select(*inputs).distinct())
     return predictions.replace(store.load_boosted().predict(lines).select("line_id", "scored", "prediction"))
 
 
@@ -125,9 +128,9 @@ def export_category_stats(detail: DataFrame, output_root: str, run_date: date) -
 
 
 def _metrics(
-    scored: DataFrame, features: Sequence[str], model_type: str, target_transform: str, run_time: datetime
+    measured: DataFrame, features: Sequence[str], model_type: str, target_transform: str, run_time: datetime
 ) -> dict[str, Any]:
-    errors = split_metrics(scored)
+    errors = by_split(measured)
     log.info("%s: %s", model_type, errors)
     return {
         **errors,

@@ -141,8 +141,9 @@ FEATURE_DRIFT_SQL = with_views(f"""
 
 def linear_revenue_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store the linear model, and score the train and test rows."""
-    trained = training.train_linear(inputs.detail(spark, sf_dir), _empty_store(spark), inputs.RUN_TIME)
-    return trained.scored.select(*_SCORED_COLUMNS)
+    detail = inputs.detail(spark, sf_dir)
+    trained = training.train_linear(detail, _empty_store(spark), inputs.RUN_TIME)
+    return trained.score_splits(detail).select(*_SCORED_COLUMNS)
 
 
 def robust_revenue_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -177,8 +178,9 @@ def linear_model_backtest(
 
 def boosted_revenue_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and store the boosted model, and score the train and test rows."""
-    trained = training.train_boosted(inputs.detail(spark, sf_dir), _empty_store(spark), inputs.RUN_TIME)
-    return trained.scored.select(*_SCORED_COLUMNS)
+    detail = inputs.detail(spark, sf_dir)
+    trained = training.train_boosted(detail, _empty_store(spark), inputs.RUN_TIME)
+    return trained.score_splits(detail).select(*_SCORED_COLUMNS)
 
 
 def ml_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:

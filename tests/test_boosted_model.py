@@ -4,7 +4,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from hemline.ml.boosted import BoostingSettings, fit_boosted, fold_into_examples
+from hemline.ml.boosted import BoostingSettings, feature_vector, fit_boosted, fold_into_examples
 from hemline.ml.features import CATEGORY_MEAN, complete_rows
 from hemline.ml.tuning import SearchGrid
 from hemline.plans import training
@@ -28,8 +28,19 @@ def trained(spark, store, usual_landing):
     return training.train_boosted(inputs.detail(spark, usual_landing), store, RUN_TIME)
 
 
-def test_the_model_beats_category_means_on_both_splits_and_stores_its_true_errors(store, trained):
-    rows, stored = trained.scored.toPandas(), store.metrics(trained.folder)
+@pytest.fixture(scope="module")
+def scored(spark, trained, usual_landing):
+    return trained.score_splits(inputs.detail(spark, usual_landing))
+
+
+def test_predicting_each_feature_list_once_equals_walking_the_trees_for_every_line(trained, scored):
+    model, rows = trained.model, scored.withColumnRenamed("prediction", "looked_up")
+    walked = model.trees.transform(model.encoding.join(rows).withColumn("features", feature_vector(model.features)))
+    assert walked.where(F.col("looked_up") == F.expm1("prediction")).count() == scored.count()
+
+
+def test_the_model_beats_category_means_on_both_splits_and_stores_its_true_errors(store, trained, scored):
+    rows, stored = scored.toPandas(), store.metrics(trained.folder)
     rows["target"] = rows.amount.map(math.log1p)
     train = rows[rows.split == "train"]
     rows["baseline"] = rows.category.map(train.groupby("category").target.mean()).fillna(train.target.mean())
@@ -44,9 +55,9 @@ def test_the_model_beats_category_means_on_both_splits_and_stores_its_true_error
     assert (stored["target_transform"], store.load_boosted().trees.getNumTrees) == ("log1p", 200)
 
 
-def test_a_loaded_model_predicts_what_it_did_before_storing(spark, store, trained, usual_landing):
+def test_a_loaded_model_predicts_what_it_did_before_storing(spark, store, scored, usual_landing):
     again = store.load_boosted().predict(inputs.detail(spark, usual_landing)).where("scored AND amount > 0")
-    assert_same_rows(*(rows.select("line_id", "prediction").collect() for rows in (again, trained.scored)))
+    assert_same_rows(*(rows.select("line_id", "prediction").collect() for rows in (again, scored)))
 
 
 def test_new_lines_are_scored_once_each_and_better_than_by_their_mean(spark, store, trained, usual_landing, tmp_path):
