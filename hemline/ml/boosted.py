@@ -40,6 +40,8 @@ _MOST_EXAMPLES_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """The revenue model's settings. The two shares are the examples drawn per tree and the features per split."""
+
     trees: int = 200
     depth: int = 6
     learning_rate: float = 0.1

@@ -77,6 +77,7 @@ def with_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42) -> Data
 
 
 def train_rows(rows: DataFrame) -> DataFrame:
+    """The rows whose ``split`` is 'train'."""
     return rows.where(F.col("split") == TRAIN)
 
 

@@ -25,6 +25,8 @@ from hemline.runtime import concurrently
 
 @dataclass(frozen=True)
 class SearchGrid:
+    """The candidates to try. Each depth and rate costs one fit per fold; smaller tree counts are free."""
+
     depths: Sequence[int] = (3, 6)
     learning_rates: Sequence[float] = (0.1, 0.3)
     tree_counts: Sequence[int] = (5, 10, 20, 35, 50)

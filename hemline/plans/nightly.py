@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NightlySummary:
+    """The main figures of each stage; ``total_revenue`` is the dashboard's headline."""
+
     status: str
     total_records: int
     categories_analyzed: int

@@ -44,6 +44,8 @@ class TrainedModel:
 
 @dataclass(frozen=True)
 class TrainingSummary:
+    """The stored model's test metrics, in rupees, and the number of categories exported."""
+
     status: str
     model_test_r2: float | None
     model_test_mse: float | None

@@ -22,26 +22,32 @@ DELIVERY_CUTOFFS = (date(2024, 1, 1), date(2024, 4, 1))
 
 
 def order_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaned marketplace feed."""
     return clean_marketplace(read_landing(spark, sf_dir, "marketplace_feed"))
 
 
 def invoice_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cleaned international feed, repeats included."""
     return clean_international(read_landing(spark, sf_dir, "international_feed"))
 
 
 def detail(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The detail table's rows, computed from the feed."""
     return sales.sales_detail(order_lines(spark, sf_dir))
 
 
 def daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily table's rows, computed from the feed."""
     return sales.daily_sales(detail(spark, sf_dir))
 
 
 def international(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The international table's rows, computed from the feed."""
     return sales.international_sales(invoice_lines(spark, sf_dir))
 
 
 def training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The complete rows with their features."""
     return complete_rows(detail(spark, sf_dir))
 
 
@@ -60,9 +66,11 @@ def international_export(spark: SparkSession, sf_dir: str) -> str:
 
 
 def both_exports(spark: SparkSession, sf_dir: str) -> list[str]:
+    """The folders of the marketplace and the international export, in that order."""
     exports = marketplace_export, international_export
     return concurrently(spark, [partial(export, spark, sf_dir) for export in exports])
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A warehouse in a fresh folder."""
     return Warehouse(spark, work_folder(spark, "warehouse"))

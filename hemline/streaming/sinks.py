@@ -32,7 +32,13 @@ def append_once(rows: DataFrame, table: MonthlyTable, settings: StreamSettings)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table.append(batch, Load(f"stream {stream_id}", batch_id))
+        load = Load(f"stream {stream_id}", batch_id)
+        table.recover()
+        if table.has_applied(load):
+            # Spark saves a batch's state only once the batch has been read to its end.
+            batch.write.format("noop").save(mode="append")
+        else:
+            table.append(batch, load)
 
     return each_batch(rows, "append", append, settings)
 

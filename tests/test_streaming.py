@@ -1,12 +1,15 @@
 """Streams that are stopped at the worst moment: after storing a batch and before noting that they did."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hemline import cli
+from hemline.ml.linear import LinearModel
 from hemline.operators.sales import daily_sales
+from hemline.sources.model_store import ModelStore
 from hemline.sources.tables import MonthlyTable, Table
 from hemline.streaming import jobs
 from hemline.streaming.replay import replay_deliveries
@@ -63,6 +66,16 @@ def test_daily_totals_survive_a_repeated_batch_and_take_in_years_old_lines(spark
     assert_same_rows(daily.read().collect(), expected)
 
 
+def test_scoring_remembers_the_lines_of_a_batch_that_was_stored_before_a_stop(spark, tmp_path, deliver):
+    store, predictions = ModelStore(spark, str(tmp_path / "models")), MonthlyTable(spark, str(tmp_path / "scored"))
+    store.save_linear(LinearModel(5.0, {"quantity": 10.0}), {}, datetime(2024, 7, 15))
+    job = partial(jobs.revenue_scoring, store=store)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        deliver(job, StopsAfterWriting(spark, predictions.path), order_feed(spark, {}))
+    deliver(job, predictions, order_feed(spark, {}, {"qty": 2.0}))
+    assert_same_rows(predictions.read().select("line_id", "prediction").collect(), [(1, 15.0), (2, 25.0)])
+
+
 def test_a_new_stream_refuses_a_table_whose_history_it_lacks(spark, tmp_path, deliver):
     daily = MonthlyTable(spark, str(tmp_path / "daily"))
     daily.replace(daily_sales(detail_table(spark, {})))
