@@ -35,7 +35,8 @@ def running_totals(
         sums[f"{name}_so_far"], sums[f"{name}_in_all"] = F.sum(name).over(so_far), F.sum(name).over(in_slice)
         corrections[f"{name}_so_far"] = F.expr(f"{name}_so_far + coalesce({name}_earlier, 0)")
         corrections[f"{name}_in_all"] = F.expr(f"coalesce({name}_whole, {name}_in_all)")
-    totals = sliced.withColumns(sums)
+    # One task per slice; hashing the slice numbers would put several into the same one.
+    totals = sliced.repartitionById((last_slice or 0) + 1, "_slice").withColumns(sums)
     if last_slice:
         # Only a slice's first and last group reach into other slices: at most two rows per slice.
         elsewhere = F.broadcast(_in_other_slices(sliced, keys, measures))
