@@ -1,5 +1,6 @@
 """Joins that treat null keys as equal and stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,7 @@ class Lookup:
     """A table with one row per key, computed once and measured, to be joined to many rows per key.
 
     Up to ``spark.hemline.broadcastBytes`` it is broadcast and the other side isn't shuffled at all.
-    Beyond that both sides are shuffled, and each frequent key is spread over all tasks.
+    Beyond that it takes part in a :func:`salted_join`.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -38,20 +39,37 @@ class Lookup:
         """Join ``rows`` on the left; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self._size <= self._limit:
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        return self._salted_join(rows, how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key_hash = f"xxhash64({', '.join(self.keys)})"
-        hot_share = max(1 / (4 * tasks), _SMALLEST_HOT_SHARE)
-        # At most 1 / hot_share hashes, among them those of all keys above that share.
-        hot = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], hot_share).first()[0]
-        is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot)) or 'NULL'})")
-        # The partition number spreads even identical rows, and is the same when a task is retried.
-        salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-        salted, copies = rows.withColumn("_salt", salt), self.table.withColumn("_salt", F.explode(every_salt))
-        return join_on_keys(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table, self.keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle join of ``rows`` to a ``table`` with one row per key, null matching null.
+
+    A key with more rows than a task's fair share is spread over as many tasks as it fills. The table
+    gains fewer copied rows than there are tasks, and none if no key is that frequent.
+    """
+    key_hash = F.xxhash64(*keys)
+    spread = _tasks_filled(rows.select(key_hash.alias("key")))
+    if not spread:
+        return join_on_keys(rows, table, keys, how)
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {tasks}' for key, tasks in spread.items())})")
+    salts = F.when(key_hash.isin(*spread), by_hash[key_hash]).otherwise(1)
+    # The partition number spreads even identical rows, and is the same when a task is retried.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on_keys(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _tasks_filled(hashes: DataFrame) -> dict[int, int]:
+    """For each ``key`` that overfills one shuffle task, how many it fills. A sketch names whom to count."""
+    tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = hashes.freqItems(["key"], max(1 / tasks, _SMALLEST_HOT_SHARE)).first()[0]
+    if not candidates:
+        return {}
+    candidate = F.expr(f"IF(key IN ({', '.join(f'{key}L' for key in candidates)}), key, NULL)")
+    counts = dict(hashes.groupBy(candidate).count().collect())
+    fair_share = math.ceil(sum(counts.values()) / tasks)
+    return {key: math.ceil(n / fair_share) for key, n in counts.items() if key is not None and n > fair_share}
 
 
 def _row_bytes(table: DataFrame) -> Column:
