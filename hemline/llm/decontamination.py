@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hemline.llm.batches import as_bytes, slices
+from hemline.llm.columns import pack_others, unpack_others
 from hemline.llm.spans import replace_spans
 from hemline.llm.text import ngrams, words
 from hemline.runtime import materialize, materialize_measured
@@ -77,17 +78,15 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows without any benchmark window, unchanged. ``options`` go to :func:`find_contamination`."""
-    others = [name for name in documents.columns if name != "text"]
-    found = find_contamination(documents.select("text", F.struct(*others).alias("row")), benchmark, **options)
-    return found.where(~F.col("contaminated")).select("text", "row.*").select(*documents.columns)
+    found = find_contamination(pack_others(documents), benchmark, **options)
+    return unpack_others(found.where(~F.col("contaminated")), like=documents)
 
 
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, marker: str = "[REMOVED]", **options) -> DataFrame:
     """All rows, with ``marker`` in place of each benchmark passage and nothing else changed."""
-    others = [name for name in documents.columns if name != "text"]
-    found = find_contamination(documents.select("text", F.struct(*others).alias("row")), benchmark, **options)
+    found = find_contamination(pack_others(documents), benchmark, **options)
     cut = replace_spans(F.col("text"), F.col("spans"), marker)
-    return found.select(cut.alias("text"), "row.*").select(*documents.columns)
+    return unpack_others(found.withColumn("text", cut), like=documents)
 
 
 def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:

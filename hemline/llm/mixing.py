@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from hemline.llm.columns import columns_of
 from hemline.llm.text import word_count
 from hemline.operators.joins import Lookup, join_on_keys
 from hemline.operators.ranking import running_totals
@@ -81,7 +82,7 @@ def mixed_documents(documents: DataFrame, settings: MixSettings = MixSettings())
     # A document has at most one draw per epoch.
     draws = Lookup(draws.agg(F.collect_list(F.struct(*added)).alias("epoch")), ["source", "doc_id"])
     rows = documents.drop(*added)
-    return draws.join(rows).select(*rows.columns, F.inline("epoch"))
+    return draws.join(rows).select(*columns_of(rows), F.inline("epoch"))
 
 
 def source_weights(totals: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:

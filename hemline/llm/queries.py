@@ -1,12 +1,16 @@
-"""Each corpus operator applied, with production settings, to its whole table in the folder ``sf_dir``."""
+"""Each corpus operator applied, with production settings, to its whole table in the folder ``sf_dir``.
 
+Where SQL can state a result, or its leading columns, DuckDB text for that follows the query.
+"""
+
+import string
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.llm.archive import ContentArchive
-from hemline.llm.decontamination import find_contamination
+from hemline.llm.decontamination import WORD, find_contamination
 from hemline.llm.language_model import score_documents
 from hemline.llm.licences import scan_licences, train_licence_classifier
 from hemline.llm.minhash import MinHasher
@@ -15,6 +19,7 @@ from hemline.llm.near_duplicates import group_near_duplicates
 from hemline.llm.neighbours import NeighbourIndex
 from hemline.llm.quality import judge_quality
 from hemline.llm.secrets import PLAIN_KINDS, find_secrets
+from hemline.llm.text import SPACED_WORD
 from hemline.llm.url_filter import SiteRule, fitting_rule, judge_urls, mine_rules, url_host, url_path
 from hemline.llm.warc import header_field, page_records
 from hemline.runtime import work_folder
@@ -27,6 +32,8 @@ SITE_RULES = (
     SiteRule("block", "net", "/fr/"),
 )
 
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
 
 def read_table(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
@@ -47,6 +54,22 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_COUNTS_SQL = rf"""
+    WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{WORD}') AS words FROM documents),
+    items AS (SELECT item_id, regexp_extract_all({_LOWER_TEXT}, '{WORD}') AS words, least(len(words), 10) AS width
+              FROM benchmark WHERE width > 0),
+    windows AS (SELECT item_id, words[i : i + width - 1] AS run FROM items, range(1, len(words) - width + 2) AS r(i)),
+    runs AS (SELECT doc_id, i, width, words[i : i + width - 1] AS run
+             FROM texts, (SELECT DISTINCT width FROM items), range(1, len(words) - width + 2) AS r(i)),
+    hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(i, i + width)) AS place
+             FROM runs JOIN windows USING (run))
+    SELECT doc_id, min(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+           n_hit > 0 AS contaminated
+    FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its perplexity under a model of the documents labelled good, and whether to keep it."""
     return judge_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
@@ -67,6 +90,16 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 
+FITTING_SITE_RULES_SQL = f"""
+    WITH rules(site, prefix) AS (VALUES {", ".join(str((rule.host, rule.path)) for rule in SITE_RULES)}),
+    urls AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['text', 'path']) AS parts
+             FROM pages),
+    located AS (SELECT page_id, {_LOWER_TEXT} AS host, path FROM (SELECT page_id, parts.* FROM urls))
+    SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule
+    FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix) GROUP BY ALL
+"""
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page, its WARC record as it comes back from a content-addressed archive in the shared folder."""
     archive = ContentArchive(spark, work_folder(spark, "web-archive"))
@@ -81,6 +114,14 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+RESPONSES_AND_REVISITS_SQL = """
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+           if(payload_bytes >= 1000 AND page_id < latest, 'revisit', 'response') AS record_type,
+           if(record_type = 'revisit', latest, NULL) AS refers_to
+    FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS latest FROM pages)
+"""
+
+
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the licence families that its paragraphs announce."""
     documents = read_table(spark, sf_dir, "documents")
@@ -113,6 +154,22 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, sf_dir, "documents"), MinHasher(min_percent=85))
 
 
+SHINGLE_COMPONENTS_SQL = f"""
+    WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{SPACED_WORD}') AS words FROM documents),
+    shingles AS (SELECT DISTINCT doc_id, unnest([words[i : i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
+                 FROM texts WHERE len(words) > 0),
+    sizes AS (SELECT doc_id, count(run) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    sized AS (FROM shingles JOIN sizes USING (doc_id)),
+    links AS (SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (run)
+              GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+              HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
+    reached(doc_id, other) AS (SELECT doc_id, doc_id FROM texts
+                               UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other)
+    SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A training order with as many tokens as the corpus, in which small sources weigh more than they do there."""
     return mix_sources(read_table(spark, sf_dir, "documents"))
@@ -124,5 +181,24 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(read_table(spark, sf_dir, "documents"), held_out)
 
 
+WORD_COUNT_SCORES_SQL = f"""
+    WITH RECURSIVE bytes AS (SELECT doc_id, doc_id::VARCHAR AS digits FROM documents),
+    crc(doc_id, digits, step, state) AS (
+        SELECT doc_id, digits, 0, 4294967295::BIGINT FROM bytes
+        UNION ALL
+        SELECT doc_id, digits, step + 1, xor(fed >> 1, (fed & 1) * 3988292384)
+        FROM (SELECT *, xor(state, if(step % 8 = 0, ascii(digits[step // 8 + 1]), 0)) AS fed FROM crc)
+        WHERE step < 8 * length(digits)),
+    folds AS (SELECT doc_id, xor(arg_max(state, step), 4294967295) % 7 = 2 AS held_out FROM crc GROUP BY doc_id),
+    tokens AS (SELECT doc_id, held_out, unnest(regexp_extract_all({_LOWER_TEXT}, '{SPACED_WORD}') || [' ']) AS token
+               FROM documents JOIN folds USING (doc_id)),
+    counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+    totals AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+           fsum(log10((coalesce(seen, 0) + 1) / (train_tokens + kinds + 1))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")

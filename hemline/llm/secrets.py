@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hemline.llm.batches import as_bytes, slices
+from hemline.llm.columns import pack_others, unpack_others
 from hemline.llm.key_formats import decode_base64, is_signed_token, private_key_kind
 from hemline.llm.spans import replace_spans
 
@@ -56,10 +57,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
     """All rows, with ``marker`` in place of each secret in ``text`` and nothing else changed."""
-    others = [name for name in documents.columns if name != "text"]
-    found = find_secrets(documents.select("text", F.struct(*others).alias("row")))
+    found = find_secrets(pack_others(documents))
     redacted = replace_spans(F.col("text"), F.col("secrets"), marker)
-    return found.select(redacted.alias("text"), "row.*").select(*documents.columns)
+    return unpack_others(found.withColumn("text", redacted), like=documents)
 
 
 def secret_spans(text: Column) -> Column:
