@@ -1,9 +1,10 @@
 """Least squares as a Spark aggregation.
 
-A linear fit needs only the sums of products of its columns. Those are combined on the map side
-however skewed the groups are, and add up from one period to the next, so a single scan fits one
-model, one per category or one per month. The small systems are then solved by a column expression,
-which keeps any number of groups on the executors.
+A linear fit needs only the means of its columns and their co-moments about those means. Being centred,
+they stay accurate for values that are large next to their spread. They are combined on the map side
+however skewed the groups are, and merge from one period to the next, so a single scan fits one model,
+one per category or one per month. The small systems are then solved by a column expression, which
+keeps any number of groups on the executors.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Solves `equations`, lines that end in their right-hand side, by eliminating one term after another.
-# A term gets weight 0 if it isn't `usable`, or if those before it explain all but 1e-11 of its squares.
+# A term gets weight 0 if it isn't `usable`, or if those before it explain all but 1e-11 of its variance.
 _GAUSS_JORDAN = """
     aggregate(
         sequence(0, size(equations) - 1),
@@ -26,62 +27,94 @@ _GAUSS_JORDAN = """
 """
 
 
-def moment_aggregates(features: Sequence[str], target: str, weight: str | None = None) -> list[Column]:
+def moment_aggregates(features: Sequence[str], target: str) -> list[Column]:
     """Aggregates that hold all that :func:`solve` needs to fit ``target`` on an intercept and ``features``."""
-    terms = ["1D", *(f"double(`{name}`)" for name in (*features, target))]
-    scale = f"`{weight}` * " if weight else ""
+    terms = [f"double(`{name}`)" for name in (*features, target)]
+    means = [f"avg({term}) AS mean_{i}" for i, term in enumerate(terms)]
+    products = [f"covar_pop({terms[i]}, {terms[j]}) * count(*) AS product_{i}_{j}" for i, j in _pairs(features)]
+    return _with_ranges(features, "double(count(*)) AS mass", *means, *products)
+
+
+def weighted_moment_aggregates(
+    features: Sequence[str], target: str, weight: str, near_means: Sequence[float]
+) -> list[Column]:
+    """:func:`moment_aggregates` with weights. Spark has no weighted covariance, so sums start from ``near_means``."""
+    origins = [f"{origin:.17e}" for origin in (*near_means, 0.0)]
+    terms = [f"(`{name}` - {origin})" for name, origin in zip((*features, target), origins)]
+    mass, sums = f"sum(`{weight}`)", [f"sum(`{weight}` * {term})" for term in terms]
+    means = [f"{origin} + {total} / {mass} AS mean_{i}" for i, (origin, total) in enumerate(zip(origins, sums))]
     products = [
-        f"sum({scale}{terms[i]} * {terms[j]}) AS product_{i}_{j}"
-        for i, j in combinations_with_replacement(range(len(terms)), 2)
+        f"sum(`{weight}` * {terms[i]} * {terms[j]}) - {sums[i]} * {sums[j]} / {mass} AS product_{i}_{j}"
+        for i, j in _pairs(features)
     ]
-    ranges = [f"{end}(`{name}`) AS {end}_{i}" for i, name in enumerate(features, 1) for end in ("min", "max")]
-    return [F.expr(text) for text in ("count(*) AS row_count", *products[:-1], *ranges)]
+    return _with_ranges(features, f"{mass} AS mass", *means, *products)
 
 
-def merge_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The moments of coarser groups, from rows that have ``keys`` and :func:`moment_aggregates` only."""
+def merge_moments(moments: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+    """The moments of coarser groups, from a few rows of :func:`moment_aggregates` for each ``key``."""
+    terms, group = range(len(features) + 1), f"OVER (PARTITION BY {key})"
+    centres = [f"sum(mass * mean_{i}) {group} / sum(mass) {group} AS centre_{i}" for i in terms]
     merged = [
-        F.expr(f"{name[:3] if name.startswith(('min_', 'max_')) else 'sum'}({name}) AS {name}")
-        for name in moments.columns
-        if name not in keys
+        *(f"sum({name}) AS {name}" for name in ("row_count", "mass")),
+        *(f"{end}({end}_{i}) AS {end}_{i}" for i in terms[:-1] for end in ("min", "max")),
+        *(f"min(centre_{i}) AS mean_{i}" for i in terms),
+        *(
+            f"sum(product_{i}_{j} + mass * (mean_{i} - centre_{i}) * (mean_{j} - centre_{j})) AS product_{i}_{j}"
+            for i, j in _pairs(features)
+        ),
     ]
-    return moments.groupBy(*keys).agg(*merged)
+    return moments.selectExpr("*", *centres).groupBy(key).agg(*map(F.expr, merged))
 
 
 def solve(moments: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One fit per row of moments: ``row_count``, ``kept`` features, ``intercept`` and ``weights``.
+    """One fit per row of moments: ``row_count``, ``kept`` features, their ``means``, ``intercept`` and ``weights``.
 
     ``weights`` follows ``features``. A constant feature isn't kept and gets weight 0; one that depends
     on earlier features is kept with weight 0, which is one of the equally good fits. ``explained`` is
     the part of the target's sum of squares that the fit removes. Columns in ``keep`` pass through.
     """
-    unknowns = range(len(features) + 1)
-    rows = [_array(f"product_{min(i, j)}_{max(i, j)}" for j in (*unknowns, len(unknowns))) for i in unknowns]
-    varies = [f"min_{i} < max_{i}" for i in unknowns[1:]]
+    unknowns, target = range(len(features)), len(features)
+    rows = [_array(f"product_{min(i, j)}_{max(i, j)}" for j in (*unknowns, target)) for i in unknowns]
     return (
         moments.selectExpr(
             *keep,
-            "row_count",
+            *("row_count", "mass", f"mean_{target} AS target_mean"),
+            f"{_array(f'mean_{i}' for i in unknowns)} AS means",
             f"{_array(rows)} AS equations",
-            f"{_array(['true', *varies])} AS usable",
+            f"{_array(f'min_{i} < max_{i}' for i in unknowns)} AS usable",
         )
-        .withColumn("solution", F.expr(_GAUSS_JORDAN))
+        .withColumn("weights", F.expr(_GAUSS_JORDAN))
         .selectExpr(
             *keep,
             "row_count",
-            f"filter({_array(map(repr, features))}, (name, i) -> usable[i + 1]) AS kept",
-            "solution[0] AS intercept",
-            f"slice(solution, 2, {len(features)}) AS weights",
-            "aggregate(zip_with(solution, equations, (x, line) -> x * element_at(line, -1)), 0D, (a, b) -> a + b)"
+            f"filter({_array(map(repr, features))}, (name, i) -> usable[i]) AS kept",
+            "means",
+            f"target_mean - {_dot('weights', 'means')} AS intercept",
+            "weights",
+            f"mass * pow(target_mean, 2) + {_dot('weights', f'transform(equations, line -> line[{target}])')}"
             " AS explained",
         )
     )
 
 
+def fitted_value(features: Sequence[str]) -> Column:
+    """The prediction for a row that has been joined to its fit's ``intercept`` and ``weights``."""
+    return F.expr(" + ".join(["intercept", *(f"weights[{i}] * `{name}`" for i, name in enumerate(features))]))
+
+
+def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
+    """The numbers of each two terms, the target being the last. Its own square isn't needed."""
+    return list(combinations_with_replacement(range(len(features) + 1), 2))[:-1]
+
+
+def _with_ranges(features: Sequence[str], *aggregates: str) -> list[Column]:
+    ranges = [f"{end}(`{name}`) AS {end}_{i}" for i, name in enumerate(features) for end in ("min", "max")]
+    return [F.expr(text) for text in ("count(*) AS row_count", *aggregates, *ranges)]
+
+
 def _array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
-def fitted_value(features: Sequence[str]) -> Column:
-    """The prediction for a row that has been joined to its fit's ``intercept`` and ``weights``."""
-    return F.expr(" + ".join(["intercept", *(f"weights[{i}] * `{name}`" for i, name in enumerate(features))]))
+def _dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (a, b) -> a + b)"

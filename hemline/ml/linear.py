@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hemline.functions.dates import month_start
 from hemline.ml.evaluation import regression_metrics
 from hemline.ml.features import LINEAR_FEATURES, report_kept
-from hemline.ml.least_squares import fitted_value, merge_moments, moment_aggregates, solve
+from hemline.ml.least_squares import fitted_value, merge_moments, moment_aggregates, solve, weighted_moment_aggregates
 from hemline.operators.joins import Lookup
 from hemline.runtime import cached
 
@@ -69,31 +69,36 @@ def fit_robust(
     """
     size = F.abs("error")
     loss = F.sum(F.when(size <= threshold, size * size / 2).otherwise(threshold * (size - threshold / 2)))
-    aggregates = [F.coalesce(loss, F.lit(0.0)).alias("loss"), *moment_aggregates(features, "pull", "weight")]
 
-    with cached(rows.select(*features, "amount")) as samples:
+    with cached(rows.select(*features, "amount")) as raw:
+        row_count, *means = raw.agg(F.count("*"), *map(F.avg, features)).first()
+        if not row_count:
+            log.warning("There are no rows to fit; the robust model predicts 0.")
+            return _NO_MODEL
+        # Around the means, the rounding of large feature values can't drown the last gains in the loss.
+        centre = dict(zip(features, means))
+        samples = raw.withColumns({name: F.col(name) - mean for name, mean in centre.items()})
 
-        def examine(model: LinearModel, damping: float) -> Row:
+        def examine(model: LinearModel, damping: float, near_means: Sequence[float]) -> Row:
             weight = F.when(size <= threshold, 1.0).otherwise(damping * threshold / size)
             pull = F.when(size <= threshold, F.col("error")).otherwise(F.col("error") / damping)
             errors = samples.withColumn("error", F.col("amount") - model.prediction())
-            moments = errors.withColumns({"weight": weight, "pull": pull}).agg(*aggregates)
+            aggregates = weighted_moment_aggregates(features, "pull", "weight", near_means)
+            moments = errors.withColumns({"weight": weight, "pull": pull}).agg(loss.alias("loss"), *aggregates)
             return solve(moments, ["loss"], features).first()
 
         model, damping, share = _NO_MODEL, 1.0, 1.0
-        step = examine(model, damping)
-        if not step.row_count:
-            log.warning("There are no rows to fit; the robust model predicts 0.")
-            return model
+        step = examine(model, damping, [0.0] * len(features))
         rounding_noise = step.loss * 1e-20
         for passes in range(1, max_passes):
             is_at_minimum = damping < 0.01 and step.explained <= tolerance * step.loss
             if is_at_minimum or step.loss <= rounding_noise or share < 1e-9:
                 log.info("The robust fit reached a loss of %.6g in %d passes.", step.loss, passes)
-                return _add_fit(model, step, features, share=0.0)
+                weights = _add_fit(model, step, features, share=0.0).weights
+                return LinearModel(model.intercept - sum(centre[name] * weights[name] for name in weights), weights)
             candidate = _add_fit(model, step, features, share)
             next_damping = min(1.0, max(damping / 4 / share, 1e-6))
-            outcome = examine(candidate, next_damping)
+            outcome = examine(candidate, next_damping, step.means)
             if outcome.loss <= step.loss * (1 + 1e-12):
                 model, step, damping, share = candidate, outcome, next_damping, 1.0
             else:
@@ -104,7 +109,7 @@ def fit_robust(
 def fit_per_category(rows: DataFrame, features: Sequence[str] = LINEAR_FEATURES, min_rows: int = 50) -> DataFrame:
     """One least-squares fit for each category with ``min_rows`` rows or more, all from the same scan."""
     moments = rows.groupBy("category").agg(*moment_aggregates(features, "amount"))
-    return solve(moments.where(F.col("row_count") >= min_rows), ["category"], features).drop("explained")
+    return solve(moments.where(F.col("row_count") >= min_rows), ["category"], features).drop("means", "explained")
 
 
 def category_coefficients(fits: DataFrame, features: Sequence[str] = LINEAR_FEATURES) -> DataFrame:
@@ -137,7 +142,7 @@ def backtest(
         .agg(*moment_aggregates(features, "amount"))
         .withColumn("month_start", F.explode(F.sequence("month_start", F.lit(last), F.expr("INTERVAL 1 MONTH"))))
     )
-    fits = solve(merge_moments(history, ["month_start"]), ["month_start"], features).select(
+    fits = solve(merge_moments(history, "month_start", features), ["month_start"], features).select(
         "month_start", F.col("row_count").alias("train_rows"), "intercept", "weights"
     )
     # One fit for each month of the range.
