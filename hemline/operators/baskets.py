@@ -23,21 +23,23 @@ def sku_bundle_groups(detail: DataFrame, min_percent: int = 2) -> DataFrame:
 
     Two SKUs are linked if they share at least two orders that make ``min_percent`` of each one's.
     """
-    pairs, _ = repeated_pairs(detail)
-    links = pairs.where(F.col("orders_together") * 100 >= F.greatest("orders_a", "orders_b") * min_percent)
+    links, _ = repeated_pairs(detail, min_percent)
     members = connected_components(links.select("sku_a", "sku_b")).withColumnRenamed("node", "sku")
     groups = members.groupBy("component").agg(F.min("sku").alias("group_sku"), F.count("*").alias("group_size"))
     return Lookup(groups, ["component"]).join(members).drop("component")
 
 
-def repeated_pairs(detail: DataFrame, block_size: int = _BLOCK_SIZE) -> tuple[DataFrame, int]:
+def repeated_pairs(detail: DataFrame, min_percent: int = 0, block_size: int = _BLOCK_SIZE) -> tuple[DataFrame, int]:
     """Exactly the SKU pairs in two or more orders, with all three order counts, and the number of orders.
 
     Listing every pair in every order would be quadratic in the largest order. This is a prefix
     filter instead (Chaudhuri, Ganti and Kaushik, 2006): each SKU sets its largest order aside. Of
     the orders that two SKUs share, at most one is set aside by either, so every wanted pair still
     meets in another one, and the one set aside is then looked up. The largest order thus yields no
-    candidates at all, and the second largest only pairs that are in the result.
+    candidates at all, and the second largest only pairs that are in the result. No others are stored.
+
+    With ``min_percent``, the shared orders must also make that much of each SKU's orders. Two SKUs whose
+    order counts are too far apart for that are dropped as they meet.
     """
     items = detail.select("order_id", "sku").dropna().distinct()
     items, item_count = materialize_measured(items, F.count("*"), as_table=True)
@@ -47,29 +49,30 @@ def repeated_pairs(detail: DataFrame, block_size: int = _BLOCK_SIZE) -> tuple[Da
 
     contents = Lookup(mixed_orders.join(items), ["order_id", "sku"])
     largest = contents.table.groupBy("sku").agg(F.max(F.struct("order_size", "order_id")).alias("aside"))
-    probes = Lookup(largest, ["sku"]).join(contents.table).where(F.col("order_id") != F.col("aside.order_id"))
+    skus = Lookup(largest.join(items.groupBy("sku").agg(F.count("*").alias("orders")), "sku"), ["sku"])
+    probes = skus.join(contents.table).where(F.col("order_id") != F.col("aside.order_id"))
 
     # Only the smaller of the two orders set aside can hold both SKUs: the other SKU is sought in it.
     a_is_smaller = F.col("aside_a") < F.col("aside_b")
-    candidates = materialize(
+    needed = F.greatest("orders_a", "orders_b") * min_percent
+    candidates = (
         _meetings(probes, block_size)
+        .where(F.least("orders_a", "orders_b") * 100 >= needed)
         .groupBy(
-            "sku_a",
-            "sku_b",
+            *("sku_a", "sku_b", "orders_a", "orders_b"),
             F.least("aside_a", "aside_b")["order_id"].alias("order_id"),
             F.when(a_is_smaller, F.col("sku_b")).otherwise(F.col("sku_a")).alias("sku"),
         )
         .agg(F.count("*").alias("meetings"))
     )
-    together = F.col("meetings") + F.col("order_size").isNotNull().cast("int")
-    counted = contents.join(candidates, "left").select("sku_a", "sku_b", together.alias("orders_together"))
-    pairs = materialize(counted.where(F.col("orders_together") > 1))
-
-    sku_orders = Lookup(items.groupBy("sku").agg(F.count("*").alias("orders")), ["sku"])
-    for side in "ab":
-        pairs = sku_orders.join(pairs.withColumn("sku", F.col(f"sku_{side}")), "left")
-        pairs = pairs.withColumnRenamed("orders", f"orders_{side}").drop("sku")
-    return pairs, all_orders
+    # An order and SKU is sought at most once for each other SKU of that order, so no key is hot.
+    together = (F.col("meetings") + F.col("order_size").isNotNull().cast("int")).alias("orders_together")
+    pairs = (
+        candidates.join(contents.table, ["order_id", "sku"], "left")
+        .select("sku_a", "sku_b", together, "orders_a", "orders_b")
+        .where((F.col("orders_together") > 1) & (F.col("orders_together") * 100 >= needed))
+    )
+    return materialize(pairs), all_orders
 
 
 def _meetings(probes: DataFrame, block_size: int) -> DataFrame:
@@ -85,8 +88,7 @@ def _meetings(probes: DataFrame, block_size: int) -> DataFrame:
     def side(own: str, other: str) -> DataFrame:
         return placed.select(
             "order_id",
-            F.col("sku").alias(f"sku_{own}"),
-            F.col("aside").alias(f"aside_{own}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in ("sku", "aside", "orders")),
             F.pmod(F.xxhash64("sku"), blocks).alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
         )

@@ -1,9 +1,7 @@
 """Connected components of a graph held in a DataFrame."""
 
-from collections.abc import Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,33 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's lowest-ranked node among those that one batch of edges connects it to.
-
-    That includes all its neighbours. Following paths within a batch as well saves the many last
-    steps, in which the graph is small and the cost is all in starting jobs.
-    """
-
-    def lowest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def root(parents: dict, node: tuple) -> tuple:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents = {}
-            for ends in zip(zip(batch.node_rank, batch.node), zip(batch.other_rank, batch.other)):
-                lower, higher = sorted(root(parents, end) for end in ends)
-                parents[higher] = lower
-            yield pd.DataFrame([(end[1], *root(parents, end)) for end in parents], columns=["node", "rank", "leader"])
-
-    kind = edges.schema["node"].dataType.simpleString()
-    return (
-        edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(step), end) for end in edges.columns})
-        .mapInPandas(lowest_in_batch, f"node {kind}, rank bigint, leader {kind}")
-        .groupBy("node")
-        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
-    )
+    """For each node, the lowest-ranked among itself and its neighbours."""
+    ends = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("leader")) for end in ends.columns]
+    return ends.groupBy("node").agg(F.min(F.least(*ranked))["leader"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:

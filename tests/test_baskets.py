@@ -2,9 +2,9 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
+from hemline.operators import baskets
 from hemline.operators.baskets import repeated_pairs, sku_bundle_groups
 from hemline.operators.components import connected_components
 from hemline.runtime import local_frame
@@ -35,9 +35,15 @@ def test_a_giant_order_counts_without_its_pairs_being_listed(spark):
     assert_same_rows(pairs.collect(), [("s5", "s7", 2, 2, 2)])
 
 
-@pytest.mark.parametrize("edges_per_batch", [2, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, configure, edges_per_batch):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
+def test_pairs_that_meet_only_once_are_never_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(baskets, "materialize", lambda rows: stored.append(rows.count()) or rows)
+    grid = [[f"s{row}-{column}" for column in range(30)] for row in range(30)]
+    repeated_pairs(order_lines(spark, [*grid, *zip(*grid)]))
+    assert stored == [0]
+
+
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [(node, node + 1) for node in range(500)] + [(1000, node) for node in range(1001, 1200)] + [(7000, 7001)]
     frame = local_frame(spark, [{"a": a, "b": b} for a, b in edges], "a int, b int")
     components = connected_components(frame).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
