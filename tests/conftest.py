@@ -50,8 +50,15 @@ def as_if_large(configure) -> None:
 
 
 @pytest.fixture(scope="session")
-def usual_landing() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def usual_landing(data_folder) -> str:
+    return str(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -79,6 +79,17 @@ def test_quantiles_are_actual_amounts_within_a_point_of_their_rank(spark):
         assert (values < amount).mean() * 100 <= percent + 1 and (values <= amount).mean() * 100 >= percent - 1
 
 
+def test_the_quantile_query_covers_every_category_with_amounts(spark, odd_landing):
+    amounts = inputs.detail(spark, odd_landing).toPandas().dropna(subset="amount").groupby("category").amount
+    quantiles = analysis.approx_amount_quantiles(spark, odd_landing)
+    assert quantiles.columns == ["category", "percent", "value_count", "amount"]
+    assert quantiles.count() == 5 * amounts.ngroups
+    for category, percent, count, amount in quantiles.collect():
+        values = amounts.get_group(category)
+        assert count == len(values)
+        assert (values < amount).mean() * 100 <= percent + 1 and (values <= amount).mean() * 100 >= percent - 1
+
+
 def test_frequent_skus_are_found_in_a_long_tail(spark):
     number = F.col("id")
     sku = F.when(number % 3 == 1, "hot").when(number % 999 == 0, "just").when(number % 1002 == 2, "nearly")
