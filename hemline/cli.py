@@ -12,15 +12,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.ml.boosted import BoostingSettings
+from hemline.operators.corrections import ORDER_LINE_KEY
 from hemline.plans import dashboard, etl, incremental, nightly, training
 from hemline.queries.catalog import ready_made_queries
 from hemline.runtime import build_session
 from hemline.sources import csv_feeds, landing
 from hemline.sources.archives import Archive
-from hemline.sources.database import SETTING_PREFIX, configured_database
+from hemline.sources.database import SETTING_PREFIX, Database, configured_database
 from hemline.sources.model_store import ModelStore
-from hemline.sources.tables import MonthlyTable, Table
-from hemline.sources.warehouse import DAILY_TABLE, INTERNATIONAL_TABLE, Warehouse
+from hemline.sources.tables import BucketedTable, MonthlyTable, Table
+from hemline.sources.warehouse import DAILY_TABLE, DETAIL_TABLE, INTERNATIONAL_TABLE, Warehouse, read_warehouse_table
 from hemline.streaming import jobs
 from hemline.streaming.sinks import StreamSettings
 
@@ -28,17 +29,23 @@ log = logging.getLogger(__name__)
 
 Summary = dict[str, Any]
 
+# In place of a warehouse folder, this makes reports and training read the session's database.
+_DATABASE = "jdbc:"
+
 _OPTIONS = {
     "marketplace": {"required": True, "help": "the marketplace CSV export: a file, folder or glob"},
     "international": {"required": True, "help": "the international CSV export: a file, folder or glob"},
     "updates": {"required": True, "help": "Parquet files with later exports of single order lines"},
-    "warehouse": {"required": True, "help": "the folder of the three warehouse tables"},
+    "warehouse": {"required": True, "help": f"the tables' folder; reports and training also take {_DATABASE}"},
     "archive": {"help": "the folder of dated CSV archives; a load without it archives nothing"},
     "models": {"required": True, "help": "the folder of models, metrics and category statistics"},
     "output": {"required": True, "help": "the folder to write to"},
     "inbox": {"required": True, "help": "the folder in which new files arrive"},
     "checkpoint": {"required": True, "help": "the folder in which the stream keeps its progress"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "batch-bytes": {"type": int, "default": StreamSettings.batch_bytes, "help": "the most input that a batch takes"},
+    "buckets": {"type": int, "default": 16, "help": "the partitions of the stream's keyed table; keep it the same"},
+    "declared-types": {"action": "store_true", "help": "limit text lengths and make quantities integers"},
     "name": {"required": True, "choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "%(choices)s"},
     "landing": {"required": True, "help": "the folder of raw landing tables"},
     "sql": {"required": True, "help": "a Spark SQL query"},
@@ -47,6 +54,7 @@ _OPTIONS = {
     "load-no": {"required": True, "type": int, "help": "the delivery's number; a repeat adds nothing"},
     "month": {"required": True, "type": lambda text: date.fromisoformat(f"{text}-01"), "help": "YYYY-MM"},
     "trees": {"type": int, "default": BoostingSettings.trees, "help": "the number of boosted trees"},
+    "partitions": {"type": int, "default": BoostingSettings.partitions, "help": "the number of tasks that train"},
     "run-time": {"type": datetime.fromisoformat, "help": "the ISO date or time that names outputs; default: now"},
 }
 
@@ -59,7 +67,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Write the eight dashboard reports."""
-    return {name: table.path for name, table in dashboard.refresh_dashboard(spark, args.warehouse, args.output).items()}
+    reports = dashboard.refresh_dashboard(spark, _source(spark, args), args.output)
+    return {name: table.path for name, table in reports.items()}
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Summary:
@@ -81,20 +90,21 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Train and store the boosted revenue model, and export category statistics."""
-    settings = BoostingSettings(trees=args.trees)
-    return asdict(training.run_training(spark, args.warehouse, args.models, args.run_time, settings))
+    settings = BoostingSettings(trees=args.trees, partitions=args.partitions)
+    return asdict(training.run_training(spark, _source(spark, args), args.models, args.run_time, settings))
 
 
 def _train_linear(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Train and store the linear revenue model."""
-    detail = Warehouse(spark, args.warehouse).detail.read()
+    detail = read_warehouse_table(spark, _source(spark, args), DETAIL_TABLE)
     return training.train_linear(detail, ModelStore(spark, args.models), args.run_time, robust=args.robust).metrics
 
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Cross-validate the boosted model's settings and store the best model."""
-    detail = Warehouse(spark, args.warehouse).detail.read()
-    _, best = training.tune_boosted(detail, ModelStore(spark, args.models), args.run_time)
+    detail = read_warehouse_table(spark, _source(spark, args), DETAIL_TABLE)
+    base = BoostingSettings(partitions=args.partitions)
+    _, best = training.tune_boosted(detail, ModelStore(spark, args.models), args.run_time, base=base)
     return best.metrics
 
 
@@ -106,7 +116,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Load, train and refresh the dashboard; a restart on the same date skips finished stages."""
-    feeds, settings = (args.marketplace, args.international), BoostingSettings(trees=args.trees)
+    feeds = args.marketplace, args.international
+    settings = BoostingSettings(trees=args.trees, partitions=args.partitions)
     return asdict(nightly.run_nightly(spark, *feeds, args.output, args.run_time, settings))
 
 
@@ -118,10 +129,7 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Copy the warehouse tables to the database that the session's settings name."""
-    database = configured_database(spark)
-    if database is None:
-        raise ValueError(f"Name the database in the setting {SETTING_PREFIX}.url.")
-    etl.publish_warehouse(Warehouse(spark, args.warehouse), database)
+    etl.publish_warehouse(Warehouse(spark, args.warehouse), _database(spark), args.declared_types)
     return {}
 
 
@@ -155,15 +163,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def _stream_csv(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Append the marketplace CSV files arriving in a folder to the detail table."""
-    settings = StreamSettings(args.checkpoint, args.interval)
-    jobs.ingest_csv(args.inbox, Warehouse(spark, args.warehouse).detail, settings).awaitTermination()
+    jobs.ingest_csv(args.inbox, Warehouse(spark, args.warehouse).detail, _stream_settings(args)).awaitTermination()
     return {}
 
 
 def _stream_corrections(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Apply the later exports arriving in a folder to the detail and daily tables."""
-    updates = spark.readStream.schema(landing.MARKETPLACE_SCHEMA).parquet(args.inbox)
-    warehouse, settings = Warehouse(spark, args.warehouse), StreamSettings(args.checkpoint, args.interval)
+    warehouse, settings = Warehouse(spark, args.warehouse), _stream_settings(args)
+    updates = settings.reader(spark).schema(landing.MARKETPLACE_SCHEMA).parquet(args.inbox)
     jobs.corrections(updates, warehouse.detail, settings, warehouse.daily).awaitTermination()
     return {}
 
@@ -174,26 +181,51 @@ def _stream_scoring(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return _stream(job, "streamed_predictions")(spark, args)
 
 
+def _stream_top_skus(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Publish the best SKUs of the order lines arriving in a folder."""
+    return _stream(partial(jobs.top_skus, buckets=args.buckets), "top_skus", Table)(spark, args)
+
+
+def _stream_line_state(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Keep the newest state of each order line whose updates arrive in a folder."""
+    kind = partial(BucketedTable, keys=ORDER_LINE_KEY, buckets=args.buckets)
+    return _stream(jobs.order_line_state, "order_line_state", kind)(spark, args)
+
+
 def _stream(
-    job: Callable, table_name: str, date_column: str | None = "date", schema: str = landing.MARKETPLACE_SCHEMA
+    job: Callable, table_name: str, kind: Callable[..., Table] = MonthlyTable, schema: str = landing.MARKETPLACE_SCHEMA
 ) -> Callable[[SparkSession, argparse.Namespace], Summary]:
     """The command that runs ``job`` from a folder of arriving Parquet files into a table below ``--output``."""
 
     def run(spark: SparkSession, args: argparse.Namespace) -> Summary:
-        feed, path = spark.readStream.schema(schema).parquet(args.inbox), f"{args.output}/{table_name}"
-        table = MonthlyTable(spark, path, date_column) if date_column else Table(spark, path)
-        job(feed, table, StreamSettings(args.checkpoint, args.interval)).awaitTermination()
-        return {"table": path}
+        settings, table = _stream_settings(args), kind(spark, f"{args.output}/{table_name}")
+        job(settings.reader(spark).schema(schema).parquet(args.inbox), table, settings).awaitTermination()
+        return {"table": table.path}
 
     run.__doc__ = job.__doc__
     return run
 
 
+def _stream_settings(args: argparse.Namespace) -> StreamSettings:
+    return StreamSettings(args.checkpoint, args.interval, args.batch_bytes)
+
+
+def _database(spark: SparkSession) -> Database:
+    database = configured_database(spark)
+    if database is None:
+        raise ValueError(f"Name the database in the setting {SETTING_PREFIX}.url.")
+    return database
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> str | Database:
+    return _database(spark) if args.warehouse == _DATABASE else args.warehouse
+
+
 def _updates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(landing.MARKETPLACE_SCHEMA).parquet(args.updates)
 
 
-_STREAM_OPTIONS = "inbox output checkpoint interval"
+_STREAM_OPTIONS = "inbox output checkpoint interval batch-bytes"
 
 _COMMANDS = {
     "load": (_load, "marketplace international warehouse archive run-time"),
@@ -201,27 +233,30 @@ _COMMANDS = {
     "query": (_query, "sql warehouse output"),
     "report": (_report, "name landing output"),
     "quarantine": (_quarantine, "international output"),
-    "train": (_train, "warehouse models trees run-time"),
+    "train": (_train, "warehouse models trees partitions run-time"),
     "train-linear": (_train_linear, "warehouse models robust run-time"),
-    "tune": (_tune, "warehouse models run-time"),
+    "tune": (_tune, "warehouse models partitions run-time"),
     "score": (_score, "updates models output"),
-    "nightly": (_nightly, "marketplace international output trees run-time"),
+    "nightly": (_nightly, "marketplace international output trees partitions run-time"),
     "restore": (_restore, "feed archive warehouse"),
-    "publish": (_publish, "warehouse"),
+    "publish": (_publish, "warehouse declared-types"),
     "merge-daily": (_merge_daily, "marketplace load-no warehouse"),
     "merge-international": (_merge_international, "international load-no warehouse"),
     "correct": (_correct, "updates warehouse run-time"),
     "backfill": (_backfill, "marketplace month warehouse"),
-    "stream-csv": (_stream_csv, "inbox warehouse checkpoint interval"),
-    "stream-corrections": (_stream_corrections, "inbox warehouse checkpoint interval"),
+    "stream-csv": (_stream_csv, "inbox warehouse checkpoint interval batch-bytes"),
+    "stream-corrections": (_stream_corrections, "inbox warehouse checkpoint interval batch-bytes"),
     "stream-daily": (_stream(jobs.daily_sales, DAILY_TABLE), _STREAM_OPTIONS),
     "stream-international": (
         _stream(jobs.international_sales, INTERNATIONAL_TABLE, schema=landing.INTERNATIONAL_SCHEMA),
         _STREAM_OPTIONS,
     ),
-    "stream-top-skus": (_stream(jobs.top_skus, "top_skus", date_column=None), _STREAM_OPTIONS),
-    "stream-health": (_stream(jobs.feed_health, "feed_health", jobs.ARRIVAL_DATE), _STREAM_OPTIONS),
-    "stream-line-state": (_stream(jobs.order_line_state, "order_line_state", jobs.FIRST_SEEN), _STREAM_OPTIONS),
+    "stream-top-skus": (_stream_top_skus, f"{_STREAM_OPTIONS} buckets"),
+    "stream-health": (
+        _stream(jobs.feed_health, "feed_health", partial(MonthlyTable, date_column=jobs.ARRIVAL_DATE)),
+        _STREAM_OPTIONS,
+    ),
+    "stream-line-state": (_stream_line_state, f"{_STREAM_OPTIONS} buckets"),
     "stream-scoring": (_stream_scoring, f"{_STREAM_OPTIONS} models"),
 }
 

@@ -1,12 +1,10 @@
 """Gradient-boosted trees that predict a line's amount.
 
-Boosting passes over its input once per tree level, 1,200 times by default. The features are a few
-small codes, so the lines are first folded into one weighted example per distinct feature list. That
-leaves every split's squared error as it is, and the passes then cost the same for a trillion lines
-as for the few million combinations that they form. Row sampling draws whole examples.
+Each tree learns from its own random sample of the train lines. MLlib draws that sample partition by
+partition, so the lines are laid out by their IDs alone, in a number of partitions that is part of the
+model's settings. The same lines and settings then give the same model on any machine or cluster.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,14 +31,14 @@ from hemline.operators.joins import Lookup
 from hemline.operators.sales import priced
 from hemline.runtime import materialize
 
-# A pass is quickest when each task has some thousands of examples, and must fit a task's memory.
-_FEWEST_EXAMPLES_PER_TASK = 15_000
-_MOST_EXAMPLES_PER_TASK = 1_000_000
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The revenue model's settings. The two shares are the examples drawn per tree and the features per split."""
+    """The revenue model's settings. The two shares are the lines drawn per tree and the features per split.
+
+    ``partitions`` is the number of tasks that train; allow one for every few million lines. Like ``seed``,
+    it decides which lines a tree draws.
+    """
 
     trees: int = 200
     depth: int = 6
@@ -49,6 +47,7 @@ class BoostingSettings:
     feature_share: float = 0.8
     bins: int = 256
     seed: int = 42
+    partitions: int = 8
 
 
 @dataclass(frozen=True)
@@ -70,10 +69,9 @@ class BoostedModel:
         predictions = Lookup(self._in_rupees(rows.where("scored").select(*keys).distinct()), keys)
         return predictions.join(rows, "left").select(*detail.columns, "scored", "prediction")
 
-    def measure(self, detail: DataFrame) -> DataFrame:
-        """MSE and R² in rupees for each split of the lines that the model can score."""
-        rows = self.encoding.join(with_split(complete_rows(detail)))
-        return folded_regression_metrics(self._in_rupees(fold_amounts(rows, ["split", *self.features])))
+    def measure(self, lines: DataFrame) -> DataFrame:
+        """MSE and R² in rupees for each split of the ``lines`` of a :class:`TrainingSet`."""
+        return folded_regression_metrics(self._in_rupees(fold_amounts(lines, ["split", *self.features])))
 
     def predict_logs(self, feature_lists: DataFrame) -> DataFrame:
         """Add the trees' own output, a log amount, as ``prediction`` to rows that have every feature."""
@@ -98,15 +96,33 @@ def fold_into_examples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One example per distinct ``keys``: its lines as ``weight`` and their mean log amount as ``label``."""
     # Rounded so that the order of summing can't tip a tie between two splits from one run to the next.
     label = F.round(F.avg(log_amount()), 9)
-    return materialize(rows.groupBy(*keys).agg(F.count("*").cast("double").alias("weight"), label.alias("label")))
+    return rows.groupBy(*keys).agg(F.count("*").cast("double").alias("weight"), label.alias("label"))
+
+
+def lay_out_examples(lines: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
+    """MLlib's input, in partitions and an order that don't depend on how the lines were stored.
+
+    Every line is an example. Only where no lines are sampled are those with equal features folded into
+    one, which leaves every split's squared error as it is.
+    """
+    parts = settings.partitions
+    if settings.row_share == 1:
+        examples = fold_into_examples(lines, features).repartition(parts, *features).sortWithinPartitions(*features)
+    else:
+        # Copies of a line share its ID. They are counted and dealt round, so that they can't fill one partition.
+        distinct = lines.groupBy("line_id", *features, log_amount().alias("label")).count()
+        examples = (
+            distinct.selectExpr("*", f"explode(sequence(0, least(count, {parts}) - 1)) AS turn")
+            .repartitionById(parts, F.expr(f"int(pmod(hash(line_id) + turn, {parts}))"))
+            .sortWithinPartitions("line_id", *features, "label")
+            .selectExpr("*", f"explode(array_repeat(1D, int((count - turn - 1) div {parts} + 1))) AS weight")
+        )
+    # Every task of every pass is sent the lineage of this input, so it is cut first.
+    return materialize(examples.select(feature_vector(features).alias("features"), "label", "weight"))
 
 
-def grow_trees(examples: DataFrame, features: Sequence[str], settings: BoostingSettings) -> GBTRegressionModel:
-    """Boost on weighted examples, laid out the same way however they were stored so that the seed decides."""
-    count = examples.count()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(count / _FEWEST_EXAMPLES_PER_TASK), cores), count // _MOST_EXAMPLES_PER_TASK + 1)
-    ordered = examples.repartition(tasks, *features).sortWithinPartitions(*features, "label", "weight")
+def grow_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+    """Boost on the result of :func:`lay_out_examples`."""
     regressor = GBTRegressor(
         weightCol="weight",
         maxIter=settings.trees,
@@ -117,20 +133,24 @@ def grow_trees(examples: DataFrame, features: Sequence[str], settings: BoostingS
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    # Every task of every pass is sent the lineage of this input, so it is cut first.
-    return regressor.fit(materialize(ordered.select(feature_vector(features).alias("features"), "label", "weight")))
+    return regressor.fit(examples)
 
 
-def fit_boosted(
-    detail: DataFrame, settings: BoostingSettings = BoostingSettings(), encode_on_train_only: bool = False
-) -> BoostedModel:
-    """Train on the train split of the detail table's complete rows, without the constant features.
+class TrainingSet:
+    """The detail table's complete rows, split, encoded and stored once for both fitting and measuring.
 
     Categories are encoded by their mean amount over all priced lines. That lets a trace of the test
-    amounts into the features, which ``encode_on_train_only`` avoids.
+    amounts into the features, which ``encode_on_train_only`` avoids. Constant features are left out.
     """
-    rows = with_split(complete_rows(detail))
-    encoding = category_encoding(category_means(train_rows(rows) if encode_on_train_only else priced(detail)))
-    examples = fold_into_examples(encoding.join(rows), ["split", *BOOSTED_FEATURES])
-    features = varying_features(examples, BOOSTED_FEATURES)
-    return BoostedModel(grow_trees(train_rows(examples), features, settings), features, encoding)
+
+    def __init__(self, detail: DataFrame, encode_on_train_only: bool = False):
+        rows = with_split(complete_rows(detail))
+        self.encoding = category_encoding(category_means(train_rows(rows) if encode_on_train_only else priced(detail)))
+        encoded = self.encoding.join(rows).select("line_id", "split", "amount", *BOOSTED_FEATURES)
+        self.lines = materialize(encoded, as_table=True)
+        self.features = varying_features(self.lines, BOOSTED_FEATURES)
+
+    def fit(self, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
+        """Train on the train split."""
+        examples = lay_out_examples(train_rows(self.lines), self.features, settings)
+        return BoostedModel(grow_trees(examples, settings), self.features, self.encoding)

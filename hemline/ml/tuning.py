@@ -9,27 +9,31 @@ from statistics import fmean, pstdev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.ml.boosted import BoostingSettings, feature_vector, fold_into_examples, grow_trees
+from hemline.ml.boosted import BoostingSettings, feature_vector, grow_trees, lay_out_examples
 from hemline.ml.features import (
     BOOSTED_FEATURES,
     category_encoding,
     category_means,
     complete_rows,
     line_draw,
+    log_amount,
     train_rows,
     varying_features,
     with_split,
 )
-from hemline.runtime import concurrently
+from hemline.runtime import concurrently, materialize
 
 
 @dataclass(frozen=True)
 class SearchGrid:
-    """The candidates to try. Each depth and rate costs one fit per fold; smaller tree counts are free."""
+    """The candidates to try, the default model among them.
+
+    Each depth and rate costs one fit per fold; smaller tree counts are free.
+    """
 
     depths: Sequence[int] = (3, 6)
     learning_rates: Sequence[float] = (0.1, 0.3)
-    tree_counts: Sequence[int] = (5, 10, 20, 35, 50)
+    tree_counts: Sequence[int] = (10, 25, 50, 100, 150, 200)
     folds: int = 3
 
 
@@ -46,13 +50,10 @@ class Trial:
 class _Fold:
     fitted: DataFrame
     held_out: DataFrame
-    features: Sequence[str]
 
     def error_curve(self, settings: BoostingSettings) -> list[float]:
         """The held-out error after each tree, so that one fit serves every smaller number of trees."""
-        trees = grow_trees(self.fitted, self.features, settings)
-        held_out = self.held_out.withColumn("features", feature_vector(self.features))
-        return list(trees.evaluateEachIteration(held_out, "squared"))
+        return list(grow_trees(self.fitted, settings).evaluateEachIteration(self.held_out, "squared"))
 
 
 def cross_validate(
@@ -66,7 +67,7 @@ def cross_validate(
     spark = detail.sparkSession
     rows = train_rows(with_split(complete_rows(detail)))
     rows = rows.withColumn("fold", F.floor(line_draw(base.seed + 1) * grid.folds))
-    folds = concurrently(spark, [partial(_prepare_fold, rows, number) for number in range(grid.folds)])
+    folds = concurrently(spark, [partial(_prepare_fold, rows, number, base) for number in range(grid.folds)])
     longest = [
         replace(base, depth=depth, learning_rate=rate, trees=max(grid.tree_counts))
         for depth, rate in product(sorted(grid.depths, reverse=True), grid.learning_rates)
@@ -82,11 +83,13 @@ def cross_validate(
     return sorted(trials, key=lambda trial: (trial.log_mse, trial.settings.trees, trial.settings.depth))
 
 
-def _prepare_fold(rows: DataFrame, number: int) -> _Fold:
+def _prepare_fold(rows: DataFrame, number: int, settings: BoostingSettings) -> _Fold:
     rows = rows.withColumn("held_out", F.col("fold") == number)
     encoding = category_encoding(category_means(rows.where(~F.col("held_out"))))
-    examples = fold_into_examples(encoding.join(rows), ["held_out", *BOOSTED_FEATURES])
-    fitted, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
+    lines = materialize(encoding.join(rows).select("line_id", "held_out", "amount", *BOOSTED_FEATURES), as_table=True)
+    fitted, held_out = lines.where(~F.col("held_out")), lines.where("held_out")
     if held_out.isEmpty():
         raise ValueError("There are too few training rows to fill every fold.")
-    return _Fold(fitted, held_out, varying_features(fitted, BOOSTED_FEATURES))
+    features = varying_features(fitted, BOOSTED_FEATURES)
+    measured = held_out.select(feature_vector(features).alias("features"), log_amount().alias("label"))
+    return _Fold(lay_out_examples(fitted, features, settings), measured.withColumn("weight", F.lit(1.0)))

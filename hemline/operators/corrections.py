@@ -8,7 +8,7 @@ from hemline.functions.parsing import without_nan
 from hemline.operators.cleaning import clean_marketplace, dated, is_shipped
 from hemline.operators.joins import Lookup
 from hemline.operators.sales import DAILY_KEY, sales_detail
-from hemline.runtime import materialize
+from hemline.runtime import materialize_measured
 
 ORDER_LINE_KEY = ("order_id", "sku")
 
@@ -35,11 +35,13 @@ class Corrections:
     """What the :func:`newest_updates` do to the detail table.
 
     ``superseded`` looks up the keys whose stored lines go, and ``inserted`` has the detail rows that
-    take their place. A line that is no longer shipped has none.
+    take their place. A line that is no longer shipped has none. ``in_range`` holds for every superseded
+    line, and lets a Parquet scan skip the row groups whose orders lie elsewhere.
     """
 
     def __init__(self, newest: DataFrame):
-        newest = materialize(newest)
+        newest, (first, last) = materialize_measured(newest, F.array(F.min("order_id"), F.max("order_id")))
+        self.in_range = F.col("order_id").between(first, last)
         self.superseded = Lookup(newest.select(*ORDER_LINE_KEY, F.lit(True).alias("superseded")), ORDER_LINE_KEY)
         self.inserted = sales_detail(clean_marketplace(newest))
 
@@ -108,7 +110,7 @@ def status_transitions(feed: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def order_line_states(updates: DataFrame) -> DataFrame:
-    """Each order line's newest state, its number of ``versions`` and the day it was ``first_seen``.
+    """Each order line's newest state and its number of ``versions``.
 
     Works on a stream too. Copies are dropped by ``line_id`` first, so a line needs only a counter
     rather than a list of its versions.
@@ -122,13 +124,9 @@ def order_line_states(updates: DataFrame) -> DataFrame:
     )
     return (
         updates.where(has_full_key())
-        .select("line_id", *ORDER_LINE_KEY, state.alias("state"), F.current_date().alias("seen"))
+        .select("line_id", *ORDER_LINE_KEY, state.alias("state"))
         .dropDuplicates(["line_id"])
         .groupBy(*ORDER_LINE_KEY)
-        .agg(
-            F.max_by("state", "line_id").alias("state"),
-            F.count("*").alias("versions"),
-            F.min("seen").alias("first_seen"),
-        )
-        .select(*ORDER_LINE_KEY, "state.*", "versions", "first_seen")
+        .agg(F.max_by("state", "line_id").alias("state"), F.count("*").alias("versions"))
+        .select(*ORDER_LINE_KEY, "state.*", "versions")
     )

@@ -15,6 +15,11 @@ class Declaration:
     lengths: Mapping[str, int]
     integers: tuple[str, ...] = ("quantity",)
 
+    def column_types(self) -> dict[str, str]:
+        """The SQL types of the declared columns."""
+        texts = {name: f"VARCHAR({limit})" for name, limit in self.lengths.items()}
+        return texts | dict.fromkeys(self.integers, "INTEGER")
+
     def fitting(self, rows: DataFrame) -> DataFrame:
         """The rows whose values all fit, in their declared types."""
         return rows.where(~self._has_problem()).withColumns({name: F.col(name).cast("int") for name in self.integers})

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from hemline.runtime import materialize_measured
+from hemline.runtime import PARTITIONS_SETTING, materialize_measured
 
 BROADCAST_SETTING = "spark.hemline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _SMALLEST_HOT_SHARE = 1e-4
+# Pieces are hashed to tasks, and small ones even out the collisions.
+_PIECES_PER_TASK = 4
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,15 +47,15 @@ class Lookup:
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join of ``rows`` to a ``table`` with one row per key, null matching null.
 
-    A key with more rows than a task's fair share is spread over as many tasks as it fills. The table
-    gains fewer copied rows than there are tasks, and none if no key is that frequent.
+    A key with more rows than a task's fair share is cut into a few pieces for each task that it would
+    fill. The table gains one copied row per piece, and none if no key is that frequent.
     """
     key_hash = F.xxhash64(*keys)
     spread = _tasks_filled(rows.select(key_hash.alias("key")))
     if not spread:
         return join_on_keys(rows, table, keys, how)
     by_hash = F.expr(f"map({', '.join(f'{key}L, {tasks}' for key, tasks in spread.items())})")
-    salts = F.when(key_hash.isin(*spread), by_hash[key_hash]).otherwise(1)
+    salts = F.when(key_hash.isin(*spread), by_hash[key_hash] * _PIECES_PER_TASK).otherwise(1)
     # The partition number spreads even identical rows, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -62,7 +64,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def _tasks_filled(hashes: DataFrame) -> dict[int, int]:
     """For each ``key`` that overfills one shuffle task, how many it fills. A sketch names whom to count."""
-    tasks = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(hashes.sparkSession.conf.get(PARTITIONS_SETTING))
     candidates = hashes.freqItems(["key"], max(1 / tasks, _SMALLEST_HOT_SHARE)).first()[0]
     if not candidates:
         return {}

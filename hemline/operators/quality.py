@@ -25,27 +25,38 @@ from hemline.runtime import local_frame, materialize
 _DATE_TEXTS = ("order_date", "invoice_date")
 
 
+def marketplace_stages() -> list[Column]:
+    """Aggregates of the raw marketplace feed: the rows that are left after each cleaning stage."""
+    return [F.count("*").alias("read"), F.count_if(is_shipped()).alias("shipped")]
+
+
+def international_stages() -> list[Column]:
+    """Aggregates of the raw international feed: the rows that are left after each stage before de-duplication."""
+    numeric = has_valid_numbers()
+    return [
+        F.count("*").alias("read"),
+        F.count_if(numeric).alias("valid_numbers"),
+        F.count_if(numeric & invoice_day().isNotNull()).alias("valid_date"),
+    ]
+
+
 def marketplace_audit(feed: DataFrame) -> DataFrame:
     """Rows kept and removed by each cleaning stage of the raw marketplace feed, from one scan."""
-    return _by_stage("marketplace", feed.agg(F.count("*").alias("read"), F.count_if(is_shipped()).alias("shipped")))
+    return _by_stage("marketplace", feed.agg(*marketplace_stages()))
 
 
-def international_audit(feed: DataFrame, count_duplicates: bool = True) -> DataFrame:
-    """Rows kept and removed by each cleaning stage of the raw international feed, from one scan.
-
-    Only the last stage, de-duplication, needs a shuffle; ``count_duplicates=False`` leaves it out.
-    """
-    checked = feed.withColumns({"numeric": has_valid_numbers(), "date": invoice_day(), "lines": F.lit(1)})
+def international_audit(feed: DataFrame) -> DataFrame:
+    """Rows kept and removed by each cleaning stage of the raw international feed, from one scan."""
+    checked = feed.withColumns({"numeric": has_valid_numbers(), "date": invoice_day()})
+    keys = checked.groupBy("numeric", *INVOICE_KEY).agg(F.count("*").alias("lines"))
     valid = F.col("numeric") & F.col("date").isNotNull()
     stages = [
         _lines_if(F.lit(True)).alias("read"),
         _lines_if(F.col("numeric")).alias("valid_numbers"),
         _lines_if(valid).alias("valid_date"),
+        F.count_if(valid).alias("deduplicated"),
     ]
-    if count_duplicates:
-        checked = checked.groupBy("numeric", *INVOICE_KEY).agg(F.count("*").alias("lines"))
-        stages.append(F.count_if(valid).alias("deduplicated"))
-    return _by_stage("international", checked.agg(*stages))
+    return _by_stage("international", keys.agg(*stages))
 
 
 def _lines_if(condition: Column) -> Column:

@@ -126,7 +126,17 @@ def line_statistics(detail: DataFrame, *keys: str) -> DataFrame:
 
 def best_skus(statistics: DataFrame, limit: int = 50) -> DataFrame:
     """The top of the :func:`line_statistics` per SKU and category."""
-    return top(statistics, limit, _highest_first("total_revenue"), F.asc_nulls_last("sku"), "category")
+    return top(statistics, limit, *_sku_order())
+
+
+def best_skus_within(statistics: DataFrame, part: Column, limit: int = 50) -> DataFrame:
+    """The rows that would be :func:`best_skus` if their ``part`` were all. Each task passes on only its own best."""
+    place = F.row_number().over(Window.partitionBy(part).orderBy(*_sku_order()))
+    return statistics.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+
+
+def _sku_order() -> list[Column]:
+    return [_highest_first("total_revenue"), F.asc_nulls_last("sku"), F.asc("category")]
 
 
 def top_skus(detail: DataFrame, limit: int = 50) -> DataFrame:

@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 from hemline.functions.money import exact_total
 from hemline.operators import reports
 from hemline.runtime import concurrently
+from hemline.sources.database import Database
 from hemline.sources.tables import Table
-from hemline.sources.warehouse import Warehouse
+from hemline.sources.warehouse import DAILY_TABLE, DETAIL_TABLE, INTERNATIONAL_TABLE, read_warehouse_table
 
 log = logging.getLogger(__name__)
 
 
-def refresh_dashboard(spark: SparkSession, warehouse_root: str, output_root: str) -> dict[str, Table]:
+def refresh_dashboard(spark: SparkSession, warehouse: str | Database, output_root: str) -> dict[str, Table]:
     """Write every report to ``output_root/<report>`` and return the stored reports by name.
 
-    If a warehouse table is missing, the job fails before it replaces any report.
+    ``warehouse`` is a folder or a database. If a table is missing, the job fails before it replaces any report.
     """
-    warehouse = Warehouse(spark, warehouse_root)
-    daily, detail, international = warehouse.daily.read(), warehouse.detail.read(), warehouse.international.read()
+    daily, detail, international = (
+        read_warehouse_table(spark, warehouse, table) for table in (DAILY_TABLE, DETAIL_TABLE, INTERNATIONAL_TABLE)
+    )
     contents = {
         "sales_kpis": reports.sales_kpis(daily),
         "daily_sales": reports.daily_timeline(daily),

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from hemline.operators import declared, quality, sales
 from hemline.operators.cleaning import UNKNOWN, clean_international, clean_marketplace
-from hemline.runtime import cached, concurrently, materialize
+from hemline.runtime import concurrently, materialize, staged
 from hemline.sources import csv_feeds
 from hemline.sources.archives import INTERNATIONAL_PREFIX, MARKETPLACE_PREFIX, Archive
 from hemline.sources.database import Database
@@ -63,9 +63,9 @@ def load_marketplace(path: str, warehouse: Warehouse, archive: Archive, run_date
     The export is parsed once and to the end before anything is replaced, so a bad record leaves the
     previous tables as they are.
     """
-    with cached(csv_feeds.read_marketplace_csv(warehouse.spark, path)) as feed:
-        _report(quality.marketplace_audit(feed))
-        cleaned = clean_marketplace(feed)
+    feed, audit = csv_feeds.read_marketplace_csv(warehouse.spark, path), Observation()
+    with staged(clean_marketplace(feed.observe(audit, *quality.marketplace_stages()))) as cleaned:
+        _report("marketplace", audit)
         writes = [
             partial(store_marketplace, cleaned, warehouse),
             partial(archive.write, cleaned, MARKETPLACE_PREFIX, run_date),
@@ -75,9 +75,9 @@ def load_marketplace(path: str, warehouse: Warehouse, archive: Archive, run_date
 
 def load_international(path: str, warehouse: Warehouse, archive: Archive, run_date: date) -> int:
     """Replace the international table from a CSV export, archive it with its repeats, and return the row count."""
-    with cached(csv_feeds.read_international_csv(warehouse.spark, path)) as feed:
-        _report(quality.international_audit(feed, count_duplicates=False))
-        cleaned = clean_international(feed)
+    feed, audit = csv_feeds.read_international_csv(warehouse.spark, path), Observation()
+    with staged(clean_international(feed.observe(audit, *quality.international_stages()))) as cleaned:
+        _report("international", audit)
         writes = [
             partial(store_international, cleaned, warehouse),
             partial(archive.write, cleaned, INTERNATIONAL_PREFIX, run_date),
@@ -157,13 +157,26 @@ def load_declared(order_lines: DataFrame, invoice_lines: DataFrame, root: str) -
     return detail_problems.unionByName(international_problems)
 
 
-def publish_warehouse(warehouse: Warehouse, database: Database) -> None:
-    """Replace a relational database's copies of the three tables, for tools that only speak SQL."""
-    database.replace_table(DAILY_TABLE, warehouse.daily.read())
-    database.replace_table(DETAIL_TABLE, warehouse.detail.read().drop("line_id"))
-    database.replace_table(INTERNATIONAL_TABLE, warehouse.international.read())
-
+def publish_warehouse(warehouse: Warehouse, database: Database, declared_types: bool = False) -> None:
+    """Replace a relational database's copies of the three tables, for tools that only speak SQL.
 
-def _report(audit: DataFrame) -> None:
-    for row in audit.collect():
-        log.info("%s feed, stage %s: %d rows kept, %d removed.", row.feed, row.stage, row.rows_kept, row.rows_removed)
+    With ``declared_types``, the two line-level tables get limited texts and integer quantities, and the
+    rows that don't fit go unchanged to ``<table>_rejects``.
+    """
+    database.replace_table(DAILY_TABLE, warehouse.daily.read())
+    for table, rows, declaration in (
+        (DETAIL_TABLE, warehouse.detail.read().drop("line_id"), declared.DETAIL),
+        (INTERNATIONAL_TABLE, warehouse.international.read().drop("line_id"), declared.INTERNATIONAL),
+    ):
+        if declared_types:
+            database.replace_table(f"{table}_rejects", declaration.misfits(rows).drop("problems"))
+            database.replace_table(table, declaration.fitting(rows), declaration.column_types())
+        else:
+            database.replace_table(table, rows)
+
+
+def _report(feed: str, audit: Observation) -> None:
+    before = audit.get["read"]
+    for stage, kept in audit.get.items():
+        log.info("%s feed, stage %s: %d rows kept, %d removed.", feed, stage, kept, before - kept)
+        before = kept

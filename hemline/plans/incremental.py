@@ -1,4 +1,4 @@
-"""Keep stored tables current between full loads. Each job touches only the months it has to."""
+"""Keep stored tables current between full loads. Each job touches only the files or months it has to."""
 
 import logging
 from datetime import date
@@ -13,7 +13,7 @@ from hemline.operators.cleaning import clean_international, clean_marketplace
 from hemline.operators.corrections import Corrections, has_full_key, newest_updates
 from hemline.operators.joins import join_on_keys
 from hemline.runtime import concurrently
-from hemline.sources.tables import Load, MonthlyTable, Table, month_number
+from hemline.sources.tables import Load, MonthlyTable, Table, month_number, partition_of
 from hemline.sources.warehouse import DAILY_SCHEMA, INTERNATIONAL_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def merge_daily(delivery: DataFrame, daily: MonthlyTable, load_name: str) -> boo
         log.info("The load %s is already in the daily table.", load_name)
         return False
     delivered, months = daily.prepare(sales.daily_sales(sales.sales_detail(clean_marketplace(delivery))))
-    daily.replace_months(sales.add_daily_sales(daily.read(months), delivered), months, Load(load_name))
+    daily.replace_partitions(sales.add_daily_sales(daily.read(months), delivered), months, Load(load_name))
     return True
 
 
@@ -50,10 +50,20 @@ def merge_international(delivery: DataFrame, international: MonthlyTable, load_n
     international.append(unseen.withColumn("load_no", F.lit(load_no)))
 
 
+def merge_first_lines(delivery: DataFrame, international: MonthlyTable) -> None:
+    """Store the delivery's sales that are new, or have a lower ``line_id`` than the table has for their key."""
+    international.recover()
+    delivered, months = international.prepare(sales.international_sales(clean_international(delivery), True))
+    stored = international.read(months).select(*sales.INVOICE_KEY, F.col("line_id").alias("stored_line"))
+    compared = join_on_keys(delivered, stored, sales.INVOICE_KEY, "left")
+    earlier = compared.where("stored_line IS NULL OR line_id < stored_line").drop("stored_line")
+    international.upsert(earlier, sales.INVOICE_KEY)
+
+
 def upsert_detail(
     updates: DataFrame, detail: MonthlyTable, quarantine: Table, daily: MonthlyTable | None = None
 ) -> list[int]:
-    """Merge later exports into the detail table and return the months that were rewritten.
+    """Merge later exports into the detail table and return the months that changed.
 
     An update replaces all stored lines of its order and SKU, in whichever months they lie. Updates
     that lack either go to ``quarantine``. If ``daily`` is given, its months are restated too.
@@ -63,31 +73,33 @@ def upsert_detail(
         partial(apply_corrections, newest_updates(updates), detail, daily),
     ]
     set_aside, months = concurrently(detail.spark, actions)
-    log.info("Rewrote %d months of the detail table and set %d updates aside.", len(months), set_aside)
+    log.info("Changed %d months of the detail table and set %d updates aside.", len(months), set_aside)
     return months
 
 
 def apply_corrections(newest: DataFrame, detail: MonthlyTable, daily: MonthlyTable | None = None) -> list[int]:
-    """Rewrite the months that one update per order and SKU takes lines from or adds lines to."""
+    """Apply one update per order and SKU, rewriting only the files that hold such a line. Returns the months."""
     detail.recover()
     corrections = Corrections(newest)
-    outdated = corrections.superseded.join(detail.read(), "left_semi")
-    months = detail.months_of(outdated.unionByName(corrections.inserted))
-    _replace_detail_months(corrections.apply(detail.read(months)), months, detail, daily)
+    files = detail.files_holding(corrections.superseded, detail.scan().where(corrections.in_range))
+    gaining = corrections.inserted.select(detail.partition()).distinct().collect()
+    months = sorted({*map(partition_of, files), *(month for (month,) in gaining)})
+    # The daily table goes first: if the job stops in between, a rerun still finds the same months to restate.
+    if daily:
+        _restate_daily(corrections.apply(detail.read(months)), months, daily)
+    detail.replace_files(corrections.apply(detail.read_files(files)), files)
     return months
 
 
 def backfill_month(feed: DataFrame, detail: MonthlyTable, month: date, daily: MonthlyTable | None = None) -> None:
     """Replace one month of the detail table, and of ``daily`` if given, with the raw feed's lines dated in it."""
     lines = sales.sales_detail(clean_marketplace(feed)).where(month_start() == month.replace(day=1))
-    _replace_detail_months(lines, [month_number(month)], detail, daily)
+    months = [month_number(month)]
+    detail.replace_partitions(lines, months)
+    if daily:
+        _restate_daily(detail.read(months), months, daily)
 
 
-def _replace_detail_months(
-    lines: DataFrame, months: list[int], detail: MonthlyTable, daily: MonthlyTable | None
-) -> None:
-    # The daily table goes first: if the job stops in between, a rerun still finds the same months to rewrite.
-    if daily:
-        daily.create(DAILY_SCHEMA)
-        daily.replace_months(sales.daily_sales(lines), months)
-    detail.replace_months(lines, months)
+def _restate_daily(lines: DataFrame, months: list[int], daily: MonthlyTable) -> None:
+    daily.create(DAILY_SCHEMA)
+    daily.replace_partitions(sales.daily_sales(lines), months)

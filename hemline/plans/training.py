@@ -4,12 +4,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.ml import linear
-from hemline.ml.boosted import BoostedModel, BoostingSettings, fit_boosted
+from hemline.ml.boosted import BoostedModel, BoostingSettings, TrainingSet
 from hemline.ml.evaluation import by_split, regression_metrics
 from hemline.ml.features import complete_rows, train_rows, with_split
 from hemline.ml.importance import feature_importance
@@ -20,11 +21,12 @@ from hemline.operators.joins import Lookup
 from hemline.operators.reports import category_stats
 from hemline.operators.sales import sales_detail
 from hemline.plans.etl import SUCCESS
-from hemline.runtime import materialize
+from hemline.runtime import concurrently, materialize
 from hemline.sources.archives import write_csv
+from hemline.sources.database import Database
 from hemline.sources.model_store import ModelStore
 from hemline.sources.tables import Table
-from hemline.sources.warehouse import Warehouse
+from hemline.sources.warehouse import DETAIL_TABLE, read_warehouse_table
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +57,19 @@ class TrainingSummary:
 
 def run_training(
     spark: SparkSession,
-    warehouse_root: str,
+    warehouse: str | Database,
     output_root: str,
     run_time: datetime,
     settings: BoostingSettings = BoostingSettings(),
 ) -> TrainingSummary:
-    """The whole training job on the stored detail table: the boosted model, then the category statistics."""
-    detail = Warehouse(spark, warehouse_root).detail.read()
-    metrics = train_boosted(detail, ModelStore(spark, output_root), run_time, settings).metrics
-    categories = export_category_stats(detail, output_root, run_time.date()).count()
+    """The whole training job on the detail table of a folder or database: boosted model and category statistics."""
+    detail = read_warehouse_table(spark, warehouse, DETAIL_TABLE)
+    steps = [
+        partial(train_boosted, detail, ModelStore(spark, output_root), run_time, settings),
+        partial(export_category_stats, detail, output_root, run_time.date()),
+    ]
+    trained, statistics = concurrently(spark, steps)
+    metrics, categories = trained.metrics, statistics.count()
     summary = TrainingSummary(SUCCESS, metrics["test_r2"], metrics["test_mse"], categories, run_time.isoformat())
     log.info("%s", summary)
     return summary
@@ -77,17 +83,22 @@ def train_boosted(
     encode_on_train_only: bool = False,
 ) -> TrainedModel:
     """Fit boosted trees on log amounts, measure them in rupees, and store them with their metrics."""
-    model = fit_boosted(detail, settings, encode_on_train_only)
-    metrics = _metrics(model.measure(detail), model.features, "GradientBoostedTrees", "log1p", run_time)
+    prepared = TrainingSet(detail, encode_on_train_only)
+    model = prepared.fit(settings)
+    metrics = _metrics(model.measure(prepared.lines), model.features, "GradientBoostedTrees", "log1p", run_time)
     metrics["settings"] = asdict(settings)
     return TrainedModel(model, store.save_boosted(model, metrics, run_time), metrics)
 
 
 def tune_boosted(
-    detail: DataFrame, store: ModelStore, run_time: datetime, grid: SearchGrid = SearchGrid()
+    detail: DataFrame,
+    store: ModelStore,
+    run_time: datetime,
+    grid: SearchGrid = SearchGrid(),
+    base: BoostingSettings = BoostingSettings(),
 ) -> tuple[list[Trial], TrainedModel]:
     """Cross-validate ``grid``, then refit the best settings on the whole train split and store that model."""
-    trials = cross_validate(detail, grid)
+    trials = cross_validate(detail, grid, base)
     return trials, train_boosted(detail, store, run_time, trials[0].settings, encode_on_train_only=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hemline.ml.features import complete_rows
 from hemline.operators import sales
 from hemline.operators.cleaning import clean_international, clean_marketplace
-from hemline.runtime import concurrently, work_folder
+from hemline.runtime import concurrently, scratch_folder, work_folder
 from hemline.sources.csv_feeds import INTERNATIONAL_LAYOUT, MARKETPLACE_LAYOUT, write_export
 from hemline.sources.landing import read_landing
 from hemline.sources.warehouse import Warehouse
@@ -53,14 +53,14 @@ def training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def marketplace_export(spark: SparkSession, sf_dir: str) -> str:
     """The stored marketplace export as a folder of CSV files."""
-    folder = work_folder(spark, "marketplace-export")
+    folder = f"{scratch_folder(spark, 'export').path}/marketplace"
     write_export(read_landing(spark, sf_dir, "marketplace_csv"), MARKETPLACE_LAYOUT, folder)
     return folder
 
 
 def international_export(spark: SparkSession, sf_dir: str) -> str:
     """The stored international export as a folder of CSV files."""
-    folder = work_folder(spark, "international-export")
+    folder = f"{scratch_folder(spark, 'export').path}/international"
     write_export(read_landing(spark, sf_dir, "international_csv"), INTERNATIONAL_LAYOUT, folder)
     return folder
 

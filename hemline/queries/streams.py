@@ -6,14 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hemline.operators.corrections import ORDER_LINE_KEY
 from hemline.plans.training import train_linear
 from hemline.queries import inputs
 from hemline.queries.views import SHIPPED, with_views
-from hemline.runtime import work_folder
+from hemline.runtime import scratch_folder, work_folder
 from hemline.sources.csv_feeds import MARKETPLACE_LAYOUT
 from hemline.sources.landing import deliveries, read_landing
 from hemline.sources.model_store import ModelStore
-from hemline.sources.tables import MonthlyTable, Table
+from hemline.sources.tables import BucketedTable, MonthlyTable, Table
 from hemline.streaming import jobs
 from hemline.streaming.replay import replay_deliveries, replay_export
 from hemline.streaming.sinks import StreamSettings
@@ -26,17 +27,18 @@ def _replayed(
     sf_dir: str, source: str, job: Callable[[DataFrame, Table, StreamSettings], StreamingQuery], table: Table
 ) -> DataFrame:
     """Run a landing table through ``job`` in two deliveries and return the table that it leaves."""
-    folder = work_folder(table.spark, "stream")
+    folder = scratch_folder(table.spark, "stream")
     feed = read_landing(table.spark, sf_dir, source).drop(*_ARCHIVE_ONLY)
-    settings = StreamSettings(f"{folder}/progress")
+    settings = StreamSettings(f"{folder.path}/progress")
     history = deliveries(feed, inputs.DELIVERY_CUTOFFS[:1])
-    replay_deliveries(history, f"{folder}/inbox", lambda stream: job(stream, table, settings))
+    replay_deliveries(history, f"{folder.path}/inbox", lambda stream: job(stream, table, settings))
+    folder.remove()
     return table.read()
 
 
 def stream_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The detail table as it grows from marketplace CSV files arriving in a folder."""
-    table, settings = inputs.empty_warehouse(spark).detail, StreamSettings(work_folder(spark, "stream"))
+    table, settings = inputs.empty_warehouse(spark).detail, StreamSettings(scratch_folder(spark, "stream").path)
     lines = read_landing(spark, sf_dir, "marketplace_csv")
     replay_export(lines, MARKETPLACE_LAYOUT, lambda inbox: jobs.ingest_csv(inbox, table, settings))
     return table.read().drop("line_id")
@@ -53,7 +55,7 @@ def stream_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_international_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The international table, kept current from a stream of invoice lines."""
     table = inputs.empty_warehouse(spark).international
-    return _replayed(sf_dir, "international_feed", jobs.international_sales, table)
+    return _replayed(sf_dir, "international_feed", jobs.international_sales, table).drop("line_id")
 
 
 def stream_top_skus(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,8 +65,8 @@ def stream_top_skus(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_order_line_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every order line's newest state, from updates that come twice or out of order."""
-    table = MonthlyTable(spark, work_folder(spark, "order-lines"), jobs.FIRST_SEEN)
-    return _replayed(sf_dir, "marketplace_updates", jobs.order_line_state, table).drop(jobs.FIRST_SEEN)
+    table = BucketedTable(spark, work_folder(spark, "order-lines"), ORDER_LINE_KEY)
+    return _replayed(sf_dir, "marketplace_updates", jobs.order_line_state, table)
 
 
 ORDER_LINE_STATE_SQL = with_views(f"""

@@ -18,6 +18,7 @@ from hemline.sources.files import Files, ScratchFolder
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,8 +35,15 @@ SESSION_SETTINGS = {
 
 
 def build_session(app_name: str = "hemline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for the jobs. Master, memory and parallelism are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start a session for the jobs. Master, memory and parallelism are left to ``spark-submit``.
+
+    Unless told otherwise, a single machine shuffles into as many partitions as it has cores. Streams
+    commit each one in every batch, and Spark never merges them as it does in batch jobs.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if runs_in_one_process(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        spark.conf.set(PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -46,14 +54,16 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a single-process session may leave it unset; it then gets a temporary folder.
+    Only a single-process session may leave it unset; it then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="hemline-")
+        temporary = ScratchFolder(Files(spark), f"file:{tempfile.gettempdir()}", "hemline")
+        temporary.remove_at_exit()
+        folder = temporary.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,20 +74,38 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    """A new folder in the shared folder that is removed when the session ends, if not before."""
+    folder = ScratchFolder(Files(spark), shared_folder(spark), purpose)
+    folder.remove_at_exit()
+    return folder
+
+
 def materialize(rows: DataFrame, as_table: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     A checkpoint is quicker to set up. A Parquet table is quicker to read again when it is large, and
     gives the optimizer its true size, whereas a checkpoint keeps the estimate of the plan that made it.
     """
-    spark = rows.sparkSession
-    shared = shared_folder(spark)
-    if not as_table:
-        return rows.checkpoint()
-    folder = ScratchFolder(Files(spark), f"{shared}/intermediate")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    if as_table:
+        return _through_parquet(rows, scratch_folder(rows.sparkSession, "intermediate"))
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as a Parquet table in the shared folder for the length of a block."""
+    folder = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _through_parquet(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _through_parquet(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.parquet(folder.path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column, as_table: bool = False) -> tuple[DataFrame, Any]:

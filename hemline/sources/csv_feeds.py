@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hemline.functions.parsing import is_number, parse_flag, parse_number, without_null_tokens
+from hemline.operators.joins import Lookup
 from hemline.runtime import local_frame
 
 
@@ -95,10 +97,11 @@ _FILE_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "enforceSchema": "false"}
 _QUOTED_FIELD = r'(?<=^|,)(?:"[^"]*+")++'
 _VISIBLE_CHARACTER = r"[^\x00-\x20\p{IsWhite_Space}]"
 
-# A line's place is packed into 63 bits: 30 for its file and split, 33 for its row in the task.
+# Spark's increasing IDs count a task's rows in their low 33 bits, which is less than ten digits.
 _ROW_BITS = 33
-_SPLIT_SLOTS = 2**30
-_MAX_FILES = 2**21
+_ROW_DIGITS = 10
+# A line's ID is a decimal: its file's rank, its split's first byte in that file, and its row in the task.
+_PLACE_DIGITS = 16 + _ROW_DIGITS
 
 
 def feed_files(spark: SparkSession, path: str) -> list[str]:
@@ -125,10 +128,10 @@ def read_marketplace_csv(spark: SparkSession, path: str) -> DataFrame:
     return _typed_order_lines(_records(scan, header, MARKETPLACE_LAYOUT))
 
 
-def stream_marketplace_csv(spark: SparkSession, folder: str, header: Sequence[str] | None = None) -> DataFrame:
+def stream_marketplace_csv(reader: DataStreamReader, folder: str, header: Sequence[str] | None = None) -> DataFrame:
     """:func:`read_marketplace_csv` for files that keep arriving, all with the same ``header``."""
     header = header or MARKETPLACE_LAYOUT.header
-    scan = spark.readStream.schema(_text_schema(header)).options(**_FILE_OPTIONS).csv(folder)
+    scan = reader.schema(_text_schema(header)).options(**_FILE_OPTIONS).csv(folder)
     return _typed_order_lines(_records(scan, header, MARKETPLACE_LAYOUT))
 
 
@@ -145,11 +148,15 @@ def read_international_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export_lines(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
-    """:func:`split_lines` for an export's files, with every record kept beside its raw line."""
+    """:func:`split_lines` for an export's files, with every record kept beside its raw line.
+
+    Only the first line of each file is a header. One that is repeated further down is a record.
+    """
     files = feed_files(spark, path)
-    header_line = _first_line(spark, files[0])
     lines = _numbered(spark.read.text(path), files).withColumnRenamed("value", "csv_line")
-    return split_lines(lines.where(F.col("csv_line") != header_line), layout, _fields(header_line))
+    by_file = lines.where(F.col("csv_line").rlike(_VISIBLE_CHARACTER)).groupBy(F.floor("line_id", -_PLACE_DIGITS))
+    headers = Lookup(by_file.agg(F.min("line_id").alias("line_id")).select("line_id"), ["line_id"])
+    return split_lines(headers.join(lines, "left_anti"), layout, _fields(_first_line(spark, files[0])))
 
 
 def split_lines(lines: DataFrame, layout: CsvLayout, header: Sequence[str] | None = None) -> DataFrame:
@@ -230,22 +237,11 @@ def _row_in_task() -> Column:
 
 def _numbered(scan: DataFrame, files: Sequence[str]) -> DataFrame:
     """Add a ``line_id`` that follows file, split and row, without a shuffle or a second scan."""
-    if len(files) > _MAX_FILES:
-        raise ValueError(f"An export can have at most {_MAX_FILES} files; merge it in several deliveries.")
-    slots = _SPLIT_SLOTS // len(files)
-    first_slots = local_frame(
-        scan.sparkSession,
-        ({"file": file, "_first_slot": rank * slots} for rank, file in enumerate(files)),
-        "file string, _first_slot bigint",
-    ).select(F.xxhash64("file").alias("_file"), "_first_slot")
-    start, length, size = (F.col(f"_metadata.file_{name}") for name in ("block_start", "block_length", "size"))
-    has_own_slot = (length * slots >= size) | (start + length >= size)
-    slot = F.when(has_own_slot, F.floor(start / size * slots)).otherwise(
-        F.raise_error("A feed file has too many splits; raise spark.sql.files.maxPartitionBytes.")
-    )
-    placed = scan.withColumns({"_file": F.xxhash64(F.input_file_name()), "_slot": slot, "_row": _row_in_task()})
-    first_slot = F.coalesce("_first_slot", F.raise_error("A feed file arrived while the export was being read."))
-    line_id = F.shiftleft(first_slot + F.col("_slot"), _ROW_BITS) + F.col("_row")
-    # Two numbers for each of at most _MAX_FILES files: 32 MiB or less.
-    numbered = placed.join(F.broadcast(first_slots), "_file", "left").withColumn("line_id", line_id)
-    return numbered.drop("_file", "_first_slot", "_slot", "_row")
+    ranked = ({"file": file, "_rank": rank} for rank, file in enumerate(files))
+    ranks = local_frame(scan.sparkSession, ranked, "file string, _rank bigint")
+    ranks = Lookup(ranks.select(F.xxhash64("file").alias("_file"), "_rank"), ["_file"])
+    place = F.expr(f"_metadata.file_block_start * {10**_ROW_DIGITS}BD") + _row_in_task()
+    placed = scan.withColumns({"_file": F.xxhash64(F.input_file_name()), "_place": place})
+    rank = F.coalesce("_rank", F.raise_error("A feed file arrived while the export was being read."))
+    line_id = rank * F.expr(f"{10**_PLACE_DIGITS}BD") + F.col("_place")
+    return ranks.join(placed, "left").withColumn("line_id", line_id).drop("_file", "_rank", "_place")

@@ -1,21 +1,21 @@
-"""Publish warehouse tables to a relational database over JDBC, and read them back in parallel."""
+"""Publish tables to a relational database over JDBC, and read any of its tables in parallel."""
 
+import math
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from hemline.runtime import runs_in_one_process
 
 SETTING_PREFIX = "spark.hemline.jdbc"
 
-# No business column spreads rows evenly, so published tables get one that readers can split on.
-SHARD_COLUMN = "read_shard"
-_SHARDS = 1024
-
-_ROWS_PER_TRIP = 10_000
+_ROWS_PER_TRIP = "10000"
 
 
 @dataclass(frozen=True)
@@ -26,33 +26,96 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Drop and rewrite the table, over at most ``connections`` connections.
+    def replace_table(self, table: str, rows: DataFrame, column_types: Mapping[str, str] | None = None) -> None:
+        """Load ``<table>_staged`` over at most ``connections`` connections, then swap it in.
 
-        JDBC commits task by task, so a task that is lost just after its commit writes its rows
-        twice. The stored rows are therefore counted, and the table written again if they differ.
+        ``column_types`` such as ``{"sku": "VARCHAR(100)"}`` override Spark's. JDBC commits task by task, so
+        a task that is lost just after its commit writes its rows twice. The staged rows are therefore
+        counted, and written again if they differ.
         """
-        sharded = rows.withColumn(SHARD_COLUMN, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_SHARDS)))
-        writer = sharded.write.format("jdbc").options(**self._options(), dbtable=table, batchsize=_ROWS_PER_TRIP)
+        spark, staged = rows.sparkSession, f"{table}_staged"
+        options = self._options() | {"dbtable": staged, "numPartitions": self.connections}
+        steps = [f"ALTER TABLE {staged} RENAME TO {table.rpartition('.')[2]}"]
+        if self.url.startswith("jdbc:derby:"):
+            steps = _derby_steps(staged, table, rows.columns, column_types)
+        elif column_types:
+            options["createTableColumnTypes"] = ", ".join(f"`{name}` {kind}" for name, kind in column_types.items())
         expected = rows.count()
         for _ in range(3):
-            writer.save(mode="overwrite")
-            if self._count(rows.sparkSession, table) == expected:
-                return
-        raise RuntimeError(f"The database table {table} doesn't hold the {expected} rows written to it.")
+            rows.write.format("jdbc").options(**options).save(mode="overwrite")
+            if self._query(spark, f"SELECT COUNT(*) AS stored_rows FROM {staged}").first()[0] == expected:
+                return self._swap(spark, table, steps)
+        raise RuntimeError(f"The database table {staged} doesn't hold the {expected} rows written to it.")
 
-    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        """A published table. Filters and column choices on the result are evaluated by the database."""
-        split = {"partitionColumn": SHARD_COLUMN, "lowerBound": 0, "upperBound": _SHARDS}
-        reader = spark.read.format("jdbc").options(**self._options(), **split, fetchsize=_ROWS_PER_TRIP)
-        return reader.load(dbtable=table).drop(SHARD_COLUMN)
+    def read_table(self, spark: SparkSession, table: str, split_by: str = "date") -> DataFrame:
+        """Any table, with lower-case column names. The database evaluates filters and column choices.
 
-    def _count(self, spark: SparkSession, table: str) -> int:
-        reader = spark.read.format("jdbc").options(**self._options())
-        return int(reader.load(query=f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0])
+        Each of the ``connections`` reads a range of the date or number column ``split_by``. Ranges of dates
+        hold about equally many rows, even with mistyped years; ranges of numbers are equally wide.
+        """
+        reader = spark.read.format("jdbc").options(**self._options(), dbtable=table)
+        columns = {column.name.lower(): column for column in reader.load().schema}
+        if split_by not in columns:
+            raise ValueError(f"The database table {table} has no column {split_by} to split the read by.")
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(columns[split_by].name)
+        if isinstance(columns[split_by].dataType, DateType):
+            ranges = self._date_ranges(spark, table, column)
+            return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._options()).toDF(*columns)
+        low, high = self._query(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
+        bounds = {"lowerBound": math.floor(low or 0), "upperBound": math.ceil(high or 0)}
+        return reader.load(partitionColumn=column, numPartitions=self.connections, **bounds).toDF(*columns)
+
+    def _date_ranges(self, spark: SparkSession, table: str, column: str) -> list[str]:
+        """Conditions that each row meets one of, from the database's count of rows per day."""
+        counted = f"SELECT {column}, COUNT(*) AS day_rows FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}"
+        days = sorted(self._query(spark, counted).collect())
+        *before, total = accumulate((rows for _, rows in days), initial=0)
+        parts = [rows * self.connections // total for rows in before]
+        cuts = [f"{{d '{day}'}}" for (day, _), (last, part) in zip(days[1:], pairwise(parts)) if part > last]
+        if not cuts:
+            return ["1 = 1"]
+        between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+    def _swap(self, spark: SparkSession, table: str, steps: list[str]) -> None:
+        """Drop ``table`` and take the ``steps`` that make it anew: at once, where transactions cover such steps."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            statement = connection.createStatement()
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+                steps = [f"DROP TABLE {table}", *steps]
+            except Py4JJavaError:
+                pass  # There is no such table yet. If there is one after all, the rename fails.
+            connection.setAutoCommit(False)
+            try:
+                for step in steps:
+                    statement.executeUpdate(step)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _query(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._options()).load(query=query)
 
     def _options(self) -> dict[str, str]:
-        return {**self.properties, "url": self.url, "numPartitions": str(self.connections)}
+        return {**self.properties, "url": self.url, "fetchsize": _ROWS_PER_TRIP, "batchsize": _ROWS_PER_TRIP}
+
+
+def _derby_steps(staged: str, table: str, columns: list[str], column_types: Mapping[str, str] | None) -> list[str]:
+    """Derby renames in its own words. It also refuses Spark's nulls in a VARCHAR, so it converts types itself."""
+    if not column_types:
+        return [f"RENAME TABLE {staged} TO {table.rpartition('.')[2]}"]
+    casts = {name: f'CAST("{name}" AS {kind}) AS "{name}"' for name, kind in column_types.items()}
+    typed = ", ".join(casts.get(name, f'"{name}"') for name in columns)
+    return [
+        f"CREATE TABLE {table} AS SELECT {typed} FROM {staged} WITH NO DATA",
+        f"INSERT INTO {table} SELECT {typed} FROM {staged}",
+        f"DROP TABLE {staged}",
+    ]
 
 
 def configured_database(spark: SparkSession) -> Database | None:

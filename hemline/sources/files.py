@@ -40,8 +40,11 @@ class Files:
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
-        system, location = self.resolve(source)
-        if not system.rename(location, self._path(target)):
+        """Rename a file or folder, making the folder that is to hold it."""
+        system, location = self.resolve(target)
+        if not system.exists(location.getParent()):
+            system.mkdirs(location.getParent())
+        if not system.rename(self._path(source), location):
             raise OSError(f"Could not move {source} to {target}.")
 
     def check_replaceable(self, folder: str) -> None:
@@ -84,8 +87,8 @@ def _write(system: Any, location: Any, content: bytes) -> None:
 class ScratchFolder:
     """A folder under a fresh random name. It is the only kind of folder that the library deletes."""
 
-    def __init__(self, files: Files, parent: str):
-        self.name = uuid.uuid4().hex
+    def __init__(self, files: Files, parent: str, purpose: str):
+        self.name = f"{purpose}-{uuid.uuid4().hex}"
         self.path = f"{parent}/{self.name}"
         self._system, self._location = files.resolve(self.path)
 
@@ -93,4 +96,6 @@ class ScratchFolder:
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """Make the folder now, and remove it when the session's JVM ends."""
+        self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

@@ -1,27 +1,32 @@
 """Stored tables: folders of plain Parquet files that any Spark job can read.
 
-Beside the data lies ``_table.json`` with the table's schema and the loads applied to it. It is
-written last, so a folder without it is a write that didn't finish. A table has one writer at a time.
+Beside the data lies ``_table.json`` with the table's schema and the loads applied to it. Every change is
+written once, to a staging folder, so a write that fails leaves the table as it was. The change is then
+noted as pending and published by renaming; if the job stops in between, the next change finishes that.
+
+Files that a change supersedes move to ``_retired``, where the library never deletes them. A table has
+one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemline.operators.joins import join_on_keys
-from hemline.runtime import as_struct, local_frame, materialize_measured
+from hemline.operators.joins import Lookup
+from hemline.runtime import as_struct, materialize_measured
 from hemline.sources.files import Files, ScratchFolder
 
 MONTH_COLUMN = "year_month"
+BUCKET_COLUMN = "key_bucket"
 UNDATED = 0
 
 
 class MissingTableError(FileNotFoundError):
-    """The table was never written, or its last write didn't finish."""
+    """The table was never written, or its last change hasn't been published to the end."""
 
 
 class Load(NamedTuple):
@@ -48,26 +53,63 @@ class Table:
     def create(self, schema: StructType | str) -> None:
         """Make an empty table unless its folder exists. Stored rows are never touched."""
         if not self._files.exists(self.path):
-            self._mark_written(as_struct(schema))
+            self._files.write_json(self._marker, self._fresh_state(as_struct(schema)))
 
     def read(self) -> DataFrame:
-        """The stored rows. Raises :class:`MissingTableError` rather than show a partial write."""
+        """The stored rows. Raises :class:`MissingTableError` rather than show a partial change."""
         return self.spark.read.schema(self._schema()).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the table's rows and schema, and return the number of rows written."""
         self._files.check_replaceable(self.path)
-        written = Observation()
-        writer = self._writer(rows.observe(written, F.count("*").alias("rows")))
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
-        self._mark_written(rows.schema)
-        return written.get["rows"]
+        return self._change(rows, self._entries_in(self.path), self._fresh_state(rows.schema))
+
+    def recover(self) -> None:
+        """Finish the change that an earlier run left pending, if any."""
+        state = self._state()
+        if state["pending"]:
+            self._publish(state)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write
+    def _change(self, rows: DataFrame, superseded: Collection[str], state: dict[str, Any]) -> int:
+        """Put ``rows`` in the place of the ``superseded`` files or partitions, and return their number."""
+        staging, written = ScratchFolder(self._files, f"{self.path}/_staged", "change"), Observation()
+        laid_out = self._laid_out(rows).observe(written, F.count("*").alias("rows"))
+        try:
+            laid_out.write.partitionBy(laid_out.columns[len(rows.columns) :]).parquet(staging.path)
+        except Exception:
+            staging.remove()
+            raise
+        state = state | {"pending": {"change": staging.name, "superseded": sorted(superseded)}}
+        self._files.write_json(self._marker, state)
+        self._publish(state)
+        staging.remove()
+        return written.get["rows"]
 
-    def _mark_written(self, schema: StructType) -> None:
-        self._files.write_json(self._marker, {"schema": schema.jsonValue(), "loads": {}, "pending": None})
+    def _publish(self, state: dict[str, Any]) -> None:
+        """Rename the superseded files out and the staged ones in. Every step can be repeated after a stop."""
+        change = state["pending"]["change"]
+        staging, retired = f"{self.path}/_staged/{change}", f"{self.path}/_retired/{change}"
+        if not self._files.exists(staging):
+            raise MissingTableError(f"The staged files of a change to {self.path} are gone. Reload the table.")
+        for name in state["pending"]["superseded"]:
+            if not self._files.exists(f"{retired}/{name}"):
+                self._files.move(f"{self.path}/{name}", f"{retired}/{name}")
+        present = set(self._entries_in(self.path))
+        for entry in self._entries_in(staging):
+            inside = self._entries_in(f"{staging}/{entry}") if entry in present else None
+            for name in [entry] if inside is None else [f"{entry}/{file}" for file in inside]:
+                self._files.move(f"{staging}/{name}", f"{self.path}/{name}")
+        self._files.write_json(self._marker, state | {"pending": None})
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be written. Columns added at the end become partition folders."""
+        return rows
+
+    def _entries_in(self, folder: str) -> list[str]:
+        return [name for name in self._files.names_in(folder) if not name.startswith(("_", "."))]
+
+    def _fresh_state(self, schema: StructType) -> dict[str, Any]:
+        return {"schema": schema.jsonValue(), "loads": {}, "pending": None}
 
     def _state(self) -> dict[str, Any]:
         if not self._files.exists(self._marker):
@@ -81,109 +123,126 @@ class Table:
         return StructType.fromJson(state["schema"])
 
 
-class MonthlyTable(Table):
-    """A table partitioned by the month of a date column, so that a change rewrites only its months.
+class PartitionedTable(Table):
+    """A table in folders named ``column``, by the whole number that the SQL ``expression`` gives a row.
 
-    A change is first written to a staging folder and noted as pending, then published. If the job
-    stops in between, the next change publishes it again from the same staged files.
+    A change reads only the partitions that it can touch, and rewrites only the files that it does.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str = "date"):
+    def __init__(self, spark: SparkSession, path: str, column: str, expression: str):
         super().__init__(spark, path)
-        self.date_column = date_column
-        self._staging_area = f"{self.path}/_staged"
+        self._column, self._expression = column, expression
+
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.expr(self._expression).alias(self._column)
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, or only those in the partitions of ``months``."""
-        return self._scan(self.path, self._schema(), months)
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The stored rows, or only those in ``partitions``."""
+        return self.scan(partitions).drop(self._column)
 
-    def stored_months(self) -> set[int]:
-        return self._months_in(self.path)
+    def scan(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the partition column. A filter on it skips whole folders."""
+        rows = self.spark.read.schema(self._schema().add(self._column, "integer")).parquet(self.path)
+        return rows if partitions is None else rows.where(F.col(self._column).isin(sorted(partitions)))
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to."""
-        return sorted(month for (month,) in rows.select(self._month()).distinct().collect())
+    def stored_partitions(self) -> set[int]:
+        return set(map(partition_of, self._entries_in(self.path)))
 
     def prepare(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """Compute incoming rows once, and learn in the same pass which partitions they belong to."""
-        rows, months = materialize_measured(rows, F.collect_set(self._month()))
-        return rows, sorted(months)
+        rows, partitions = materialize_measured(rows, F.collect_set(F.expr(self._expression)))
+        return rows, sorted(partitions)
+
+    def files_holding(self, keys: Lookup, among: DataFrame) -> list[str]:
+        """The files with a row that matches ``keys``. ``among`` is a :meth:`scan`, filtered as far as is safe."""
+        name = F.concat(F.lit(f"{self._column}="), self._column, F.lit("/"), "_metadata.file_name").alias("_file")
+        matching = keys.join(among.select(*keys.keys, name), "left_semi")
+        return sorted(file for (file,) in matching.select("_file").distinct().collect())
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of files named by :meth:`files_holding`."""
+        return self.spark.read.schema(self._schema()).parquet(*(f"{self.path}/{name}" for name in files))
 
     def has_applied(self, load: Load) -> bool:
         return self._state()["loads"].get(load.source, -1) >= load.number
 
-    def recover(self) -> None:
-        """Finish the change that an earlier run left pending, if any."""
-        state = self._state()
-        if state["pending"]:
-            self._publish(state)
-
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows without rewriting any. A ``load`` that was applied before adds nothing."""
-        self.replace_months(rows, (), load)
+        self.replace_files(rows, (), load)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], load: Load | None = None) -> None:
+        """Drop the stored rows of ``partitions`` and add ``rows``, which may be computed from this table."""
+        self.recover()
+        stored = self.stored_partitions().intersection(partitions)
+        self.replace_files(rows, [f"{self._column}={partition}" for partition in stored], load)
 
-    def replace_months(self, rows: DataFrame, months: Collection[int], load: Load | None = None) -> None:
-        """Drop the stored rows of ``months`` and add ``rows``, which may be computed from this table."""
+    def replace_files(self, rows: DataFrame, files: Collection[str], load: Load | None = None) -> None:
+        """Drop the stored rows of ``files`` and add ``rows``, which may be computed from this table."""
         self.recover()
         if load and self.has_applied(load):
             return
         state = self._state()
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(state["schema"])]
-        staging = ScratchFolder(self._files, self._staging_area)
-        self._writer(rows.select(*columns)).parquet(staging.path)
-        replaced = sorted(set(months) & self.stored_months())
-        state["pending"] = {"change": staging.name, "replaced": replaced, "loads": dict([load] if load else [])}
-        self._files.write_json(self._marker, state)
-        self._publish(state)
-        staging.remove()
+        self._change(rows.select(*columns), files, state | {"loads": state["loads"] | dict([load] if load else [])})
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list[int]:
+        """Insert or overwrite one row per key, nulls being equal, and return the partitions of the changes.
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or overwrite one row per key, nulls being equal. A key must never change its month."""
+        A key must never change its partition.
+        """
         self.recover()
-        changes, months = self.prepare(changes)
-        if months:
-            unchanged = join_on_keys(self.read(months), changes.select(*keys), keys, "left_anti")
-            self.replace_months(unchanged.unionByName(changes), months)
+        changes, partitions = self.prepare(changes)
+        if partitions:
+            changed = Lookup(changes.select(*keys), keys)
+            files = self.files_holding(changed, self.scan(partitions))
+            self.replace_files(changed.join(self.read_files(files), "left_anti").unionByName(changes), files)
+        return partitions
 
-    def _publish(self, state: dict[str, Any]) -> None:
-        """Bring the staged files into the table. Every step can be repeated after a stop."""
-        pending, schema = state["pending"], StructType.fromJson(state["schema"])
-        staging = f"{self._staging_area}/{pending['change']}"
-        if not self._files.exists(staging):
-            raise MissingTableError(f"The staged files of a change to {self.path} are gone. Reload the table.")
-        replaced, staged = set(pending["replaced"]), self._months_in(staging)
-        if replaced & staged:
-            writer = self._writer(self._scan(staging, schema, replaced & staged))
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        for month in replaced - staged:
-            nothing = local_frame(self.spark, [], schema)
-            nothing.write.parquet(_partition(self.path, month), mode="overwrite")
-        for month in staged - replaced:
-            source, target = _partition(staging, month), _partition(self.path, month)
-            if self._files.exists(target):
-                for name in self._files.names_in(source):
-                    self._files.move(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self._files.move(source, target)
-        loads = {**state["loads"], **pending["loads"]}
-        self._files.write_json(self._marker, {**state, "loads": loads, "pending": None})
-
-    def _month(self) -> Column:
-        return F.expr(f"coalesce(year({self.date_column}) * 100 + month({self.date_column}), {UNDATED})")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.withColumn(MONTH_COLUMN, self._month()).write.partitionBy(MONTH_COLUMN)
-
-    def _scan(self, folder: str, schema: StructType, months: Collection[int] | None) -> DataFrame:
-        rows = self.spark.read.schema(StructType(list(schema)).add(MONTH_COLUMN, "integer")).parquet(folder)
-        if months is not None:
-            rows = rows.where(F.col(MONTH_COLUMN).isin(sorted(months)))
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        # Otherwise every task writes a file into every partition. Large partitions are still split.
+        return rows.select("*", self.partition()).hint("rebalance", self._column)
+
+    def _fresh_state(self, schema: StructType) -> dict[str, Any]:
+        return super()._fresh_state(schema) | {"partitioning": self._expression}
+
+    def _state(self) -> dict[str, Any]:
+        state = super()._state()
+        if state.get("partitioning", self._expression) != self._expression:
+            raise ValueError(f"The table {self.path} is partitioned by {state['partitioning']}.")
+        return state
+
+
+class MonthlyTable(PartitionedTable):
+    """A table partitioned by the month of a date column, and sorted by date within each file."""
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str = "date"):
+        month = f"coalesce(year({date_column}) * 100 + month({date_column}), {UNDATED})"
+        super().__init__(spark, path, MONTH_COLUMN, month)
+        self.date_column = date_column
+
+    def read(
+        self, partitions: Collection[int] | None = None, since: date | None = None, until: date | None = None
+    ) -> DataFrame:
+        """The stored rows, or only those of some months, or only those dated from ``since`` through ``until``."""
+        rows, month, day = self.scan(partitions), F.col(MONTH_COLUMN), F.col(self.date_column)
+        if since:
+            rows = rows.where((month >= month_number(since)) & (day >= since))
+        if until:
+            rows = rows.where((month <= month_number(until)) & (day <= until))
         return rows.drop(MONTH_COLUMN)
 
-    def _months_in(self, folder: str) -> set[int]:
-        prefix = f"{MONTH_COLUMN}="
-        return {int(name[len(prefix) :]) for name in self._files.names_in(folder) if name.startswith(prefix)}
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return super()._laid_out(rows).sortWithinPartitions(MONTH_COLUMN, self.date_column)
+
+
+class BucketedTable(PartitionedTable):
+    """A table spread evenly by a hash of ``keys``, for rows that have no date that stays the same."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
+        super().__init__(spark, path, BUCKET_COLUMN, f"int(pmod(xxhash64({', '.join(keys)}), {buckets}))")
 
 
-def _partition(folder: str, month: int) -> str:
-    return f"{folder}/{MONTH_COLUMN}={month}"
+def partition_of(name: str) -> int:
+    """The partition of a folder or file, named relative to its table."""
+    return int(name.partition("/")[0].partition("=")[2])

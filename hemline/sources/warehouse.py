@@ -1,7 +1,10 @@
 """The warehouse: three tables that loads write and that reports and training read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hemline.runtime import as_struct
+from hemline.sources.database import Database
 from hemline.sources.tables import MonthlyTable
 
 DAILY_TABLE = "marketplace_daily_sales"
@@ -18,6 +21,8 @@ DETAIL_SCHEMA = (
 
 INTERNATIONAL_SCHEMA = "date date, customer string, sku string, quantity double, revenue double"
 
+_SCHEMAS = {DAILY_TABLE: DAILY_SCHEMA, DETAIL_TABLE: DETAIL_SCHEMA, INTERNATIONAL_TABLE: INTERNATIONAL_SCHEMA}
+
 
 class Warehouse:
     """The tables below one folder."""
@@ -36,9 +41,28 @@ class Warehouse:
         self.international.create(INTERNATIONAL_SCHEMA)
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL in which the three tables go by their names."""
+        """Run Spark SQL in which the three tables go by their names.
+
+        Each also has its partition column ``year_month``, such as 202405. A filter on it skips other months.
+        """
         tables = {DAILY_TABLE: self.daily, DETAIL_TABLE: self.detail, INTERNATIONAL_TABLE: self.international}
         for name, table in tables.items():
             if name in statement.lower():
-                table.read().createOrReplaceTempView(name)
+                table.scan().createOrReplaceTempView(name)
         return self.spark.sql(statement)
+
+
+def read_warehouse_table(spark: SparkSession, warehouse: str | Database, table: str) -> DataFrame:
+    """One of the three tables, from a warehouse folder or from a database, whoever loaded that.
+
+    A database's columns get the warehouse's types. Where its detail table has no ``line_id``, a hash of the
+    row stands in, so that a line stays on its side of the train/test split from one read to the next.
+    """
+    if not isinstance(warehouse, Database):
+        return MonthlyTable(spark, f"{warehouse}/{table}").read()
+    rows = warehouse.read_table(spark, table)
+    present = [field for field in as_struct(_SCHEMAS[table]) if field.name in rows.columns]
+    rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in present))
+    if table == DETAIL_TABLE and "line_id" not in rows.columns:
+        return rows.withColumn("line_id", F.xxhash64(*rows.columns))
+    return rows

@@ -11,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hemline.ml.features import has_all_features, with_features
 from hemline.operators import quality, reports, sales
-from hemline.operators.cleaning import clean_international, clean_marketplace, normalize_order_lines
+from hemline.operators.cleaning import clean_marketplace, normalize_order_lines
 from hemline.operators.corrections import ORDER_LINE_KEY, newest_updates, order_line_states
-from hemline.plans.incremental import apply_corrections
+from hemline.plans.incremental import apply_corrections, merge_first_lines
+from hemline.runtime import local_frame
 from hemline.sources.csv_feeds import stream_marketplace_csv
 from hemline.sources.model_store import ModelStore
-from hemline.sources.tables import MonthlyTable, Table
-from hemline.streaming.sinks import StreamSettings, append_once, each_batch, publish_whole, upsert_changes
+from hemline.sources.tables import BucketedTable, MonthlyTable, Table
+from hemline.sources.warehouse import INTERNATIONAL_SCHEMA
+from hemline.streaming.sinks import StreamSettings, append_once, each_batch, upsert_changes
 
 ARRIVAL_DATE = "arrival_date"
-FIRST_SEEN = "first_seen"
 
 
 def _detail(feed: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def ingest_csv(
     folder: str, detail: MonthlyTable, settings: StreamSettings, header: Sequence[str] | None = None
 ) -> StreamingQuery:
     """Watch a folder for marketplace CSV files and append their shipped lines exactly once."""
-    return append_once(_detail(stream_marketplace_csv(detail.spark, folder, header)), detail, settings)
+    feed = stream_marketplace_csv(settings.reader(detail.spark), folder, header)
+    return append_once(_detail(feed), detail, settings)
 
 
 def daily_sales(feed: DataFrame, daily: MonthlyTable, settings: StreamSettings) -> StreamingQuery:
@@ -40,18 +42,39 @@ def daily_sales(feed: DataFrame, daily: MonthlyTable, settings: StreamSettings)
 
 
 def international_sales(feed: DataFrame, international: MonthlyTable, settings: StreamSettings) -> StreamingQuery:
-    """Keep the first invoice line per date, customer and SKU, even if it arrives after its repeats."""
-    first_lines = sales.international_sales(clean_international(feed))
-    return upsert_changes(first_lines, international, sales.INVOICE_KEY, settings)
+    """Keep the first invoice line per date, customer and SKU, even if it arrives after its repeats.
+
+    The stream has no state. Instead the table keeps each row's ``line_id``, and every batch is merged into it.
+    """
+    international.create(f"{INTERNATIONAL_SCHEMA}, line_id bigint")
+    international.recover()
+    if "line_id" not in international.read().columns:
+        raise ValueError(f"The table {international.path} doesn't say which lines it holds. Replay into a new one.")
+    return each_batch(feed, "append", lambda delivery, _: merge_first_lines(delivery, international), settings)
 
 
-def top_skus(feed: DataFrame, report: Table, settings: StreamSettings, limit: int = 50) -> StreamingQuery:
+def top_skus(
+    feed: DataFrame, report: Table, settings: StreamSettings, limit: int = 50, buckets: int = 16
+) -> StreamingQuery:
     """Publish the best SKUs after each batch.
 
-    All SKUs are ranked anew, because a refund can lower a total.
+    A refund can lower a total, so the old list and the changes don't give the new one. The stream keeps
+    all totals in ``buckets`` beside its checkpoint, and the best of each. Only changed buckets are ranked anew.
     """
-    statistics = reports.line_statistics(_detail(feed), "sku", "category")
-    return publish_whole(statistics, lambda totals: reports.best_skus(totals, limit), report, settings)
+    spark, keys = report.spark, ("sku", "category")
+    statistics = reports.line_statistics(_detail(feed), *keys)
+    totals = BucketedTable(spark, f"{settings.checkpoint}/sku_totals", keys, buckets)
+    leaders = Table(spark, f"{settings.checkpoint}/bucket_leaders")
+    leaders.create(statistics.schema)
+    report.create(reports.best_skus(local_frame(spark, [], statistics.schema), limit).schema)
+
+    def publish(changed: list[int]) -> None:
+        leaders.recover()
+        ranked = reports.best_skus_within(totals.read(changed), totals.partition(), limit)
+        leaders.replace(leaders.read().where(~totals.partition().isin(changed)).unionByName(ranked))
+        report.replace(reports.best_skus(leaders.read(), limit))
+
+    return upsert_changes(statistics, totals, keys, settings, publish)
 
 
 def feed_health(feed: DataFrame, health: MonthlyTable, settings: StreamSettings) -> StreamingQuery:
@@ -62,11 +85,10 @@ def feed_health(feed: DataFrame, health: MonthlyTable, settings: StreamSettings)
     return upsert_changes(quality.feed_health(feed), health, [ARRIVAL_DATE], settings)
 
 
-def order_line_state(updates: DataFrame, lines: MonthlyTable, settings: StreamSettings) -> StreamingQuery:
+def order_line_state(updates: DataFrame, lines: BucketedTable, settings: StreamSettings) -> StreamingQuery:
     """Keep each order line's newest state.
 
-    ``lines`` must be partitioned by ``first_seen``, the day on which the stream first met a line. Unlike
-    the order date it never changes, and most updates are for recent lines, so old months are seldom rewritten.
+    ``lines`` must be bucketed by order and SKU, the only columns that an update never changes.
     """
     return upsert_changes(order_line_states(updates), lines, ORDER_LINE_KEY, settings)
 

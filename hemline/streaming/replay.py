@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hemline.runtime import work_folder
+from hemline.runtime import scratch_folder
 from hemline.sources.csv_feeds import CsvLayout, write_export
 from hemline.sources.files import Files
 
@@ -25,8 +25,8 @@ def replay_deliveries(
 def replay_export(lines: DataFrame, layout: CsvLayout, start: Callable[[str], StreamingQuery], waves: int = 2) -> None:
     """Let stored export lines arrive as CSV files, in ``waves``, in a folder that ``start`` is told to watch."""
     spark = lines.sparkSession
-    files, folder = Files(spark), work_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    files, folder = Files(spark), scratch_folder(spark, "replay")
+    waiting, inbox = f"{folder.path}/waiting", f"{folder.path}/inbox"
     write_export(lines, layout, waiting, files=max(waves, spark.sparkContext.defaultParallelism))
     names = [name for name in files.names_in(waiting) if name.startswith("part-")]
     files.make_folder(inbox)
@@ -34,3 +34,4 @@ def replay_export(lines: DataFrame, layout: CsvLayout, start: Callable[[str], St
         for name in names[wave::waves]:
             files.move(f"{waiting}/{name}", f"{inbox}/{name}")
         start(inbox).awaitTermination()
+    folder.remove()

@@ -1,17 +1,13 @@
 """Write streams to stored tables so that a batch repeated after a restart changes nothing."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from hemline.runtime import local_frame, runs_in_one_process
 from hemline.sources.files import Files
-from hemline.sources.tables import Load, MonthlyTable, Table
-
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+from hemline.sources.tables import Load, PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -19,14 +15,19 @@ class StreamSettings:
     """Where a stream keeps its progress and state, and how often it runs.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped. Without one it processes what
-    has arrived and ends, which suits a scheduler.
+    has arrived and ends, which suits a scheduler. A backlog is cut into batches of ``batch_bytes``.
     """
 
     checkpoint: str
     interval: str | None = None
+    batch_bytes: int = 64 * 2**30
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader of arriving files that keeps to ``batch_bytes``."""
+        return spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
 
 
-def append_once(rows: DataFrame, table: MonthlyTable, settings: StreamSettings) -> StreamingQuery:
+def append_once(rows: DataFrame, table: PartitionedTable, settings: StreamSettings) -> StreamingQuery:
     """Append each batch. The table records the stream's last batch and ignores it if it comes again."""
     table.create(rows.schema)
 
@@ -44,25 +45,21 @@ def append_once(rows: DataFrame, table: MonthlyTable, settings: StreamSettings)
 
 
 def upsert_changes(
-    aggregate: DataFrame, table: MonthlyTable, keys: Sequence[str], settings: StreamSettings
+    aggregate: DataFrame,
+    table: PartitionedTable,
+    keys: Sequence[str],
+    settings: StreamSettings,
+    then: Callable[[list[int]], object] = lambda partitions: None,
 ) -> StreamingQuery:
-    """After each batch, store the new values of the groups that it changed.
+    """After each batch, store the new values of the groups that it changed, and tell ``then`` their partitions.
 
     Those values come from the stream's state, so a new stream must start with an empty table. It
     would otherwise overwrite stored totals with ones that lack the history.
     """
     table.create(aggregate.schema)
-    if table.stored_months() and not Files(table.spark).names_in(settings.checkpoint):
+    if table.stored_partitions() and not Files(table.spark).names_in(settings.checkpoint):
         raise ValueError(f"The table {table.path} has rows that this stream doesn't know. Replay into an empty one.")
-    return each_batch(aggregate, "update", lambda changes, _: table.upsert(changes, keys), settings)
-
-
-def publish_whole(
-    aggregate: DataFrame, report: Callable[[DataFrame], DataFrame], table: Table, settings: StreamSettings
-) -> StreamingQuery:
-    """After each batch, replace the table with a small ``report`` on all groups."""
-    table.create(report(local_frame(table.spark, [], aggregate.schema)).schema)
-    return each_batch(aggregate, "complete", lambda groups, _: table.replace(report(groups)), settings)
+    return each_batch(aggregate, "update", lambda changes, _: then(table.upsert(changes, keys)), settings)
 
 
 def each_batch(
@@ -71,22 +68,4 @@ def each_batch(
     """Start the stream with ``write`` as its sink, which must be safe to repeat for the same batch."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-    with _state_sized_for_session(rows.sparkSession):
-        return writer.option("checkpointLocation", settings.checkpoint).start()
-
-
-@contextmanager
-def _state_sized_for_session(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, start streams with no more state partitions than cores.
-
-    Each one is committed in every batch, and Spark never merges them as it does in batch jobs.
-    """
-    if not runs_in_one_process(spark):
-        yield
-        return
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
+    return writer.option("checkpointLocation", settings.checkpoint).start()

@@ -2,6 +2,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from hemline.runtime import local_frame
 from hemline.sources.archives import Archive
@@ -64,10 +65,29 @@ def test_publishing_twice_gives_the_same_rows_and_filters_reach_the_database(spa
         database.replace_table("lines", rows)
     stored = database.read_table(spark, "lines")
     assert_same_rows(stored.collect(), rows.collect())
-    assert stored.rdd.getNumPartitions() == database.connections
     assert "*GreaterThan(amount" in stored.where("amount > 0")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_failed_publication_leaves_the_live_table(spark, tmp_path):
+    database = embedded_database(spark, str(tmp_path / "database"))
+    database.replace_table("lines", spark.range(3))
+    with pytest.raises(Exception, match="disk full"):
+        database.replace_table("lines", spark.range(8).selectExpr("IF(id = 7, raise_error('disk full'), id) AS id"))
+    assert database.read_table(spark, "lines", split_by="id").count() == 3
+
+
+def test_a_table_from_elsewhere_is_read_in_even_parts_despite_mistyped_years(spark, tmp_path):
+    database = embedded_database(spark, str(tmp_path / "database"))
+    day = "CASE id WHEN 0 THEN NULL WHEN 1 THEN DATE '1969-01-01' ELSE DATE '2024-01-01' + int(id % 80) END"
+    rows = spark.range(800).selectExpr("id AS NUMBER", f"{day} AS DATE")
+    rows.write.jdbc(database.url, "foreign_lines")
+    for column in ("date", "number"):
+        stored = database.read_table(spark, "foreign_lines", split_by=column)
+        assert_same_rows(stored.collect(), rows.collect())
+        sizes = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == database.connections and max(sizes) < 120
+
+
 def test_credentials_are_taken_from_the_session_and_never_shown(spark, configure):
     assert configured_database(spark) is None
     # The address and password are made up for the test.

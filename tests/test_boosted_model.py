@@ -1,19 +1,23 @@
 import math
+import subprocess
+import sys
 from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from hemline.ml.boosted import BoostingSettings, feature_vector, fit_boosted, fold_into_examples
+from hemline.ml.boosted import BoostingSettings, TrainingSet, feature_vector, fold_into_examples, lay_out_examples
 from hemline.ml.features import CATEGORY_MEAN, complete_rows
 from hemline.ml.tuning import SearchGrid
 from hemline.plans import training
-from hemline.queries import inputs
+from hemline.queries import inputs, loads, models
 from hemline.queries.inputs import RUN_TIME
 from hemline.sources.landing import read_landing
 from hemline.sources.model_store import BOOSTED, ModelStore
 from hemline.sources.tables import Table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.samples import NAN, detail_table, learnable_lines, order_feed, write_file
 
 
@@ -91,7 +95,7 @@ def test_the_newest_complete_model_is_loaded(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         store.load_boosted()
     lines = [{"quantity": float(units % 3 + 1), "amount": 50.0 * (units % 3 + 1)} for units in range(60)]
-    model = fit_boosted(detail_table(spark, *lines), BoostingSettings(trees=1, row_share=1.0))
+    model = TrainingSet(detail_table(spark, *lines)).fit(BoostingSettings(trees=1, row_share=1.0))
     assert model.features == ["quantity"]
     newest = store.save_boosted(model, {}, RUN_TIME + timedelta(hours=1))
     write_file(tmp_path / f"{BOOSTED}_20240715_000000" / "model.json", "{}")
@@ -102,7 +106,7 @@ def test_the_newest_complete_model_is_loaded(spark, tmp_path):
 
 def test_training_fails_if_every_feature_is_constant(spark):
     with pytest.raises(ValueError, match="No feature varies"):
-        fit_boosted(detail_table(spark, {"amount": 1.0}, {"amount": 2.0}))
+        TrainingSet(detail_table(spark, {"amount": 1.0}, {"amount": 2.0}))
 
 
 def test_lines_with_equal_features_become_one_weighted_example(spark):
@@ -118,3 +122,91 @@ def test_tuning_picks_and_stores_the_candidate_with_the_least_held_out_error(spa
     candidates = [(trial.settings.depth, trial.settings.trees) for trial in trials]
     assert (len(candidates), candidates[0], candidates[-1]) == (4, (4, 5), (1, 1))
     assert store.load_boosted().trees.getNumTrees == 5 and best.metrics["test_r2"] > 0.9
+
+
+def test_one_tree_sees_every_feature_list_because_lines_are_sampled(spark):
+    lines = [{"quantity": float(units), "amount": 50.0 * units} for units in (1, 2, 3)]
+    model = TrainingSet(detail_table(spark, *lines * 1000)).fit(BoostingSettings(trees=1))
+    predicted = model.predict(detail_table(spark, *lines)).orderBy("line_id")
+    assert [row.prediction for row in predicted.collect()] == pytest.approx([50, 100, 150])
+
+
+def test_copies_of_one_line_are_all_kept_and_dealt_evenly(spark):
+    lines = complete_rows(detail_table(spark, *[{"line_id": 7}] * 30))
+    examples = lay_out_examples(lines, ["quantity"], BoostingSettings(partitions=4))
+    assert sorted(size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()) == [7, 7, 8, 8]
+
+
+def small_model_predictions(spark, partitions: int) -> list[float]:
+    detail = detail_table(spark, *learnable_lines(2000)).repartition(partitions)
+    predicted = TrainingSet(detail).fit(BoostingSettings(trees=4)).predict(detail)
+    return [round(row.prediction, 6) for row in predicted.orderBy("line_id").collect()]
+
+
+def test_the_model_depends_on_neither_the_cores_nor_the_partitioning(spark):
+    on_one_core = f"""
+from hemline.runtime import build_session
+from {__name__} import small_model_predictions
+print(small_model_predictions(build_session(settings={{"spark.master": "local[1]"}}), partitions=3))
+"""
+    printed = subprocess.check_output([sys.executable, "-c", on_one_core], cwd=Path(__file__).parents[1], timeout=300)
+    assert printed.decode().splitlines()[-1] == str(small_model_predictions(spark, partitions=11))
+
+
+@pytest.fixture
+def shared_trees(monkeypatch, trained):
+    """Queries that would grow the production model's trees again get those of ``trained``."""
+
+    def grown_before(_, settings):
+        assert settings == BoostingSettings()
+        return trained.model.trees
+
+    monkeypatch.setattr("hemline.ml.boosted.grow_trees", grown_before)
+
+
+def test_the_model_query_scores_every_complete_row(spark, shared_trees, scored, usual_landing):
+    result = models.boosted_revenue_model(spark, usual_landing)
+    assert result.dtypes == [("line_id", "bigint"), ("split", "string"), ("amount", "double"), ("prediction", "double")]
+    assert_same_rows(result.collect(), scored.select(*result.columns).collect())
+
+
+def test_the_training_job_reports_the_stored_metrics(spark, shared_trees, trained, usual_landing):
+    categories = inputs.detail(spark, usual_landing).select("category").distinct().count()
+    expected = "SUCCESS", trained.metrics["test_r2"], trained.metrics["test_mse"], categories
+    result = models.ml_full_run(spark, usual_landing)
+    assert result.columns == ["status", "model_test_r2", "model_test_mse", "categories_analyzed"]
+    assert_same_rows(result.collect(), [expected])
+
+
+def test_the_scoring_query_predicts_exactly_the_scored_updates(spark, shared_trees, usual_landing):
+    result = models.score_with_saved_model(spark, usual_landing)
+    updates = read_landing(spark, usual_landing, "marketplace_updates").select("line_id").distinct()
+    assert result.dtypes == [("line_id", "bigint"), ("scored", "boolean"), ("prediction", "double")]
+    assert_same_rows(result.select("line_id").collect(), updates.collect())
+    assert {(row.scored, row.prediction is not None) for row in result.collect()} == {(True, True), (False, False)}
+
+
+def test_the_importance_query_ranks_every_feature_once(spark, shared_trees, trained, usual_landing):
+    ranking = models.boosted_feature_importance(spark, usual_landing).orderBy("position").toPandas()
+    assert list(ranking) == ["feature", "importance", "log_mse_rise", "split_gain", "position"]
+    assert sorted(ranking.feature) == sorted(trained.model.features) and ranking.importance.is_monotonic_decreasing
+
+
+def test_the_nightly_query_agrees_with_the_load(spark, shared_trees, usual_landing):
+    summary = loads.feeds_to_reports_run(spark, usual_landing).first()
+    daily = run_sql(loads.EXPORTED_DAILY_SALES_SQL, usual_landing).df()
+    assert summary.total_records == run_sql(loads.LOAD_SUMMARY_SQL, usual_landing).fetchone()[-1]
+    assert (summary.status, summary.total_revenue) == ("SUCCESS", pytest.approx(daily.total_revenue.sum()))
+    assert summary.categories_analyzed >= daily.category.nunique() and summary.model_test_r2 <= 1
+
+
+def test_the_default_model_is_a_candidate_and_the_winner_is_no_worse_than_any(spark, usual_landing, monkeypatch):
+    grid, default = SearchGrid(), BoostingSettings()
+    assert default.depth in grid.depths and default.trees in grid.tree_counts
+    assert default.learning_rate in grid.learning_rates
+
+    short = SearchGrid(tree_counts=(2, 6))
+    monkeypatch.setattr(training, "tune_boosted", partial(training.tune_boosted, grid=short))
+    trials = models.boosted_model_tuning(spark, usual_landing).orderBy("position").toPandas()
+    assert len(trials) == 8 and trials.log_mse.is_monotonic_increasing
+    assert list(trials.is_best) == list(trials.test_r2.notna()) == [True] + [False] * 7

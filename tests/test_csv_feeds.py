@@ -80,6 +80,14 @@ def test_line_ids_follow_the_order_of_files_and_of_splits_within_them(spark, tmp
     assert [int(row.customer) for row in feed.orderBy("line_id").collect()] == list(range(400))
 
 
+def test_line_ids_keep_their_order_with_more_splits_than_records(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 16, "spark.sql.files.openCostInBytes": 1})
+    for file in range(3):
+        write_file(tmp_path / f"{file}.csv", INTERNATIONAL_HEADER, *map(invoice, range(4 * file, 4 * file + 4)))
+    feed = read_international_csv(spark, str(tmp_path))
+    assert [int(row.customer) for row in feed.orderBy("line_id").collect()] == list(range(12))
+
+
 def test_random_fields_are_read_as_they_were_written(spark, tmp_path):
     draw = random.Random(3)
     records = [

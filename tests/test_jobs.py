@@ -13,10 +13,10 @@ from hemline.operators import sales
 from hemline.operators.cleaning import clean_international, clean_marketplace
 from hemline.plans import etl, incremental, nightly
 from hemline.plans.dashboard import refresh_dashboard
-from hemline.sources.archives import INTERNATIONAL_PREFIX, Archive
+from hemline.sources.archives import INTERNATIONAL_PREFIX, MARKETPLACE_PREFIX, Archive
 from hemline.sources.database import embedded_database
 from hemline.sources.tables import MissingTableError, Table
-from hemline.sources.warehouse import DAILY_TABLE, Warehouse
+from hemline.sources.warehouse import DAILY_TABLE, DETAIL_TABLE, Warehouse
 from tests.compare import assert_same_rows
 from tests.samples import (
     INTERNATIONAL_HEADER,
@@ -106,6 +106,15 @@ def test_bad_deliveries_leave_the_stored_tables_as_they_are(spark, feeds, wareho
     assert contents(warehouse) == before
 
 
+def test_a_damaged_archive_leaves_the_tables_as_they_are(spark, run, feeds, warehouse, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    etl.run_etl(spark, *feeds, warehouse.root, archive.root, RUN_DATE)
+    before = contents(warehouse)
+    write_file(Path(archive.path(MARKETPLACE_PREFIX, RUN_DATE), "part-9.csv"), "line_id", "not a number")
+    assert run("restore", feed="marketplace", archive=archive.root, warehouse=warehouse.root) is None
+    assert contents(warehouse) == before
+
+
 def test_a_failed_archive_fails_the_run(run, feeds, warehouse):
     assert run("load", marketplace=feeds[0], international=feeds[1], warehouse=warehouse.root, archive=feeds[0]) is None
 
@@ -153,6 +162,17 @@ def test_discarded_records_are_quarantined_straight_from_the_files(spark, run, t
     assert dict(stored.select("csv_line", "reason").collect()) == discarded
 
 
+def test_every_record_is_stored_or_quarantined_even_a_repeated_header(spark, run, warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 70})
+    records = [*INVOICES, INTERNATIONAL_HEADER, "06-01-23,,Warp,,,,1,1,1", INTERNATIONAL_HEADER]
+    write_file(tmp_path / "feed" / "1.csv", INTERNATIONAL_HEADER, *records[:5])
+    write_file(tmp_path / "feed" / "2.csv", "", INTERNATIONAL_HEADER, *records[5:])
+    stored = etl.load_international(str(tmp_path / "feed"), warehouse, Archive(spark, None), RUN_DATE)
+    assert stored + run("quarantine", international=tmp_path / "feed", output=tmp_path)["rows"] == len(records)
+    lines = [row.csv_line for row in Table(spark, str(tmp_path / "international_quarantine")).read().collect()]
+    assert lines.count(INTERNATIONAL_HEADER) == 2
+
+
 def test_the_nightly_chain_stops_at_a_failed_stage_and_resumes_there(spark, run, feeds, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("the storage is away")
@@ -224,3 +244,20 @@ def test_publishing_needs_a_named_database(spark, run, configure, warehouse, tmp
     configure({"spark.hemline.jdbc.url": database.url})
     assert run("publish", warehouse=warehouse.root)
     assert database.read_table(spark, DAILY_TABLE).collect() == warehouse.daily.read().collect()
+    assert database.read_table(spark, DETAIL_TABLE).columns == warehouse.detail.read().columns[:10]
+
+
+def test_reports_and_training_run_on_a_database_with_declared_types(spark, run, configure, feeds, warehouse, tmp_path):
+    etl.run_etl(spark, *feeds, warehouse.root, None, RUN_DATE)
+    warehouse.detail.append(sales.sales_detail(clean_marketplace(order_feed(spark, {"qty": 1.5}))))
+    database = embedded_database(spark, str(tmp_path / "database"))
+    configure({"spark.hemline.jdbc.url": database.url})
+    etl.publish_warehouse(warehouse, database, declared_types=True)
+    published = database.read_table(spark, DETAIL_TABLE)
+    assert (dict(published.dtypes)["quantity"], published.count()) == ("int", 200)
+    assert "varchar(50)" in published.schema["size"].metadata.values()
+    assert [row.quantity for row in database.read_table(spark, f"{DETAIL_TABLE}_rejects").collect()] == [1.5]
+
+    assert run("train", warehouse="jdbc:", models=tmp_path / "models", trees=3)["model_test_r2"] > 0.8
+    reports = run("dashboard", warehouse="jdbc:", output=tmp_path / "reports")
+    assert Table(spark, reports["sales_kpis"]).read().first().total_orders == 200

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from hemline.operators.joins import Lookup, join_on_keys
+from hemline.operators.joins import Lookup, join_on_keys, salted_join
 from hemline.operators.ranking import medians, running_totals, with_position
 from hemline.runtime import local_frame
 from tests.compare import assert_same_rows
@@ -41,6 +41,12 @@ def test_a_salted_lookup_spreads_hot_keys(as_if_large, skewed, names):
     assert largest_partition_share(Lookup(names, ["key"]).join(skewed, "left")) < 1 / 4
 
 
+def test_keys_that_are_not_hot_cause_no_copies_of_the_lookup(spark, as_if_large, configure, names):
+    configure({"spark.sql.shuffle.partitions": 8000})
+    unique = spark.range(20_000).toDF("key")
+    assert "_salt" not in salted_join(unique, names, ["key"])._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(configure, skewed, names):
     def is_broadcast(table):
         return "Broadcast" in Lookup(table, ["key"]).join(skewed)._jdf.queryExecution().executedPlan().toString()

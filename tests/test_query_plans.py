@@ -1,6 +1,7 @@
 """The shapes of plans that decide how a query behaves on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -58,3 +59,11 @@ def test_stored_tables_prune_months_and_push_filters(spark, odd_landing):
     daily.replace(inputs.daily(spark, odd_landing))
     text = plan(reports.selected_category_timeline(daily.read([202401]), ["kurta", "Set"]))
     assert re.search(r"PartitionFilters: .*202401", text) and "In(category" in text
+
+
+def test_a_date_range_and_a_month_in_sql_prune_months(spark, odd_landing):
+    warehouse = inputs.empty_warehouse(spark)
+    warehouse.detail.replace(inputs.detail(spark, odd_landing))
+    in_sql = warehouse.sql("SELECT sku FROM marketplace_sales_detail WHERE year_month >= 202406")
+    for rows in (warehouse.detail.read(since=date(2024, 6, 1)), in_sql):
+        assert re.search(r"PartitionFilters: .*>= 202406", plan(rows))

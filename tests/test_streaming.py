@@ -2,15 +2,18 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hemline import cli
 from hemline.ml.linear import LinearModel
+from hemline.operators.corrections import ORDER_LINE_KEY
 from hemline.operators.sales import daily_sales
 from hemline.sources.model_store import ModelStore
-from hemline.sources.tables import MonthlyTable, Table
+from hemline.sources.tables import BucketedTable, MonthlyTable, Table
+from hemline.sources.warehouse import INTERNATIONAL_SCHEMA
 from hemline.streaming import jobs
 from hemline.streaming.replay import replay_deliveries
 from hemline.streaming.sinks import StreamSettings
@@ -36,8 +39,8 @@ def deliver(tmp_path, settings):
 
 
 class StopsAfterWriting(MonthlyTable):
-    def replace_months(self, *args):
-        super().replace_months(*args)
+    def replace_files(self, *args):
+        super().replace_files(*args)
         raise OSError("power cut")
 
 
@@ -88,15 +91,31 @@ def test_a_lower_line_id_wins_even_if_it_arrives_later(spark, tmp_path, deliver)
     for line_id, stored in ((5, 5.0), (2, 2.0), (9, 2.0)):
         line = {"line_id": line_id, "customer": None, "gross_amt": str(line_id)}
         deliver(jobs.international_sales, table, invoice_feed(spark, line))
-        assert_same_rows(table.read().collect(), [(DAY, None, "K-M", 1.0, stored)])
+        assert_same_rows(table.read().collect(), [(DAY, None, "K-M", 1.0, stored, int(stored))])
+    assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_invoice_lines_count_once_if_their_batch_is_repeated(spark, tmp_path, deliver):
+    table = MonthlyTable(spark, str(tmp_path / "international"))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        deliver(jobs.international_sales, StopsAfterWriting(spark, table.path), invoice_feed(spark, {}, {}))
+    deliver(jobs.international_sales, table, invoice_feed(spark, {"line_id": 7, "customer": "Weft"}))
+    assert_same_rows(table.read().select("customer", "line_id").collect(), [("Loom", 1), ("Weft", 7)])
+
+
+def test_invoices_are_not_merged_into_a_table_without_line_ids(spark, tmp_path, deliver):
+    table = MonthlyTable(spark, str(tmp_path / "international"))
+    table.create(INTERNATIONAL_SCHEMA)
+    with pytest.raises(ValueError, match="which lines"):
+        deliver(jobs.international_sales, table, invoice_feed(spark, {}))
 
 
 def test_an_older_or_repeated_update_never_overwrites_a_newer_one(spark, tmp_path, deliver):
-    table = MonthlyTable(spark, str(tmp_path / "lines"), jobs.FIRST_SEEN)
+    table = BucketedTable(spark, str(tmp_path / "lines"), ORDER_LINE_KEY)
     newest = {"line_id": 9, "status": None, "amount": None}
     deliver(jobs.order_line_state, table, order_feed(spark, newest))
     deliver(jobs.order_line_state, table, order_feed(spark, newest, {"line_id": 3}, {"line_id": 4, "sku": None}))
-    assert_same_rows(table.read().drop(jobs.FIRST_SEEN).collect(), [("A", "K-M", 9, None, 1.0, None, False, 2)])
+    assert_same_rows(table.read().collect(), [("A", "K-M", 9, None, 1.0, None, False, 2)])
 
 
 def test_a_refund_moves_a_sku_down_the_published_list(spark, tmp_path):
@@ -107,3 +126,29 @@ def test_a_refund_moves_a_sku_down_the_published_list(spark, tmp_path):
         assert cli.main(["stream-top-skus", *folders], spark) == 0
         published = Table(spark, str(tmp_path / "output" / "top_skus")).read().orderBy("position")
         assert "".join(row.sku for row in published.collect()) == ranking
+
+
+def test_a_batch_with_one_line_leaves_the_other_files_untouched(spark, tmp_path, deliver):
+    table = BucketedTable(spark, str(tmp_path / "lines"), ORDER_LINE_KEY, buckets=4)
+    deliver(jobs.order_line_state, table, order_feed(spark, *({"sku": f"s{number}"} for number in range(40))))
+    before = set(Path(table.path).glob("key_bucket=*/*.parquet"))
+    deliver(jobs.order_line_state, table, order_feed(spark, {"sku": "s3", "line_id": 99}))
+    assert len(before) >= 4 and len(before - set(Path(table.path).glob("key_bucket=*/*.parquet"))) == 1
+    assert table.read().count() == 40
+
+
+def test_a_sku_that_was_never_listed_moves_up_when_the_leaders_fall(spark, tmp_path, deliver):
+    report, job = Table(spark, str(tmp_path / "report")), partial(jobs.top_skus, limit=2, buckets=3)
+    deliver(job, report, order_feed(spark, *({"sku": f"s{number}", "amount": float(number)} for number in range(20))))
+    deliver(job, report, order_feed(spark, *({"sku": f"s{number}", "amount": -50.0} for number in range(10, 20))))
+    deliver(job, report, order_feed(spark, {"sku": "s0", "amount": 8.5}))
+    assert [row.sku for row in report.read().orderBy("position").collect()] == ["s9", "s0"]
+
+
+def test_a_backlog_is_cut_into_batches(spark, tmp_path):
+    for number in range(3):
+        write_file(tmp_path / "inbox" / f"{number}.csv", MARKETPLACE_HEADER, f"O{number},04-30-23,Shipped")
+    detail = MonthlyTable(spark, str(tmp_path / "detail"))
+    query = jobs.ingest_csv(str(tmp_path / "inbox"), detail, StreamSettings(str(tmp_path / "progress"), batch_bytes=1))
+    query.awaitTermination()
+    assert (query.lastProgress.batchId, detail.read().count()) == (2, 3)

@@ -2,11 +2,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hemline.runtime import local_frame
 from hemline.sources.files import Files
-from hemline.sources.tables import Load, MissingTableError, MonthlyTable, Table
+from hemline.sources.tables import BucketedTable, Load, MissingTableError, MonthlyTable, Table
 from tests.compare import assert_same_rows
 
 SCHEMA = "date date, name string, units int"
@@ -66,9 +67,62 @@ def test_a_write_that_fails_is_not_taken_for_a_table(spark, tmp_path):
         table.read()
 
 
+def test_a_replacement_that_fails_leaves_the_old_rows_and_no_staged_files(spark, table):
+    name = F.expr("IF(units = 6, raise_error('disk full'), name)")
+    failing = rows(spark, (JUNE, "d", 5), (JULY, "e", 6)).repartition(2).withColumn("name", name)
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(failing)
+    assert_same_rows(table.read().collect(), STORED)
+    assert not list(Path(table.path, "_staged").iterdir())
+
+
+def test_a_table_can_be_replaced_from_itself_and_its_old_files_are_retired(table):
+    old_files = {path.name for path in Path(table.path).glob("*/*.parquet")}
+    assert table.replace(table.read().where("units > 2")) == 2
+    assert_same_rows(table.read().collect(), STORED[2:])
+    assert {path.name for path in Path(table.path, "_retired").rglob("*.parquet")} == old_files
+
+
+def test_a_change_is_written_once(spark, table, monkeypatch):
+    real, written = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (written.append(path), real(writer, path)))
+    table.upsert(rows(spark, (MAY, "b", 20), (JUNE, "d", 5)), ["date", "name"])
+    assert len(written) == 1
+
+
+def test_a_small_month_is_one_file_however_many_tasks_had_its_rows(spark, table, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    table.replace(spark.range(9000).selectExpr("DATE '2024-01-01' + int(id % 360) AS date", "id").repartition("id"))
+    assert len(list(Path(table.path).glob("year_month=*/*.parquet"))) == 12
+
+
+def test_a_date_range_is_read_with_both_ends_and_without_undated_rows(table):
+    assert_same_rows(table.read(since=APRIL, until=APRIL).collect(), STORED[:1])
+    assert_same_rows(table.read(since=date(2024, 4, 10)).collect(), STORED[1:3])
+    assert_same_rows(table.read(until=MAY).collect(), STORED[:3])
+
+
+def test_an_upsert_of_one_key_rewrites_only_the_file_that_holds_it(spark, table):
+    before = data_files(table, 202404) + data_files(table, 202405)
+    table.append(rows(spark, (MAY, "late", 1), (MAY, "later", 1)))
+    table.upsert(rows(spark, (MAY, "late", 10)), ["date", "name"])
+    assert all(path.exists() for path in before) and len(data_files(table, 202405)) == 2
+    assert_same_rows(table.read().collect(), [*STORED, (MAY, "late", 10), (MAY, "later", 1)])
+
+
+def test_buckets_spread_keys_and_their_number_is_fixed(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "table"), ["id"], buckets=4)
+    table.replace(spark.range(100).withColumn("units", F.lit(1)))
+    assert table.stored_partitions() == {0, 1, 2, 3}
+    assert len(table.upsert(spark.range(1).withColumn("units", F.lit(5)), ["id"])) == 1
+    assert table.read().agg(F.count("*"), F.sum("units")).first() == (100, 104)
+    with pytest.raises(ValueError, match="partitioned by"):
+        BucketedTable(spark, table.path, ["id"], buckets=8).read()
+
+
 def test_replacing_months_touches_no_other_and_can_empty_one(spark, table):
     april = data_files(table, 202404)
-    table.replace_months(rows(spark, (MAY, "new", 9)), [202405, 0])
+    table.replace_partitions(rows(spark, (MAY, "new", 9)), [202405, 0])
     assert_same_rows(table.read().collect(), [(APRIL, "a", 1), (MAY, "new", 9)])
     assert data_files(table, 202404) == april
 
@@ -87,13 +141,13 @@ def test_a_load_counts_once_on_file_systems_with_and_without_renames(spark, tabl
     assert table.read().where("name = 'late'").count() == 3
 
 
-@pytest.mark.parametrize(("step", "successes"), [("write_json", 0), ("move", 1), ("write_json", 1)])
+@pytest.mark.parametrize(("step", "successes"), [("write_json", 0), ("move", 1), ("move", 3), ("write_json", 1)])
 def test_a_change_that_stops_at_any_step_is_applied_once_by_the_rerun(spark, table, monkeypatch, step, successes):
     def change():
         added = rows(spark, (APRIL, "x", 7), (JUNE, "y", 8), (JULY, "z", 9))
         table.recover()
         doubled = table.read([202405]).withColumn("units", F.col("units") * 2)
-        table.replace_months(doubled.union(added), [202405], Load("doubling"))
+        table.replace_partitions(doubled.union(added), [202405], Load("doubling"))
 
     real, calls = getattr(Files, step), []
 
