@@ -23,7 +23,13 @@ NAMES = {
     "apache": ("Apache License", "Apache License, Version 2.0", "Apache Software License", "Apache-2.0"),
     "bsd": ("BSD License", "BSD 2-Clause", "BSD 3-Clause", "BSD-style license"),
     "cc-by": ("Creative Commons Attribution 4.0 International License", "CC BY 3.0", "CC BY 4.0"),
-    "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA", "CC BY-NC-ND"),
+    "cc-by-nc": (
+        "Creative Commons Attribution-NonCommercial",
+        "CC BY-NC",
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+    ),
     "cc-by-nd": ("Creative Commons Attribution-NoDerivatives", "CC BY-ND", "CC BY-ND 4.0"),
     "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "CC BY-SA", "CC BY-SA 3.0", "CC BY-SA 4.0"),
     "gpl": ("GNU General Public License", "GNU General Public License, version 3", "GNU GPL", "GPL-2.0", "GPL-3.0"),

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from hemline.llm import licence_texts
 from hemline.llm.licence_texts import UNKNOWN
+from hemline.llm.sampling import sample_keys
 from hemline.llm.text import constant_table, ngrams
 from hemline.operators.joins import Lookup
-from hemline.runtime import cached, materialize
+from hemline.runtime import cached, materialize, scratch_folder
 
 # A paragraph ends at a blank line, or at a line break after a sentence. Wrapped lines stay together.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
@@ -131,7 +132,10 @@ def train_licence_classifier(
     with cached(materialize(examples).coalesce(_TRAINING_TASKS)) as examples:
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
         learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
-        model = PipelineModel([vectorizer, learner.fit(vectorizer.transform(examples.where("NOT held_out")))])
+        # A freshly fitted model drags its training summary, and with it the session, into every task.
+        stored = f"{scratch_folder(documents.sparkSession, 'licences').path}/model"
+        learner.fit(vectorizer.transform(examples.where("NOT held_out"))).save(stored)
+        model = PipelineModel([vectorizer, LogisticRegressionModel.load(stored)])
         calibration = _calibrate(_predicted(model, examples.where("held_out")))
     by_family = Lookup(known.groupBy("family").agg(F.collect_list("grams").alias("templates")), ["family"])
     return LicenceClassifier(model, families, calibration, sorted(telling), by_family)
@@ -160,14 +164,14 @@ def _known_log_odds() -> Column:
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float]:
     """Slope and intercept that turn the model's log odds of a known family into observed ones."""
-    points = held_out.select(array_to_vector(F.array(_known_log_odds())).alias("features"), F.sign("label").alias("label"))
+    points = held_out.select(array_to_vector(F.array(_known_log_odds())), F.sign("label")).toDF("features", "label")
     fitted = LogisticRegression(regParam=1e-3, standardization=False, maxIter=15).fit(points)
     return float(fitted.coefficients[0]), fitted.intercept
 
 
 def _ordinary_paragraphs(documents: DataFrame, known: DataFrame, count: int, seed: int) -> DataFrame:
     """``words`` and a ``slot`` from 0 for sampled paragraphs that hold less than half of every ``known`` template."""
-    ids = documents.select("doc_id").orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(count)
+    ids = sample_keys(documents.select("doc_id"), count, seed)
     paragraphs = paragraphs_of(documents.join(F.broadcast(ids), "doc_id", "left_semi")).select("words")
     sample = materialize(paragraphs.distinct().orderBy(F.xxhash64("words")).limit(count))
     postings = known.select("text", F.size("grams").alias("size"), F.explode("grams").alias("gram"))

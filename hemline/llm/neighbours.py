@@ -6,9 +6,9 @@ once to each cell that holds some of them, where the vectors in those leaves are
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.llm.projection_forest import Forest, grow_tree
+from hemline.llm.sampling import sample_keys
 from hemline.llm.tiles import block_count, tiles
 from hemline.operators.joins import Lookup
 from hemline.runtime import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
-_DISTANCES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -124,11 +124,12 @@ class NeighbourIndex:
         evenly spread ones a good part of the index.
         """
         asked = self._sample(self._comparable(queries), sample)
-        truth = Lookup(self._brute_force(asked, k).groupBy("vec_id").agg(F.collect_list("query_id").alias("of")), ["vec_id"])
-        homes = truth.join(self.entries.selectExpr("id AS vec_id", "leaves")).selectExpr("explode(of)", "vec_id", "leaves")
+        truth = self._brute_force(asked, k).groupBy("vec_id").agg(F.collect_list("query_id").alias("query_ids"))
+        homes = Lookup(truth, ["vec_id"]).join(self.entries.selectExpr("id AS vec_id", "leaves"))
+        homes = homes.dropDuplicates(["vec_id"]).select(F.explode("query_ids"), "leaves")
         vectors = dict(zip(asked["id"].to_pylist(), _matrix(asked["vector"])))
         wanted = {query_id: [] for query_id in vectors}
-        for query_id, _, leaves in homes.dropDuplicates(["col", "vec_id"]).collect():
+        for query_id, leaves in homes.collect():
             wanted[query_id].append(set(leaves))
         needed = []
         for query_id, missing in wanted.items():
@@ -143,7 +144,7 @@ class NeighbourIndex:
 
     def _sample(self, vectors: DataFrame, rows: int) -> pa.Table:
         """Ids are chosen first, so that no task passes on vectors that the sample won't hold."""
-        ids = vectors.select("id").distinct().orderBy(F.xxhash64(F.lit(self.settings.seed), "id")).limit(rows)
+        ids = sample_keys(vectors.select("id"), rows, self.settings.seed)
         return vectors.join(F.broadcast(ids), "id", "left_semi").dropDuplicates(["id"]).toArrow().sort_by("id")
 
     def _grow(self, vectors: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,8 +152,8 @@ class NeighbourIndex:
         spark, settings, row_bytes = vectors.sparkSession, self.settings, 8 * (self.dimensions + 1)
         affordable = max(1, settings.forest_bytes // (settings.trees * row_bytes))
         depth = min(math.ceil(math.log2(max(1, rows / settings.leaf_rows))), affordable.bit_length() - 1)
-        sample = _matrix(self._sample(vectors, settings.sample_bytes // row_bytes)["vector"]).reshape(-1, self.dimensions)
-        shared = spark.sparkContext.broadcast(sample)
+        sample = _matrix(self._sample(vectors, settings.sample_bytes // row_bytes)["vector"])
+        shared = spark.sparkContext.broadcast(sample.reshape(-1, self.dimensions))
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tree in (tree for batch in batches for tree in batch["id"].to_pylist()):
@@ -173,13 +174,9 @@ class NeighbourIndex:
         return sizes
 
     def _brute_force(self, asked: pa.Table, k: int) -> DataFrame:
-        query_ids, queries = asked["id"].to_numpy(), _matrix(asked["vector"]).reshape(-1, self.dimensions)
-
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids = batch["id"].to_numpy()
-                others = np.not_equal.outer(query_ids, ids)
-                yield from _nearest(query_ids, queries, ids, _matrix(batch["vector"]), others, k).to_batches()
+                yield from _nearest(asked, batch, repeat(np.ones(len(batch), bool)), k).to_batches()
 
         return _ranked(self.entries.select("id", "vector").mapInArrow(scan, _PAIRS), k)
 
@@ -203,24 +200,18 @@ def _chosen_leaves(queue: Iterator[int], budget: int, sizes: np.ndarray, width:
 def _rerank(tile: pa.Table, k: int) -> pa.Table:
     """Each query's nearest rows in the leaves that it asks for."""
     asked, filed = tile.filter(pc.field("is_probe")), tile.filter(~pc.field("is_probe"))
-    query_ids, queries, ids, vectors = asked["id"].to_numpy(), _matrix(asked["vector"]), filed["id"].to_numpy(), _matrix(filed["vector"])
-    leaves, homes = np.unique(pc.list_flatten(filed["leaves"]).to_numpy(), return_inverse=True)
-    found = [_nearest(query_ids[:0], queries[:0], ids[:0], vectors[:0], np.empty((0, 0), bool), k)]
-    step = max(1, _DISTANCES_AT_ONCE // max(len(ids), 1))
-    for start, stop in pairwise(range(0, len(asked) + step, step)) if len(ids) else ():
-        wanted = np.stack([np.isin(leaves, own.values) for own in asked["leaves"][start:stop]])[:, homes]
-        wanted &= np.not_equal.outer(query_ids[start:stop], ids)
-        rows = np.flatnonzero(wanted.any(axis=0))
-        found.append(_nearest(query_ids[start:stop], queries[start:stop], ids[rows], vectors[rows], wanted[:, rows], k))
-    return pa.concat_tables(found)
-
-
-def _nearest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, wanted: np.ndarray, k: int
-) -> pa.Table:
-    """Each query's ``k`` nearest distinct ids among its ``wanted`` rows."""
+    homes = pc.list_flatten(filed["leaves"]).to_numpy()
+    return _nearest(asked, filed, (np.isin(homes, own.values) for own in asked["leaves"]), k)
+
+
+def _nearest(asked: pa.Table, filed: pa.Table | pa.RecordBatch, wanted: Iterable[np.ndarray], k: int) -> pa.Table:
+    """Each query's ``k`` nearest distinct ids, other than its own, among the rows that its ``wanted`` mask marks."""
     found = {"query_id": [np.empty(0, np.int64)], "vec_id": [np.empty(0, np.int64)], "score": [np.empty(0)]}
-    for query_id, query, rows in zip(query_ids, queries, map(np.flatnonzero, wanted)):
+    ids, vectors = filed["id"].to_numpy(), _matrix(filed["vector"])
+    for query_id, query, mask in zip(asked["id"].to_numpy(), _matrix(asked["vector"]), wanted):
+        rows = np.flatnonzero(mask & (ids != query_id))
+        if not len(rows):
+            continue
         gaps = vectors[rows]
         gaps -= query
         distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.kneser_ney import train_kneser_ney
+from hemline.llm.sampling import sample_keys
 from hemline.operators.joins import Lookup
 from hemline.runtime import materialize
 
@@ -43,7 +44,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame, settings: QualitySett
     return _judged(documents, labels, settings).drop("text_hash")
 
 
-def drop_low_quality(documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
+) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, unchanged."""
     keys = ["doc_id", "lang", "text_hash"]
     rejected = Lookup(_judged(documents, labels, settings).where("NOT keep").select(keys).distinct(), keys)
@@ -79,9 +82,9 @@ def _judged(documents: DataFrame, labels: DataFrame, settings: QualitySettings)
 
 def _in_sample(trusted: DataFrame, settings: QualitySettings) -> Column:
     """Whether ``text_hash`` is that of a text to learn from, given the trusted ones with their ``bytes``."""
-    eligible = trusted.where("bytes > 0 AND pmod(text_hash, 4) > 0").select("text_hash", "bytes").distinct()
+    eligible = trusted.where("bytes > 0 AND pmod(text_hash, 4) > 0").select("text_hash", "bytes")
     chosen, room = [], settings.sample_bytes
-    for text_hash, size in eligible.orderBy("text_hash").limit(settings.sample_texts).collect():
+    for text_hash, size in sample_keys(materialize(eligible, as_table=True), settings.sample_texts).collect():
         if size <= room:
             chosen.append(f"{text_hash}L")
             room -= size

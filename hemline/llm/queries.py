@@ -156,7 +156,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SHINGLE_COMPONENTS_SQL = f"""
     WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '{SPACED_WORD}') AS words FROM documents),
-    shingles AS (SELECT DISTINCT doc_id, unnest([words[i : i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
+    shingles AS (SELECT DISTINCT doc_id,
+                        unnest([words[i : i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
                  FROM texts WHERE len(words) > 0),
     sizes AS (SELECT doc_id, count(run) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     sized AS (FROM shingles JOIN sizes USING (doc_id)),

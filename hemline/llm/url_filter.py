@@ -11,6 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline.llm.sampling import sample_keys
 from hemline.llm.text import ascii_lower, constant_table, words
 from hemline.operators.joins import Lookup
 from hemline.runtime import cached, materialize, materialize_measured
@@ -83,11 +84,11 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     """Blocking rules (``tokens``, ``confidence``, ``support``) from rows of ``url`` and boolean ``blocked``.
 
     A rule is left out if it is still one without one of its tokens. Rows with a null are ignored. A
-    repeated URL counts once, as blocked if any of its rows is. Too few examples give no rules.
+    repeated URL counts once, as blocked if any of its sampled rows is. Too few examples give no rules.
     """
-    urls = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
-    sample = urls.orderBy(F.xxhash64("url"), "url").limit(settings.max_examples).repartition("url")
-    examples, count = materialize_measured(sample, F.count("*"))
+    sample = sample_keys(labelled.select("url", "blocked").dropna(), settings.max_examples)
+    urls = sample.repartition("url").groupBy("url").agg(F.max("blocked").alias("blocked"))
+    examples, count = materialize_measured(urls, F.count("*"))
     least = max(settings.min_examples, settings.min_support * count)
     if count < max(least, 1):
         return constant_table(labelled.sparkSession, [], _RULE_COLUMNS)

@@ -104,7 +104,8 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
         if pending:
             yield pa.RecordBatch.from_pylist(pending)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(unpack, "head binary, payload binary")
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("content").mapInArrow(unpack, "head binary, payload binary")
 
 
 def _header(first_line: str, fields: dict[str, Column]) -> Column:

@@ -40,7 +40,7 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with ids from 0, in one language and from one source."""
-    return table(spark, DOCUMENTS, [(id_, text, "en", "web", text and len(text) or 0) for id_, text in enumerate(texts)])
+    return table(spark, DOCUMENTS, [(id_, text, "en", "web", len(text or "")) for id_, text in enumerate(texts)])
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
@@ -58,8 +58,9 @@ def write_odd_corpus(folder: Path) -> str:
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(draw.randrange(1, 200), seed) for seed in range(60))]
     texts += [prose(150, 99), prose(151, 99), prose(150, 99).upper(), f"(One), {prose(12, 500).replace(' ', '; ')}!"]
     items = [prose(12, 500), prose(12, 500), "One.", "", None, "?!", "so so"]
-    urls = [None, "", "example.com/en/", "x://", "HTTP://WWW.Example.COM/en/a", "http://example.com", "s://É.net/es/?q#f"]
-    urls += ["http://a.example.com/en/", "http://notexample.com/en/", "http://net/fr/\n", "a://b?c://d.com/", "h://a.net/ES/"]
+    urls = [None, "", "example.com/en/", "x://", "HTTP://WWW.Example.COM/en/a", "http://example.com"]
+    urls += ["http://a.example.com/en/", "http://notexample.com/en/", "http://net/fr/\n"]
+    urls += ["s://É.net/es/?q#f", "a://b?c://d.com/", "h://a.net/ES/"]
     pages = [None, "", "short", "short", long_page, long_page, long_page, long_page[1:] + "e", long_page[1:] + "e"]
     pages += ["\r\n\r\nWARC/1.1\r\n" * 100] * 2 + ["\x00🧵"]
     tables = {
@@ -68,7 +69,7 @@ def write_odd_corpus(folder: Path) -> str:
             "text": texts,
             "lang": draw.choices(["en", "fr", None], k=len(texts)),
             "source": draw.choices(["web", "web", "web", "books", None], k=len(texts)),
-            "n_chars": [text and len(text) or 0 for text in texts],
+            "n_chars": [len(text or "") for text in texts],
         },
         "labels": {"doc_id": [*range(0, 70, 2), None], "quality": [1] * 34 + [None, 1], "toxic": [0] * 35 + [None]},
         "benchmark": {"item_id": [10, 9, 2, 3, 4, 5, 6], "text": items},

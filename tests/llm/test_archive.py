@@ -68,7 +68,8 @@ def test_an_altered_or_missing_payload_fails_the_read(spark, archive, tmp_path,
     archive.store(table(spark, RECORDS, [(b"head", b"payload")]))
     damaged = ContentArchive(spark, str(tmp_path / "damaged"))
     archive.heads().write.parquet(f"{damaged.folder}/heads")
-    archive.payloads().selectExpr("address", f"binary({damage}) AS payload").dropna().write.parquet(f"{damaged.folder}/payloads")
+    altered = archive.payloads().selectExpr("address", f"binary({damage}) AS payload")
+    altered.dropna().write.parquet(f"{damaged.folder}/payloads")
     with pytest.raises(Exception, match="no intact payload"):
         damaged.records().collect()
 

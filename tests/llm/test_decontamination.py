@@ -30,7 +30,8 @@ def test_hits_equal_brute_force_with_one_automaton_or_several(spark, automaton_b
     draw = random.Random(4)
 
     def text(length):
-        return "".join(draw.choice(["a", "B", "ab", "é", "É", "7"]) + draw.choice([" ", ", ", "_\n"]) for _ in range(length))
+        words = draw.choices(["a", "B", "ab", "é", "É", "7"], k=length)
+        return "".join(word + draw.choice([" ", ", ", "_\n"]) for word in words)
 
     items, texts = [text(length) for length in range(2, 14)], [*ODD_TEXTS, *(text(length) for length in range(120))]
     benchmark = table(spark, BENCHMARK, enumerate(items))

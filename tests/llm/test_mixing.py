@@ -11,7 +11,8 @@ TOKENS = {"web": 900_000, "books": 90_000, "code": 9_000, None: 1_000}
 
 
 def weights(spark, **settings):
-    return source_weights(table(spark, "source string, tokens bigint", TOKENS.items()), MixSettings(**settings)).toPandas()
+    totals = table(spark, "source string, tokens bigint", TOKENS.items())
+    return source_weights(totals, MixSettings(**settings)).toPandas()
 
 
 def test_the_exponent_meets_the_target_entropy(spark):
@@ -56,8 +57,8 @@ def test_budgets_are_filled_pass_by_pass_and_interleaved_whatever_the_partitioni
 
 def test_odd_rows_are_drawn_as_documented_and_keep_their_columns(spark):
     drawn = [(1, "a b", "en", "web"), (1, "a b", "en", "web"), (None, "w " * 500_000, None, "web")]
-    rows = with_clashes(table(spark, DOCUMENTS, [*drawn, (2, None, "en", "web"), (3, " ", "en", "blank")]), "epoch", "block")
-    mixed = mixed_documents(rows)
+    rows = table(spark, DOCUMENTS, [*drawn, (2, None, "en", "web"), (3, " ", "en", "blank")])
+    mixed = mixed_documents(with_clashes(rows, "epoch", "block"))
     expected = [(1, 4, 0, "mine"), (1, 4, 0, "mine"), (None, 500_000, 0, "mine")]
     assert_same_rows(mixed.select("doc_id", "n_tokens", "epoch", "block").collect(), expected)
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()

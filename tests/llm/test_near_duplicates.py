@@ -25,7 +25,8 @@ def brute_force(texts: list[str], percent: int) -> list[tuple]:
     sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for own in map(str.split, texts)]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, one), (j, other) in pairs if 100 * len(one & other) >= percent * len(one | other)]
-    return [(id_, len(sets[id_]), root, id_ == root) for id_, root in smallest_reachable(range(len(sets)), links).items()]
+    roots = smallest_reachable(range(len(sets)), links)
+    return [(id_, len(sets[id_]), root, id_ == root) for id_, root in roots.items()]
 
 
 def numbered(prefix: str, start: int, stop: int) -> list[str]:
@@ -46,7 +47,7 @@ def test_groups_equal_brute_force_around_the_threshold_in_one_tile_or_many(spark
     their_copies = [edited(words, 1, draw) for words in near_misses[:20]]
     sharing_a_passage = [numbered("p", 0, 80) + numbered(f"u{own}-", 0, own) for own in range(40)]
     short = [["a"], ["a"], ["a", "b"], ["b", "a"], ["a"] * 5, ["a"] * 9, ["a"] * 4]
-    texts = [" ".join(words) for words in chain + just_in + just_out + near_misses + their_copies + sharing_a_passage + short]
+    texts = list(map(" ".join, chain + just_in + just_out + near_misses + their_copies + sharing_a_passage + short))
     texts += draw.choices(texts, k=30)
     draw.shuffle(texts)
     groups = group_near_duplicates(documents(spark, texts), MinHasher(min_percent=85), block_shingles)

@@ -17,11 +17,13 @@ class TextbookModel:
     """The recursive definition of an interpolated modified Kneser-Ney trigram model."""
 
     def __init__(self, texts: list[str]):
-        counts, self.followers, self.discounts = Counter(g for text in texts for g in trigrams(text)), defaultdict(dict), {}
+        counts = Counter(gram for text in texts for gram in trigrams(text))
+        self.followers, self.discounts = defaultdict(dict), {}
         for length in (3, 2, 1):
             rare = Counter(counts.values())
             base = rare[1] / (rare[1] + 2 * rare[2])
-            self.discounts[length] = [0] + [k - (k + 1) * base * rare[k + 1] / rare[k] for k in (1, 2, 3)]
+            estimates = [k - (k + 1) * base * rare[k + 1] / rare[k] for k in (1, 2, 3)]
+            self.discounts[length] = [0, *estimates] if min(estimates) > 0 else [0, 0.5, 1, 1.5]
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
             counts = Counter(gram[1:] for gram in counts)
@@ -66,9 +68,11 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_have_their_verdicts(spark
     def foreign(seed):
         return jumble(80, seed).replace(" ", "z ")
 
-    trusted = [(seed, prose(80, seed), "en") for seed in range(60)] + [(seed, foreign(seed), None) for seed in range(60, 120)]
+    trusted = [(seed, prose(80, seed), "en") for seed in range(60)]
+    trusted += [(seed, foreign(seed), None) for seed in range(60, 120)]
     staying = [trusted[0], (200, prose(200_000, 1), "en"), (None, prose(80, 2), "en"), (201, "no labels here", "xx")]
-    going = [(300, jumble(80, 1), "en"), (301, foreign(500), "en"), (302, None, "en"), (303, " ", "xx"), (0, "a b c", "en")]
+    going = [(300, jumble(80, 1), "en"), (301, foreign(500), "en"), (302, None, "en")]
+    going += [(303, " ", "xx"), (0, "a b c", "en")]
     rows = with_clashes(table(spark, DOCUMENTS, trusted + staying + going), "keep", "text_hash", "perplexity")
     labels = table(spark, LABELS, [*((id_, 1) for id_ in range(1, 120)), (300, 1), (300, 0), (None, 1), (5, None)])
     kept = drop_low_quality(rows, labels, QualitySettings(trusted_quantile=1.0))
