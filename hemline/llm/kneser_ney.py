@@ -50,8 +50,8 @@ class KneserNeyModel:
 def train_kneser_ney(texts: DataFrame, order: int = 3) -> KneserNeyModel:
     """Fit a model to all of ``texts`` (``text``). Words lie between ASCII white space, A to Z lower-cased.
 
-    All counts stay on the cluster. Unknown words share the mass of one further word, and without any
-    text every probability is 1.
+    All counts stay on the cluster, and the joins on frequent contexts and suffixes are split. Unknown
+    words share the mass of one further word, and without any text every probability is 1.
     """
     marked = F.concat(F.array_repeat(F.lit(START), order - 1), words("text"), F.array(F.lit(END)))
     gram = [f"word{place}" for place in range(order)]
@@ -63,26 +63,28 @@ def train_kneser_ney(texts: DataFrame, order: int = 3) -> KneserNeyModel:
     for first in range(order):
         tally = F.array(F.count("*"), *(F.count_if(F.col("count") == count) for count in range(1, 5)))
         counts, (distinct, *rare) = materialize_measured(counts.groupBy(gram[first:]).count(), tally, as_table=True)
-        levels.insert(0, (gram[first:], counts.withColumn("discount", _discount(rare))))
+        hashes = {"key": _hash(gram[first:]), "context": _hash(gram[first:-1]), "suffix": _hash(gram[first + 1 :])}
+        levels.insert(0, counts.withColumns(hashes | {"discount": _discount(rare)}))
 
     uniform, lower, terms = 1 / (distinct + 1), None, []
-    for gram, counts in levels:
-        mass = [F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")]
-        contexts = counts.groupBy(gram[:-1]).agg(*mass)
-        if lower is None:
-            total, backoff = contexts.first() if distinct else (1, 1.0)
+    mass = F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")
+    for length, counts in enumerate(levels, 1):
+        if length == 1:
+            total, backoff = counts.agg(*mass).first() if distinct else (1, 1.0)
             unseen = math.log10(backoff * uniform)
             rows = counts.withColumns({"total": F.lit(total), "backoff": F.lit(backoff), "lower": F.lit(uniform)})
         else:
-            contexts = materialize(contexts, as_table=True)
-            rows = salted_join(salted_join(counts, contexts, gram[:-1]), lower, gram[1:])
-            terms.append(_terms(contexts, gram[:-1], "log10(backoff)", "total"))
-        rows = rows.selectExpr(*gram, "count", "(count - discount) / total AS own", "backoff * lower AS inherited")
-        rows = materialize(rows, as_table=True) if len(gram) < order else rows
-        lower = rows.selectExpr(*gram, "own + inherited AS lower")
-        terms.append(_terms(rows, gram, "log10(1 + own / inherited)", "count"))
-    by_key = reduce(DataFrame.union, terms).groupBy("key")
-    return KneserNeyModel(order, unseen, by_key.agg(F.sum("weight").alias("weight"), F.max("use").alias("use")))
+            contexts = counts.groupBy("context").agg(*mass)
+            rows = salted_join(counts, contexts, ["context"]).join(lower, "suffix")
+            terms.append(contexts.select(F.col("context").alias("key"), *_term("backoff", "total", length - 1)))
+        rows = rows.selectExpr("key", "count", "(count - discount) / total AS own", "backoff * lower AS inherited")
+        rows = materialize(rows, as_table=True) if length < order else rows
+        lower = rows.selectExpr("key AS suffix", "own + inherited AS lower")
+        terms.append(rows.select("key", *_term("1 + own / inherited", "count", length)))
+
+    # Only the shorter n-grams are also contexts, and so have two terms.
+    shorter = reduce(DataFrame.union, terms[:-1], terms[-1].limit(0)).groupBy("key")
+    return KneserNeyModel(order, unseen, terms[-1].union(shorter.agg(F.sum("weight"), F.max("use"))))
 
 
 def _discount(rare: list[int]) -> Column:
@@ -95,10 +97,13 @@ def _discount(rare: list[int]) -> Column:
     return F.element_at(F.array(*map(F.lit, discounts)), F.least("count", F.lit(3)).cast("int"))
 
 
-def _terms(rows: DataFrame, gram: list[str], weight: str, count: str) -> DataFrame:
-    """Of n-grams that are equally common in training, the shorter ones recur more often in other texts."""
-    key = F.xxhash64(*map(F.xxhash64, gram))
-    return rows.select(key.alias("key"), F.expr(weight).alias("weight"), (F.col(count) / 2 ** len(gram)).alias("use"))
+def _hash(gram: list[str]) -> Column:
+    return F.xxhash64(*map(F.xxhash64, gram)) if gram else F.lit(0)
+
+
+def _term(factor: str, count: str, length: int) -> tuple[Column, Column]:
+    """``weight`` and ``use``. Of n-grams that are equally common in training, shorter ones recur more elsewhere."""
+    return F.log10(F.expr(factor)).alias("weight"), (F.col(count) / 2**length).alias("use")
 
 
 def _ngram_keys(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
