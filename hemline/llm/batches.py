@@ -5,6 +5,7 @@ Hashes equal those of Spark's ``xxhash64``, so tables built in SQL can be probed
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +53,11 @@ class Words:
     codes: np.ndarray
     counts: np.ndarray
 
+    def distinct_hashes(self) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh64_intdigest, self.distinct, repeat(SEED)), np.uint64, len(self.distinct))
+
     def hashes(self) -> np.ndarray:
-        digest = xxhash.xxh64_intdigest
-        return np.array([digest(word, SEED) for word in self.distinct], np.uint64)[self.codes]
+        return self.distinct_hashes()[self.codes]
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -5,7 +5,9 @@ broadcast and summed during the scan. The rest of the table stays sharded. A bou
 the keys that may be in it, and only those are shuffled and joined. Texts themselves never move.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hemline.llm.batches import Words, offsets, slices, split_words
 from hemline.operators.joins import salted_join
-from hemline.runtime import materialize, materialize_measured
+from hemline.runtime import materialize
 
 HEAD_KEYS = 2**20
 
@@ -34,14 +36,9 @@ def sum_weights(
     ``table`` has one row per ``key``, with its ``weight`` and a positive ``use`` that says how often to
     expect it. At most ``head_keys`` rows are broadcast; the result doesn't depend on that number.
     """
-    # Ties in use are spread over 64 levels, so that a few thousand levels in all can be cut near any size.
-    level = F.floor(F.log2("use") * 2) * 64 + F.shiftrightunsigned("key", 58)
-    table, size = materialize_measured(table.select("key", "weight", level.alias("level")), F.count("*"), as_table=True)
-    lowest, head_size = _head_level(table, head_keys)
-    head = table.where(F.col("level") >= lowest).select("key", "weight").toArrow()
-    shards = table.where(F.col("level") < lowest).drop("level")
+    head, shards, size = split_head(table, head_keys)
     lookup = documents.sparkSession.sparkContext.broadcast(
-        (pd.Index(head["key"].to_numpy()), head["weight"].to_numpy(), _bloom_filter(shards, size - head_size))
+        (pd.Index(head["key"].to_numpy()), head["weight"].to_numpy(), _bloom_filter(shards, size))
     )
 
     @F.arrow_udf("n_words long, n_found long, total double, deferred array<long>")
@@ -59,14 +56,16 @@ def sum_weights(
     )
 
 
-def _head_level(table: DataFrame, head_keys: int) -> tuple[float, int]:
-    """The lowest level from which on the table has at most ``head_keys`` rows, and their number."""
-    lowest, size = float("inf"), 0
-    for level, count in sorted(table.groupBy("level").count().collect(), reverse=True):
-        if size + count > head_keys:
-            break
-        lowest, size = level, size + count
-    return lowest, size
+def split_head(table: DataFrame, most: int) -> tuple[pa.Table, DataFrame, int]:
+    """At ``most`` that many rows with the highest ``use``, then the other rows and their number, without a sort."""
+    # The key, a hash, spreads ties over 64 levels. A few thousand levels in all can be cut near any size.
+    level = F.floor(F.log2("use") * 2) * 64 + F.shiftrightunsigned("key", 58)
+    table = materialize(table.withColumn("use", level), as_table=True)
+    levels = sorted(table.groupBy("use").count().collect(), reverse=True)
+    fitting = bisect_right(list(accumulate(count for _, count in levels)), most)
+    in_head = F.col("use") >= levels[fitting - 1].use if fitting else F.lit(False)
+    rest = table.where(~in_head).drop("use")
+    return table.where(in_head).drop("use").toArrow(), rest, sum(count for _, count in levels[fitting:])
 
 
 def _bloom_filter(table: DataFrame, size: int) -> np.ndarray:
