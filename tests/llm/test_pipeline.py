@@ -10,9 +10,9 @@ from tests.llm.samples import DOCUMENTS, documents, jumble, prose, table, with_c
 
 def test_each_stage_removes_what_it_should_and_clean_documents_stay(spark, tmp_path):
     clean = {id_: prose(400, id_) for id_ in range(80)}
-    question = "which loom wove the first cloth"
-    planted = {100: jumble(400, 1), 101: clean[3], 102: prose(405, 4), 103: f"{prose(9000, 200)} {question}", 104: None}
-    planted[105] = f"{prose(9000, 201)} password=swordfish"
+    planted = {100: jumble(400, 1), 101: clean[3], 102: prose(405, 4), 103: prose(2000, 200), 104: None}
+    planted[105] = f"{prose(2000, 201)} password=swordfish"
+    question = ", ".join(planted[103].upper().split()[700:710])
     tables = {
         "documents": (DOCUMENTS, [(id_, text, "en", "web", 0) for id_, text in (clean | planted).items()]),
         "labels": ("doc_id bigint, quality int", [(id_, 1) for id_ in clean]),
@@ -23,7 +23,7 @@ def test_each_stage_removes_what_it_should_and_clean_documents_stay(spark, tmp_p
 
     mixed = {row.doc_id: row for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert mixed.keys() & planted.keys() == {105}
-    assert mixed[105].text == f"{prose(9000, 201)} [REDACTED]" and mixed[105].n_chars == len(mixed[105].text)
+    assert mixed[105].text == f"{prose(2000, 201)} [REDACTED]" and mixed[105].n_chars == len(mixed[105].text)
     assert sum(id_ in mixed and mixed[id_].text == text for id_, text in clean.items()) >= 79
 
 
