@@ -20,7 +20,8 @@ class QualitySettings:
 
     A language's cutoff is the larger of two quantiles of perplexity: ``corpus_quantile`` of all its
     documents, and ``trusted_quantile`` of all its trusted ones that the model hasn't seen. The second
-    spares a clean corpus, and the first a language with few labels.
+    spares a clean corpus, and the first a language with few labels. One rare word shouldn't condemn a
+    short text, so each is judged as if it had ``prior_words`` more words of its language's median perplexity.
     """
 
     order: int = 3
@@ -28,6 +29,7 @@ class QualitySettings:
     sample_bytes: int = 6 * 2**20
     corpus_quantile: float = 0.8
     trusted_quantile: float = 0.995
+    prior_words: int = 5
 
 
 def judge_quality(documents: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -72,11 +74,13 @@ def _judged(documents: DataFrame, labels: DataFrame, settings: QualitySettings)
     of_corpus = F.percentile("level", settings.corpus_quantile)
     of_trusted = F.percentile(F.when(F.col("trusted") & ~learnt, F.col("level")), settings.trusted_quantile)
     cut = F.when(of_trusted.isNotNull(), F.greatest(of_corpus, of_trusted))
-    cuts = trusted.join(scored.where("n_words > 0"), "left").groupBy("lang").agg(cut.alias("cut"))
+    languages = trusted.join(scored.where("n_words > 0"), "left").groupBy("lang")
+    cuts = languages.agg(cut.alias("cut"), F.median("level").alias("usual"))
+    within = f"(level - cut) * (n_words + 1) <= (cut - usual) * {settings.prior_words}"
     return Lookup(cuts, ["lang"]).join(scored, "left").selectExpr(
         *("doc_id", "lang", "text_hash", "n_words", "perplexity"),
         "pow(10, cut) AS cutoff",
-        "n_words > 0 AND coalesce(level <= cut, true) AS keep",
+        f"n_words > 0 AND coalesce({within}, true) AS keep",
     )
 
 

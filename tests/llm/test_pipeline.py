@@ -12,7 +12,7 @@ def test_each_stage_removes_what_it_should_and_clean_documents_stay(spark, tmp_p
     clean = {id_: prose(400, id_) for id_ in range(80)}
     planted = {100: jumble(400, 1), 101: clean[3], 102: prose(405, 4), 103: prose(2000, 200), 104: None}
     planted[105] = f"{prose(2000, 201)} password=swordfish"
-    question = ", ".join(planted[103].upper().split()[700:710])
+    question = ", ".join(planted[103].title().split()[700:710])
     tables = {
         "documents": (DOCUMENTS, [(id_, text, "en", "web", 0) for id_, text in (clean | planted).items()]),
         "labels": ("doc_id bigint, quality int", [(id_, 1) for id_ in clean]),
