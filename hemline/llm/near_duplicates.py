@@ -4,12 +4,14 @@
    go on as one, under their smallest id.
 2. Each text that shares a bucket is compared with one hub: the best connected text in any of its buckets.
    That settles most of a group of near copies in linear time, however large it is.
-3. In buckets that still hold several groups, those outside the largest group are compared with all
-   members, in bounded tiles. So no pair that shares a bucket is lost, and none is emitted as a row.
+3. In buckets that still hold several groups, those outside the largest are compared with one block of
+   members, and those still outside then with all, in bounded tiles. So no link within a bucket is lost,
+   and no pair is emitted as a row.
 4. Large-star and small-star steps turn the confirmed links into components.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +54,12 @@ def group_near_duplicates(
     texts = hubs.join(documents.select(F.col("doc_id").cast("long").alias("node"), "text"), "left_semi")
     sets = materialize(_full_sets(texts, hasher), as_table=True)
 
-    to_hubs = materialize(_confirmed_links(_hub_groups(hubs.table), sets, hasher, block_shingles))
-    others = _confirmed_links(_unsettled_groups(members, to_hubs), sets, hasher, block_shingles)
-    components = Lookup(star_components(to_hubs.union(others)), ["node"])
+    connect = partial(_connect, sets=sets, hasher=hasher, block_shingles=block_shingles)
+    to_hubs, _ = connect(_hub_groups(hubs.table))
+    links, unfinished = connect(_unsettled_groups(members, to_hubs), first_block_only=True)
+    if not unfinished.isEmpty():
+        links = links.union(connect(_after(unfinished, links))[0])
+    components = Lookup(star_components(to_hubs.union(links)), ["node"])
 
     component = F.coalesce("component", "node")
     return components.join(nodes, "left").select(
@@ -116,58 +121,70 @@ def _hubs(members: DataFrame) -> DataFrame:
 
 def _hub_groups(hubs: DataFrame) -> DataFrame:
     """Groups in which a hub probes the nodes that chose it."""
-    followers = hubs.where("node <> hub").selectExpr("hub AS group", "node", "node AS label", "weight")
-    leaders = followers.select("group").distinct().selectExpr("group", "group AS node", "group AS label", "1L AS weight")
-    return followers.selectExpr("*", "false AS probes").union(leaders.selectExpr("*", "true"))
+    followers = hubs.where("node <> hub").selectExpr("hub AS group", "node", "weight")
+    leaders = followers.select("group").distinct().selectExpr("group", "group AS node", "1L AS weight")
+    return followers.union(leaders).selectExpr("*", "node AS label", "node = group AS probes")
 
 
 def _unsettled_groups(members: DataFrame, to_hubs: DataFrame) -> DataFrame:
-    """The buckets whose nodes aren't all linked to one hub. All but the commonest ``label`` there probe."""
-    labels = to_hubs.select(F.col("target").alias("node"), F.col("probe").alias("label"))
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    parts = labelled.groupBy("bucket", "label").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node", "weight")).alias("nodes")
-    )
-    mixed = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("commonest"),
-        F.bit_xor("nodes").alias("nodes"),
-        F.count("*").alias("labels"),
+    """The buckets whose nodes aren't all linked to one hub. All but the commonest ``label`` there probe.
+
+    The bands bring much the same nodes together, so buckets with the same commonest label are one group.
+    """
+    labelled = members.join(to_hubs, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    parts = labelled.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
+    commonest = F.max(F.struct("weight", "label"))["label"].alias("group")
+    mixed = parts.groupBy("bucket").agg(commonest, F.count("*").alias("labels")).where("labels > 1")
+    unsettled = Lookup(mixed.drop("labels"), ["bucket"]).join(labelled)
+    return unsettled.selectExpr("group", "node", "label", "weight", "label <> group AS probes").distinct()
+
+
+def _after(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups once the nodes that ``links`` have connected to a group's own label no longer probe."""
+    reached = links.distinct().selectExpr("node", "label AS group", "true AS settled")
+    return groups.join(reached, ["group", "node"], "left").selectExpr(
+        "group", "node", "IF(settled, group, label) AS label", "weight", "probes AND settled IS NULL AS probes"
     )
-    # Several bands often bring the same nodes together, and one such bucket stands for all.
-    distinct = mixed.where("labels > 1").groupBy("nodes", "commonest").agg(F.min("bucket").alias("bucket"))
-    unsettled = Lookup(distinct.drop("nodes"), ["bucket"]).join(labelled)
-    return unsettled.selectExpr("bucket AS group", "node", "label", "weight", "label <> commonest AS probes")
 
 
-def _confirmed_links(groups: DataFrame, sets: DataFrame, hasher: MinHasher, block_shingles: int) -> DataFrame:
-    """Links (``probe``, ``target``) that connect each probe with all that are alike to it in its group."""
+def _connect(
+    groups: DataFrame, sets: DataFrame, hasher: MinHasher, block_shingles: int, first_block_only: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Compare each ``group``'s ``probes`` with its members. Nodes with one ``label``, itself a node, are connected.
+
+    Returns the new connections, as ``node`` and ``label``, and the groups with more than one block of members.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_probe", "descending"), ("node", "ascending")])
+        tile = tile.sort_by([("is_probe", "descending")])
         nodes, labels, is_probe = (tile[name].to_numpy() for name in ("node", "label", "is_probe"))
-        probes, ends = np.count_nonzero(is_probe), np.empty((0, 2), int)
+        probes, merged = np.count_nonzero(is_probe), labels
         if 0 < probes < len(tile):
             shingles = [np.frombuffer(cell, np.uint64) for cell in tile["shingles"].to_pylist()]
             signatures = np.stack([np.frombuffer(cell, np.uint32) for cell in tile["signature"].to_pylist()])
             apart = np.not_equal.outer(labels[:probes], labels[probes:])
-            ends = _spanning_links(hasher.alike(shingles, signatures, probes, apart), labels)
-        return pa.table({"probe": nodes[ends[:, 0]], "target": nodes[ends[:, 1]]})
+            merged = _merged_labels(hasher.alike(shingles, signatures, probes, apart), labels, tile["group"][0].as_py())
+        return pa.table({"node": nodes, "label": merged}).filter(merged != labels)
 
     groups = materialize(groups)
     sizes = groups.groupBy("group").agg(
         block_count(F.sum(F.when(F.col("probes"), F.col("weight"))), block_shingles).alias("probe_blocks"),
         block_count(F.sum("weight"), block_shingles).alias("target_blocks"),
     )
-    loaded = Lookup(sizes, ["group"]).join(groups.drop("weight")).join(sets, "node")
-    return tiles(loaded.where("probes"), loaded, "group", "node").applyInArrow(compare, "probe long, target long")
-
-
-def _spanning_links(alike: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Row numbers of just enough alike pairs to connect what all of them connect: fewer than the tile's rows."""
-    probes, labels, links = len(alike), labels.copy(), []
+    sized = Lookup(sizes.where("probe_blocks > 0"), ["group"]).join(groups)
+    wanted = sized.withColumn("is_target", F.lit(True))
+    if first_block_only:
+        in_first = F.pmod(F.xxhash64("node"), F.col("target_blocks")) == 0
+        wanted = sized.withColumns({"is_target": in_first, "target_blocks": F.lit(1)})
+    loaded = wanted.where("probes OR is_target").join(sets, "node")
+    grouped = tiles(loaded.where("probes"), loaded.where("is_target"), "group", "node")
+    return materialize(grouped.applyInArrow(compare, "node long, label long")), sized.where("target_blocks > 1")
+
+
+def _merged_labels(alike: np.ndarray, labels: np.ndarray, preferred: int) -> np.ndarray:
+    """Labels under which each probe and the rows alike to it are one: ``preferred``, if that is among them."""
+    probes, labels = len(alike), labels.copy()
     for probe in np.flatnonzero(alike.any(axis=1)):
-        targets = probes + np.flatnonzero(alike[probe] & (labels[probes:] != labels[probe]))
-        reached, first = np.unique(labels[targets], return_index=True)
-        links += [(probe, target) for target in targets[first]]
-        labels[np.isin(labels, reached)] = labels[probe]
-    return np.array(links, int).reshape(-1, 2)
+        meeting = np.append(labels[probes:][alike[probe]], labels[probe])
+        labels[np.isin(labels, meeting)] = preferred if preferred in meeting else meeting.min()
+    return labels
