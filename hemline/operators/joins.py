@@ -44,11 +44,14 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """Shuffle join of ``rows`` to a ``table`` with one row per key, null matching null.
 
     A key with more rows than a task's fair share is cut into a few pieces for each task that it would
-    fill. The table gains one copied row per piece, and none if no key is that frequent.
+    fill. The table gains one copied row per piece, and none if no key is that frequent. Rows are dealt
+    to the pieces by their partition, and more finely if the column ``spread_by`` tells them apart.
     """
     key_hash = F.xxhash64(*keys)
     spread = _tasks_filled(rows.select(key_hash.alias("key")))
@@ -57,7 +60,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     by_hash = F.expr(f"map({', '.join(f'{key}L, {tasks}' for key, tasks in spread.items())})")
     salts = F.when(key_hash.isin(*spread), by_hash[key_hash] * _PIECES_PER_TASK).otherwise(1)
     # The partition number spreads even identical rows, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    piece = F.spark_partition_id() + (F.pmod(F.hash(spread_by), salts) if spread_by else 0)
+    salted = rows.withColumn("_salt", piece % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on_keys(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
