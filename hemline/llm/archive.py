@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hemline.llm.warc import header_field
 from hemline.operators.joins import Lookup, salted_join
+from hemline.runtime import staged
+from hemline.sources.files import Files
 
 
 @dataclass(frozen=True)
@@ -21,20 +23,23 @@ class ContentArchive:
     folder: str
 
     def store(self, records: DataFrame) -> None:
-        """Fill a new archive. ``records`` is evaluated more than once, and must give the same rows each time.
+        """Add ``records``, and those of their payloads that the archive doesn't have yet.
 
-        Only payloads that occur more than once are shuffled to pick one copy, after each task has
-        dropped its own repeats. A null payload is empty. Repeated records stay, other columns don't, and
-        no records make an empty archive.
+        ``records`` is evaluated more than once, and must give the same rows each time. Payloads are
+        committed before heads, so a store that stopped can be repeated. A null payload is empty. Repeated
+        records stay, other columns don't, and no records make an empty archive.
         """
         addressed = records.select("head", F.coalesce("payload", F.lit(b"")).alias("payload"))
         addressed = addressed.withColumn("address", F.sha2("payload", 256))
-        addressed.drop("payload").write.parquet(f"{self.folder}/heads", compression="zstd")
-
-        shared = Lookup(self.heads().groupBy("address").count().where("count > 1"), ["address"])
-        counted = shared.join(addressed.select("address", "payload"), "left")
-        once = counted.where("count IS NULL").union(counted.where("count IS NOT NULL").distinct())
-        once.drop("count").write.parquet(f"{self.folder}/payloads", compression="zstd")
+        Files(self.spark).make_folder(f"{self.folder}/payloads")
+        with staged(addressed.drop("payload")) as heads:
+            stored = self.payloads().selectExpr("address", "true AS stored")
+            uses = heads.groupBy("address").count().join(stored, "address", "left")
+            known = Lookup(uses.where("count > 1 OR stored"), ["address"]).join(addressed.drop("head"), "left")
+            # Only repeated payloads are shuffled to pick one copy, after each task has dropped its own repeats.
+            new = known.where("count IS NULL").union(known.where("count > 1 AND stored IS NULL").distinct())
+            new.select("address", "payload").write.parquet(f"{self.folder}/payloads", "append", compression="zstd")
+            heads.write.parquet(f"{self.folder}/heads", "append", compression="zstd")
 
     def heads(self) -> DataFrame:
         return self.spark.read.schema("head binary, address string").parquet(f"{self.folder}/heads")
@@ -62,7 +67,8 @@ class ContentArchive:
 
     def _with_payloads(self, heads: DataFrame) -> DataFrame:
         intact = F.when(F.sha2("payload", 256) == F.col("address"), F.col("payload"))
-        joined = salted_join(heads, self.payloads().withColumn("payload", intact), ["address"], "left")
+        verified = self.payloads().withColumn("payload", intact)
+        joined = salted_join(heads, verified, ["address"], "left", spread_by="head")
         return joined.select("head", F.coalesce("payload", _damage()).alias("payload"))
 
 

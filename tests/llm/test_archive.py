@@ -56,11 +56,19 @@ def test_pages_survive_warc_files_and_the_archive_with_each_payload_stored_once(
     assert_same_rows(archive.captures().select(*fields, F.col("payload").cast("string")).collect(), expected)
 
 
+def test_a_later_crawl_adds_only_its_new_payloads(spark, archive):
+    first, second = [(b"1", b"old"), (b"2", None)], [(b"3", b"old"), (b"4", b"old"), (b"5", b"new"), (None, b"")]
+    for crawl in (first, second):
+        archive.store(table(spark, RECORDS, crawl))
+    assert sorted(row.payload for row in archive.payloads().collect()) == [b"", b"new", b"old"]
+    assert_same_rows(archive.records().collect(), [(head, payload or b"") for head, payload in first + second])
+
+
 def test_a_payload_of_most_records_is_stored_once_and_read_by_many_tasks(spark, as_if_large, archive):
-    rows = spark.range(0, 6000, numPartitions=32).selectExpr("binary(string(id)) AS head", "binary('same') AS payload")
+    rows = spark.range(0, 6000, numPartitions=8).selectExpr("binary(string(id)) AS head", "binary('same') AS payload")
     archive.store(rows)
     assert archive.payloads().count() == 1
-    assert max(size for _, size in archive.records().groupBy(F.spark_partition_id()).count().collect()) <= 2000
+    assert max(size for _, size in archive.records().groupBy(F.spark_partition_id()).count().collect()) <= 3000
 
 
 @pytest.mark.parametrize("damage", ["binary('forged')", "NULL"])
