@@ -11,14 +11,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+SLICE_BYTES = 2 * BATCH_BYTES
 
 # Spark's seed for xxhash64, and the five primes of the XXH64 specification.
 SEED = 42
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it names one. No result but a trained network depends on it.
+
+    Whole texts fill Spark's 64 MB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts that bound a task's working memory. A longer text comes alone."""
     ends = offsets(pc.binary_length(texts).fill_null(0).to_numpy())

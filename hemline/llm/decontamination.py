@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hemline.llm.batches import as_bytes, slices
+from hemline.llm.batches import as_bytes, slices, use_small_batches
 from hemline.llm.columns import pack_others, unpack_others
 from hemline.llm.spans import replace_spans
 from hemline.llm.text import ngrams, words
@@ -52,6 +52,7 @@ def find_contamination(
     Every row, repeated or not, is judged alone. Null and empty texts have no words, in either table.
     An item with a null id hits words but isn't listed. Columns with the added names are replaced.
     """
+    use_small_batches(documents.sparkSession)
     windows = _windows(benchmark, fields, window_words)
     windows, size = materialize_measured(windows, F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id"))))
     parts = max(1, math.ceil((size or 0) / automaton_bytes))
@@ -84,9 +85,14 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, marker: str = "[REMOVED]", **options) -> DataFrame:
     """All rows, with ``marker`` in place of each benchmark passage and nothing else changed."""
+
+    @F.udf("string", useArrow=True)
+    def cut(text: str | None, starts: list[int], ends: list[int]) -> str | None:
+        return text and replace_spans(text, zip(starts, ends), marker)
+
     found = find_contamination(pack_others(documents), benchmark, **options)
-    cut = replace_spans(F.col("text"), F.col("spans"), marker)
-    return unpack_others(found.withColumn("text", cut), like=documents)
+    changed = cut(F.when(F.col("contaminated"), F.col("text")), "spans.start", "spans.end")
+    return unpack_others(found.withColumn("text", F.coalesce(changed, "text")), like=documents)
 
 
 def _windows(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:

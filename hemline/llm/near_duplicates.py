@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.llm.batches import slices
+from hemline.llm.batches import slices, use_small_batches
 from hemline.llm.minhash import MinHasher, fingerprint
 from hemline.llm.stars import star_components
 from hemline.llm.tiles import block_count, tiles
@@ -43,6 +43,7 @@ def group_near_duplicates(
     component is null and which is kept. Rows that repeat an id stay separate rows, and links through
     either of their texts count for the id. Other columns are ignored; no rows give no rows.
     """
+    use_small_batches(documents.sparkSession)
     sketches = materialize(_sketches(documents, hasher), as_table=True)
     linkable = sketches.where("fingerprint IS NOT NULL")
     copies = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))

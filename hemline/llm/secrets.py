@@ -10,12 +10,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hemline.llm.batches import as_bytes, slices
-from hemline.llm.columns import pack_others, unpack_others
+from hemline.llm.batches import as_bytes, slices, use_small_batches
 from hemline.llm.key_formats import decode_base64, is_signed_token, private_key_kind
 from hemline.llm.spans import replace_spans
 
@@ -52,27 +51,25 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     Every row, repeated or not, is scanned alone and in full, without a shuffle. A null text has no
     secrets, and an existing ``secrets`` column is replaced.
     """
-    return documents.withColumn("secrets", secret_spans(F.col("text")))
 
+    @F.arrow_udf(from_arrow_type(_SPANS))
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array([spans for _, spans in _scan_batch(texts)], _SPANS)
 
-def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
-    """All rows, with ``marker`` in place of each secret in ``text`` and nothing else changed."""
-    found = find_secrets(pack_others(documents))
-    redacted = replace_spans(F.col("text"), F.col("secrets"), marker)
-    return unpack_others(found.withColumn("text", redacted), like=documents)
+    use_small_batches(documents.sparkSession)
+    return documents.withColumn("secrets", scan("text"))
 
 
-def secret_spans(text: Column) -> Column:
-    """The spans that :func:`find_secrets` describes, as an expression."""
+def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
+    """All rows, with ``marker`` for each span of :func:`find_secrets` in ``text`` and nothing else changed."""
 
-    @F.arrow_udf(from_arrow_type(_SPANS))
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            suspects = pc.if_else(pc.match_substring_regex(texts, _WORTH_SCANNING), texts, None)
-            each = (raw.decode(errors="replace") for part in slices(suspects) for raw in as_bytes(part))
-            yield pa.array([scan_text(suspect) if suspect else [] for suspect in each], _SPANS)
+    @F.arrow_udf("string")
+    def changed(texts: pa.Array) -> pa.Array:
+        found = ((text, [span[1:] for span in spans]) for text, spans in _scan_batch(texts))
+        return pa.array([replace_spans(text, spans, marker) if spans else None for text, spans in found], pa.string())
 
-    return scan(text)
+    use_small_batches(documents.sparkSession)
+    return documents.withColumn("text", F.coalesce(changed("text"), "text"))
 
 
 def scan_text(text: str) -> list[Span]:
@@ -86,6 +83,13 @@ def scan_text(text: str) -> list[Span]:
     return sorted([*plain, *dict.fromkeys(_confirmed(text))], key=lambda span: span[1])
 
 
+def _scan_batch(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
+    """Each text with its secrets. One that can't have any isn't even decoded, and comes as empty."""
+    suspects = pc.if_else(pc.match_substring_regex(texts, _WORTH_SCANNING), texts, None)
+    for text in (raw.decode(errors="replace") for part in slices(suspects) for raw in as_bytes(part)):
+        yield text, scan_text(text) if text else []
+
+
 def _confirmed(text: str) -> Iterator[Span]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(match[0]):

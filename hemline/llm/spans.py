@@ -1,25 +1,13 @@
 """Rewriting the spans that a scan has found in a text."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 
-def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """``text`` with ``replacement`` in place of each span; overlapping spans are replaced as one.
-
-    ``spans`` is an array of structs sorted by ``start``, with ``start`` and exclusive ``end`` in code
-    points. A text without spans, null included, stays as it is and is never sent to Python.
-    """
-
-    @F.udf("string", useArrow=True)
-    def rewritten(original: str | None, starts: list[int], ends: list[int]) -> str | None:
-        if original is None:
-            return None
-        pieces, done = [], 0
-        for start, end in zip(starts, ends):
-            if start >= done:
-                pieces += [original[done:start], replacement]
-            done = max(done, end)
-        return "".join([*pieces, original[done:]])
-
-    return F.coalesce(rewritten(F.when(F.size(spans) > 0, text), spans["start"], spans["end"]), text)
+def replace_spans(text: str, spans: Iterable[tuple[int, int]], replacement: str) -> str:
+    """``text`` with ``replacement`` for each span, given by rising start. Overlapping spans are replaced as one."""
+    pieces, done = [], 0
+    for start, end in spans:
+        if start >= done:
+            pieces += [text[done:start], replacement]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])

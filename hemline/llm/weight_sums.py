@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.llm.batches import Words, offsets, slices, split_words
+from hemline.llm.batches import Words, offsets, slices, split_words, use_small_batches
 from hemline.operators.joins import salted_join
 from hemline.runtime import materialize
 
@@ -36,6 +36,7 @@ def sum_weights(
     ``table`` has one row per ``key``, with its ``weight`` and a positive ``use`` that says how often to
     expect it. At most ``head_keys`` rows are broadcast; the result doesn't depend on that number.
     """
+    use_small_batches(documents.sparkSession)
     head, shards, size = split_head(table, head_keys)
     lookup = documents.sparkSession.sparkContext.broadcast(
         (pd.Index(head["key"].to_numpy()), head["weight"].to_numpy(), _bloom_filter(shards, size))

@@ -3,7 +3,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hemline.llm.batches import ngram_hashes, slices, split_words
+from hemline.llm.batches import BATCH_BYTES, BATCH_SETTING, ngram_hashes, slices, split_words, use_small_batches
 from hemline.llm.text import SPACED_WORD, word_count, words
 from tests.llm.samples import ODD_TEXTS, documents
 
@@ -27,3 +27,11 @@ def test_ngram_hashes_equal_those_of_spark(spark):
 def test_slices_keep_to_their_size_except_for_one_long_text():
     parts = slices(pa.array(["ab", None, "cd", "e", "long text", "f"]), max_bytes=4)
     assert [part.to_pylist() for part in parts] == [["ab", None, "cd"], ["e"], ["long text"], ["f"]]
+
+
+def test_batches_are_made_small_unless_the_session_names_a_size(spark):
+    fresh, configured = spark.newSession(), spark.newSession()
+    configured.conf.set(BATCH_SETTING, "1000")
+    for session in (fresh, configured):
+        use_small_batches(session)
+    assert (fresh.conf.get(BATCH_SETTING), configured.conf.get(BATCH_SETTING)) == (str(BATCH_BYTES), "1000")
