@@ -1,13 +1,14 @@
 """A small causal self-attention network in NumPy: what one task computes on one batch of windows.
 
 One head attends over token embeddings with a learnt bias per distance, and a residual connection and a
-tanh follow. With a single head, the query and key projections multiply into one matrix, and so do the
+hard tanh follow. With a single head, the query and key projections multiply into one matrix, as do the
 value and output projections. The softmax is factored: first a class of tokens, then the token in it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +18,7 @@ Weights = dict[str, np.ndarray]
 
 # Exponents stay within this bound, so no softmax needs a pass to find its maximum.
 _MAX_EXPONENT = 40.0
+_ROWS_IN_CACHE = 1536
 _FIRST_DECAY, _SECOND_DECAY = 0.9, 0.99
 
 
@@ -52,6 +54,19 @@ def cut_windows(tokens: np.ndarray, counts: np.ndarray, boundary: int, context:
     return Windows(rows[:, :-1], rows[:, overlap + 1 :], np.arange(stride) <= (counts[owners] - done)[:, None], owners)
 
 
+class _Activations(NamedTuple):
+    """A forward pass. ``attention`` isn't yet divided by its ``norms``; from those on, a row is one position."""
+
+    seen: np.ndarray
+    queries: np.ndarray
+    distances: np.ndarray
+    attention: np.ndarray
+    norms: np.ndarray
+    current: np.ndarray
+    attended: np.ndarray
+    hidden: np.ndarray
+
+
 @dataclass(frozen=True)
 class Network:
     """``weights`` for tokens numbered from the commonest down, and the ``bounds`` of their classes."""
@@ -79,74 +94,81 @@ class Network:
         weights["token_output"][:, -1] = np.log(counts / np.repeat(class_counts / np.diff(bounds), np.diff(bounds)))
         return Network({name: values.astype(np.float32) for name, values in weights.items()}, bounds)
 
-    def log_probabilities(self, windows: Windows, gradient: Weights | None = None) -> np.ndarray:
-        """The natural log probability of each scored target, and 0 elsewhere.
-
-        If ``gradient`` is given, that of the mean negative log probability is stored in it.
-        """
+    def log_probabilities(self, windows: Windows) -> np.ndarray:
+        """The natural log probability of each scored target, and 0 elsewhere."""
+        logs, _ = self._predict(self._attend(windows).hidden, windows, gradient=None)
+        return logs.reshape(windows.targets.shape)
+
+    def gradient(self, windows: Windows) -> Weights:
+        """The gradient of the scored targets' mean negative log probability."""
+        weights, gradient = self.weights, {name: np.zeros_like(values) for name, values in self.weights.items()}
+        seen, queries, distances, attention, norms, current, attended, hidden = self._attend(windows)
+        _, d_hidden = self._predict(hidden, windows, gradient)
+        d_hidden *= np.abs(hidden) < 1
+        gradient["value_output"] += attended.T @ d_hidden
+
+        d_weighted = (d_hidden @ weights["value_output"].T / norms).reshape(queries.shape)
+        d_scores = d_weighted @ seen.mT
+        d_scores -= _row_sums(d_weighted * attended.reshape(queries.shape)).reshape(len(windows), -1, 1)
+        d_scores *= attention
+        np.add.at(gradient["distance"], distances.clip(0), d_scores.sum(axis=0))
+        d_queries = (d_scores @ seen).reshape(current.shape)
+        gradient["query_key"] += current.T @ d_queries
+
+        d_seen = attention.mT @ d_weighted + d_scores.mT @ queries
+        d_seen[:, -len(distances) :] += (d_hidden + d_queries @ weights["query_key"].T).reshape(queries.shape)
+        inputs = windows.inputs.ravel().astype(np.intp)
+        for sums, column in zip(gradient["embedding"].T, d_seen.reshape(len(inputs), -1).T):
+            np.add.at(sums, inputs, column)
+        return gradient
+
+    def _attend(self, windows: Windows) -> _Activations:
         weights, (count, stride), context = self.weights, windows.targets.shape, windows.inputs.shape[1]
         distances = np.arange(context - stride, context)[:, None] - np.arange(context)
         seen = weights["embedding"].take(windows.inputs, axis=0)
         current = seen[:, -stride:].reshape(count * stride, -1)
         queries = (current @ weights["query_key"]).reshape(count, stride, -1)
-        keys = np.ascontiguousarray(seen.mT)
-        attention = _exp(queries @ keys)
+        attention = _exp(queries @ seen.mT)
+        # The causal mask: inputs at a negative distance lie in the future.
         attention *= np.where(distances >= 0, _exp(weights["distance"][distances]), 0)
         norms = _row_sums(attention)
         attended = (attention @ seen).reshape(current.shape) / norms
-        hidden = np.tanh(current + attended @ weights["value_output"])
+        hidden = (current + attended @ weights["value_output"]).clip(-1, 1)
         # A constant last unit carries the output biases, and passes no gradient back.
         hidden[:, -1] = 1
-
-        log_probabilities, d_hidden = self._predict(hidden, windows.targets.ravel(), windows.scored.ravel(), gradient)
-        if gradient is not None:
-            d_hidden *= 1 - hidden * hidden
-            d_weighted = d_hidden @ weights["value_output"].T / norms
-            d_norms = _row_sums(d_weighted * attended).reshape(count, stride, 1)
-            d_weighted = d_weighted.reshape(queries.shape)
-            d_scores = d_weighted @ keys
-            d_scores -= d_norms
-            d_scores *= attention
-            d_queries = (d_scores @ seen).reshape(current.shape)
-            d_seen = attention.mT @ d_weighted + d_scores.mT @ queries
-            d_seen[:, -stride:] += (d_hidden + d_queries @ weights["query_key"].T).reshape(queries.shape)
-            inputs, size = windows.inputs.ravel().astype(np.intp), len(weights["embedding"])
-            columns = d_seen.reshape(len(inputs), -1).T
-            gradient["embedding"] = np.stack([np.bincount(inputs, column, size) for column in columns], axis=1)
-            gradient["query_key"], gradient["value_output"] = current.T @ d_queries, attended.T @ d_hidden
-            gradient["distance"] = np.bincount(distances.clip(0).ravel(), d_scores.sum(axis=0).ravel(), context)
-        return log_probabilities.reshape(count, stride)
+        return _Activations(seen, queries, distances, attention, norms, current, attended, hidden)
 
     def _predict(
-        self, hidden: np.ndarray, targets: np.ndarray, scored: np.ndarray, gradient: Weights | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The factored softmax, on rows sorted by class so that each class is one matrix product."""
-        classes = np.repeat(np.arange(len(self.bounds) - 1, dtype=np.uint16), np.diff(self.bounds))
-        order = np.flatnonzero(scored)
-        order = order[np.argsort(classes[targets[order]], kind="stable")]
-        inputs, targets = hidden.take(order, axis=0), targets[order]
-        sums, d_inputs = np.zeros(len(order), hidden.dtype), np.zeros_like(inputs)
-        if gradient is not None:
-            gradient |= {name: np.zeros_like(self.weights[name]) for name in ("class_output", "token_output")}
-        for name, outputs, rows, chosen in self._softmaxes(classes[targets], targets):
-            table, picks = self.weights[name][outputs], (chosen, np.arange(len(chosen)))
+        self, hidden: np.ndarray, windows: Windows, gradient: Weights | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Log probabilities from the factored softmax, on rows sorted so that a class is one matrix product.
+
+        With a ``gradient`` to add the output tables' to, that of ``hidden`` is returned as well.
+        """
+        targets, scored = windows.targets.ravel(), windows.scored.ravel()
+        classes = np.repeat(np.arange(len(self.bounds) - 1, dtype=np.uint16), np.diff(self.bounds)).take(targets)
+        order = np.argsort(classes, kind="stable")
+        restore = np.empty_like(order)
+        restore[order] = places = np.arange(len(order))
+        inputs, shares = hidden.take(order, axis=0), scored[order] / hidden.dtype.type(scored.sum())
+        sums, d_inputs = np.zeros(len(order), hidden.dtype), None if gradient is None else np.zeros_like(inputs)
+        for name, outputs, rows, chosen in self._softmaxes(classes[order].astype(np.intp), targets[order]):
+            table, picks = self.weights[name][outputs], chosen * len(chosen) + places[: len(chosen)]
             odds = _exp(table @ inputs[rows].T)
-            totals = odds.sum(axis=0)
-            sums[rows] += np.log(odds[picks] / totals)
+            totals, right = odds.sum(axis=0), odds.take(picks)
+            sums[rows] += np.log(right / totals)
             if gradient is not None:
-                odds[picks] -= totals
-                odds *= 1 / (totals * len(order))
-                gradient[name][outputs] = odds @ inputs[rows]
+                odds.put(picks, right - totals)
+                odds *= shares[rows] / totals
+                gradient[name][outputs] += odds @ inputs[rows]
                 d_inputs[rows] += odds.T @ table
-        log_probabilities, d_hidden = np.zeros(len(hidden), hidden.dtype), np.zeros_like(hidden)
-        log_probabilities[order] = sums
-        if gradient is not None:
-            d_hidden[order] = d_inputs
-        return log_probabilities, d_hidden
+        return sums[restore] * scored, None if gradient is None else d_inputs.take(restore, axis=0)
 
     def _softmaxes(self, classes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
         """For each softmax: its table, its part of that table, the rows that use it and their right choices."""
-        yield "class_output", slice(None), slice(None), classes
+        for start in range(0, len(classes), _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            yield "class_output", slice(None), rows, classes[rows]
         starts = np.searchsorted(classes, np.arange(len(self.bounds))).tolist()
         for (first, end), (start, stop) in zip(pairwise(self.bounds.tolist()), pairwise(starts)):
             if stop > start and end - first > 1:
@@ -162,12 +184,11 @@ class Adam:
         self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in network.weights.items()}
 
     def step(self, windows: Windows, rate: float) -> None:
-        gradient = {}
-        self.network.log_probabilities(windows, gradient)
+        gradient = self.network.gradient(windows)
         self.steps += 1
         rate *= (1 - _SECOND_DECAY**self.steps) ** 0.5 / (1 - _FIRST_DECAY**self.steps)
         for name, values in self.network.weights.items():
-            slope, (first, second) = gradient[name].astype(values.dtype), self._moments[name]
+            slope, (first, second) = gradient[name], self._moments[name]
             # The small terms keep the moments of long unseen tokens clear of slow subnormal numbers.
             first += (1 - _FIRST_DECAY) * (slope - first + 1e-20)
             second += (1 - _SECOND_DECAY) * (slope * slope - second + 1e-14)

@@ -2,9 +2,11 @@
 
 Training is local SGD with model averaging. It reads every training text once, in a few phases of growing
 size. In a phase each task improves its own copy of the network on its texts, and Spark averages the
-copies. Only the network is broadcast or collected, and the tokenizer's vocabulary bounds its size.
+copies. All that is collected or broadcast is the network, whose size the tokenizer's vocabulary bounds,
+and a bounded list of common words.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -17,23 +19,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.llm.attention import Adam, Network, Windows, cut_windows
-from hemline.llm.batches import Words, slices, split_words
+from hemline.llm.batches import Words, as_bytes, slices, split_words, use_small_batches
 from hemline.llm.subwords import SubwordEncoder, read_ranks
-from hemline.llm.weight_sums import sum_weights
+from hemline.llm.weight_sums import split_head, sum_weights
 from hemline.runtime import materialize
 
-_SCORED_WINDOWS = 512
+_SCORED_WINDOWS = 2048
 _AVERAGED_VALUES = 1024
-_PENDING_WORDS = 2**21
+_PENDING_WORDS = 2**20
+_FEWEST_STEPS = 96
+# At most this many of the commonest words are broadcast, with their counts and, if few, their subwords.
+_COMMON_WORDS, _FEW_SUBWORDS = 2**18, 16
 
 
 @dataclass(frozen=True)
 class AttentionSettings:
     """The network's shape and its training.
 
-    A window has ``context`` subwords, of which ``overlap`` repeat the previous window as context only.
-    ``phases`` are the shares of the training texts that have been read at each averaging. A task's steps
-    grow from a few windows to ``step_windows``, so that little text still gives many steps.
+    A window has ``context`` subwords. In scoring, ``overlap`` of them repeat the previous window as context.
+    ``phases`` are the shares of the training texts that have been read at each averaging. A step takes
+    ``step_windows``, or fewer where a task has so little text that it would take few steps.
     """
 
     width: int = 16
@@ -57,16 +62,16 @@ class AttentionModel:
     """
 
     settings: AttentionSettings
-    ranks: Broadcast
+    vocabulary: Broadcast
     tokens: np.ndarray
     network: Network
 
-    def windows(self, batches: Iterator[pa.Array]) -> Iterator[tuple[Windows, np.ndarray]]:
+    def windows(self, batches: Iterator[pa.Array], overlap: int) -> Iterator[tuple[Windows, np.ndarray]]:
         """For one bounded run of texts after another, their windows and each text's number of subwords."""
-        encoder, shape = SubwordEncoder(self.ranks.value), (self.settings.context, self.settings.overlap)
+        encoder = SubwordEncoder(*self.vocabulary.value)
         for texts in (part for batch in batches for part in slices(batch)):
             ids, counts = encoder.encode(split_words(texts))
-            yield cut_windows(self.tokens[ids], counts, self.tokens[-1], *shape), counts
+            yield cut_windows(self.tokens[ids], counts, self.tokens[-1], self.settings.context, overlap), counts
 
     def score(self, text: Column) -> Column:
         """A struct of ``n_subwords`` and ``score``, the log10 probability of the whole text and its end."""
@@ -75,7 +80,7 @@ class AttentionModel:
 
         @F.arrow_udf("n_subwords long, score double")
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for windows, counts in self.windows(batches):
+            for windows, counts in self.windows(batches, self.settings.overlap):
                 logs = np.zeros(len(counts))
                 for start in range(0, len(windows), _SCORED_WINDOWS):
                     batch = windows[start : start + _SCORED_WINDOWS]
@@ -114,7 +119,7 @@ def score_documents(
     )
     weights = counts.where(~is_end).selectExpr("xxhash64(word) AS key", "log10(count + 1) AS weight", "count AS use")
     scored = texts.withColumn("model", model.score(F.col("text")))
-    sums = sum_weights(scored, ["doc_id", "held_out", "model"], weights, _word_keys)
+    sums = sum_weights(scored, ["doc_id", "held_out", "model"], weights, _word_keys, _COMMON_WORDS)
     return sums.selectExpr(
         "doc_id",
         "held_out",
@@ -146,6 +151,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         if pending:
             yield from summed(pending)
 
+    use_small_batches(texts.sparkSession)
     partial = texts.select("text").mapInArrow(count, "word binary, count long")
     return partial.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("count").alias("count"))
 
@@ -157,15 +163,14 @@ def train_attention_model(
     vocabulary_path: str | None = None,
 ) -> AttentionModel:
     """One pass over all of ``texts`` (``doc_id``, ``text``), from a network that predicts their ``word_counts``."""
-    ranks = texts.sparkSession.sparkContext.broadcast(read_ranks(vocabulary_path))
-    counts = _subword_counts(word_counts, ranks)
-    counts[-1] += 1
+    ranks = read_ranks(vocabulary_path)
+    counts, lexicon = _spell_words(word_counts, ranks)
     seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     tokens = np.full(len(counts), len(seen), np.int32)
     tokens[seen] = np.arange(len(seen))
     token_counts = np.bincount(tokens, counts).clip(1)
     network = Network.from_counts(token_counts, settings.width, settings.context, settings.seed)
-    model = AttentionModel(settings, ranks, tokens, network)
+    model = AttentionModel(settings, texts.sparkSession.sparkContext.broadcast((ranks, lexicon)), tokens, network)
 
     place = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(2**20)) / 2**20
     for start, end in pairwise((0, *settings.phases)):
@@ -177,22 +182,21 @@ def _word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.counts
 
 
-def _subword_counts(word_counts: DataFrame, ranks: Broadcast) -> np.ndarray:
-    """How often each subword id occurs, and last the text boundary."""
-    boundary = max(ranks.value.values()) + 1
+def _spell_words(word_counts: DataFrame, ranks: dict[bytes, int]) -> tuple[np.ndarray, pa.Table]:
+    """How often each subword id occurs, and last the text boundary; and a lexicon of the commonest words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, totals = SubwordEncoder(ranks.value), np.zeros(boundary + 1, np.int64)
-        for batch in batches:
-            ids, lengths = encoder.encode(split_words(batch["word"]))
-            np.add.at(totals, ids, np.repeat(batch["count"].to_numpy(), lengths))
-            totals[boundary] += batch["count"].to_numpy()[lengths == 0].sum()
-        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
+    @F.arrow_udf("array<int>")
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = SubwordEncoder(ranks)
+        yield from (encoder.spell(as_bytes(words)) for words in batches)
 
-    sums = word_counts.mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(boundary + 1, np.int64)
-    counts[sums["id"].to_numpy()] = sums["count"].to_numpy()
-    return counts
+    ids = F.when(F.col("word").isNull(), F.lit([-1])).otherwise(spell("word"))
+    spelt = word_counts.select(F.xxhash64("word").alias("key"), ids.alias("ids"), F.col("count").alias("use"))
+    spelt = materialize(spelt, as_table=True)
+    sums = spelt.select(F.explode("ids").alias("id"), "use").groupBy("id").agg(F.sum("use").alias("use")).toArrow()
+    counts = np.append(np.zeros(max(ranks.values()) + 1, np.int64), 1)
+    counts[sums["id"].to_numpy()] = sums["use"].to_numpy()
+    return counts, split_head(spelt.where(F.size("ids") <= _FEW_SUBWORDS), _COMMON_WORDS)[0]
 
 
 def _train_phase(model: AttentionModel, texts: DataFrame, progress: float) -> Network:
@@ -201,12 +205,12 @@ def _train_phase(model: AttentionModel, texts: DataFrame, progress: float) -> Ne
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimizer, random, learnt = Adam(model.network), np.random.default_rng(settings.seed), 0
-        for windows, _ in model.windows(batch["text"] for batch in batches):
-            waiting = random.permutation(len(windows))
-            learnt += len(windows)
-            while len(waiting):
-                rows, waiting = np.split(waiting, [min(settings.step_windows, 32 + 8 * optimizer.steps)])
+        for windows, _ in model.windows((batch["text"] for batch in batches), overlap=0):
+            small_steps = min(len(windows) // 8, _FEWEST_STEPS - optimizer.steps)
+            steps = max(math.ceil(len(windows) / settings.step_windows), small_steps)
+            for rows in np.array_split(random.permutation(len(windows)), steps):
                 optimizer.step(windows[rows], settings.learning_rate * (1 - progress))
+            learnt += len(windows)
         if learnt:
             values = np.concatenate([array.ravel() for array in optimizer.network.weights.values()])
             starts = range(0, len(values), _AVERAGED_VALUES)
@@ -228,4 +232,5 @@ def _train_phase(model: AttentionModel, texts: DataFrame, progress: float) -> Ne
         return model.network
     values = np.frombuffer(b"".join(piece for _, piece in pieces), np.float32)
     arrays = np.split(values, np.cumsum([array.size for array in initial.values()]))
-    return Network({name: array.reshape(initial[name].shape) for name, array in zip(initial, arrays)}, model.network.bounds)
+    weights = {name: array.reshape(initial[name].shape) for name, array in zip(initial, arrays)}
+    return Network(weights, model.network.bounds)

@@ -2,20 +2,22 @@
 
 import base64
 import os
-from itertools import chain
+import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import tiktoken
 
 from hemline.llm.batches import Words, offsets, ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# How the vocabulary's authors split text before merging bytes.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHED_WORDS = 2**19
+# The vocabulary's split of text into pieces, for words that single spaces separate. Line feeds are skipped.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \n\p{L}\p{N}]+| """
 # Merging is quadratic in a piece's length, so a longer word is encoded in parts of this many characters.
 _LONGEST_PART = 128
+_NO_LEXICON = pa.schema({"key": pa.int64(), "ids": pa.list_(pa.int32())}).empty_table()
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -29,26 +31,33 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 class SubwordEncoder:
-    """Encodes each word on its own, after a space, and remembers a bounded number of them."""
+    """Encodes each word on its own, after a space.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._encode = tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._known: dict[bytes, bytes] = {}
+    A ``lexicon`` saves work and changes no result: it has the ``ids`` of common words under their hash, ``key``.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], lexicon: pa.Table = _NO_LEXICON):
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._begins_word = np.zeros(max(ranks.values()) + 1, bool)
+        self._begins_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
+        self._known, self._known_ids = pd.Index(lexicon["key"].to_numpy()), lexicon["ids"].combine_chunks()
+
+    def spell(self, words: list[bytes]) -> pa.ListArray:
+        """The ids of each word, all from one call of the tokenizer."""
+        line = b" ".join([b"", *words]).decode(errors="replace")
+        if max(map(len, words), default=0) > _LONGEST_PART:
+            line = re.sub(f"[^ ]{{{_LONGEST_PART}}}", "\\g<0>\n", line)
+        ids = np.array(self._encoding.encode_ordinary(line), np.int32)
+        return pa.ListArray.from_arrays(np.append(np.flatnonzero(self._begins_word[ids]), len(ids)), ids)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        known = self._known.get
-        packed = [known(word) or self._encode_word(word) for word in words.distinct]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        per_word = lengths[words.codes]
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets(lengths)[words.codes], per_word)]
-        return ids, np.diff(offsets(per_word)[offsets(words.counts)])
-
-    def _encode_word(self, word: bytes) -> bytes:
-        text = " " + word.decode(errors="replace")
-        if len(text) <= _LONGEST_PART:
-            return self._known.setdefault(word, np.array(self._encode(text), np.int32).tobytes())
-        parts = (self._encode(text[start : start + _LONGEST_PART]) for start in range(0, len(text), _LONGEST_PART))
-        return np.fromiter(chain.from_iterable(parts), np.int32).tobytes()
+        places = self._known.get_indexer(words.distinct_hashes().view(np.int64))
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        spelt = self.spell([words.distinct[code] for code in new.tolist()])
+        distinct = pa.concat_arrays([self._known_ids.cast(spelt.type), spelt]).take(places)
+        bounds = distinct.offsets.to_numpy()
+        lengths = np.diff(bounds)[words.codes]
+        ids = distinct.values.to_numpy()[ranges(bounds[words.codes], lengths)]
+        return ids, np.diff(offsets(lengths)[offsets(words.counts)])

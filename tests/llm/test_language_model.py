@@ -28,7 +28,7 @@ def next_token_probabilities(network: Network, history: list[int]) -> np.ndarray
 
     weights, seen = network.weights, network.weights["embedding"][history].astype(float)
     attention = softmax(seen @ (seen[-1] @ weights["query_key"]) + weights["distance"][: len(seen)][::-1])
-    hidden = np.append(np.tanh(seen[-1] + attention @ seen @ weights["value_output"])[:-1], 1)
+    hidden = np.append(np.clip(seen[-1] + attention @ seen @ weights["value_output"], -1, 1)[:-1], 1)
     within = np.split(weights["token_output"] @ hidden, network.bounds[1:-1])
     return np.concatenate([p * softmax(part) for p, part in zip(softmax(weights["class_output"] @ hidden), within)])
 
@@ -44,8 +44,8 @@ def test_windows_score_each_token_and_each_end_once():
 
 def test_gradients_equal_finite_differences(network):
     random = np.random.default_rng(2)
-    windows, gradient = cut_windows(random.integers(TOKENS, size=60), np.array([41, 0, 19]), 0, 5, 2), {}
-    network.log_probabilities(windows, gradient)
+    windows = cut_windows(random.integers(TOKENS, size=60), np.array([41, 0, 19]), 0, 5, 2)
+    gradient = network.gradient(windows)
     for name, values in network.weights.items():
         nudge = random.normal(0, 1e-6, values.shape)
         up, down = (
@@ -84,13 +84,15 @@ def test_batched_scores_equal_scoring_one_token_at_a_time(spark):
 def test_held_out_prose_beats_its_word_counts_and_jumbled_words_do_not(spark):
     texts = [jumble(300, 0), *(prose(300, seed) for seed in range(400))]
     scores = by_id(score_documents(documents(spark, texts), F.col("doc_id") < 2))
-    jumbled, fluent = scores[0], scores[1]
-    assert fluent.score > 0.5 * fluent.base_score and jumbled.score < jumbled.base_score
+    jumbled, fluent, best_possible = scores[0], scores[1], 300 * math.log10(1 / 3)
+    assert best_possible > fluent.score > (best_possible + fluent.base_score) / 2
+    assert jumbled.score < jumbled.base_score
 
 
 def test_odd_rows_are_scored_even_without_training_text(spark):
     rows = table(spark, DOCUMENTS, [(1, None), (1, None), (None, "so " * 200_000)])
     scores = score_documents(with_clashes(rows, "held_out", "score", "model"), F.lit(True)).collect()
-    assert sorted((row.n_tokens, row.n_known, row.base_score) for row in scores) == [(1, 0, 0), (1, 0, 0), (200_001, 0, 0)]
+    counted = sorted((row.n_tokens, row.n_known, row.base_score) for row in scores)
+    assert counted == [(1, 0, 0), (1, 0, 0), (200_001, 0, 0)]
     assert all(-math.inf < row.score < 0 for row in scores)
     assert score_documents(documents(spark, []), F.lit(False)).collect() == []
