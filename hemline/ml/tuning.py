@@ -1,5 +1,6 @@
 """Choose the boosted model's depth, learning rate and number of trees by cross-validation."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -23,6 +24,8 @@ from hemline.ml.features import (
 )
 from hemline.runtime import concurrently, materialize
 
+_FITS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class SearchGrid:
@@ -62,17 +65,19 @@ def cross_validate(
     """Try every combination in ``grid``, best first.
 
     Only the train split takes part, so the test split stays a fair measure of the winner. Each fold
-    encodes categories from its own fitted rows.
+    encodes categories from its own fitted rows. Fits run side by side and share ``base.partitions`` tasks.
     """
     spark = detail.sparkSession
     rows = train_rows(with_split(complete_rows(detail)))
     rows = rows.withColumn("fold", F.floor(line_draw(base.seed + 1) * grid.folds))
-    folds = concurrently(spark, [partial(_prepare_fold, rows, number, base) for number in range(grid.folds)])
+    layout = replace(base, partitions=math.ceil(base.partitions / _FITS_AT_ONCE))
+    folds = concurrently(spark, [partial(_prepare_fold, rows, number, layout) for number in range(grid.folds)])
     longest = [
         replace(base, depth=depth, learning_rate=rate, trees=max(grid.tree_counts))
         for depth, rate in product(sorted(grid.depths, reverse=True), grid.learning_rates)
     ]
-    curves = iter(concurrently(spark, [partial(fold.error_curve, settings) for settings in longest for fold in folds]))
+    fits = [partial(fold.error_curve, settings) for settings in longest for fold in folds]
+    curves = iter(concurrently(spark, fits, _FITS_AT_ONCE))
 
     trials = []
     for settings in longest:
