@@ -7,6 +7,7 @@ value and output projections. The softmax is factored: first a class of tokens,
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,7 +19,8 @@ Weights = dict[str, np.ndarray]
 
 # Exponents stay within this bound, so no softmax needs a pass to find its maximum.
 _MAX_EXPONENT = 40.0
-_ROWS_IN_CACHE = 1536
+# A batch is worked through in blocks that stay in a core's cache. Their sizes change no result.
+_WINDOWS_IN_CACHE, _ODDS_IN_CACHE = 200, 60_000
 _FIRST_DECAY, _SECOND_DECAY = 0.9, 0.99
 
 
@@ -37,6 +39,11 @@ class Windows:
     def __getitem__(self, rows: slice | np.ndarray) -> "Windows":
         return Windows(self.inputs[rows], self.targets[rows], self.scored[rows], self.owners[rows])
 
+    def distances(self) -> np.ndarray:
+        """For each position that predicts a target, how far back each input lies."""
+        places = np.arange(self.inputs.shape[1])
+        return places[-self.targets.shape[1] :, None] - places
+
 
 def cut_windows(tokens: np.ndarray, counts: np.ndarray, boundary: int, context: int, overlap: int) -> Windows:
     """Windows of ``context`` inputs that score every token of every text, and its end, exactly once.
@@ -55,18 +62,38 @@ def cut_windows(tokens: np.ndarray, counts: np.ndarray, boundary: int, context:
 
 
 class _Activations(NamedTuple):
-    """A forward pass. ``attention`` isn't yet divided by its ``norms``; from those on, a row is one position."""
+    """The forward pass of a block. Up to ``attention`` a row is one window, and after it one position."""
 
+    inputs: np.ndarray
     seen: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
-    distances: np.ndarray
     attention: np.ndarray
-    norms: np.ndarray
     current: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
 
 
+class _Odds(NamedTuple):
+    """The output layer at the positions ``rows``, whose targets are among the ``tokens`` of the class ``number``.
+
+    ``odds`` has a column per position and a row per row of ``table``: first those ``of_classes``, then those
+    ``of_tokens`` in this class. ``picks`` are the targets' flat places in the latter.
+    """
+
+    number: int
+    tokens: slice
+    rows: np.ndarray
+    inputs: np.ndarray
+    table: np.ndarray
+    odds: np.ndarray
+    of_classes: np.ndarray
+    of_tokens: np.ndarray
+    class_totals: np.ndarray
+    token_totals: np.ndarray
+    picks: np.ndarray
+
+
 @dataclass(frozen=True)
 class Network:
     """``weights`` for tokens numbered from the commonest down, and the ``bounds`` of their classes."""
@@ -96,83 +123,120 @@ class Network:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log probability of each scored target, and 0 elsewhere."""
-        logs, _ = self._predict(self._attend(windows).hidden, windows, gradient=None)
-        return logs.reshape(windows.targets.shape)
+        hidden = np.concatenate([block.hidden for block in self._attend(windows)])
+        return self._predict(hidden, windows.targets.ravel()).reshape(windows.targets.shape) * windows.scored
 
     def gradient(self, windows: Windows) -> Weights:
         """The gradient of the scored targets' mean negative log probability."""
-        weights, gradient = self.weights, {name: np.zeros_like(values) for name, values in self.weights.items()}
-        seen, queries, distances, attention, norms, current, attended, hidden = self._attend(windows)
-        _, d_hidden = self._predict(hidden, windows, gradient)
+        gradient = {name: np.zeros_like(values) for name, values in self.weights.items()}
+        blocks = list(self._attend(windows))
+        d_hidden = self._predict_back(np.concatenate([block.hidden for block in blocks]), windows, gradient)
+        parts = np.split(d_hidden, np.cumsum([len(block.hidden) for block in blocks]))
+        d_biases = sum(self._attend_back(block, part, gradient) for block, part in zip(blocks, parts))
+        np.add.at(gradient["distance"], windows.distances().clip(0), d_biases)
+        return gradient
+
+    @cached_property
+    def _classes(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.bounds) - 1, dtype=np.uint16), np.diff(self.bounds))
+
+    @cached_property
+    def _embedding_cells(self) -> np.ndarray:
+        return np.arange(self.weights["embedding"].size).reshape(self.weights["embedding"].shape)
+
+    def _attend(self, windows: Windows) -> Iterator[_Activations]:
+        weights, distances = self.weights, windows.distances()
+        # The causal mask: inputs at a negative distance lie in the future.
+        mask = np.where(distances >= 0, _exp(weights["distance"][distances]), 0)
+        for start in range(0, len(windows), _WINDOWS_IN_CACHE):
+            inputs = windows.inputs[start : start + _WINDOWS_IN_CACHE].astype(np.intp)
+            seen = weights["embedding"].take(inputs, axis=0)
+            keys = np.ascontiguousarray(seen.mT)
+            current = seen[:, -len(mask) :].reshape(len(inputs) * len(mask), -1)
+            queries = (current @ weights["query_key"]).reshape(len(inputs), len(mask), -1)
+            attention = _exp(queries @ keys)
+            attention *= mask
+            attention /= _row_sums(attention)
+            attended = (attention @ seen).reshape(current.shape)
+            hidden = attended @ weights["value_output"]
+            hidden += current
+            hidden.clip(-1, 1, out=hidden)
+            # A constant last unit carries the output biases, and passes no gradient back.
+            hidden[:, -1] = 1
+            yield _Activations(inputs, seen, keys, queries, attention, current, attended, hidden)
+
+    def _attend_back(self, block: _Activations, d_hidden: np.ndarray, gradient: Weights) -> np.ndarray:
+        """Add a block's share to ``gradient``, and return that of the bias between each two positions."""
+        weights, (inputs, seen, keys, queries, attention, current, attended, hidden) = self.weights, block
         d_hidden *= np.abs(hidden) < 1
         gradient["value_output"] += attended.T @ d_hidden
 
-        d_weighted = (d_hidden @ weights["value_output"].T / norms).reshape(queries.shape)
-        d_scores = d_weighted @ seen.mT
-        d_scores -= _row_sums(d_weighted * attended.reshape(queries.shape)).reshape(len(windows), -1, 1)
+        d_attended = (d_hidden @ weights["value_output"].T.copy()).reshape(queries.shape)
+        d_scores = d_attended @ keys
+        d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
-        np.add.at(gradient["distance"], distances.clip(0), d_scores.sum(axis=0))
         d_queries = (d_scores @ seen).reshape(current.shape)
         gradient["query_key"] += current.T @ d_queries
 
-        d_seen = attention.mT @ d_weighted + d_scores.mT @ queries
-        d_seen[:, -len(distances) :] += (d_hidden + d_queries @ weights["query_key"].T).reshape(queries.shape)
-        inputs = windows.inputs.ravel().astype(np.intp)
-        for sums, column in zip(gradient["embedding"].T, d_seen.reshape(len(inputs), -1).T):
-            np.add.at(sums, inputs, column)
-        return gradient
-
-    def _attend(self, windows: Windows) -> _Activations:
-        weights, (count, stride), context = self.weights, windows.targets.shape, windows.inputs.shape[1]
-        distances = np.arange(context - stride, context)[:, None] - np.arange(context)
-        seen = weights["embedding"].take(windows.inputs, axis=0)
-        current = seen[:, -stride:].reshape(count * stride, -1)
-        queries = (current @ weights["query_key"]).reshape(count, stride, -1)
-        attention = _exp(queries @ seen.mT)
-        # The causal mask: inputs at a negative distance lie in the future.
-        attention *= np.where(distances >= 0, _exp(weights["distance"][distances]), 0)
-        norms = _row_sums(attention)
-        attended = (attention @ seen).reshape(current.shape) / norms
-        hidden = (current + attended @ weights["value_output"]).clip(-1, 1)
-        # A constant last unit carries the output biases, and passes no gradient back.
-        hidden[:, -1] = 1
-        return _Activations(seen, queries, distances, attention, norms, current, attended, hidden)
-
-    def _predict(
-        self, hidden: np.ndarray, windows: Windows, gradient: Weights | None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log probabilities from the factored softmax, on rows sorted so that a class is one matrix product.
-
-        With a ``gradient`` to add the output tables' to, that of ``hidden`` is returned as well.
-        """
-        targets, scored = windows.targets.ravel(), windows.scored.ravel()
-        classes = np.repeat(np.arange(len(self.bounds) - 1, dtype=np.uint16), np.diff(self.bounds)).take(targets)
-        order = np.argsort(classes, kind="stable")
-        restore = np.empty_like(order)
-        restore[order] = places = np.arange(len(order))
-        inputs, shares = hidden.take(order, axis=0), scored[order] / hidden.dtype.type(scored.sum())
-        sums, d_inputs = np.zeros(len(order), hidden.dtype), None if gradient is None else np.zeros_like(inputs)
-        for name, outputs, rows, chosen in self._softmaxes(classes[order].astype(np.intp), targets[order]):
-            table, picks = self.weights[name][outputs], chosen * len(chosen) + places[: len(chosen)]
-            odds = _exp(table @ inputs[rows].T)
-            totals, right = odds.sum(axis=0), odds.take(picks)
-            sums[rows] += np.log(right / totals)
-            if gradient is not None:
-                odds.put(picks, right - totals)
-                odds *= shares[rows] / totals
-                gradient[name][outputs] += odds @ inputs[rows]
-                d_inputs[rows] += odds.T @ table
-        return sums[restore] * scored, None if gradient is None else d_inputs.take(restore, axis=0)
-
-    def _softmaxes(self, classes: np.ndarray, targets: np.ndarray) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """For each softmax: its table, its part of that table, the rows that use it and their right choices."""
-        for start in range(0, len(classes), _ROWS_IN_CACHE):
-            rows = slice(start, start + _ROWS_IN_CACHE)
-            yield "class_output", slice(None), rows, classes[rows]
-        starts = np.searchsorted(classes, np.arange(len(self.bounds))).tolist()
-        for (first, end), (start, stop) in zip(pairwise(self.bounds.tolist()), pairwise(starts)):
-            if stop > start and end - first > 1:
-                yield "token_output", slice(first, end), slice(start, stop), targets[start:stop] - first
+        d_hidden += d_queries @ weights["query_key"].T.copy()
+        d_seen = attention.mT @ d_attended
+        d_seen += d_scores.mT @ queries
+        d_seen[:, -queries.shape[1] :] += d_hidden.reshape(queries.shape)
+        cells = self._embedding_cells.take(inputs, axis=0)
+        np.add.at(gradient["embedding"].reshape(-1), cells.ravel(), d_seen.ravel())
+        return d_scores.sum(axis=0)
+
+    def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log probability of each position's target."""
+        probabilities = np.empty(len(targets))
+        for block in self._output_odds(hidden, targets):
+            of_class = block.of_classes[block.number] / block.class_totals
+            of_token = block.of_tokens.take(block.picks) / block.token_totals
+            probabilities[block.rows] = np.multiply(of_class, of_token, dtype=float)
+        return np.log(probabilities)
+
+    def _predict_back(self, hidden: np.ndarray, windows: Windows, gradient: Weights) -> np.ndarray:
+        """Add the output tables' share to ``gradient``, and return that of ``hidden``."""
+        shares = windows.scored.ravel() / hidden.dtype.type(np.count_nonzero(windows.scored))
+        d_sorted, places, done = np.empty_like(hidden), np.empty(len(hidden), np.intp), 0
+        for block in self._output_odds(hidden, windows.targets.ravel()):
+            own, of_classes, of_tokens = shares[block.rows], block.of_classes, block.of_tokens
+            of_classes[block.number] -= block.class_totals
+            of_classes *= own / block.class_totals
+            of_tokens.reshape(-1)[block.picks] -= block.token_totals
+            of_tokens *= own / block.token_totals
+            d_table = block.odds @ block.inputs
+            gradient["class_output"] += d_table[: len(of_classes)]
+            gradient["token_output"][block.tokens] += d_table[len(of_classes) :]
+            np.matmul(block.odds.T, block.table, out=d_sorted[done : done + len(own)])
+            places[block.rows] = np.arange(done, done + len(own))
+            done += len(own)
+        return d_sorted.take(places, axis=0)
+
+    def _output_odds(self, hidden: np.ndarray, targets: np.ndarray) -> Iterator[_Odds]:
+        """The factored softmax in blocks of positions whose targets share a class, each one matrix product."""
+        class_output, token_output = self.weights["class_output"], self.weights["token_output"]
+        classes = self._classes.take(targets)
+        order = classes.argsort(kind="stable")
+        starts = classes[order].searchsorted(np.arange(len(self.bounds), dtype=classes.dtype)).tolist()
+        within = (np.arange(len(token_output)) - self.bounds[self._classes]).take(targets[order])
+        places, ones = np.arange(len(order)), np.ones(len(token_output), hidden.dtype)
+        # Hidden units lie within -1 and 1, so only large weights can take an exponent out of bounds.
+        reach = np.maximum.reduceat(np.einsum("ij->i", np.abs(token_output)), self.bounds[:-1])
+        in_bounds = reach.clip(np.abs(class_output).sum(axis=1).max()) <= _MAX_EXPONENT
+        for number, (first, end) in enumerate(pairwise(self.bounds.tolist())):
+            tokens = slice(first, end)
+            table = np.concatenate([class_output, token_output[tokens]])
+            step = max(_ODDS_IN_CACHE // len(table), 1)
+            for start in range(starts[number], starts[number + 1], step):
+                run = slice(start, min(start + step, starts[number + 1]))
+                inputs = hidden.take(order[run], axis=0)
+                odds = table @ inputs.T.copy()
+                odds = np.exp(odds, out=odds) if in_bounds[number] else _exp(odds)
+                parts = odds[: len(class_output)], odds[len(class_output) :]
+                totals = [ones[: len(part)].dot(part) for part in parts]
+                picks = within[run] * len(inputs) + places[: len(inputs)]
+                yield _Odds(number, tokens, order[run], inputs, table, odds, *parts, *totals, picks)
 
 
 class Adam:
@@ -200,6 +264,6 @@ def _exp(exponents: np.ndarray) -> np.ndarray:
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """A column of the sums along the last axis. For short rows a product is much quicker than ``sum``."""
+    """In every cell, the sum along the last axis. For short rows a product is much quicker than a broadcast sum."""
     length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype))[:, None]
+    return (values.reshape(-1, length) @ np.ones((length, length), values.dtype)).reshape(values.shape)

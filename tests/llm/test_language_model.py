@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hemline.llm import attention
 from hemline.llm.attention import Network, cut_windows
 from hemline.llm.batches import split_words
 from hemline.llm.language_model import count_words, score_documents, train_attention_model
@@ -27,8 +28,8 @@ def next_token_probabilities(network: Network, history: list[int]) -> np.ndarray
         return np.exp(values) / np.exp(values).sum()
 
     weights, seen = network.weights, network.weights["embedding"][history].astype(float)
-    attention = softmax(seen @ (seen[-1] @ weights["query_key"]) + weights["distance"][: len(seen)][::-1])
-    hidden = np.append(np.clip(seen[-1] + attention @ seen @ weights["value_output"], -1, 1)[:-1], 1)
+    focus = softmax(seen @ (seen[-1] @ weights["query_key"]) + weights["distance"][: len(seen)][::-1])
+    hidden = np.append(np.clip(seen[-1] + focus @ seen @ weights["value_output"], -1, 1)[:-1], 1)
     within = np.split(weights["token_output"] @ hidden, network.bounds[1:-1])
     return np.concatenate([p * softmax(part) for p, part in zip(softmax(weights["class_output"] @ hidden), within)])
 
@@ -55,6 +56,23 @@ def test_gradients_equal_finite_differences(network):
         assert (gradient[name] * nudge).sum() == pytest.approx((down - up) / 2 / windows.scored.sum(), rel=1e-4), name
 
 
+def test_the_size_of_blocks_changes_neither_scores_nor_gradients(network, monkeypatch):
+    windows = cut_windows(np.random.default_rng(3).integers(TOKENS, size=200), np.array([150, 50]), 0, 5, 2)
+    scores, gradient = network.log_probabilities(windows), network.gradient(windows)
+    monkeypatch.setattr(attention, "_WINDOWS_IN_CACHE", 7)
+    monkeypatch.setattr(attention, "_ODDS_IN_CACHE", 50)
+    assert network.log_probabilities(windows) == pytest.approx(scores)
+    for name, values in network.gradient(windows).items():
+        assert values == pytest.approx(gradient[name]), name
+
+
+def test_huge_weights_overflow_nothing(network):
+    huge = Network({name: (w * 300).astype(np.float32) for name, w in network.weights.items()}, network.bounds)
+    windows = cut_windows(np.arange(TOKENS), np.array([TOKENS]), 0, 5, 2)
+    assert np.isfinite(huge.log_probabilities(windows)).all()
+    assert all(np.isfinite(values).all() for values in huge.gradient(windows).values())
+
+
 def test_subwords_spell_the_lower_cased_words():
     ranks = read_ranks()
     pieces = {rank: piece for piece, rank in ranks.items()}
