@@ -5,7 +5,7 @@ Hashes equal those of Spark's ``xxhash64``, so tables built in SQL can be probed
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ SLICE_BYTES = 2 * BATCH_BYTES
 # Spark's seed for xxhash64, and the five primes of the XXH64 specification.
 SEED = 42
 _PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+# From this length on, XXH64 takes another course, which is left to the library.
+_STRIPE_BYTES = 32
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -59,42 +61,82 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of all texts in order, as ``codes`` into ``distinct``, and how many each text has."""
+    """The words of all texts in order, and how many each text has.
 
-    distinct: list[bytes]
-    codes: np.ndarray
+    ``edges`` alternates between a word's start and its end in ``data``, so no word is a Python object.
+    """
+
+    data: bytes
+    edges: np.ndarray
     counts: np.ndarray
 
-    def distinct_hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh64_intdigest, self.distinct, repeat(SEED)), np.uint64, len(self.distinct))
+    def spellings(self, places: np.ndarray | None = None) -> pa.Array:
+        """The bytes of the words at ``places``, by default of all."""
+        buffers = [None, pa.py_buffer(np.append(self.edges, len(self.data))), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self.edges), buffers)
+        return words_and_gaps.take(np.arange(0, len(self.edges), 2) if places is None else 2 * places)
 
     def hashes(self) -> np.ndarray:
-        return self.distinct_hashes()[self.codes]
+        """The ``xxhash64`` of each word. Short words of one length are hashed together."""
+        starts, ends = self.edges[::2], self.edges[1::2]
+        lengths = np.minimum(ends - starts, _STRIPE_BYTES).astype(np.uint8)
+        order, hashes = lengths.argsort(kind="stable"), np.empty(len(lengths), np.uint64)
+        for length, run in enumerate(pairwise(offsets(np.bincount(lengths)))):
+            places = order[slice(*run)]
+            if length == _STRIPE_BYTES:
+                hashes[places] = [xxhash.xxh64_intdigest(word, SEED) for word in as_bytes(self.spellings(places))]
+            elif len(places):
+                hashes[places] = _short_hashes(self.data, starts[places], length)
+        return hashes
 
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z and split at ASCII white space. Null and blank texts have no words."""
-    trimmed = pc.ascii_trim_whitespace(texts)
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
-    encoded = lists.flatten().dictionary_encode()
-    counts = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
-    return Words(as_bytes(encoded.dictionary), encoded.indices.to_numpy(), counts)
+    raws = as_bytes(texts)
+    data = b" ".join([b"", *raws, b""]).lower()
+    codes = np.frombuffer(data, np.uint8)
+    blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(np.diff(blank, prepend=True))
+    text_bounds = offsets([len(raw) + 1 for raw in raws])
+    return Words(data, edges, np.diff(edges.searchsorted(text_bounds, side="right")) // 2)
 
 
 def ngram_hashes(tokens: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     """For n from 1 to ``longest``, the array of ``xxhash64(tokens[i], ..., tokens[i + n - 1])``."""
-    one, two, three, four, five = map(np.uint64, _PRIMES)
+    one, two, _, four, five = _PRIMES
     lanes = _rotate(tokens * two, 31) * one
     state = np.full(len(tokens), SEED, np.uint64)
     for shift in range(longest):
         lane = lanes[shift:]
-        state = _rotate((state[: len(lane)] + (five + np.uint64(8))) ^ lane, 27) * one + four
-        for bits, prime in ((33, two), (29, three)):
-            state ^= state >> bits
-            state *= prime
-        state ^= state >> 32
+        state = _avalanche(_rotate((state[: len(lane)] + (five + 8)) ^ lane, 27) * one + four)
         yield state
 
 
+def _short_hashes(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """XXH64 of the ``length`` bytes at each start: lanes of eight bytes, then one of four, then single bytes."""
+    one, two, three, four, five = _PRIMES
+
+    def lanes(offset: int, size: int) -> np.ndarray:
+        at_every_byte = np.ndarray(len(data) - offset - size + 1, f"<u{size}", data, offset, strides=(1,))
+        return at_every_byte[starts].astype(np.uint64, copy=False)
+
+    state = np.full(len(starts), SEED + five + length, np.uint64)
+    for offset in range(0, length - 7, 8):
+        state = _rotate(state ^ (_rotate(lanes(offset, 8) * two, 31) * one), 27) * one + four
+    if length % 8 >= 4:
+        state = _rotate(state ^ (lanes(length - length % 8, 4) * one), 23) * two + three
+    for offset in range(length - length % 4, length):
+        state = _rotate(state ^ (lanes(offset, 1) * five), 11) * one
+    return _avalanche(state)
+
+
+def _avalanche(state: np.ndarray) -> np.ndarray:
+    for bits, prime in ((33, _PRIMES[1]), (29, _PRIMES[2])):
+        state ^= state >> bits
+        state *= prime
+    state ^= state >> 32
+    return state
+
+
 def _rotate(values: np.ndarray, bits: int) -> np.ndarray:
     return (values << bits) | (values >> (64 - bits))

@@ -71,7 +71,7 @@ class AttentionModel:
         encoder = SubwordEncoder(*self.vocabulary.value)
         for texts in (part for batch in batches for part in slices(batch)):
             ids, counts = encoder.encode(split_words(texts))
-            yield cut_windows(self.tokens[ids], counts, self.tokens[-1], self.settings.context, overlap), counts
+            yield cut_windows(self.tokens.take(ids), counts, self.tokens[-1], self.settings.context, overlap), counts
 
     def score(self, text: Column) -> Column:
         """A struct of ``n_subwords`` and ``score``, the log10 probability of the whole text and its end."""
@@ -84,7 +84,7 @@ class AttentionModel:
                 logs = np.zeros(len(counts))
                 for start in range(0, len(windows), _SCORED_WINDOWS):
                     batch = windows[start : start + _SCORED_WINDOWS]
-                    each = self.network.log_probabilities(batch) - log_sharing[batch.targets]
+                    each = self.network.log_probabilities(batch) - log_sharing.take(batch.targets)
                     logs += np.bincount(batch.owners, each.sum(axis=1, dtype=float), len(counts))
                 yield pa.StructArray.from_arrays([counts, logs / np.log(10)], ["n_subwords", "score"])
 
@@ -145,9 +145,9 @@ def count_words(texts: DataFrame) -> DataFrame:
             if sum(map(len, pending)) > _PENDING_WORDS:
                 yield from summed(pending)
                 pending = []
-            words = split_words(part)
-            counts = np.append(np.bincount(words.codes), len(part))
-            pending.append(pa.table({"word": pa.array([*words.distinct, None], pa.binary()), "count": counts}))
+            words, counts = split_words(part).spellings().cast(pa.binary()).value_counts().flatten()
+            ends = pa.table({"word": pa.nulls(1, pa.binary()), "count": [len(part)]})
+            pending += [pa.table({"word": words, "count": counts}), ends]
         if pending:
             yield from summed(pending)
 

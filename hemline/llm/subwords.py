@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 
-from hemline.llm.batches import Words, offsets, ranges
+from hemline.llm.batches import Words, as_bytes, offsets, ranges
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -52,12 +52,15 @@ class SubwordEncoder:
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        places = self._known.get_indexer(words.distinct_hashes().view(np.int64))
+        keys = words.hashes().view(np.int64)
+        places = self._known.get_indexer(keys)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        spelt = self.spell([words.distinct[code] for code in new.tolist()])
-        distinct = pa.concat_arrays([self._known_ids.cast(spelt.type), spelt]).take(places)
-        bounds = distinct.offsets.to_numpy()
-        lengths = np.diff(bounds)[words.codes]
-        ids = distinct.values.to_numpy()[ranges(bounds[words.codes], lengths)]
+        _, firsts, numbers = np.unique(keys[new], return_index=True, return_inverse=True)
+        places[new] = len(self._known) + numbers
+        spelt = self.spell(as_bytes(words.spellings(new[firsts])))
+        lexicon = pa.concat_arrays([self._known_ids.cast(spelt.type), spelt])
+        bounds = lexicon.offsets.to_numpy()
+        starts = bounds.take(places)
+        lengths = bounds[1:].take(places) - starts
+        ids = lexicon.values.to_numpy().take(ranges(starts, lengths))
         return ids, np.diff(offsets(lengths)[offsets(words.counts)])

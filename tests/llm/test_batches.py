@@ -12,11 +12,23 @@ def test_words_are_the_same_in_arrow_in_sql_and_by_their_definition(spark):
     expected = [re.findall(SPACED_WORD, (text or "").encode().lower().decode()) for text in ODD_TEXTS]
     split = split_words(pa.array(["skipped", *ODD_TEXTS])[1:])
     assert split.counts.tolist() == list(map(len, expected))
-    assert [split.distinct[code].decode() for code in split.codes] == sum(expected, [])
+    assert [word.decode() for word in split.spellings().to_pylist()] == sum(expected, [])
     in_sql = documents(spark, ODD_TEXTS).orderBy("doc_id").select(words("text"), word_count("text")).collect()
     assert list(map(tuple, in_sql)) == [(own, len(own)) for own in expected]
 
 
+def test_words_of_every_length_hash_as_in_spark(spark):
+    text = " ".join((stem * 40)[:length] for length in range(1, 41) for stem in ("Selvedge\0", "é🧵x"))
+    in_sql = spark.range(1).select(F.transform(words(F.lit(text)), lambda word: F.xxhash64(word))).first()[0]
+    assert split_words(pa.array([text])).hashes().view("int64").tolist() == in_sql
+
+
+def test_texts_without_words_have_no_hashes_or_spellings():
+    for texts in ([], [None], ["", " \n"]):
+        split = split_words(pa.array(texts, pa.string()))
+        assert (len(split.hashes()), len(split.spellings()), split.counts.tolist()) == (0, 0, [0] * len(texts))
+
+
 def test_ngram_hashes_equal_those_of_spark(spark):
     tokens = ["warp", "é🧵", "x" * 70]
     in_sql = [F.xxhash64(*(F.xxhash64(F.lit(token)) for token in tokens[:length])) for length in (1, 2, 3)]
