@@ -31,9 +31,12 @@ _CSV_OPTIONS = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace ``folder`` with ``rows``. Files follow the rows' order if they are sorted."""
-    rows.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")
-    Files(rows.sparkSession).write_json(f"{folder}/{_SCHEMA_FILE}", rows.schema.jsonValue())
+    """Replace ``folder`` with ``rows``, unless the write fails. Files follow the rows' order if they are sorted."""
+    files = Files(rows.sparkSession)
+    files.check_replaceable(folder)
+    with files.replacing(folder) as draft:
+        rows.write.options(**_CSV_OPTIONS).csv(draft)
+        files.write_json(f"{draft}/{_SCHEMA_FILE}", rows.schema.jsonValue())
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:

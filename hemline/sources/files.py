@@ -1,8 +1,11 @@
 """Listings and small JSON files on any file system that Spark can reach (local, HDFS, S3A)."""
 
 import json
+import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,6 +50,24 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"Could not move {source} to {target}.")
 
+    @contextmanager
+    def replacing(self, folder: str) -> Iterator[str]:
+        """A new path to write to, which takes the place of ``folder`` only if the block succeeds.
+
+        What the folder held before is kept in its subfolder ``_retired``, which Spark's readers skip.
+        """
+        draft = ScratchFolder(self, posixpath.dirname(folder.rstrip("/")) or ".", "_draft")
+        try:
+            yield draft.path
+        except BaseException:
+            draft.remove()
+            raise
+        if self.exists(f"{folder}/_retired"):
+            self.move(f"{folder}/_retired", f"{draft.path}/_retired")
+        if self.exists(folder):
+            self.move(folder, f"{draft.path}/_retired/{uuid.uuid4().hex}")
+        self.move(draft.path, folder)
+
     def check_replaceable(self, folder: str) -> None:
         """Refuse a folder that holds anything but Spark output, so that a mistyped path destroys nothing."""
         foreign = [name for name in self.names_in(folder) if not _SPARK_OUTPUT.match(name)]

@@ -38,7 +38,8 @@ class ModelStore:
     def save_boosted(self, model: BoostedModel, metrics: Mapping[str, Any], run_time: datetime) -> str:
         """Store the trees with their feature list and category encoding. Returns the model's folder."""
         folder = self._folder(BOOSTED, run_time)
-        model.trees.write().overwrite().save(f"{folder}/trees")
+        with self._files.replacing(f"{folder}/trees") as draft:
+            model.trees.save(draft)
         Table(self.spark, f"{folder}/category_encoding").replace(model.encoding.table)
         return self._finish(folder, {"features": list(model.features)}, metrics)
 

@@ -42,6 +42,29 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
     assert archive.newest_date("sales") == NEXT_DAY
 
 
+def test_a_failed_rerun_leaves_the_archive_of_its_date(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.write(spark.range(3), "sales", DAY)
+    with pytest.raises(Exception, match="lost feed"):
+        archive.write(spark.range(1).select(F.raise_error("lost feed").cast("long").alias("id")), "sales", DAY)
+    assert archive.read("sales", archive.newest_date("sales")).count() == 3
+
+
+def test_an_archive_can_be_rewritten_from_itself_and_keeps_its_earlier_versions(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.write(spark.range(3), "sales", DAY)
+    for least in (1, 2):
+        archive.write(archive.read("sales", DAY).where(F.col("id") >= least), "sales", DAY)
+    assert archive.read("sales", DAY).collect() == [(2,)]
+    assert len(list(tmp_path.glob("sales-20240715/_retired/*/_schema.json"))) == 2
+
+
+def test_a_folder_with_other_files_is_not_replaced_by_an_archive(spark, tmp_path):
+    write_file(tmp_path / "sales-20240715" / "notes.txt", "keep me")
+    with pytest.raises(FileExistsError):
+        Archive(spark, str(tmp_path)).write(spark.range(1), "sales", DAY)
+
+
 def test_half_written_and_foreign_archives_are_not_the_newest(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     write_file(tmp_path / "sales-20240716" / "part-0.csv", "id", "1")
