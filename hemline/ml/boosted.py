@@ -1,18 +1,18 @@
 """Gradient-boosted trees that predict a line's amount.
 
-Each tree learns from its own random sample of the train lines. MLlib draws that sample partition by
-partition, so the lines are laid out by their IDs alone, in a number of partitions that is part of the
-model's settings. The same lines and settings then give the same model on any machine or cluster.
+Each tree learns from its own random sample of the train lines. Whether a line is drawn depends only on the
+line, the seed and the tree, so the same lines and settings give the same model on any machine or cluster.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline.ml.boosting import BoostingSettings, boost
 from hemline.ml.evaluation import fold_amounts, folded_regression_metrics
 from hemline.ml.features import (
     BOOSTED_FEATURES,
@@ -31,23 +31,7 @@ from hemline.operators.joins import Lookup
 from hemline.operators.sales import priced
 from hemline.runtime import materialize
 
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """The revenue model's settings. The two shares are the lines drawn per tree and the features per split.
-
-    ``partitions`` is the number of tasks that train; allow one for every few million lines. Like ``seed``,
-    it decides which lines a tree draws.
-    """
-
-    trees: int = 200
-    depth: int = 6
-    learning_rate: float = 0.1
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    bins: int = 256
-    seed: int = 42
-    partitions: int = 8
+_CROWDED_LINES = 10_000
 
 
 @dataclass(frozen=True)
@@ -84,12 +68,13 @@ class BoostedModel:
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """The features as an MLlib vector.
+    """The features as an MLlib vector."""
+    return array_to_vector(_feature_array(features))
 
-    All values are shifted by 1, which changes nothing for trees. MLlib doesn't count zeros when it
-    samples split points but infers them, and one very heavy example can make it infer none.
-    """
-    return array_to_vector(F.expr(f"array({', '.join(f'{name} + 1D' for name in features)})"))
+
+def _feature_array(features: Sequence[str]) -> Column:
+    """All values are shifted by 1, as the thresholds of stored models expect."""
+    return F.expr(f"array({', '.join(f'{name} + 1D' for name in features)})")
 
 
 def fold_into_examples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,7 +85,7 @@ def fold_into_examples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def lay_out_examples(lines: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
-    """MLlib's input, in partitions and an order that don't depend on how the lines were stored.
+    """The input of boosting, with equal features side by side. A crowded feature list is dealt to all partitions.
 
     Every line is an example. Only where no lines are sampled are those with equal features folded into
     one, which leaves every split's squared error as it is.
@@ -108,32 +93,27 @@ def lay_out_examples(lines: DataFrame, features: Sequence[str], settings: Boosti
     parts = settings.partitions
     if settings.row_share == 1:
         examples = fold_into_examples(lines, features).repartition(parts, *features).sortWithinPartitions(*features)
+        key = F.xxhash64(*features)
     else:
-        # Copies of a line share its ID. They are counted and dealt round, so that they can't fill one partition.
+        listed = F.xxhash64(*features).alias("list")
+        crowded = lines.groupBy(listed).agg((F.count("*") > _CROWDED_LINES).alias("crowded")).where("crowded")
+        # Copies of a line share its ID. They are numbered, so that each is drawn on its own, and dealt round.
         distinct = lines.groupBy("line_id", *features, log_amount().alias("label")).count()
         examples = (
-            distinct.selectExpr("*", f"explode(sequence(0, least(count, {parts}) - 1)) AS turn")
-            .repartitionById(parts, F.expr(f"int(pmod(hash(line_id) + turn, {parts}))"))
-            .sortWithinPartitions("line_id", *features, "label")
-            .selectExpr("*", f"explode(array_repeat(1D, int((count - turn - 1) div {parts} + 1))) AS weight")
+            Lookup(crowded, ["list"])
+            .join(distinct.select("*", listed), "left")
+            .selectExpr("*", f"explode(sequence(0, least(count, {parts}) - 1)) AS turn")
+            .repartitionById(parts, F.expr(f"int(pmod(IF(crowded, hash(line_id), hash(list)) + turn, {parts}))"))
+            .sortWithinPartitions("list")
+            .selectExpr("*", f"posexplode(array_repeat(1D, int((count - turn - 1) div {parts} + 1))) AS (lap, weight)")
         )
-    # Every task of every pass is sent the lineage of this input, so it is cut first.
-    return materialize(examples.select(feature_vector(features).alias("features"), "label", "weight"))
+        key = F.xxhash64("line_id", "label", F.col("lap").cast("bigint") * parts + F.col("turn"))
+    return examples.select(_feature_array(features).alias("features"), "label", "weight", key.alias("key"))
 
 
 def grow_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
     """Boost on the result of :func:`lay_out_examples`."""
-    regressor = GBTRegressor(
-        weightCol="weight",
-        maxIter=settings.trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
-    return regressor.fit(examples)
+    return boost(examples, [settings])[0]
 
 
 class TrainingSet:
