@@ -10,7 +10,9 @@ from statistics import fmean, pstdev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.ml.boosted import BoostingSettings, feature_vector, grow_trees, lay_out_examples
+from hemline.ml.boosted import BoostingSettings, feature_vector, lay_out_examples
+from hemline.ml.boosting import boost
+from hemline.ml.evaluation import fold_amounts
 from hemline.ml.features import (
     BOOSTED_FEATURES,
     category_encoding,
@@ -22,16 +24,14 @@ from hemline.ml.features import (
     varying_features,
     with_split,
 )
-from hemline.runtime import concurrently, materialize
-
-_FITS_AT_ONCE = 8
+from hemline.runtime import concurrently, materialize, materialize_measured
 
 
 @dataclass(frozen=True)
 class SearchGrid:
     """The candidates to try, the default model among them.
 
-    Each depth and rate costs one fit per fold; smaller tree counts are free.
+    Each depth and rate is one model per fold, and a fold's models share their passes. Smaller tree counts are free.
     """
 
     depths: Sequence[int] = (3, 6)
@@ -51,12 +51,16 @@ class Trial:
 
 @dataclass(frozen=True)
 class _Fold:
+    """``held_out`` has one row per feature list; ``scatter`` is the error of its lines around their list's mean."""
+
     fitted: DataFrame
     held_out: DataFrame
+    scatter: float
 
-    def error_curve(self, settings: BoostingSettings) -> list[float]:
-        """The held-out error after each tree, so that one fit serves every smaller number of trees."""
-        return list(grow_trees(self.fitted, settings).evaluateEachIteration(self.held_out, "squared"))
+    def error_curves(self, candidates: Sequence[BoostingSettings]) -> list[list[float]]:
+        """Each candidate's held-out error after each tree, so that one fit serves every smaller number of trees."""
+        curves = (trees.evaluateEachIteration(self.held_out, "squared") for trees in boost(self.fitted, candidates))
+        return [[error + self.scatter for error in curve] for curve in curves]
 
 
 def cross_validate(
@@ -65,23 +69,21 @@ def cross_validate(
     """Try every combination in ``grid``, best first.
 
     Only the train split takes part, so the test split stays a fair measure of the winner. Each fold
-    encodes categories from its own fitted rows. Fits run side by side and share ``base.partitions`` tasks.
+    encodes categories from its own fitted rows. Folds run side by side and share ``base.partitions`` tasks.
     """
     spark = detail.sparkSession
     rows = train_rows(with_split(complete_rows(detail)))
     rows = rows.withColumn("fold", F.floor(line_draw(base.seed + 1) * grid.folds))
-    layout = replace(base, partitions=math.ceil(base.partitions / _FITS_AT_ONCE))
+    layout = replace(base, partitions=math.ceil(base.partitions / grid.folds))
     folds = concurrently(spark, [partial(_prepare_fold, rows, number, layout) for number in range(grid.folds)])
     longest = [
         replace(base, depth=depth, learning_rate=rate, trees=max(grid.tree_counts))
         for depth, rate in product(sorted(grid.depths, reverse=True), grid.learning_rates)
     ]
-    fits = [partial(fold.error_curve, settings) for settings in longest for fold in folds]
-    curves = iter(concurrently(spark, fits, _FITS_AT_ONCE))
+    curves = concurrently(spark, [partial(fold.error_curves, longest) for fold in folds])
 
     trials = []
-    for settings in longest:
-        fold_curves = [next(curves) for _ in folds]
+    for settings, fold_curves in zip(longest, zip(*curves)):
         for trees in grid.tree_counts:
             errors = [curve[trees - 1] for curve in fold_curves]
             trials.append(Trial(replace(settings, trees=trees), fmean(errors), pstdev(errors)))
@@ -96,5 +98,12 @@ def _prepare_fold(rows: DataFrame, number: int, settings: BoostingSettings) -> _
     if held_out.isEmpty():
         raise ValueError("There are too few training rows to fill every fold.")
     features = varying_features(fitted, BOOSTED_FEATURES)
-    measured = held_out.select(feature_vector(features).alias("features"), log_amount().alias("label"))
-    return _Fold(lay_out_examples(fitted, features, settings), measured.withColumn("weight", F.lit(1.0)))
+    lists = fold_amounts(held_out.withColumn("amount", log_amount()), features)
+    measured = lists.repartition(settings.partitions, *features).select(
+        feature_vector(features).alias("features"),
+        F.col("amount").alias("label"),
+        F.col("lines").cast("double").alias("weight"),
+        "variance",
+    )
+    measured, scatter = materialize_measured(measured, F.expr("sum(weight * variance) / sum(weight)"))
+    return _Fold(lay_out_examples(fitted, features, settings), measured, scatter)

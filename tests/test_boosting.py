@@ -5,10 +5,10 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
-from hemline.ml import boosting
-from hemline.ml.boosted import TrainingSet
+from hemline.ml import boosting, tuning
+from hemline.ml.boosted import TrainingSet, feature_vector
 from hemline.ml.boosting import BoostingSettings, boost
-from hemline.ml.features import train_rows
+from hemline.ml.features import complete_rows, train_rows
 from tests.samples import detail_table
 
 THREE_LISTS = [{"quantity": float(line % 3 + 1), "amount": 50.0 * (line % 3 + 1) + line / 1000} for line in range(3000)]
@@ -74,3 +74,19 @@ def test_boosting_refuses_no_examples_and_impossible_settings(spark):
         boost(examples, [replace(settings, row_share=0.0)])
     with pytest.raises(ValueError, match="differ only"):
         boost(examples, [settings, replace(settings, seed=1)])
+
+
+def test_the_candidates_of_a_fold_share_one_pass_per_tree(spark, aggregated):
+    grid = tuning.SearchGrid(tree_counts=(1, 3), folds=2)
+    assert len(tuning.cross_validate(detail_table(spark, *THREE_LISTS), grid)) == 8
+    assert np.shape(aggregated) == (grid.folds * 3, 3)
+
+
+def test_a_candidates_error_is_that_of_growing_it_alone_and_scoring_every_held_out_line(spark):
+    rows = complete_rows(detail_table(spark, *THREE_LISTS)).selectExpr("*", "line_id % 2 AS fold")
+    candidates = [BoostingSettings(trees=2, depth=1, learning_rate=0.3), BoostingSettings(trees=2)]
+    fold = tuning._prepare_fold(rows, 0, candidates[0])
+    held_out = rows.where("fold = 0").withColumn("features", feature_vector(["quantity"]))
+    for settings, curve in zip(candidates, fold.error_curves(candidates), strict=True):
+        scored = boost(fold.fitted, [settings])[0].transform(held_out)
+        assert curve[-1] == pytest.approx(scored.selectExpr("avg(pow(prediction - log1p(amount), 2))").first()[0])
