@@ -9,6 +9,9 @@ from hemline.ml import boosting, tuning
 from hemline.ml.boosted import TrainingSet, feature_vector
 from hemline.ml.boosting import BoostingSettings, boost
 from hemline.ml.features import complete_rows, train_rows
+from hemline.plans import training
+from hemline.queries.inputs import RUN_TIME
+from hemline.sources.warehouse import Warehouse
 from tests.samples import detail_table
 
 THREE_LISTS = [{"quantity": float(line % 3 + 1), "amount": 50.0 * (line % 3 + 1) + line / 1000} for line in range(3000)]
@@ -90,3 +93,10 @@ def test_a_candidates_error_is_that_of_growing_it_alone_and_scoring_every_held_o
     for settings, curve in zip(candidates, fold.error_curves(candidates), strict=True):
         scored = boost(fold.fitted, [settings])[0].transform(held_out)
         assert curve[-1] == pytest.approx(scored.selectExpr("avg(pow(prediction - log1p(amount), 2))").first()[0])
+
+
+def test_the_training_job_grows_its_trees_on_sums_of_the_stored_lines(spark, aggregated, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.detail.replace(detail_table(spark, *THREE_LISTS))
+    summary = training.run_training(spark, warehouse.root, str(tmp_path / "out"), RUN_TIME, BoostingSettings(trees=2))
+    assert np.shape(aggregated) == (2, 3) and summary.model_test_r2 > 0.99
