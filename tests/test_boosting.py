@@ -11,6 +11,7 @@ from hemline.ml.boosting import BoostingSettings, boost
 from hemline.ml.features import complete_rows, train_rows
 from hemline.plans import training
 from hemline.queries.inputs import RUN_TIME
+from hemline.sources.model_store import ModelStore
 from hemline.sources.warehouse import Warehouse
 from tests.samples import detail_table
 
@@ -100,3 +101,12 @@ def test_the_training_job_grows_its_trees_on_sums_of_the_stored_lines(spark, agg
     warehouse.detail.replace(detail_table(spark, *THREE_LISTS))
     summary = training.run_training(spark, warehouse.root, str(tmp_path / "out"), RUN_TIME, BoostingSettings(trees=2))
     assert np.shape(aggregated) == (2, 3) and summary.model_test_r2 > 0.99
+
+
+def test_stored_trees_grown_on_sums_credit_the_feature_that_sets_the_amount(spark, aggregated, tmp_path):
+    detail = detail_table(spark, *({**line, "b2b": number % 2 == 0} for number, line in enumerate(THREE_LISTS)))
+    store = ModelStore(spark, str(tmp_path))
+    training.train_boosted(detail, store, RUN_TIME, BoostingSettings(trees=2))
+    first = training.rank_features(detail, store).where("position = 1").first()
+    assert np.shape(aggregated) == (2, 6)
+    assert first.feature == "quantity" and min(first.importance, first.split_gain) > 0.99
