@@ -12,8 +12,9 @@ from hemline.ml.features import complete_rows, train_rows
 from hemline.plans import training
 from hemline.queries.inputs import RUN_TIME
 from hemline.sources.model_store import ModelStore
+from hemline.sources.tables import Table
 from hemline.sources.warehouse import Warehouse
-from tests.samples import detail_table
+from tests.samples import detail_table, order_feed
 
 THREE_LISTS = [{"quantity": float(line % 3 + 1), "amount": 50.0 * (line % 3 + 1) + line / 1000} for line in range(3000)]
 
@@ -110,3 +111,10 @@ def test_stored_trees_grown_on_sums_credit_the_feature_that_sets_the_amount(spar
     first = training.rank_features(detail, store).where("position = 1").first()
     assert np.shape(aggregated) == (2, 6)
     assert first.feature == "quantity" and min(first.importance, first.split_gain) > 0.99
+
+
+def test_new_lines_are_scored_by_the_stored_trees_without_growing_more(spark, aggregated, tmp_path):
+    store, predictions = ModelStore(spark, str(tmp_path / "models")), Table(spark, str(tmp_path / "out"))
+    training.train_boosted(detail_table(spark, *THREE_LISTS), store, RUN_TIME, BoostingSettings(trees=2))
+    training.score_order_lines(order_feed(spark, {"qty": 2.0, "amount": None}), store, predictions)
+    assert np.shape(aggregated) == (2, 3) and predictions.read().first().prediction == pytest.approx(101.5, abs=0.2)
