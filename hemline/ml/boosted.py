@@ -53,9 +53,9 @@ class BoostedModel:
         predictions = Lookup(self._in_rupees(rows.where("scored").select(*keys).distinct()), keys)
         return predictions.join(rows, "left").select(*detail.columns, "scored", "prediction")
 
-    def measure(self, lines: DataFrame) -> DataFrame:
-        """MSE and R² in rupees for each split of the ``lines`` of a :class:`TrainingSet`."""
-        return folded_regression_metrics(self._in_rupees(fold_amounts(lines, ["split", *self.features])))
+    def measure(self, lists: DataFrame) -> DataFrame:
+        """MSE and R² in rupees for each split of the ``lists`` of a :class:`TrainingSet`."""
+        return folded_regression_metrics(self._in_rupees(lists))
 
     def predict_logs(self, feature_lists: DataFrame) -> DataFrame:
         """Add the trees' own output, a log amount, as ``prediction`` to rows that have every feature."""
@@ -84,11 +84,14 @@ def fold_into_examples(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").cast("double").alias("weight"), label.alias("label"))
 
 
-def lay_out_examples(lines: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
+def lay_out_examples(
+    lines: DataFrame, features: Sequence[str], settings: BoostingSettings, lists: DataFrame | None = None
+) -> DataFrame:
     """The input of boosting, with equal features side by side. A crowded feature list is dealt to all partitions.
 
     Every line is an example. Only where no lines are sampled are those with equal features folded into
-    one, which leaves every split's squared error as it is.
+    one, which leaves every split's squared error as it is. ``lists``, the number of ``lines`` per feature
+    list, saves counting them.
     """
     parts = settings.partitions
     if settings.row_share == 1:
@@ -96,7 +99,8 @@ def lay_out_examples(lines: DataFrame, features: Sequence[str], settings: Boosti
         key = F.xxhash64(*features)
     else:
         listed = F.xxhash64(*features).alias("list")
-        crowded = lines.groupBy(listed).agg((F.count("*") > _CROWDED_LINES).alias("crowded")).where("crowded")
+        sizes = lines.withColumn("lines", F.lit(1)) if lists is None else lists
+        crowded = sizes.groupBy(listed).agg((F.sum("lines") > _CROWDED_LINES).alias("crowded")).where("crowded")
         # Copies of a line share its ID. They are numbered, so that each is drawn on its own, and dealt round.
         distinct = lines.groupBy("line_id", *features, log_amount().alias("label")).count()
         examples = (
@@ -121,6 +125,7 @@ class TrainingSet:
 
     Categories are encoded by their mean amount over all priced lines. That lets a trace of the test
     amounts into the features, which ``encode_on_train_only`` avoids. Constant features are left out.
+    Only boosting needs single ``lines``; the other steps read ``lists``, their summary per split and feature list.
     """
 
     def __init__(self, detail: DataFrame, encode_on_train_only: bool = False):
@@ -128,9 +133,10 @@ class TrainingSet:
         self.encoding = category_encoding(category_means(train_rows(rows) if encode_on_train_only else priced(detail)))
         encoded = self.encoding.join(rows).select("line_id", "split", "amount", *BOOSTED_FEATURES)
         self.lines = materialize(encoded, as_table=True)
-        self.features = varying_features(self.lines, BOOSTED_FEATURES)
+        self.lists = materialize(fold_amounts(self.lines, ["split", *BOOSTED_FEATURES]), as_table=True)
+        self.features = varying_features(self.lists, BOOSTED_FEATURES)
 
     def fit(self, settings: BoostingSettings = BoostingSettings()) -> BoostedModel:
         """Train on the train split."""
-        examples = lay_out_examples(train_rows(self.lines), self.features, settings)
+        examples = lay_out_examples(train_rows(self.lines), self.features, settings, train_rows(self.lists))
         return BoostedModel(grow_trees(examples, settings), self.features, self.encoding)

@@ -2,13 +2,15 @@
 
 Each tree makes one pass over the examples, which draws them one by one and sums the drawn ones per feature
 list. Its levels then aggregate only those sums, which give every split the error that the examples would.
-The driver sees one histogram per node, whose size doesn't depend on the data.
+The driver sees one histogram per node, whose size doesn't depend on the data. Histograms over pairs of
+features also hold those of the node's children, wherever it is split, so one job can grow two levels.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import combinations, pairwise
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -25,6 +27,7 @@ _QUANTILE_LINES = 2**16
 _TREES_PER_UPDATE = 10
 _TREES_PER_CHECKPOINT = 50
 _RESULTS_AT_ONCE = 64
+_PAIR_CELLS = 2**19
 _KEPT = StorageLevel.MEMORY_AND_DISK
 
 
@@ -121,6 +124,11 @@ class _Tree:
         """The nodes to aggregate next. A right child's sums are its parent's less its sibling's."""
         return self._open[::2]
 
+    def wanted_in_pairs(self) -> np.ndarray:
+        """The nodes to grow two levels from; none if only one is left, or the pairs of bins are too many."""
+        fits = len(self._cuts) > 1 and len(self._open) * len(self._features) ** 2 <= _PAIR_CELLS
+        return self._open if fits and self._depth + 2 <= self._settings.depth else self._open[:0]
+
     def splits(self) -> Splits:
         rows = [
             (node.feature, self._cuts[node.feature].searchsorted(node.threshold), node.left)
@@ -153,6 +161,19 @@ class _Tree:
         self._depth, self._parent_sums = self._depth + 1, sums[:, rows]
         self._open = np.arange(first_child, len(self.nodes) if self._depth < self._settings.depth else 0)
 
+    def grow_twice(self, pair_sums: np.ndarray) -> None:
+        """Grow two levels, just as :meth:`grow` would, from the sums for :meth:`wanted_in_pairs`."""
+        spans = [slice(*ends) for ends in pairwise(self._features.searchsorted(range(len(self._cuts) + 1)))]
+        joint, parents = _joint_sums(pair_sums, spans), self._open
+        self.grow(_running_sums(joint.diagonal(axis1=2, axis2=3)[:, ::2], spans))
+        if len(self._open):
+            lefts = []
+            for row, node in enumerate(self.nodes[number] for number in parents):
+                if node.left:
+                    cut = self._cuts[node.feature].searchsorted(node.threshold)
+                    lefts.append(joint[:, row, spans[node.feature]][:, : cut + 1].sum(axis=1))
+            self.grow(_running_sums(np.stack(lefts, axis=1), spans))
+
     def _draw_features(self) -> np.ndarray:
         count = len(self._cuts)
         order = self._random.random((len(self._open), count)).argsort(axis=1)
@@ -162,6 +183,24 @@ class _Tree:
         return Node(weight, self._rate * self._slope * residuals / (weight or 1) / STEPS)
 
 
+def _joint_sums(pair_sums: np.ndarray, spans: Sequence[slice]) -> np.ndarray:
+    """Each node's sums as a symmetric table of all bins by all bins, with each bin's own sum on the diagonal."""
+    joint, start = np.zeros((*pair_sums.shape[:2], spans[-1].stop, spans[-1].stop)), 0
+    for first, second in combinations(spans, 2):
+        table = joint[..., first, second]
+        table[...] = pair_sums[..., start : start + table[0, 0].size].reshape(table.shape)
+        joint[..., second, first] = table.swapaxes(2, 3)
+        start += table[0, 0].size
+    for span, other in pairwise([*spans, spans[0]]):
+        bins = np.arange(span.start, span.stop)
+        joint[..., bins, bins] = joint[..., span, other].sum(axis=3)
+    return joint
+
+
+def _running_sums(sums: np.ndarray, spans: Sequence[slice]) -> np.ndarray:
+    return np.concatenate([sums[..., span].cumsum(axis=2) for span in spans], axis=2)
+
+
 def _grow_rounds(
     scored: RDD, cuts: Sequence[np.ndarray], candidates: Sequence[BoostingSettings]
 ) -> Iterator[list[_Tree]]:
@@ -192,6 +231,10 @@ def _grow_rounds(
 
 
 def _grow_levels(drawn: RDD, trees: Sequence[_Tree], widths: Sequence[int]) -> None:
+    # Summing pairs takes more arithmetic, which pays only for a tree that shares its jobs with no other.
+    while len(trees) == 1 and len(nodes := trees[0].wanted_in_pairs()):
+        summing = partial(histograms.pair_sums, tree=trees[0].splits(), nodes=nodes, widths=widths)
+        trees[0].grow_twice(drawn.map(summing).treeReduce(np.add, _stages(drawn)))
     while any(map(len, wanted := [tree.wanted() for tree in trees])):
         summing = partial(histograms.left_sums, trees=[tree.splits() for tree in trees], wanted=wanted, widths=widths)
         sums = drawn.map(summing).treeReduce(np.add, _stages(drawn))

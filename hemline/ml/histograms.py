@@ -7,6 +7,7 @@ steps, so the order of adding can't tip a tie between two splits.
 import pickle
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -133,6 +134,23 @@ def left_sums(drawn: tuple, trees: Sequence[Splits], wanted: Sequence[np.ndarray
     return sums
 
 
+def pair_sums(drawn: tuple, tree: Splits, nodes: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """Weights and residuals of a single model, each with a row per node and a sum per two bins of any two features."""
+    bins, weights, (residuals,) = drawn
+    # Runs in finished leaves go to a spare last row.
+    places = np.full(len(tree.left), len(nodes))
+    places[nodes] = np.arange(len(nodes))
+    places, measures, sums = places[_nodes(tree, bins)], (weights.astype(float), residuals), []
+    kind = np.min_scalar_type((len(nodes) + 1) * max(widths) ** 2)
+    places, bins = places.astype(kind), bins.astype(kind)
+    for first, second in combinations(range(len(widths)), 2):
+        size = widths[first] * widths[second]
+        cells = ((places * widths[first] + bins[first]) * widths[second] + bins[second]).astype(np.intp)
+        counted = [np.bincount(cells, measure, (len(nodes) + 1) * size) for measure in measures]
+        sums.append(np.reshape(counted, (2, -1, size))[:, :-1])
+    return np.concatenate(sums, axis=2)
+
+
 def _nodes(tree: Splits, bins: np.ndarray) -> np.ndarray:
     count = bins.shape[1]
     runs, nodes, offsets = np.arange(count), np.zeros(count, np.intp), tree.feature * count

@@ -85,7 +85,7 @@ def train_boosted(
     """Fit boosted trees on log amounts, measure them in rupees, and store them with their metrics."""
     prepared = TrainingSet(detail, encode_on_train_only)
     model = prepared.fit(settings)
-    metrics = _metrics(model.measure(prepared.lines), model.features, "GradientBoostedTrees", "log1p", run_time)
+    metrics = _metrics(model.measure(prepared.lists), model.features, "GradientBoostedTrees", "log1p", run_time)
     metrics["settings"] = asdict(settings)
     return TrainedModel(model, store.save_boosted(model, metrics, run_time), metrics)
 

@@ -1,7 +1,9 @@
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
@@ -118,3 +120,18 @@ def test_new_lines_are_scored_by_the_stored_trees_without_growing_more(spark, ag
     training.train_boosted(detail_table(spark, *THREE_LISTS), store, RUN_TIME, BoostingSettings(trees=2))
     training.score_order_lines(order_feed(spark, {"qty": 2.0, "amount": None}), store, predictions)
     assert np.shape(aggregated) == (2, 3) and predictions.read().first().prediction == pytest.approx(101.5, abs=0.2)
+
+
+@pytest.mark.parametrize("depth, jobs", [(5, 3), (6, 3)])
+def test_one_job_grows_two_levels_of_the_same_trees(spark, monkeypatch, depth, jobs):
+    examples, settings = noisy_examples(spark), BoostingSettings(trees=3, depth=depth, feature_share=0.5)
+    with patch.object(RDD, "treeReduce", autospec=True, side_effect=RDD.treeReduce) as reduced:
+        [paired] = boost(examples, [settings])
+        assert reduced.call_count == 1 + settings.trees * jobs
+        reduced.reset_mock()
+        monkeypatch.setattr(boosting, "_PAIR_CELLS", 0)
+        [single] = boost(examples, [settings])
+        assert reduced.call_count == 1 + settings.trees * depth
+    monkeypatch.setattr(boosting, "_PAIR_CELLS", 1000)
+    [mixed] = boost(examples, [settings])
+    assert predicted(paired, examples) == predicted(single, examples) == predicted(mixed, examples)
