@@ -1,7 +1,7 @@
 """Squared-error boosting as Spark aggregations, for examples of which many share their features.
 
-Each tree makes one pass over the examples, which draws them one by one and sums the drawn ones per feature
-list. Its levels then aggregate only those sums, which give every split the error that the examples would.
+One pass over the examples draws them one by one for each of the next ten trees, and sums the drawn ones per
+feature list. A tree's levels aggregate only those sums, which give every split the error that the examples would.
 The driver sees one histogram per node, whose size doesn't depend on the data. Histograms over pairs of
 features also hold those of the node's children, wherever it is split, so one job can grow two levels.
 """
@@ -209,21 +209,25 @@ def _grow_rounds(
     scrambles = np.random.default_rng(shared.seed % 2**64).integers(2**32, size=(shared.trees, 2), dtype=np.uint32)
     kept, recent = [scored.persist(_KEPT)], ()
     try:
-        for number, scramble in enumerate(scrambles):
+        for number in range(shared.trees):
             if len(recent) == _TREES_PER_UPDATE:
                 scored, recent = scored.map(partial(histograms.add_trees, rounds=recent)), ()
                 kept.append(scored.persist(_KEPT))
                 if number % _TREES_PER_CHECKPOINT == _TREES_PER_UPDATE:
                     scored.checkpoint()
-            drawn = scored.map(partial(histograms.draw_lines, rounds=recent, share=shared.row_share, scramble=scramble))
+            if not recent:
+                coming = scrambles[number : number + _TREES_PER_UPDATE]
+                ahead = scored.map(partial(histograms.draw_lines, share=shared.row_share, scrambles=coming))
+                kept.append(ahead.persist(_KEPT))
+            drawn = ahead.map(partial(histograms.next_draw, rounds=recent))
             kept.append(drawn.persist(_KEPT))
             trees = [_Tree(settings, number, cuts) for settings in candidates]
             _grow_levels(drawn, trees, widths)
             recent += ([tree.splits() for tree in trees],)
             for blocks in kept:
-                if blocks is not scored:
+                if blocks not in (scored, ahead):
                     blocks.unpersist()
-            kept = [scored]
+            kept = [scored, ahead]
             yield trees
     finally:
         for blocks in kept:

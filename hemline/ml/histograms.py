@@ -30,6 +30,14 @@ class Block(NamedTuple):
     totals: np.ndarray
 
 
+class Draws(NamedTuple):
+    """A block without its examples: the ``values`` of its runs, and for each tree a row of their drawn sums."""
+
+    values: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
+
+
 class Splits(NamedTuple):
     """Per node of a tree, its ``left`` child; a bin above ``cut`` goes one further. A leaf is its own child."""
 
@@ -91,7 +99,9 @@ def into_bins(block: Block, cuts: Sequence[np.ndarray], models: int) -> tuple[Bl
     return binned, np.zeros((models, len(block.starts)))
 
 
-def add_trees(scored: tuple[Block, np.ndarray], rounds: Sequence[Sequence[Splits]]) -> tuple[Block, np.ndarray]:
+def add_trees(
+    scored: tuple[Block | Draws, np.ndarray], rounds: Sequence[Sequence[Splits]]
+) -> tuple[Block | Draws, np.ndarray]:
     """Add to the predictions those of ``rounds``, each of which has one tree per model."""
     block, predictions = scored
     for trees in rounds:
@@ -99,17 +109,26 @@ def add_trees(scored: tuple[Block, np.ndarray], rounds: Sequence[Sequence[Splits
     return block, predictions
 
 
-def draw_lines(
-    scored: tuple[Block, np.ndarray], rounds: Sequence[Sequence[Splits]], share: float, scramble: np.ndarray
+def draw_lines(scored: tuple[Block, np.ndarray], share: float, scrambles: np.ndarray) -> tuple[Draws, np.ndarray]:
+    """Draw each example on its own, once for each tree's row of ``scrambles``. The predictions pass through."""
+    block, predictions = scored
+    weights, totals = [], []
+    for factor, offset in scrambles:
+        drawn = block.keys * (factor | np.uint32(1)) + offset <= np.uint32(share * (2**32 - 1))
+        weights.append(np.add.reduceat(block.weights * drawn, block.starts, dtype=np.int64))
+        totals.append(np.add.reduceat(block.totals * drawn, block.starts))
+    return Draws(block.values, np.array(weights, np.min_scalar_type(np.max(weights))), np.array(totals)), predictions
+
+
+def next_draw(
+    ahead: tuple[Draws, np.ndarray], rounds: Sequence[Sequence[Splits]]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Draw each example on its own. Per run: its bins, the drawn weight, and each model's summed residuals."""
-    block, predictions = add_trees(scored, rounds)
-    drawn = block.keys * (scramble[0] | np.uint32(1)) + scramble[1] <= np.uint32(share * (2**32 - 1))
-    weights = np.add.reduceat(block.weights * drawn, block.starts, dtype=np.int64)
-    residuals = np.add.reduceat(block.totals * drawn, block.starts) - weights * predictions
+    """The draw after those of ``rounds``. Per run: its bins, the drawn weight, and each model's summed residuals."""
+    draws, predictions = add_trees(ahead, rounds)
+    weights = draws.weights[len(rounds)]
+    residuals = draws.totals[len(rounds)] - weights * predictions
     seen = np.flatnonzero(weights)
-    weights = weights.astype(np.min_scalar_type(weights.max()))
-    return block.values.take(seen, axis=1), weights[seen], residuals.take(seen, axis=1)
+    return draws.values.take(seen, axis=1), weights[seen], residuals.take(seen, axis=1)
 
 
 def left_sums(drawn: tuple, trees: Sequence[Splits], wanted: Sequence[np.ndarray], widths: Sequence[int]) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
-from hemline.ml import boosting, tuning
+from hemline.ml import boosting, histograms, tuning
 from hemline.ml.boosted import TrainingSet, feature_vector
 from hemline.ml.boosting import BoostingSettings, boost
 from hemline.ml.features import complete_rows, train_rows
@@ -135,3 +135,18 @@ def test_one_job_grows_two_levels_of_the_same_trees(spark, monkeypatch, depth, j
     monkeypatch.setattr(boosting, "_PAIR_CELLS", 1000)
     [mixed] = boost(examples, [settings])
     assert predicted(paired, examples) == predicted(single, examples) == predicted(mixed, examples)
+
+
+def test_one_pass_over_the_lines_draws_for_ten_trees_what_ten_passes_would(spark, monkeypatch):
+    examples, settings = noisy_examples(spark).coalesce(1), BoostingSettings(trees=12, depth=2)
+    passes, draw_lines = spark.sparkContext.accumulator(0), histograms.draw_lines
+
+    def counting(block, **options):
+        passes.add(1)
+        return draw_lines(block, **options)
+
+    with patch.object(histograms, "draw_lines", counting):
+        [ahead] = boost(examples, [settings])
+    assert passes.value == 2
+    monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 1)
+    assert predicted(ahead, examples) == predicted(boost(examples, [settings])[0], examples)
