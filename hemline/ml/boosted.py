@@ -58,10 +58,15 @@ class BoostedModel:
         return folded_regression_metrics(self._in_rupees(lists))
 
     def predict_logs(self, feature_lists: DataFrame) -> DataFrame:
-        """Add the trees' own output, a log amount, as ``prediction`` to rows that have every feature."""
+        """Add the trees' own output, a log amount, as ``prediction`` to rows that have every feature.
+
+        The trees are walked once per feature list, which may have a few rows, such as one per split.
+        """
         # The rows are small but slow to score, so they are spread wider than their size suggests.
         spread = feature_lists.repartition(feature_lists.sparkSession.sparkContext.defaultParallelism, *self.features)
-        return self.trees.transform(spread.withColumn("features", feature_vector(self.features))).drop("features")
+        distinct = spread.groupBy(*self.features).agg(F.collect_list(F.struct("*")).alias("rows"))
+        predicted = self.trees.transform(distinct.withColumn("features", feature_vector(self.features)))
+        return predicted.select(F.inline("rows"), "prediction")
 
     def _in_rupees(self, feature_lists: DataFrame) -> DataFrame:
         return self.predict_logs(feature_lists).withColumn("prediction", F.expm1("prediction"))

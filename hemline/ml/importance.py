@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hemline.ml.boosted import BoostedModel
 from hemline.ml.evaluation import fold_amounts, folded_regression_metrics
 from hemline.ml.features import TEST, complete_rows, line_draw, log_amount, with_split
-from hemline.runtime import local_frame
+from hemline.runtime import local_frame, staged
 
 _QUANTILES = 200
 _NONE = "(none)"
@@ -21,19 +21,8 @@ def feature_importance(model: BoostedModel, detail: DataFrame, seed: int = 7) ->
     quantiles instead of permuting rows, so all features are tried in the same scan.
     """
     rows = model.encoding.join(with_split(complete_rows(detail)).where(F.col("split") == TEST))
-    fractions = F.expr(f"array{tuple((step + 0.5) / _QUANTILES for step in range(_QUANTILES))}")
-    quantiles = rows.agg(*(F.percentile_approx(name, fractions) for name in model.features)).first()
-    draw = F.floor(line_draw(seed) * _QUANTILES).cast("int")
-    variants = rows.withColumn("scrambled", F.explode(F.lit([_NONE, *model.features]))).withColumns(
-        {
-            name: F.when(F.col("scrambled") == name, F.lit(np.array(values, dtype=float))[draw]).otherwise(F.col(name))
-            for name, values in zip(model.features, quantiles)
-            if values
-        }
-    )
-    folded = fold_amounts(variants.withColumn("amount", log_amount()), ["scrambled", *model.features])
-    metrics = folded_regression_metrics(model.predict_logs(folded), ["scrambled"])
-    errors = dict(metrics.select("scrambled", "mse").collect())
+    with staged(rows.select("line_id", log_amount().alias("amount"), *model.features)) as lines:
+        errors = _scrambled_errors(model, lines, seed)
 
     rises = {name: errors.get(name, 0.0) - errors.get(_NONE, 0.0) for name in model.features}
     gains = dict(zip(model.features, model.trees.featureImportances.toArray()))
@@ -50,3 +39,20 @@ def feature_importance(model: BoostedModel, detail: DataFrame, seed: int = 7) ->
     ]
     schema = "feature string, importance double, log_mse_rise double, split_gain double, position int"
     return local_frame(detail.sparkSession, ranked, schema)
+
+
+def _scrambled_errors(model: BoostedModel, lines: DataFrame, seed: int) -> dict[str, float]:
+    """The mean squared error of the log ``amount`` with each feature scrambled, and with none."""
+    fractions = F.expr(f"array{tuple((step + 0.5) / _QUANTILES for step in range(_QUANTILES))}")
+    quantiles = lines.agg(*(F.percentile_approx(name, fractions) for name in model.features)).first()
+    draw = F.floor(line_draw(seed) * _QUANTILES).cast("int")
+    variants = lines.withColumn("scrambled", F.explode(F.lit([_NONE, *model.features]))).withColumns(
+        {
+            name: F.when(F.col("scrambled") == name, F.lit(np.array(values, dtype=float))[draw]).otherwise(F.col(name))
+            for name, values in zip(model.features, quantiles)
+            if values
+        }
+    )
+    folded = fold_amounts(variants, ["scrambled", *model.features])
+    metrics = folded_regression_metrics(model.predict_logs(folded), ["scrambled"])
+    return dict(metrics.select("scrambled", "mse").collect())

@@ -1,16 +1,19 @@
 from dataclasses import replace
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from hemline.ml import boosting, histograms, tuning
 from hemline.ml.boosted import TrainingSet, feature_vector
 from hemline.ml.boosting import BoostingSettings, boost
 from hemline.ml.features import complete_rows, train_rows
+from hemline.ml.importance import feature_importance
 from hemline.plans import training
 from hemline.queries.inputs import RUN_TIME
 from hemline.sources.model_store import ModelStore
@@ -150,3 +153,13 @@ def test_one_pass_over_the_lines_draws_for_ten_trees_what_ten_passes_would(spark
     assert passes.value == 2
     monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 1)
     assert predicted(ahead, examples) == predicted(boost(examples, [settings])[0], examples)
+
+
+def test_ranking_walks_the_trees_once_per_feature_list_whichever_feature_is_scrambled(spark):
+    detail = detail_table(spark, *({**line, "b2b": number % 2 == 0} for number, line in enumerate(THREE_LISTS)))
+    model, walked = TrainingSet(detail).fit(BoostingSettings(trees=1)), Observation()
+    counting = Mock(featureImportances=model.trees.featureImportances)
+    counting.transform = lambda lists: model.trees.transform(lists.observe(walked, F.count("*").alias("lists")))
+    ranking = feature_importance(replace(model, trees=counting), detail).orderBy("position").collect()
+    assert walked.get == {"lists": 6}
+    assert [row.feature for row in ranking] == ["quantity", "b2b_encoded"] and ranking[0].importance > 0.99
