@@ -163,3 +163,16 @@ def test_ranking_walks_the_trees_once_per_feature_list_whichever_feature_is_scra
     ranking = feature_importance(replace(model, trees=counting), detail).orderBy("position").collect()
     assert walked.get == {"lists": 6}
     assert [row.feature for row in ranking] == ["quantity", "b2b_encoded"] and ranking[0].importance > 0.99
+
+
+def test_stored_trees_score_new_lines_by_both_levels_that_one_job_grew(spark, tmp_path):
+    amounts = {(1.0, False): 50.0, (1.0, True): 70.0, (2.0, False): 400.0, (2.0, True): 300.0}
+    lines = [{"quantity": units, "b2b": b2b, "amount": amount} for (units, b2b), amount in amounts.items()]
+    store, predictions = ModelStore(spark, str(tmp_path / "models")), Table(spark, str(tmp_path / "out"))
+    with patch.object(RDD, "treeReduce", autospec=True, side_effect=RDD.treeReduce) as reduced:
+        training.train_boosted(detail_table(spark, *lines * 30), store, RUN_TIME, BoostingSettings(trees=1, depth=2))
+    assert reduced.call_count == 2
+    feed = order_feed(spark, *({"qty": units, "b2b": b2b, "amount": None} for units, b2b in amounts))
+    training.score_order_lines(feed, store, predictions)
+    scored = predictions.read().orderBy("line_id").collect()
+    assert [row.prediction for row in scored] == pytest.approx(list(amounts.values()))
