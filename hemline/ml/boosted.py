@@ -95,29 +95,64 @@ def lay_out_examples(
     """The input of boosting, with equal features side by side. A crowded feature list is dealt to all partitions.
 
     Every line is an example. Only where no lines are sampled are those with equal features folded into
-    one, which leaves every split's squared error as it is. ``lists``, the number of ``lines`` per feature
-    list, saves counting them.
+    one, which leaves every split's squared error as it is. ``lists``, the number of ``lines`` for every
+    feature list, saves counting them.
+
+    Features are most of a line's bytes, so they travel once, in a weightless example that heads the lines
+    of its list. The examples must therefore stay in their partitions and order.
     """
-    parts = settings.partitions
+    parts, values = settings.partitions, _feature_array(features)
     if settings.row_share == 1:
         examples = fold_into_examples(lines, features).repartition(parts, *features).sortWithinPartitions(*features)
-        key = F.xxhash64(*features)
-    else:
-        listed = F.xxhash64(*features).alias("list")
-        sizes = lines.withColumn("lines", F.lit(1)) if lists is None else lists
-        crowded = sizes.groupBy(listed).agg((F.sum("lines") > _CROWDED_LINES).alias("crowded")).where("crowded")
-        # Copies of a line share its ID. They are numbered, so that each is drawn on its own, and dealt round.
-        distinct = lines.groupBy("line_id", *features, log_amount().alias("label")).count()
-        examples = (
-            Lookup(crowded, ["list"])
-            .join(distinct.select("*", listed), "left")
-            .selectExpr("*", f"explode(sequence(0, least(count, {parts}) - 1)) AS turn")
-            .repartitionById(parts, F.expr(f"int(pmod(IF(crowded, hash(line_id), hash(list)) + turn, {parts}))"))
-            .sortWithinPartitions("list")
-            .selectExpr("*", f"posexplode(array_repeat(1D, int((count - turn - 1) div {parts} + 1))) AS (lap, weight)")
-        )
-        key = F.xxhash64("line_id", "label", F.col("lap").cast("bigint") * parts + F.col("turn"))
-    return examples.select(_feature_array(features).alias("features"), "label", "weight", key.alias("key"))
+        return examples.select(values.alias("features"), "label", "weight", F.xxhash64(*features).alias("key"))
+
+    sizes = lines.groupBy(*features).agg(F.count("*").alias("lines")) if lists is None else lists
+    marks = (F.sum("lines") > _CROWDED_LINES).alias("crowded"), (F.count("*") > 1).alias("ambiguous")
+    marked = Lookup(sizes.groupBy(_list_number(features)).agg(*marks).where("crowded OR ambiguous"), ["list"])
+    repeated = Lookup(lines.groupBy("line_id").count().where("count > 1").drop("count"), ["line_id"])
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return marked.join(rows.select("*", _list_number(features)), "left").withColumn("features", values)
+
+    labelled = lines.select("line_id", *features, log_amount().alias("label"))
+    singles = repeated.join(labelled, "left_anti")
+    heads = _heads(listed(singles.select(*features).distinct() if lists is None else lists), parts)
+    copies = _copies(listed(repeated.join(labelled, "left_semi").groupBy(*labelled.columns).count()), parts)
+    # Lines keep their features where two lists share a number.
+    followers = listed(singles).withColumns({"features": F.when(F.col("ambiguous"), values), "copy": F.lit(0)})
+    examples = heads.unionByName(_as_examples(followers, parts)).unionByName(_as_examples(copies, parts))
+    return (
+        examples.repartitionById(parts, F.col("part").cast("int"))
+        .sortWithinPartitions(F.expr("list * 2 + int(features IS NULL)"))
+        .select("features", "label", "weight", "key")
+    )
+
+
+def _list_number(features: Sequence[str]) -> Column:
+    """A hash of the features with a bit to spare, so that a single number can also sort a list's head first."""
+    return F.shiftright(F.xxhash64(*features), 1).alias("list")
+
+
+def _heads(lists: DataFrame, parts: int) -> DataFrame:
+    """A weightless example per feature list and partition that its lines go to."""
+    part = f"explode(IF(crowded, sequence(0, {parts - 1}), array(pmod(hash(list), {parts})))) AS part"
+    return lists.selectExpr(part, "list", "features", "0D AS label", "0D AS weight", "0L AS key")
+
+
+def _copies(counted: DataFrame, parts: int) -> DataFrame:
+    """Copies of a line share its ID. They are numbered, so that each is drawn on its own, by several tasks."""
+    return (
+        counted.selectExpr("*", f"explode(sequence(0, least(count, {parts}) - 1)) AS turn")
+        .repartitionById(parts, F.expr(f"int(pmod(hash(line_id) + turn, {parts}))"))
+        .selectExpr("*", f"explode(sequence(turn, count - 1, {parts})) AS copy")
+    )
+
+
+def _as_examples(lines: DataFrame, parts: int) -> DataFrame:
+    """Each line with the partition that it goes to. Copies are dealt round."""
+    part = f"pmod(IF(crowded, hash(line_id), hash(list)) + copy, {parts}) AS part"
+    key = "xxhash64(line_id, label, bigint(copy)) AS key"
+    return lines.selectExpr(part, "list", "features", "label", "1D AS weight", key)
 
 
 def grow_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:

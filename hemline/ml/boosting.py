@@ -23,12 +23,14 @@ from hemline.ml.histograms import STEPS, Splits
 from hemline.runtime import shared_folder
 
 _BLOCK_ROWS = 500_000
+_BLOCK_RUNS = 100_000
 _QUANTILE_LINES = 2**16
 _TREES_PER_UPDATE = 10
 _TREES_PER_CHECKPOINT = 50
 _RESULTS_AT_ONCE = 64
 _PAIR_CELLS = 2**19
-_KEPT = StorageLevel.MEMORY_AND_DISK
+# Blocks are read hundreds of times, so they stay uncompressed while in memory.
+_KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,7 @@ def boost(examples: DataFrame, candidates: Sequence[BoostingSettings]) -> list[G
     """One model per candidate, all from the same passes. Candidates may differ in depth and learning rate.
 
     ``examples`` have ``features``, a ``label``, a whole ``weight`` and a random ``key`` by which they are drawn.
+    Null ``features`` stand for those of the example before, in the same partition.
     As in MLlib, the first tree fits the labels in full, and later ones the gradient, twice the residual.
     """
     _check(candidates)
@@ -218,6 +221,7 @@ def _grow_rounds(
             if not recent:
                 coming = scrambles[number : number + _TREES_PER_UPDATE]
                 ahead = scored.map(partial(histograms.draw_lines, share=shared.row_share, scrambles=coming))
+                ahead = ahead.mapPartitions(partial(histograms.merge_draws, block_runs=_BLOCK_RUNS))
                 kept.append(ahead.persist(_KEPT))
             drawn = ahead.map(partial(histograms.next_draw, rounds=recent))
             kept.append(drawn.persist(_KEPT))
@@ -235,12 +239,13 @@ def _grow_rounds(
 
 
 def _grow_levels(drawn: RDD, trees: Sequence[_Tree], widths: Sequence[int]) -> None:
+    blocks, stages = drawn.mapPartitions(histograms.freeze_imports), _stages(drawn)
     # Summing pairs takes more arithmetic, which pays only for a tree that shares its jobs with no other.
     while len(trees) == 1 and len(nodes := trees[0].wanted_in_pairs()):
         summing = partial(histograms.pair_sums, tree=trees[0].splits(), nodes=nodes, widths=widths)
-        trees[0].grow_twice(drawn.map(summing).treeReduce(np.add, _stages(drawn)))
+        trees[0].grow_twice(blocks.map(summing).treeReduce(np.add, stages))
     while any(map(len, wanted := [tree.wanted() for tree in trees])):
         summing = partial(histograms.left_sums, trees=[tree.splits() for tree in trees], wanted=wanted, widths=widths)
-        sums = drawn.map(summing).treeReduce(np.add, _stages(drawn))
+        sums = blocks.map(summing).treeReduce(np.add, stages)
         for tree, tree_sums in zip(trees, np.split(sums, np.cumsum([len(nodes) for nodes in wanted]), axis=1)):
             tree.grow(tree_sums)

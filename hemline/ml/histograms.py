@@ -4,6 +4,8 @@ Labels and predictions are counted in whole steps of ``1 / STEPS``. Their sums a
 steps, so the order of adding can't tip a tie between two splits.
 """
 
+import gc
+import math
 import pickle
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STEPS = 2.0**22
 
+_RUNS_PER_CELL = 2
+_MANY_OBJECTS = 20_000
+
 
 class Block(NamedTuple):
     """Runs of examples with equal features: a column of ``values`` per run, and the rest per example."""
@@ -31,11 +36,15 @@ class Block(NamedTuple):
 
 
 class Draws(NamedTuple):
-    """A block without its examples: the ``values`` of its runs, and for each tree a row of their drawn sums."""
+    """A block without its examples: the ``values`` of its runs, and for each tree a row of their drawn sums.
+
+    Labels are summed as ``deviations`` from their run's rounded mean, which mostly take half the bytes.
+    """
 
     values: np.ndarray
+    means: np.ndarray
     weights: np.ndarray
-    totals: np.ndarray
+    deviations: np.ndarray
 
 
 class Splits(NamedTuple):
@@ -49,15 +58,24 @@ class Splits(NamedTuple):
 
 
 def pack(batches: Iterable[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
-    """Examples as pickled blocks of about ``block_rows``. Sorted examples make the fewest runs."""
-    pieces, rows = [], 0
+    """Examples as pickled blocks of about ``block_rows``. Sorted examples make the fewest runs.
+
+    An example with null ``features`` has those of the example before it.
+    """
+    pieces, rows, values = [], 0, None
     for batch in filter(len, batches):
-        values = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-        starts = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(axis=1)])
+        features = batch["features"]
+        named, given = np.flatnonzero(features.is_valid()), features.flatten().to_numpy()
+        if not features[0].is_valid:
+            if values is None:
+                raise ValueError("The first example of a partition must have its features.")
+            named, given = np.r_[0, named], np.r_[values[-1], given]
+        values = given.reshape(len(named), -1)
+        changed = np.r_[True, (values[1:] != values[:-1]).any(axis=1)]
         keys, weights, labels = (batch[name].to_numpy() for name in ("key", "weight", "label"))
         weights = weights.astype(np.min_scalar_type(int(weights.max())))
         totals = np.rint(weights * labels * STEPS)
-        pieces.append((values[starts], starts + rows, keys.astype(np.uint32), weights, totals))
+        pieces.append((values[changed], named[changed] + rows, keys.astype(np.uint32), weights, totals))
         rows += len(batch)
         if rows >= block_rows:
             yield _packed(pieces)
@@ -105,7 +123,7 @@ def add_trees(
     """Add to the predictions those of ``rounds``, each of which has one tree per model."""
     block, predictions = scored
     for trees in rounds:
-        predictions = predictions + [tree.value[_nodes(tree, block.values)] for tree in trees]
+        predictions = predictions + [tree.value.take(_nodes(tree, block.values)) for tree in trees]
     return block, predictions
 
 
@@ -117,7 +135,31 @@ def draw_lines(scored: tuple[Block, np.ndarray], share: float, scrambles: np.nda
         drawn = block.keys * (factor | np.uint32(1)) + offset <= np.uint32(share * (2**32 - 1))
         weights.append(np.add.reduceat(block.weights * drawn, block.starts, dtype=np.int64))
         totals.append(np.add.reduceat(block.totals * drawn, block.starts))
-    return Draws(block.values, np.array(weights, np.min_scalar_type(np.max(weights))), np.array(totals)), predictions
+    weights = np.array(weights, np.min_scalar_type(np.max(weights)))
+    means = np.rint(np.sum(totals, axis=0) / weights.sum(axis=0).clip(min=1))
+    return Draws(block.values, _narrowed(means), weights, _narrowed(totals - weights * means)), predictions
+
+
+def _narrowed(steps: np.ndarray) -> np.ndarray:
+    return steps.astype(np.int32) if np.abs(steps).max() < 2**31 else steps
+
+
+def merge_draws(blocks: Iterable[tuple[Draws, np.ndarray]], block_runs: int) -> Iterator[tuple[Draws, np.ndarray]]:
+    """Join draws into blocks of about ``block_runs``. Each block costs a whole histogram, however few its runs."""
+    pieces, runs = [], 0
+    for draws, predictions in blocks:
+        pieces.append((*draws, predictions))
+        runs += len(draws.means)
+        if runs >= block_runs:
+            yield _merged(pieces)
+            pieces, runs = [], 0
+    if pieces:
+        yield _merged(pieces)
+
+
+def _merged(pieces: Sequence[tuple]) -> tuple[Draws, np.ndarray]:
+    *draws, predictions = (np.concatenate(column, axis=-1) for column in zip(*pieces))
+    return Draws(*draws), predictions
 
 
 def next_draw(
@@ -126,11 +168,23 @@ def next_draw(
     """The draw after those of ``rounds``. Per run: its bins, the drawn weight, and each model's summed residuals."""
     draws, predictions = add_trees(ahead, rounds)
     weights = draws.weights[len(rounds)]
-    residuals = draws.totals[len(rounds)] - weights * predictions
+    residuals = draws.deviations[len(rounds)] + weights * (draws.means - predictions)
     seen = np.flatnonzero(weights)
     return draws.values.take(seen, axis=1), weights[seen], residuals.take(seen, axis=1)
 
 
+def freeze_imports(blocks: Iterator[tuple]) -> Iterator[tuple]:
+    """Pass ``blocks`` through, and leave what the worker has imported out of its later garbage collections.
+
+    A worker collects after every task, and walking through its modules takes longer than summing a block.
+    Frozen objects aren't counted again, so what later tasks leave behind is still collected.
+    """
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return blocks
+
+
 def left_sums(drawn: tuple, trees: Sequence[Splits], wanted: Sequence[np.ndarray], widths: Sequence[int]) -> np.ndarray:
     """Weights and residuals, each with a row per ``wanted`` node and a running sum over each feature's bins."""
     bins, weights, residuals = drawn
@@ -141,7 +195,7 @@ def left_sums(drawn: tuple, trees: Sequence[Splits], wanted: Sequence[np.ndarray
             continue
         places = np.full(len(tree.left), -1)
         places[nodes] = np.arange(len(nodes))
-        places = places[_nodes(tree, bins)]
+        places = places.take(_nodes(tree, bins))
         runs = np.flatnonzero(places >= 0)
         places, measures, start = places[runs], (weights[runs].astype(float), tree_residuals[runs]), 0
         for feature_bins, width in zip(bins, widths):
@@ -156,23 +210,60 @@ def left_sums(drawn: tuple, trees: Sequence[Splits], wanted: Sequence[np.ndarray
 def pair_sums(drawn: tuple, tree: Splits, nodes: np.ndarray, widths: Sequence[int]) -> np.ndarray:
     """Weights and residuals of a single model, each with a row per node and a sum per two bins of any two features."""
     bins, weights, (residuals,) = drawn
+    rows, measures, sums = len(nodes) + 1, (weights.astype(float), residuals), {}
+    bundles = _bundles(widths, len(weights) // (_RUNS_PER_CELL * rows))
+    sizes = {bundle: math.prod(widths[feature] for feature in bundle) for bundle in bundles}
+    kind = np.min_scalar_type(rows * max(sizes.values()) ** 2)
+    codes = {bundle: _joint_bins(bins, bundle, widths, kind) for bundle in bundles}
     # Runs in finished leaves go to a spare last row.
-    places = np.full(len(tree.left), len(nodes))
+    places = np.full(len(tree.left), len(nodes), kind)
     places[nodes] = np.arange(len(nodes))
-    places, measures, sums = places[_nodes(tree, bins)], (weights.astype(float), residuals), []
-    kind = np.min_scalar_type((len(nodes) + 1) * max(widths) ** 2)
-    places, bins = places.astype(kind), bins.astype(kind)
-    for first, second in combinations(range(len(widths)), 2):
-        size = widths[first] * widths[second]
-        cells = ((places * widths[first] + bins[first]) * widths[second] + bins[second]).astype(np.intp)
-        counted = [np.bincount(cells, measure, (len(nodes) + 1) * size) for measure in measures]
-        sums.append(np.reshape(counted, (2, -1, size))[:, :-1])
-    return np.concatenate(sums, axis=2)
+    places, cells = places.take(_nodes(tree, bins)), np.empty(len(weights), np.intp)
+    for first, second in combinations(bundles, 2):
+        cells[:] = (codes[first] * sizes[second] + codes[second]) * rows + places
+        counted = [np.bincount(cells, measure, sizes[first] * sizes[second] * rows) for measure in measures]
+        axes = {feature: axis for axis, feature in enumerate(first + second, 2)}
+        table = np.reshape(counted, (2, *(widths[feature] for feature in axes), rows))
+        for pair in set(combinations(sorted(axes), 2)) - sums.keys():
+            summed = np.einsum(table, [0, *axes.values(), 1], [0, 1, *map(axes.get, pair)])
+            sums[pair] = summed[:, :-1].reshape(2, len(nodes), -1)
+    return np.concatenate([sums[pair] for pair in sorted(sums)], axis=2)
+
+
+def _bundles(widths: Sequence[int], cells: int) -> list[tuple[int, ...]]:
+    """Narrow features are counted as one, which saves passes, while any two bundles' bins fit into ``cells``."""
+    bundles = sorted((width, (feature,)) for feature, width in enumerate(widths))
+    while len(bundles) > 2:
+        (width, features), (other_width, others), *rest = bundles
+        merged = sorted([(width * other_width, features + others), *rest])
+        if merged[-1][0] * merged[-2][0] > cells:
+            break
+        bundles = merged
+    return [features for _, features in bundles]
+
+
+def _joint_bins(bins: np.ndarray, bundle: Sequence[int], widths: Sequence[int], kind: np.dtype) -> np.ndarray:
+    joint = bins[bundle[0]].astype(kind)
+    for feature in bundle[1:]:
+        joint = joint * widths[feature] + bins[feature]
+    return joint
 
 
 def _nodes(tree: Splits, bins: np.ndarray) -> np.ndarray:
     count = bins.shape[1]
+    # While node numbers fit a byte, trying every split on whole columns is quicker than following each run.
+    if len(tree.left) <= 2**8:
+        return np.broadcast_to(_nodes_below(tree, 0, bins), count)
     runs, nodes, offsets = np.arange(count), np.zeros(count, np.intp), tree.feature * count
     for _ in range(tree.depth):
         nodes = tree.left[nodes] + (bins.take(offsets[nodes] + runs) > tree.cut[nodes])
     return nodes
+
+
+def _nodes_below(tree: Splits, node: int, bins: np.ndarray) -> np.ndarray:
+    left = int(tree.left[node])
+    if left == node:
+        return np.uint8(node)
+    lower, upper = _nodes_below(tree, left, bins), _nodes_below(tree, left + 1, bins)
+    above = bins[tree.feature[node]] > int(tree.cut[node])
+    return lower ^ (above.view(np.uint8) * (lower ^ upper))

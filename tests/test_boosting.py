@@ -1,4 +1,6 @@
+import gc
 from dataclasses import replace
+from itertools import combinations
 from unittest.mock import Mock, patch
 
 import numpy as np
@@ -9,8 +11,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from hemline.ml import boosting, histograms, tuning
-from hemline.ml.boosted import TrainingSet, feature_vector
+from hemline.ml import boosted, boosting, histograms, tuning
+from hemline.ml.boosted import TrainingSet, feature_vector, lay_out_examples
 from hemline.ml.boosting import BoostingSettings, boost
 from hemline.ml.features import complete_rows, train_rows
 from hemline.ml.importance import feature_importance
@@ -176,3 +178,79 @@ def test_stored_trees_score_new_lines_by_both_levels_that_one_job_grew(spark, tm
     training.score_order_lines(feed, store, predictions)
     scored = predictions.read().orderBy("line_id").collect()
     assert [row.prediction for row in scored] == pytest.approx(list(amounts.values()))
+
+
+def test_features_travel_once_per_list_rather_than_with_every_line(spark):
+    examples = lay_out_examples(complete_rows(detail_table(spark, *THREE_LISTS)), ["quantity"], BoostingSettings())
+    assert examples.agg(F.count("features"), F.sum("weight")).first() == (3, 3000)
+
+
+@pytest.mark.parametrize("counted, colliding", [(False, False), (True, False), (True, True)])
+def test_lines_behind_a_head_grow_the_trees_of_lines_with_their_own_features(
+    spark, configure, monkeypatch, counted, colliding
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    monkeypatch.setattr(boosted, "_CROWDED_LINES", 50)
+    if colliding:
+        monkeypatch.setattr(boosted, "_list_number", lambda _: F.expr("IF(a < 2, -1, a * 3 + b) AS list"))
+    ids = spark.range(600).selectExpr("CASE WHEN id < 500 THEN id WHEN id < 590 THEN id % 9 END AS line_id", "id")
+    lines = ids.selectExpr("line_id", "least(id % 9, 4) AS a", "id % 3 AS b", "id % 18 + 1D AS amount")
+    copy = "row_number() OVER (PARTITION BY line_id, a, b, amount ORDER BY amount) - 1L"
+    plain = lines.selectExpr(
+        "array(a + 1D, b + 1D) AS features",
+        "log1p(amount) AS label",
+        "1D AS weight",
+        f"xxhash64(line_id, log1p(amount), {copy}) AS key",
+    )
+    settings = BoostingSettings(trees=2, depth=4, partitions=3)
+    lists = lines.groupBy("a", "b").agg(F.count("*").alias("lines")) if counted else None
+    [headed] = boost(lay_out_examples(lines, ["a", "b"], settings, lists), [settings])
+    assert predicted(headed, plain) == predicted(boost(plain, [settings])[0], plain)
+
+
+def test_a_task_sums_one_histogram_however_many_blocks_its_lines_fill(spark, configure, monkeypatch):
+    examples, settings = noisy_examples(spark).coalesce(1), BoostingSettings(trees=2, depth=2)
+    [whole] = boost(examples, [settings])
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 100)
+    summed, pair_sums = spark.sparkContext.accumulator(0), histograms.pair_sums
+
+    def counting(block, **options):
+        summed.add(1)
+        return pair_sums(block, **options)
+
+    with patch.object(histograms, "pair_sums", counting):
+        [merged] = boost(examples, [settings])
+        assert summed.value == settings.trees
+        monkeypatch.setattr(boosting, "_BLOCK_RUNS", 2000)
+        [bounded] = boost(examples, [settings])
+        assert summed.value == 3 * settings.trees
+    assert predicted(merged, examples) == predicted(bounded, examples) == predicted(whole, examples)
+
+
+def test_narrow_features_share_passes_and_give_every_pair_its_own_sums():
+    random, widths = np.random.default_rng(1), [5, 2, 9, 2, 3]
+    bins = np.array([random.integers(width, size=5000) for width in widths], np.uint8)
+    weights, residuals = random.integers(1, 9, 5000), random.integers(-999, 999, 5000).astype(float)
+    stump = histograms.Splits(1, np.array([2, 0, 0]), np.array([3, 256, 256]), np.array([1, 1, 2]), np.zeros(3))
+    with patch.object(np, "bincount", side_effect=np.bincount) as passes:
+        sums = histograms.pair_sums((bins, weights, [residuals]), stump, np.array([2]), widths)
+    pairs = [bins[first] * widths[second] + bins[second] for first, second in combinations(range(5), 2)]
+    assert passes.call_count == 2
+    for measure, (node_sums,) in zip((weights, residuals), sums, strict=True):
+        assert list(node_sums) == [total for cells in pairs for total in np.bincount(cells, measure * (bins[2] > 3))]
+
+
+def test_large_labels_and_trees_of_many_nodes_are_fitted_exactly(spark):
+    values = spark.range(512 * 40).selectExpr("id", "id div 40 AS x").coalesce(1)
+    examples = values.selectExpr(
+        "array(x div 32 + 1D, x % 32 + 1D) AS features", "x * 8D AS label", "1D AS weight", "xxhash64(id) AS key"
+    )
+    [trees] = boost(examples, [BoostingSettings(trees=2, depth=9, feature_share=1.0)])
+    assert predicted(trees, examples) == [row.label for row in examples.collect()]
+
+
+def test_workers_that_summed_a_tree_no_longer_search_their_imports_for_garbage(spark):
+    boost(noisy_examples(spark), [BoostingSettings(trees=3, depth=2)])
+    tasks = spark.sparkContext.parallelize(range(64), 64)
+    assert tasks.map(lambda _: gc.get_freeze_count()).max() > 10_000
